@@ -1,4 +1,4 @@
-"""Pivots, shares, rankings and exact medians."""
+"""Pivots, table summaries, shares, rankings and exact medians."""
 
 from __future__ import annotations
 
@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from strata.functions.numbers import percentage
 from strata.names import as_list
-from strata.operators.joins import lookup
+from strata.operators.joins import lookup, union_all
 
 
 def pivot_count(
@@ -23,6 +23,17 @@ def pivot_count(
     return df.groupBy(*as_list(keys)).agg(F.count("*").alias(total), *cells)
 
 
+def summarize_each(frames: Mapping[str, DataFrame], label: str, *measures: Column) -> DataFrame:
+    """One row per named frame, even an empty one: its name as ``label``, its ``row_count`` and ``measures``.
+
+    All frames go through one aggregate, so twenty tables take as few stages as one. The measures must
+    ignore nulls: a column that a frame lacks is null there, and each frame gets one row of nothing else.
+    """
+    rows = [df.select("*", F.lit(name).alias(label), F.expr("true AS _is_row")) for name, df in frames.items()]
+    names = rows[0].sparkSession.range(1, numPartitions=1).select(F.explode(F.lit(list(frames))).alias(label))
+    return union_all([*rows, names]).groupBy(label).agg(F.count("_is_row").alias("row_count"), *measures)
+
+
 def with_share(summary: DataFrame, amount: str, name: str, precision: int = 5) -> DataFrame:
     """Add each row's ``amount`` as an exact percentage of that of all rows."""
     whole = summary.agg(F.sum(amount)).scalar()

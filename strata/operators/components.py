@@ -2,16 +2,21 @@
 
 from __future__ import annotations
 
-import itertools
-
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strata.operators.joins import lookup
 from strata.runtime import materialize
 
+# Once contraction has left no more edges than this, another distributed pass would be all overhead.
+MAX_EDGES_PER_TASK = 200_000
+
 
-def connected_groups(links: DataFrame, left: str, right: str) -> DataFrame:
+def connected_groups(
+    links: DataFrame, left: str, right: str, max_edges_per_task: int = MAX_EDGES_PER_TASK
+) -> DataFrame:
     """Group everything that a chain of links connects, however long the chain.
 
     Returns ``member``, ``group_id`` (the group's smallest member) and ``group_size`` for every value
@@ -21,17 +26,18 @@ def connected_groups(links: DataFrame, left: str, right: str) -> DataFrame:
     between different results (randomised contraction; Boegeholz, Brand and Todor, ICDE 2020). The graph
     shrinks by a constant factor per pass on average, so the number of passes is logarithmic even for
     one long chain. A hub only ever appears in a ``min`` aggregate or in a join that Spark can split.
+    Passes go on until the edges that are left, counted, fit into one task.
     """
     edges = _simple_edges(links.select(F.col(left).alias("a"), F.col(right).alias("b")))
     merges = []
-    for seed in itertools.count():
-        merges.append(_choose_leaders(edges, seed))
+    while True:
+        merges.append(_choose_leaders(edges, seed=len(merges)))
         edges = _simple_edges(_follow(_follow(edges, "a", merges[-1]), "b", merges[-1]))
-        if edges.isEmpty():
+        if (remaining := edges.count()) <= max_edges_per_task:
             break
 
     # Undo the passes from the last, smallest one back to the first.
-    members = merges.pop()
+    members = _finish(edges) if remaining else merges.pop()
     while merges:
         members = _follow(merges.pop(), "leader", members)
     members = materialize(members, "group-members")
@@ -51,6 +57,22 @@ def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
     return materialize(offers.groupBy("vertex").agg(F.expr("min(offer).id AS leader")), "leaders")
 
 
+def _finish(edges: DataFrame) -> DataFrame:
+    """One ``leader`` per connected ``vertex`` of the few edges that contraction left."""
+
+    def label(batches):
+        a, b = pa.Table.from_batches(batches).columns
+        ends = pa.concat_arrays(a.chunks + b.chunks).dictionary_encode()
+        pairs, leader = ends.indices.to_numpy().reshape(2, -1), np.arange(len(ends.dictionary))
+        while (leader[pairs[0]] != leader[pairs[1]]).any():
+            np.minimum.at(leader, leader[pairs].max(axis=0), leader[pairs].min(axis=0))
+            while (leader != leader[leader]).any():
+                leader = leader[leader]
+        yield pa.record_batch([ends.dictionary, ends.dictionary.take(leader)], ["vertex", "leader"])
+
+    return edges.coalesce(1).mapInArrow(label, edges.toDF("vertex", "leader").schema)
+
+
 def _follow(df: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
     """Replace each value of ``column`` by its leader, if it has one."""
     step = leaders.selectExpr(f"vertex AS {column}", "leader AS _next")

@@ -36,7 +36,7 @@ def nearest_site(
     just as exactly, by narrowing down through ever finer cells, so points and sites are never paired off.
     """
     places = sites.groupBy("lat", "lon").agg(F.min(site_id).alias("id"))
-    places = materialize(_in_space(places).selectExpr("struct(id, lat, lon) AS site", *_AXES), "sites")
+    places = _in_space(places).selectExpr("struct(id, lat, lon) AS site", *_AXES)
     reach = max_meters + _SLACK_METERS
     side = 2 * reach
 
@@ -58,7 +58,8 @@ def nearest_site(
 
     located = with_cells(materialize(points, "points"))
     spots = located.where(crowded).select("lat", "lon", *_AXES).distinct()
-    narrowed = lookup(located.where(crowded).drop("sites"), _narrow_down(spots, places, reach), ["lat", "lon"], "left")
+    best_of_spots = _narrow_down(spots, materialize(places, "sites"), reach)
+    narrowed = lookup(located.where(crowded).drop("sites"), best_of_spots, ["lat", "lon"], "left")
     return answer(located.where(~crowded), best_listed).union(answer(narrowed, F.col("best")))
 
 

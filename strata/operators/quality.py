@@ -2,22 +2,36 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+import logging
+from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strata.names import as_list, quoted
-from strata.operators.joins import lookup
+from strata.operators.aggregates import summarize_each
+from strata.operators.joins import lookup, union_all
+
+MAX_LOGGED_FINDINGS = 1_000
 
 
 class QualityError(ValueError):
     """A batch failed a gate and must not be written."""
 
 
+class ForeignKey(NamedTuple):
+    """A ``column`` of the ``child`` rows of a ``table``, whose values ``parent`` should list under the same name."""
+
+    table: str
+    column: str
+    child: DataFrame
+    parent: DataFrame
+
+
 def require_rows(df: DataFrame, minimum: int = 2) -> None:
     """Raise :class:`QualityError` if there are fewer than ``minimum`` rows; stops counting there."""
-    found = df.limit(minimum).count()
+    found = len(df.select().take(minimum))
     if found < minimum:
         raise QualityError(f"{found} row(s), but at least {minimum} are required")
 
@@ -51,59 +65,79 @@ def batch_gate(rows: DataFrame, batch: str | Sequence[str], columns: Sequence[st
     return rows.groupBy(*as_list(batch)).agg((F.min(row) != F.max(row)).alias("passed"))
 
 
-def _per_column(df: DataFrame, columns: Sequence[str], measures: Callable[[int, str], Sequence[str]]) -> DataFrame:
-    """One row per column from a single aggregate, which keeps the rows even for an empty frame."""
-    reports = [
-        F.struct(F.lit(column).alias("column_name"), *map(F.expr, measures(index, quoted(column))))
-        for index, column in enumerate(columns)
-    ]
-    return df.agg(F.array(*reports).alias("reports")).select(F.inline_outer("reports"))
+def key_report(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Whether each column of the named frames could be a key, from a single aggregate over all of them.
 
+    Returns ``table_name``, ``column_name``, ``row_count``, ``null_count``, the exact ``distinct_count``,
+    ``surplus_count`` (repeats of a value) and ``is_key``.
+    """
+    names = [(table, column) for table, df in tables.items() for column in df.columns]
 
-def key_report(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Per column: ``row_count``, ``null_count``, exact ``distinct_count``, ``surplus_count`` and ``is_key``."""
-    cells = F.array(*(F.col(quoted(column)).cast("string") for column in columns))
-    values = df.select(F.posexplode(cells).alias("place", "value")).groupBy("place", "value").count()
-
-    def measures(index: int, _: str) -> list[str]:
-        return [
-            f"coalesce(sum(count) FILTER (WHERE place = {index}), 0) AS row_count",
-            f"coalesce(sum(count) FILTER (WHERE place = {index} AND value IS NULL), 0) AS null_count",
-            f"count(value) FILTER (WHERE place = {index}) AS distinct_count",
-        ]
+    def cells(table: str, df: DataFrame) -> DataFrame:
+        pairs = (f"{names.index((table, column))}, CAST({quoted(column)} AS string)" for column in df.columns)
+        return df.selectExpr(f"stack({len(df.columns)}, {', '.join(pairs)}) AS (place, value)")
 
-    return _per_column(values, columns, measures).selectExpr(
-        "*", "row_count - null_count - distinct_count AS surplus_count", "row_count = distinct_count AS is_key"
+    values = union_all(cells(table, df) for table, df in tables.items()).groupBy("place", "value").count()
+    # One row for each column keeps it in the report even if its frame is empty.
+    places = values.sparkSession.range(len(names), numPartitions=1).selectExpr("int(id) AS place", "0L AS count")
+    name = F.lit([list(pair) for pair in names])[F.col("place")]
+    return (
+        union_all([values, places])
+        .groupBy("place")
+        .agg(
+            F.expr("sum(count) AS row_count"),
+            F.expr("sum(count) FILTER (WHERE value IS NULL) AS null_count"),
+            F.expr("count(value) AS distinct_count"),
+        )
+        .select(name[0].alias("table_name"), name[1].alias("column_name"), "row_count", "null_count", "distinct_count")
+        .selectExpr(
+            "*", "row_count - null_count - distinct_count AS surplus_count", "row_count = distinct_count AS is_key"
+        )
     )
 
 
-def text_profile(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Per text column: ``row_count``, ``null_count`` and the summed length in ``characters``."""
-
-    def measures(_: int, column: str) -> list[str]:
-        return [
-            "count(*) AS row_count",
-            f"count(*) - count({column}) AS null_count",
-            f"coalesce(sum(length({column})), 0) AS characters",
-        ]
-
-    return _per_column(df, columns, measures)
+def text_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Per ``table_name`` and ``column_name`` of text: ``row_count``, ``null_count`` and the summed ``characters``."""
+    lengths = {
+        table: df.selectExpr(*(f"length({quoted(column)}) AS length_{at}" for at, column in enumerate(df.columns)))
+        for table, df in tables.items()
+    }
+    measures = [
+        F.expr(f"struct(count(length_{at}) AS filled, coalesce(sum(length_{at}), 0) AS characters)")
+        for at in range(max(len(df.columns) for df in tables.values()))
+    ]
+    columns = F.create_map(*(F.lit(part) for table, df in tables.items() for part in (table, df.columns)))
+    return (
+        summarize_each(lengths, "table_name", F.array(*measures).alias("measures"))
+        .select("*", F.posexplode(columns[F.col("table_name")]).alias("place", "column_name"))
+        .selectExpr(
+            "table_name",
+            "column_name",
+            "row_count",
+            "row_count - measures[place].filled AS null_count",
+            "measures[place].characters AS characters",
+        )
+    )
 
 
-def orphans(child: DataFrame, parent: DataFrame, column: str) -> DataFrame:
-    """Each non-null value of ``column`` in ``child`` that ``parent`` lacks: ``missing_value``, ``row_count``.
+def orphans(foreign_keys: Sequence[ForeignKey]) -> DataFrame:
+    """Each non-null foreign key value that its parent lacks, with the ``row_count`` that an inner join would drop.
 
-    One aggregate over both sides takes the place of an anti join, so a hot value is counted where it lies.
+    One aggregate over all sides takes the place of the anti joins, so a hot value is counted where it lies.
     """
-    used = child.select(F.col(column).alias("missing_value"), F.lit(False).alias("listed"))
-    listed = parent.select(column, F.lit(True))
+    sides = (
+        rows.selectExpr(f"{at} AS place", f"{quoted(key.column)} AS missing_value", f"{listed} AS listed")
+        for at, key in enumerate(foreign_keys)
+        for rows, listed in ((key.child, False), (key.parent, True))
+    )
+    name = F.lit([[key.table, key.column] for key in foreign_keys])[F.col("place")]
     return (
-        used.union(listed)
+        union_all(sides)
         .where("missing_value IS NOT NULL")
-        .groupBy("missing_value")
+        .groupBy("place", "missing_value")
         .agg(F.count("*").alias("row_count"), F.max("listed").alias("listed"))
         .where("NOT listed")
-        .drop("listed")
+        .select(name[0].alias("table_name"), name[1].alias("column_name"), "missing_value", "row_count")
     )
 
 
@@ -118,4 +152,16 @@ def reconcile(rows: DataFrame, batch: str, file: str, announced: str) -> DataFra
     totals = sizes.groupBy(batch).agg(
         F.expr("sum(rows_per_file * files) AS landed_total"), F.max("announced").alias("announced_total")
     )
-    return lookup(sizes.drop("announced"), totals, batch).withColumn("complete", F.expr("landed_total = announced_total"))
+    return lookup(sizes.drop("announced"), totals, batch).selectExpr("*", "landed_total = announced_total AS complete")
+
+
+def log_findings(log: logging.Logger, findings: DataFrame, message: str) -> None:
+    """Warn of each row of ``findings``, whose values fill in ``message``, without flooding the log.
+
+    This is for whoever watches the job; the complete findings belong in a table.
+    """
+    rows = findings.take(MAX_LOGGED_FINDINGS + 1)
+    for row in rows[:MAX_LOGGED_FINDINGS]:
+        log.warning(message, *row)
+    if len(rows) > MAX_LOGGED_FINDINGS:
+        log.warning("Further findings of this kind are not logged")

@@ -14,8 +14,9 @@ from strata.operators.quality import drop_null_keys
 from strata.operators.snapshots import last_per_key
 from strata.plans.snapshot_loads import AcceptedSnapshots, accept_snapshots
 from strata.sources.envelopes import LISTING_ORDER, Feed, Field, Provider
-from strata.sources.inputs import read_input
+from strata.sources.inputs import read_file_table
 
+FILES_TABLE = "bike_feed_files"
 FILES_SCHEMA = "file_path string, feed string, area string, landed_at timestamp, body string"
 
 POLL_SECONDS = 1_200
@@ -156,7 +157,7 @@ BIKES = Provider(
 
 def read_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table of landed bike-share files, one row per delivery."""
-    return read_input(spark, data_dir, "bike_feed_files", FILES_SCHEMA)
+    return read_file_table(spark, data_dir, FILES_TABLE, FILES_SCHEMA)
 
 
 def with_timestamps(rows: DataFrame, epoch_columns: Sequence[str]) -> DataFrame:

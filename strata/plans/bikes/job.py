@@ -45,20 +45,24 @@ class BikeJob:
         return self.warehouse.table("gold", f"{feed.name}_keyless")
 
     def run(self, files: DataFrame) -> None:
-        """One scheduled run over newly landed files. The five feeds go through silver and gold side by side."""
+        """One scheduled run over newly landed files."""
         self.load_bronze(files)
+        self.advance()
 
-        def advance(name: str) -> None:
+    def advance(self) -> None:
+        """Take the newest snapshot in bronze of each of the five feeds through silver and gold, side by side."""
+
+        def advance_feed(name: str) -> None:
             self.run_stage("silver", name)
             self.run_stage("gold", name)
 
-        in_parallel(self.spark, advance, BIKES.names)
+        in_parallel(self.spark, advance_feed, BIKES.names)
 
     def run_stage(self, stage: str, feed_name: str, files: DataFrame | None = None) -> None:
         """Run one stage of one feed by name. Only the bronze stage takes landed ``files``."""
         stage, feed = require_known("stage", stage, LAYERS), BIKES.feed(feed_name)
         if stage == "silver":
-            self.load_silver(feed, self.bronze.read())
+            self.load_silver(feed, self.bronze.read().where(F.col("type") == feed.name))
         elif stage == "gold":
             self.load_gold(feed)
         elif files is None:
@@ -75,14 +79,14 @@ class BikeJob:
         )
         return self.bronze
 
-    def load_silver(self, feed: BikeFeed, bronze: DataFrame) -> Table:
-        """Append the distinct rows of the feed's newest snapshot to its history, unless they are too few."""
-        silver = self.silver(feed)
-        with cached(BIKES.elements(newest_snapshot(bronze, feed.name), feed)) as elements:
+    def load_silver(self, feed: BikeFeed, files: DataFrame) -> Table:
+        """Append the distinct rows of the newest snapshot in the feed's files to its history, unless too few."""
+        silver, snapshot = self.silver(feed), newest_snapshot(BIKES, feed, files)
+        with cached(snapshot.elements) as elements:
             rows = _history_rows(elements, feed)
             if not passes_gate(elements, list(feed.fields), feed.name):
                 return silver.create(rows.schema, partition_by="snapshot_date")
-            same_snapshot = F.col("last_updated") == elements.agg(F.max("last_updated")).scalar()
+            same_snapshot = F.col("last_updated") == snapshot.last_updated
             return silver.append_new(rows, [*feed.fields, "last_updated"], "snapshot_date", within=same_snapshot)
 
     def load_gold(self, feed: BikeFeed) -> Table:
@@ -118,23 +122,26 @@ class BikeJob:
 
     def summary(self) -> DataFrame:
         """Per feed: the rows in bronze and silver, the keys in gold, and those that its last snapshot missed."""
-        bronze = self.bronze.read().groupBy(F.col("type").alias("feed")).agg(F.count("*").alias("bronze_rows"))
-        parts = [bronze]
+        parts = [self.bronze.read().selectExpr("type AS feed", "true AS in_bronze")]
         for feed in BIKES.feeds:
-            name = F.lit(feed.name).alias("feed")
-            parts.append(self.silver(feed).read().agg(name, F.count("*").alias("silver_rows")))
-            per_snapshot = self.gold(feed).read().groupBy("last_updated").agg(F.count(feed.key).alias("keys"))
-            parts.append(
-                per_snapshot.agg(
-                    name,
-                    F.expr("sum(keys) AS gold_keys"),
-                    F.expr("sum(keys) - max_by(keys, last_updated) AS stale_keys"),
-                    F.expr("max(last_updated) AS gold_updated"),
-                )
+            name = f"'{feed.name}' AS feed"
+            parts.append(self.silver(feed).read().selectExpr(name, "true AS in_silver"))
+            parts.append(self.gold(feed).read().selectExpr(name, f"{feed.key} AS key", "last_updated"))
+        # One row for each feed keeps it in the summary even if all its tables are empty.
+        parts.append(self.spark.range(1, numPartitions=1).select(F.explode(F.lit(BIKES.names)).alias("feed")))
+        return (
+            union_all(parts)
+            .groupBy("feed", "last_updated")
+            .agg(*(F.count(column).alias(column) for column in ("in_bronze", "in_silver", "key")))
+            .groupBy("feed")
+            .agg(
+                F.expr("sum(in_bronze) AS bronze_rows"),
+                F.expr("sum(in_silver) AS silver_rows"),
+                F.expr("sum(key) AS gold_keys"),
+                F.expr("sum(key) - coalesce(max_by(key, last_updated), 0) AS stale_keys"),
+                F.expr("max(last_updated) AS gold_updated"),
             )
-        counts = ("bronze_rows", "silver_rows", "gold_keys", "stale_keys")
-        totals = [F.expr(f"coalesce(sum({count}), 0) AS {count}") for count in counts]
-        return union_all(parts).groupBy("feed").agg(*totals, F.max("gold_updated").alias("gold_updated"))
+        )
 
     def _merge(self, feed: BikeFeed, rows: DataFrame) -> None:
         batch = with_timestamps(rows.select(*feed.fields, "last_updated", *LISTING_ORDER), feed.gold_times)

@@ -20,7 +20,7 @@ from strata.plans.bikes.feeds import (
     read_files,
 )
 from strata.plans.bikes.job import BikeJob
-from strata.plans.snapshot_loads import bronze_rows, split_at_day
+from strata.plans.snapshot_loads import split_at_day
 from strata.runtime import together
 from strata.sources.warehouse import Warehouse
 
@@ -34,8 +34,8 @@ def _new_job(spark: SparkSession) -> BikeJob:
 
 
 def _silver(spark: SparkSession, data_dir: str, feed: BikeFeed) -> DataFrame:
-    bronze = bronze_rows(BIKES, read_files(spark, data_dir))
-    return _new_job(spark).load_silver(feed, bronze).read().select(*feed.silver_columns)
+    files = BIKES.files_of(read_files(spark, data_dir), feed)
+    return _new_job(spark).load_silver(feed, files).read().select(*feed.silver_columns)
 
 
 def _gold(spark: SparkSession, data_dir: str, feed: BikeFeed) -> DataFrame:
@@ -186,8 +186,13 @@ def bike_nearest_station(spark: SparkSession, data_dir: str) -> DataFrame:
 def fleet_by_vehicle_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """The present fleet by vehicle type, free-standing and docked."""
     files = read_files(spark, data_dir)
-    vehicle_types = current_state(files, VEHICLE_TYPES, "form_factor", "propulsion_type")
-    return vehicles.fleet(bronze_rows(BIKES, files), vehicle_types)
+    free, docked, vehicle_types = together(
+        spark,
+        lambda: vehicles.free_standing_now(files),
+        lambda: vehicles.docked_now(files),
+        lambda: current_state(files, VEHICLE_TYPES, "form_factor", "propulsion_type"),
+    )
+    return vehicles.fleet(free, docked, vehicle_types)
 
 
 def approx_active_bikes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -64,18 +64,27 @@ def nearest_stations(files: DataFrame, stations: DataFrame, max_meters: float =
     return nearest.select("bike_id", "last_updated", "station_id", "meters")
 
 
-def _listed_now(bronze: DataFrame, feed: BikeFeed, fields: dict[str, Field]) -> DataFrame:
-    elements = BIKES.elements(newest_snapshot(bronze, feed.name), feed, {feed.key: TEXT, **fields})
-    return last_per_key(drop_null_keys(elements, feed.key), feed.key, LISTING_ORDER)
+def _listed_now(files: DataFrame, feed: BikeFeed, fields: dict[str, Field]) -> DataFrame:
+    snapshot = newest_snapshot(BIKES, feed, BIKES.files_of(files, feed), {feed.key: TEXT, **fields})
+    return last_per_key(drop_null_keys(snapshot.elements, feed.key), feed.key, LISTING_ORDER)
 
 
-def fleet(bronze: DataFrame, vehicle_types: DataFrame) -> DataFrame:
-    """Per vehicle type, its free-standing, usable and docked vehicles in the newest snapshots."""
+def free_standing_now(files: DataFrame) -> DataFrame:
+    """One row per vehicle in the newest snapshot of free-standing ones, with its type, range and flags."""
     names = ("vehicle_type_id", "current_range_meters", "is_reserved", "is_disabled")
-    free = _listed_now(bronze, BIKE_STATUS, {name: BIKE_STATUS.fields[name] for name in names})
-    stations = _listed_now(bronze, STATION_STATUS, {"vehicle_types_available": DOCKED_VEHICLES})
+    return _listed_now(files, BIKE_STATUS, {name: BIKE_STATUS.fields[name] for name in names})
+
+
+def docked_now(files: DataFrame) -> DataFrame:
+    """The ``count`` per ``vehicle_type_id`` that each station reports in the newest snapshot."""
+    stations = _listed_now(files, STATION_STATUS, {"vehicle_types_available": DOCKED_VEHICLES})
+    return stations.select(F.inline("vehicle_types_available"))
+
+
+def fleet(free_standing: DataFrame, docked: DataFrame, vehicle_types: DataFrame) -> DataFrame:
+    """Per vehicle type, its free-standing, usable and docked vehicles."""
     counts = (
-        union_all([free, stations.select(F.inline("vehicle_types_available"))])
+        union_all([free_standing, docked])
         .groupBy("vehicle_type_id")
         .agg(
             F.count("bike_id").alias("free_vehicles"),

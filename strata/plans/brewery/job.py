@@ -10,14 +10,15 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strata.names import require_known
-from strata.operators.quality import drop_null_keys
+from strata.operators.quality import drop_null_keys, log_findings
 from strata.plans.brewery.listings import RAW_FIELDS, RAW_SCHEMA, RECENCY, check_runs, history_rows, types_by_country
-from strata.runtime import cached, together
+from strata.runtime import cached, materialize, together
 from strata.sources.json_pages import read_pages, write_pages
 from strata.sources.storage import Storage
 from strata.sources.table import Table
@@ -36,10 +37,10 @@ def land(listings: DataFrame, landing: str) -> None:
     write_pages(listings.select(*RAW_FIELDS, *_RUN_FOLDERS), landing, list(_RUN_FOLDERS))
 
 
-def read_landing(spark: SparkSession, landing: str, load_date: dt.date | None = None) -> DataFrame:
-    """The landed listings of one day, or of all days, read with the declared text fields."""
+def read_landing(spark: SparkSession, landing: str, days: Sequence[dt.date] | None = None) -> DataFrame:
+    """The landed listings of some days, by default of all, read with the declared text fields."""
     schema = ", ".join([RAW_SCHEMA, *(f"{name} {kind}" for name, kind in _RUN_FOLDERS.items())])
-    return read_pages(spark, landing, schema, f"{_DAY_FOLDER}{load_date}" if load_date else "")
+    return read_pages(spark, landing, schema, None if days is None else [f"{_DAY_FOLDER}{day}" for day in days])
 
 
 def landed_days(spark: SparkSession, landing: str) -> list[dt.date]:
@@ -60,12 +61,18 @@ class BreweryJob:
         self.gold = warehouse.table("gold", "brewery_types_by_country")
 
     def run(self, landing: str) -> None:
-        """Load every landed day, oldest first, and publish gold as of the last."""
+        """Load the last landed day and publish gold as of it, after catching up on the days since gold last was.
+
+        The backlog goes in as one batch, which ends like loading day by day but rewrites the current table once.
+        """
         days = landed_days(self.spark, landing)
-        for day in days:
-            self.run_stage("silver", day, landing)
-        if days:
-            self.run_stage("gold", days[-1])
+        if not days:
+            return
+        published = self.gold.read().agg(F.max("dat_ref_carga")).first()[0] if self.gold.exists() else None
+        if backlog := [day for day in days[:-1] if published is None or day >= published]:
+            self.load_silver(read_landing(self.spark, landing, backlog))
+        for stage in STAGES:
+            self.run_stage(stage, days[-1], landing)
 
     def run_stage(self, stage: str, load_date: dt.date, landing: str | None = None) -> None:
         """Run one stage for one day by name. Only the silver stage takes the ``landing`` folder."""
@@ -74,7 +81,7 @@ class BreweryJob:
         elif landing is None:
             raise ValueError("The silver stage needs the landing folder")
         else:
-            self.load_silver(read_landing(self.spark, landing, load_date))
+            self.load_silver(read_landing(self.spark, landing, [load_date]))
 
     def load_silver(self, listings: DataFrame) -> None:
         """Check the total and the key of each run, then write the accepted runs to both silver tables.
@@ -95,11 +102,13 @@ class BreweryJob:
 
         ``listings`` must hold all runs of its days, whose earlier outcomes are replaced.
         """
-        self.checks.replace_partitions(check_runs(listings, check_totals=check_totals), "load_date")
-        first, last = (listings.agg(bound("load_date")).scalar() for bound in (F.min, F.max))
-        runs = self.checks.read().where(F.col("load_date").between(first, last))
-        if refused := runs.where("outcome != 'loaded'").count():
-            log.warning("Refused %d brewery run(s); %s says which and why", refused, self.checks)
+        runs = materialize(check_runs(listings, check_totals=check_totals), "brewery-runs")
+        refused = runs.where("outcome != 'loaded'").select("run_id", "outcome", "landed_rows", "announced_total")
+        together(
+            self.spark,
+            lambda: self.checks.replace_partitions(runs, "load_date"),
+            lambda: log_findings(log, refused, "Refused brewery run %s as %s: %s rows landed, %s announced"),
+        )
         return history_rows(listings, runs)
 
     def append_history(self, batch: DataFrame) -> Table:

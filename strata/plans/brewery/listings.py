@@ -40,7 +40,7 @@ def read_listings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_runs(listings: DataFrame, *, check_totals: bool = False) -> DataFrame:
-    """One row per run with its ``load_date``, ``landed_rows``, ``keyed_rows`` and ``outcome``.
+    """One row per run with its ``load_date``, ``landed_rows``, ``announced_total``, ``keyed_rows`` and ``outcome``.
 
     The outcome is ``incomplete`` if totals are checked and the run differs from its announced size,
     ``duplicate_id`` if an id occurs twice in it (null counts as an id), and otherwise ``loaded``.
@@ -56,6 +56,7 @@ def check_runs(listings: DataFrame, *, check_totals: bool = False) -> DataFrame:
     return per_id.groupBy("run_id").agg(
         F.expr("max(load_date) AS load_date"),
         F.expr("sum(copies) AS landed_rows"),
+        F.expr("max(announced) AS announced_total"),
         F.expr("count(id) AS keyed_rows"),
         outcome.alias("outcome"),
     )

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.operators.joins import lookup
-from strata.operators.quality import reconcile
+from strata.operators.quality import log_findings, reconcile
 from strata.plans import RUN_DATE
 from strata.plans.brewery.job import BreweryJob, land, read_landing
 from strata.plans.brewery.listings import (
@@ -32,8 +32,12 @@ def _new_job(spark: SparkSession) -> BreweryJob:
 
 
 def brewery_load_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each run's file sizes, with its landed and announced totals and whether they agree."""
-    return reconcile(read_listings(spark, data_dir), "run_id", "file_name", "announced_total")
+    """Each run's file sizes, with its landed and announced totals; a run in which they differ is also logged."""
+    sizes = reconcile(read_listings(spark, data_dir), "run_id", "file_name", "announced_total")
+    stored = Warehouse.scratch(spark, "brewery").save(sizes, "silver", "brewery_reconciliation").read()
+    incomplete = stored.where("NOT complete").select("run_id", "landed_total", "announced_total").distinct()
+    log_findings(log, incomplete, "Brewery run %s is incomplete: %s rows landed, %s announced")
+    return stored
 
 
 def brewery_duplicate_ids(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,7 +81,9 @@ def brewery_types_by_country(spark: SparkSession, data_dir: str, run_date: dt.da
 def breweries_per_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of the daily history per country, asked in SQL by the table's name."""
     history_rows(read_listings(spark, data_dir)).createOrReplaceTempView("brewery_daily")
-    return spark.sql("SELECT country, count(*) AS listings FROM brewery_daily GROUP BY ALL ORDER BY listings DESC, country")
+    return spark.sql(
+        "SELECT country, count(*) AS listings FROM brewery_daily GROUP BY country ORDER BY listings DESC, country"
+    )
 
 
 def brewery_distinct_countries(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,7 +92,7 @@ def brewery_distinct_countries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def brewery_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Land every run and take the job through the days in order; returns the run log."""
+    """Land every run and bring the job up to the last day; returns the run log."""
     job, landing = _new_job(spark), scratch_path(spark, "brewery-landing")
     listings = read_listings(spark, data_dir)
     # A run that went past midnight lands whole, under the day on which it ended.

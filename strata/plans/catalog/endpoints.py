@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from strata.functions.typed import as_bigint, as_double
 from strata.sources.envelopes import Feed, Field, Provider
-from strata.sources.inputs import read_input
+from strata.sources.inputs import read_file_table
 
+FILES_TABLE = "film_catalog_files"
 FILES_SCHEMA = "file_path string, endpoint string, landed_at timestamp, body string"
 
 # Fields that hold the urls of other entries: a list of them, or a single one. All other fields are plain text.
@@ -41,4 +42,4 @@ CATALOG = Provider(
 
 def read_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table of landed catalogue files, one row per delivery."""
-    return read_input(spark, data_dir, "film_catalog_files", FILES_SCHEMA)
+    return read_file_table(spark, data_dir, FILES_TABLE, FILES_SCHEMA)

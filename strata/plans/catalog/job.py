@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from strata.functions.times import from_epoch, utc_date
 from strata.names import require_known
+from strata.operators.aggregates import summarize_each
 from strata.operators.joins import union_all
 from strata.operators.quality import drop_null_keys
 from strata.plans.catalog.endpoints import CATALOG
@@ -45,8 +46,12 @@ class CatalogJob:
         return self.warehouse.table("silver", f"catalog_{endpoint.name}")
 
     def run(self, files: DataFrame, run: int) -> None:
-        """One scheduled run over newly landed files, all endpoints side by side, and its entry in the run log."""
+        """One scheduled run over newly landed files."""
         self.load_bronze(files)
+        self.advance(run)
+
+    def advance(self, run: int) -> None:
+        """Upsert the newest snapshot in bronze of all endpoints, side by side, and enter the run in the run log."""
         in_parallel(self.spark, lambda name: self.run_stage("silver", name, run=run), CATALOG.names)
         self._log_run(run)
 
@@ -72,8 +77,8 @@ class CatalogJob:
 
     def load_silver(self, endpoint: Feed, run: int) -> Table:
         """Upsert the newest snapshot in the endpoint's bronze table, unless it has too few rows."""
-        files = newest_snapshot(self.bronze(endpoint).read(), endpoint.name)
-        with cached(_identified_elements(files, endpoint)) as rows:
+        snapshot = newest_snapshot(CATALOG, endpoint, self.bronze(endpoint).read())
+        with cached(drop_null_keys(snapshot.elements, endpoint.key)) as rows:
             if passes_gate(rows, list(endpoint.fields), endpoint.name):
                 self._upsert(endpoint, rows, run)
         return self.silver(endpoint)
@@ -84,7 +89,7 @@ class CatalogJob:
         An upsert keeps the newest row of each id, so all earlier snapshots go in as one batch
         and the table is written twice, however many there are.
         """
-        rows = _identified_elements(CATALOG.files_of(files, endpoint), endpoint)
+        rows = drop_null_keys(CATALOG.elements(CATALOG.files_of(files, endpoint), endpoint), endpoint.key)
         snapshots = accept_snapshots(rows, list(endpoint.fields), endpoint.name)
         self._upsert(endpoint, snapshots.earlier, run)
         return self._upsert(endpoint, snapshots.newest, run)
@@ -110,24 +115,19 @@ class CatalogJob:
 
     def _log_run(self, run: int) -> None:
         """Count what the run did from the marks it left in the tables, so a resumed run counts the same."""
-        in_this_run = F.col("last_run") == run
-        is_new = F.col("first_run") == run
-        parts = []
-        for endpoint in CATALOG.feeds:
-            name = F.lit(endpoint.name).alias("endpoint")
-            no_silver = [F.lit(0).alias(count) for count in ("inserted", "updated", "silver_rows")]
-            parts.append(self.bronze(endpoint).read().agg(name, F.count("*").alias("bronze_rows"), *no_silver))
-            if self.silver(endpoint).exists():
-                counts = [
-                    F.count_if(is_new).alias("inserted"),
-                    F.count_if(in_this_run & ~is_new).alias("updated"),
-                    F.count("*").alias("silver_rows"),
-                ]
-                parts.append(self.silver(endpoint).read().agg(name, *counts))
-        totals = [F.sum(count).cast("bigint").alias(count) for count in parts[0].columns[1:]]
-        entries = union_all(parts).groupBy("endpoint").agg(F.lit(run).alias("run"), *totals)
-        self.run_log.append_new(entries, ["endpoint", "run"])
-
-
-def _identified_elements(files: DataFrame, endpoint: Feed) -> DataFrame:
-    return drop_null_keys(CATALOG.elements(files, endpoint), endpoint.key)
+
+        def stored_rows(endpoint: Feed) -> DataFrame:
+            bronze, silver = self.bronze(endpoint), self.silver(endpoint)
+            rows = bronze.read().selectExpr("true AS in_bronze", "int(NULL) AS first_run", "int(NULL) AS last_run")
+            return union_all([rows, silver.read().select("first_run", "last_run")]) if silver.exists() else rows
+
+        entries = summarize_each(
+            {endpoint.name: stored_rows(endpoint) for endpoint in CATALOG.feeds},
+            "endpoint",
+            F.lit(run).alias("run"),
+            F.expr("count(in_bronze) AS bronze_rows"),
+            F.expr(f"count_if(first_run = {run}) AS inserted"),
+            F.expr(f"count_if(last_run = {run} AND first_run != {run}) AS updated"),
+            F.expr("count(first_run) AS silver_rows"),
+        )
+        self.run_log.append_new(entries.drop("row_count"), ["endpoint", "run"])

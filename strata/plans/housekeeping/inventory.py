@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from strata.operators.joins import union_all
+from strata.operators.aggregates import summarize_each
+from strata.runtime import empty_frame
 from strata.sources.table import KEY_BUCKET
 from strata.sources.warehouse import Warehouse
 
@@ -16,17 +18,17 @@ _SCHEMA = "layer string, table_name string, row_count bigint, column_count int,
 
 def inventory(warehouse: Warehouse, prefix: str = "") -> DataFrame:
     """Register every table as ``<prefix><layer>.<table>``, and list its size and newest load, read by that name."""
-    entries = []
-    for name, table in warehouse.register(prefix).items():
+    tables = warehouse.register(prefix)
+    if not tables:
+        return empty_frame(warehouse.spark, _SCHEMA)
+    loads, descriptions = {}, []
+    for name, table in tables.items():
         rows = warehouse.spark.table(name).drop(KEY_BUCKET)
         load = next((column for column in LOAD_COLUMNS if column in rows.columns), "NULL")
-        entries.append(
-            rows.selectExpr(
-                f"'{table.layer}' AS layer",
-                f"'{table.name}' AS table_name",
-                "count(*) AS row_count",
-                f"{len(rows.columns)} AS column_count",
-                f"CAST(max({load}) AS string) AS latest_load",
-            )
-        )
-    return union_all(entries) if entries else warehouse.spark.createDataFrame([], _SCHEMA)
+        loads[name] = rows.selectExpr(f"CAST({load} AS string) AS load")
+        descriptions.append(f"'{name}', struct('{table.layer}', '{table.name}', {len(rows.columns)})")
+    return (
+        summarize_each(loads, "name", F.max("load").alias("latest_load"))
+        .selectExpr("*", f"inline(array(map({', '.join(descriptions)})[name])) AS (layer, table_name, column_count)")
+        .select("layer", "table_name", "row_count", "column_count", "latest_load")
+    )

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strata.names import require_known
-from strata.operators.joins import union_all
+from strata.operators.aggregates import summarize_each
 from strata.operators.snapshots import newest
 from strata.plans.shop import delivery, sellers
 from strata.plans.shop.tables import ITEMS, LOAD, ORDERS, PAYMENTS, SELLERS, TABLES, shop_table
@@ -93,13 +93,10 @@ class ShopJob:
     def summary(self) -> DataFrame:
         """Per stored table, its rows and its control total if it has one."""
 
-        def measure(table: Table) -> DataFrame:
-            total = f"sum({CONTROL_TOTALS[str(table)]})" if str(table) in CONTROL_TOTALS else "NULL"
-            return table.read().selectExpr(
-                f"'{table.layer}' AS layer",
-                f"'{table.name}' AS table_name",
-                "count(*) AS row_count",
-                f"CAST({total} AS decimal(30,4)) AS check_total",
-            )
+        def controlled(table: Table) -> DataFrame:
+            return table.read().selectExpr(f"CAST({CONTROL_TOTALS.get(str(table), 'NULL')} AS decimal(20,4)) AS amount")
 
-        return union_all(map(measure, self.warehouse.tables()))
+        tables = {str(table): controlled(table) for table in self.warehouse.tables()}
+        return summarize_each(tables, "name", F.sum("amount").alias("check_total")).selectExpr(
+            "split_part(name, '.', 1) AS layer", "split_part(name, '.', 2) AS table_name", "row_count", "check_total"
+        )

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from strata.functions.times import utc_month
 from strata.functions.typed import as_timestamp
-from strata.operators.joins import union_all
 from strata.operators.quality import QualityError, key_report, require_key, text_profile
 from strata.operators.snapshots import before_newest, changes, newest
 from strata.plans import RUN_DATE
@@ -33,7 +32,6 @@ from strata.plans.shop.tables import (
 )
 from strata.runtime import cached, in_parallel, scratch_path
 from strata.sources.csv_extracts import write_extract
-from strata.sources.table import Table
 from strata.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -62,38 +60,17 @@ def land_extracts(spark: SparkSession, data_dir: str) -> str:
 
 def shop_csv_bronze(spark: SparkSession, data_dir: str, run_date: dt.date = RUN_DATE) -> DataFrame:
     """Load the landed extracts into bronze; returns the rows, nulls and characters of every stored column."""
-
-    def profile(table: Table) -> DataFrame:
-        stored = table.read()
-        return text_profile(stored, stored.drop(LOAD).columns).select(F.lit(table.name).alias("table_name"), "*")
-
     tables = ShopJob(_new_warehouse(spark), run_date).load_bronze(land_extracts(spark, data_dir))
-    return union_all(map(profile, tables)).withColumn(LOAD, F.lit(run_date.isoformat()))
+    profile = text_profile({table.name: table.read().drop(LOAD) for table in tables})
+    return profile.withColumn(LOAD, F.lit(run_date.isoformat()))
 
 
 def shop_silver_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace all nine silver tables; returns per table the load chosen and what was stored."""
     job = ShopJob(_new_warehouse(spark), RUN_DATE)
-
-    def refresh(name: str) -> DataFrame:
-        bronze = TABLES[name].all_loads(spark, data_dir)
-        silver = job.load_silver(name, bronze).read()
-        nulls = " + ".join(f"count_if({column} IS NULL)" for column in silver.columns)
-        stored = silver.selectExpr("count(*) AS stored", f"{len(silver.columns)} AS width", f"{nulls} AS nulls")
-        return union_all([bronze.groupBy(LOAD).count(), stored]).withColumn("table_name", F.lit(name))
-
-    return (
-        union_all(in_parallel(spark, refresh, TABLES))
-        .groupBy("table_name")
-        .agg(
-            F.max(LOAD).alias(LOAD),
-            F.count(LOAD).alias("loads"),
-            F.expr("coalesce(sum(count), 0) AS bronze_rows"),
-            F.max("stored").alias("silver_rows"),
-            F.max("width").alias("silver_columns"),
-            F.max("nulls").alias("null_cells"),
-        )
-    )
+    bronze = {name: table.all_loads(spark, data_dir) for name, table in TABLES.items()}
+    silver = in_parallel(spark, lambda name: job.load_silver(name, bronze[name]).read(), TABLES)
+    return checks.refresh_report(bronze, dict(zip(TABLES, silver, strict=True)))
 
 
 def shop_orders_silver(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -200,7 +177,7 @@ def seller_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 def orders_with_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     """The silver table of orders joined to their payments, written only if no order id in it is null."""
     with cached(ORDERS.rows(spark, data_dir).join(PAYMENTS.rows(spark, data_dir), "order_id")) as joined:
-        ids = key_report(joined, ["order_id"]).first()
+        ids = key_report({"orders_with_payments": joined.select("order_id")}).first()
         log.info("Joined %d rows: %d null and %d repeated order ids", ids.row_count, ids.null_count, ids.surplus_count)
         if ids.null_count:
             raise QualityError(f"{ids.null_count} joined row(s) have no order_id")

@@ -7,16 +7,15 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strata.operators.quality import QualityError, batch_gate, require_rows
-from strata.operators.snapshots import newest
 from strata.runtime import materialize
-from strata.sources.envelopes import Provider
+from strata.sources.envelopes import Feed, Field, Provider
 from strata.sources.table import Table
 
 log = logging.getLogger(__name__)
@@ -25,18 +24,13 @@ log = logging.getLogger(__name__)
 MIN_SNAPSHOT_ROWS = 2
 
 
-def bronze_rows(provider: Provider, files: DataFrame) -> DataFrame:
-    """The loadable files in the shape of a bronze table, with the feed's name as ``type``.
+def append_to_bronze(bronze: Table, provider: Provider, files: DataFrame) -> Table:
+    """Append the loadable files that ``bronze`` does not hold yet, once per ``file_path``, with the feed as ``type``.
 
     ``body`` keeps the envelope and its data as delivered, so fields that a source adds later are never lost.
     """
     loadable = provider.inspect(files).where("reason IS NULL").drop("reason")
-    return loadable.withColumnRenamed("type", "declared_type").withColumnRenamed(provider.feed_column, "type")
-
-
-def append_to_bronze(bronze: Table, provider: Provider, files: DataFrame) -> Table:
-    """Append the loadable files that ``bronze`` does not hold yet, once per ``file_path``."""
-    rows = bronze_rows(provider, files)
+    rows = loadable.withColumnRenamed("type", "declared_type").withColumnRenamed(provider.feed_column, "type")
     # A file that comes again has the stamp it had before, so older snapshots need not be searched for it.
     recent = F.col("last_updated") >= rows.agg(F.min("last_updated")).scalar()
     return bronze.append_new(rows.dropDuplicates(["file_path"]), "file_path", partition_by="type", within=recent)
@@ -48,9 +42,32 @@ def set_aside(quarantine: Table, provider: Provider, files: DataFrame) -> Table:
     return quarantine.append_new(rejected.dropDuplicates(["file_path"]), "file_path")
 
 
-def newest_snapshot(bronze: DataFrame, feed: str) -> DataFrame:
-    """The bronze rows of a feed's newest snapshot."""
-    return newest(bronze.where(F.col("type") == feed), "last_updated")
+@dataclass(frozen=True)
+class Snapshot:
+    """The typed ``elements`` of one snapshot, and its ``last_updated``: None if the feed has no readable file."""
+
+    elements: DataFrame
+    last_updated: float | None
+
+
+def newest_snapshot(
+    provider: Provider, feed: Feed, files: DataFrame, fields: Mapping[str, Field] | None = None
+) -> Snapshot:
+    """The newest snapshot among one feed's files, as landed or as stored in bronze.
+
+    Bronze has the files' stamps in a column; for landed files, one pass reads them and skips the elements.
+    Only the files that landed between the snapshot's first and last are then opened, so the scan can
+    leave out the rest of the history.
+    """
+    is_stamped = "last_updated" in files.columns
+    stamps = files if is_stamped else provider.envelopes(files, feed, fields={})
+    landed = F.unix_micros("landed_at")
+    spans = stamps.groupBy("last_updated").agg(F.min(landed), F.max(landed))
+    stamp, first, last = spans.orderBy(F.desc("last_updated")).first() or (None, 0, 0)
+    is_newest = F.col("last_updated") == F.lit(stamp)
+    candidates = files.where(f"landed_at BETWEEN timestamp_micros({first}) AND timestamp_micros({last})")
+    elements = provider.elements(candidates.where(is_newest) if is_stamped else candidates, feed, fields)
+    return Snapshot(elements.where(is_newest), stamp)
 
 
 def passes_gate(rows: DataFrame, columns: Sequence[str], feed: str) -> bool:

@@ -4,7 +4,25 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from strata.sources.storage import Storage
+
+# Spark splits a table by its stored size, but JSON bodies compress some thirty times and are slow to parse.
+# A table of files with less than this per core would keep only a few cores busy.
+_MIN_BYTES_PER_CORE = 16 << 20
+
 
 def read_input(spark: SparkSession, data_dir: str, name: str, schema: str) -> DataFrame:
     """Read ``<data_dir>/<name>.parquet``, a file or a folder. The declared schema saves a job to infer it."""
-    return spark.read.schema(schema).parquet(f"{data_dir}/{name}.parquet")
+    return spark.read.schema(schema).parquet(_path(data_dir, name))
+
+
+def read_file_table(spark: SparkSession, data_dir: str, name: str, schema: str) -> DataFrame:
+    """Read a table of landed files for parsing: a small one is dealt out over all cores, a large one is not moved."""
+    files, path = read_input(spark, data_dir, name, schema), _path(data_dir, name)
+    cores = spark.sparkContext.defaultParallelism
+    is_small = Storage(spark, path).size(path) < cores * _MIN_BYTES_PER_CORE
+    return files.repartition(cores, "file_path") if is_small else files
+
+
+def _path(data_dir: str, name: str) -> str:
+    return f"{data_dir}/{name}.parquet"

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from strata.runtime import empty_frame
 from strata.sources.storage import Storage
 
 ROWS_PER_PAGE = 10_000
@@ -26,13 +27,14 @@ def write_pages(df: DataFrame, folder: str, partition_by: Sequence[str], rows_pe
     pages.write.mode("append").option("maxRecordsPerFile", 1).partitionBy(*partition_by).text(folder)
 
 
-def read_pages(spark: SparkSession, folder: str, schema: str, subfolder: str = "") -> DataFrame:
-    """One row per object of the pages in ``folder``, or in one ``subfolder``; none if that is missing.
+def read_pages(spark: SparkSession, folder: str, schema: str, subfolders: Sequence[str] | None = None) -> DataFrame:
+    """One row per object of the pages in ``folder``, or in some of its ``subfolders``; missing ones have none.
 
     ``schema`` declares the objects' fields and the columns that name the subfolders. A field that
     an object lacks is null. A page that is not valid JSON gives one row of nulls.
     """
-    path = f"{folder}/{subfolder}"
-    if not Storage(spark, folder).exists(path):
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).option("basePath", folder).json(path, multiLine=True, encoding="UTF-8")
+    wanted = [folder] if subfolders is None else [f"{folder}/{name}" for name in subfolders]
+    paths = list(filter(Storage(spark, folder).exists, wanted))
+    if not paths:
+        return empty_frame(spark, schema)
+    return spark.read.schema(schema).option("basePath", folder).json(paths, multiLine=True, encoding="UTF-8")

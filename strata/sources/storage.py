@@ -34,6 +34,10 @@ class Storage:
         """The absolute form of ``path``, with its scheme."""
         return self._fs.makeQualified(self._path(path)).toString()
 
+    def size(self, path: str) -> int:
+        """The bytes of a file, or of all files below a folder."""
+        return self._fs.getContentSummary(self._path(path)).getLength()
+
     def list(self, folder: str) -> list[Entry]:
         """A folder's entries by name, without those that Spark hides; none if the folder is missing."""
         if not self.exists(folder):
@@ -59,8 +63,12 @@ class Storage:
             stream.write(bytearray(text.encode()))
         finally:
             stream.close()
-        rename = self._java_class("org.apache.hadoop.fs.Options$Rename")
-        options = self._context._gateway.new_array(rename, 1)
-        options[0] = rename.OVERWRITE
-        files = self._java_class("org.apache.hadoop.fs.FileContext").getFileContext(self._fs.getUri(), self._fs.getConf())
-        files.rename(draft, final, options)
+        if self._fs.exists(final) or not self._fs.rename(draft, final):
+            self._rename_over(draft, final)
+
+    def _rename_over(self, draft, final) -> None:
+        option = self._java_class("org.apache.hadoop.fs.Options$Rename")
+        options = self._context._gateway.new_array(option, 1)
+        options[0] = option.OVERWRITE
+        file_context = self._java_class("org.apache.hadoop.fs.FileContext")
+        file_context.getFileContext(self._fs.getUri(), self._fs.getConf()).rename(draft, final, options)

@@ -69,9 +69,9 @@ def assert_rows(result: DataFrame | pa.Table, expected) -> None:
     assert len(actual) == len(expected)
 
 
-def assert_same_rows(result: DataFrame, expected: pa.Table) -> None:
+def assert_same_rows(result: DataFrame | pa.Table, expected: pa.Table) -> None:
     """The same columns, types and rows as a DuckDB result."""
-    actual = result.toArrow()
+    actual = result.toArrow() if isinstance(result, DataFrame) else result
     assert _columns(actual) == _columns(expected)
     assert_rows(actual, rows(expected))
 
