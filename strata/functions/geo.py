@@ -15,7 +15,7 @@ MAX_LONGITUDE = 180
 def coordinate(text: Column | str, limit: float, out_of_range: float | None = 0.0) -> Column:
     """Read degrees written with a decimal point or comma; beyond ±``limit`` they become ``out_of_range``."""
     degrees = as_double(F.replace(text, F.lit(","), F.lit(".")))
-    return F.when(F.abs(degrees) > limit, F.lit(out_of_range)).otherwise(degrees)
+    return F.when((degrees < -limit) | (degrees > limit), F.lit(out_of_range)).otherwise(degrees)
 
 
 def on_globe(lat: Column | str, lon: Column | str) -> Column:

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 def tidy_name(text: Column | str) -> Column:
     """Capitalise each space-separated word, drop outer spaces and make runs of spaces one."""
-    return F.initcap(F.regexp_replace(F.trim(text), " {2,}", " "))
+    trimmed = F.trim(text)
+    return F.initcap(F.when(trimmed.contains("  "), F.regexp_replace(trimmed, " +", " ")).otherwise(trimmed))
 
 
 def tidy_code(text: Column | str) -> Column:

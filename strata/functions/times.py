@@ -47,6 +47,11 @@ def days_between(start: Column | str, end: Column | str) -> Column:
     return _epoch_day(end) - _epoch_day(start)
 
 
+def months_between(start: Column | str, end: Column | str) -> Column:
+    """Calendar months from one date to another; the day of the month does not matter."""
+    return (F.year(end) - F.year(start)) * 12 + F.month(end) - F.month(start)
+
+
 def seconds_between(start: Column | str, end: Column | str) -> Column:
     """Elapsed whole seconds from one timestamp to another."""
     return F.unix_seconds(end) - F.unix_seconds(start)

@@ -22,8 +22,11 @@ def _in_form(text: Column | str, form: str) -> Column:
     """The text without outer white space if it has the given form, else null.
 
     Null rather than empty text, because a cast that fails costs an exception per row.
+    Nearly all values are not padded, and testing those is much cheaper than extracting from them.
     """
-    return F.get(F.regexp_extract_all(text, F.lit(rf"\A{_SPACE}({form}){_SPACE}\z")), 0)
+    text = F.col(text) if isinstance(text, str) else text
+    unpadded = F.get(F.regexp_extract_all(text, F.lit(rf"\A{_SPACE}({form}){_SPACE}\z")), 0)
+    return F.when(text.rlike(rf"\A{form}\z"), text).otherwise(unpadded)
 
 
 def as_int(text: Column | str) -> Column:
@@ -38,8 +41,8 @@ def as_bigint(text: Column | str) -> Column:
 
 def as_double(text: Column | str) -> Column:
     """A number with an optional fraction and exponent; null if it is too large for a double."""
-    value = _in_form(text, _NUMBER).try_cast("double")
-    return F.when(F.abs(value) < math.inf, value)
+    # Modulo infinity leaves a finite number as it is and turns an overflowed one into NaN.
+    return F.nanvl(_in_form(text, _NUMBER).try_cast("double") % math.inf, F.lit(None))
 
 
 def as_money(text: Column | str) -> Column:

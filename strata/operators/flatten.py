@@ -51,11 +51,3 @@ def flatten(df: DataFrame, spec: FlattenSpec) -> DataFrame:
         .selectExpr(*parent, *position, *map(lifted, available if spec.fields is None else spec.fields))
         .drop(*spec.drop)
     )
-
-
-def standardize_names(df: DataFrame) -> DataFrame:
-    """Lower-case all column names and turn their spaces into underscores."""
-    names = [column.lower().replace(" ", "_") for column in df.columns]
-    if len(set(names)) < len(names):
-        raise ValueError(f"Column names collide once standardized: {', '.join(df.columns)}")
-    return df.toDF(*names)

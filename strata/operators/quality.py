@@ -6,12 +6,15 @@ import logging
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from strata.names import as_list, quoted
 from strata.operators.aggregates import summarize_each
 from strata.operators.joins import lookup, union_all
+from strata.runtime import materialize
+
+log = logging.getLogger(__name__)
 
 MAX_LOGGED_FINDINGS = 1_000
 
@@ -56,13 +59,13 @@ def drop_null_keys(df: DataFrame, keys: str | Sequence[str] = "id") -> DataFrame
     return df.where(" AND ".join(f"{quoted(key)} IS NOT NULL" for key in present)) if present else df
 
 
-def batch_gate(rows: DataFrame, batch: str | Sequence[str], columns: Sequence[str]) -> DataFrame:
-    """Per batch, whether it ``passed``: it has at least two rows that differ in ``columns``.
+def uniform_batches(rows: DataFrame, batch: str, columns: Sequence[str]) -> DataFrame:
+    """The batches that lack two rows which differ in ``columns``.
 
-    That is so exactly when its least and greatest row differ, so no distinct rows are shuffled.
+    That is so exactly when their least and greatest row are equal, so no distinct rows are shuffled.
     """
-    row = F.struct(*columns)
-    return rows.groupBy(*as_list(batch)).agg((F.min(row) != F.max(row)).alias("passed"))
+    row = F.struct(*map(quoted, columns))
+    return rows.groupBy(batch).agg((F.min(row) == F.max(row)).alias("_uniform")).where("_uniform").select(batch)
 
 
 def key_report(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -155,13 +158,29 @@ def reconcile(rows: DataFrame, batch: str, file: str, announced: str) -> DataFra
     return lookup(sizes.drop("announced"), totals, batch).selectExpr("*", "landed_total = announced_total AS complete")
 
 
-def log_findings(log: logging.Logger, findings: DataFrame, message: str) -> None:
-    """Warn of each row of ``findings``, whose values fill in ``message``, without flooding the log.
+def log_findings(findings: DataFrame, message: str, limit: int = MAX_LOGGED_FINDINGS) -> list[Row] | None:
+    """Warn of each row of ``findings``, whose values fill in ``message``; returns them, or None if beyond ``limit``.
 
-    This is for whoever watches the job; the complete findings belong in a table.
+    This is for whoever watches the job, so it stops before it floods the log. Complete findings belong in a table.
     """
-    rows = findings.take(MAX_LOGGED_FINDINGS + 1)
-    for row in rows[:MAX_LOGGED_FINDINGS]:
+    rows = findings.take(limit + 1)
+    for row in rows[:limit]:
         log.warning(message, *row)
-    if len(rows) > MAX_LOGGED_FINDINGS:
-        log.warning("Further findings of this kind are not logged")
+    if len(rows) <= limit:
+        return rows
+    log.warning("Further findings of this kind are not logged")
+    return None
+
+
+def drop_refused(
+    rows: DataFrame, refused: DataFrame, batch: str, message: str, max_listed: int = MAX_LOGGED_FINDINGS
+) -> DataFrame:
+    """Warn of the ``refused`` batches and leave out their rows. The ``batch`` column is never null.
+
+    Refusals are rare, so up to ``max_listed`` of them become a plain filter. Any more are stored and
+    joined, which lets Spark choose by their real size whether to broadcast them.
+    """
+    listed = log_findings(refused, message, max_listed)
+    if listed is None:
+        return lookup(rows, materialize(refused.select(batch), "refused"), batch, "left_anti")
+    return rows.where(~F.col(batch).isin([row[batch] for row in listed])) if listed else rows

@@ -1,4 +1,4 @@
-"""Least squares whose result is a plain column expression."""
+"""Least squares whose result is a plain column expression, and turning categories into features for it."""
 
 from __future__ import annotations
 
@@ -10,6 +10,9 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from strata.operators.joins import lookup
+from strata.runtime import materialize
+
 # Just enough to keep the fit defined when features are constant or repeat each other.
 _RIDGE = 1e-4
 
@@ -35,3 +38,32 @@ def fit_linear(examples: DataFrame, features: Sequence[str], label: str) -> Line
     model = LinearRegression(featuresCol="_features", labelCol=label, solver="normal", regParam=_RIDGE).fit(vectors)
     weights = dict(zip(features, model.coefficients.toArray().tolist(), strict=True))
     return LinearFit(weights, model.intercept, model.summary.rootMeanSquaredError)
+
+
+def with_group_effects(
+    rows: DataFrame, factors: Sequence[str], label: str, fold: str, folds: int, prior_rows: int = 5
+) -> DataFrame:
+    """Replace each text column in ``factors`` by how far the mean ``label`` of its group lies above the overall mean.
+
+    Rows to learn from have a ``fold`` below ``folds``, the others null. A row's own fold is left out of its
+    groups, or a fit would learn to trust them too much. Each group counts as having ``prior_rows`` more rows
+    of the overall mean, so that a small one stays near it. ``rows`` is read three times.
+    """
+    known = rows.where(F.isnotnull(fold))
+    mean = known.agg(F.avg(label)).first()[0] or 0.0
+
+    def effect_without(left_out: int) -> Column:
+        excess = F.when(F.col(fold) != left_out, F.col(label) - mean)
+        return F.sum(excess) / (F.count(excess) + prior_rows)
+
+    groups = (
+        known.select(fold, label, F.posexplode(F.array(*factors)).alias("_factor", "_value"))
+        .groupBy("_factor", "_value")
+        .agg(F.array(*map(effect_without, range(folds + 1))).alias("_effects"))
+    )
+    groups = materialize(groups, "group-effects")
+    effect = F.coalesce(F.get("_effects", F.coalesce(fold, F.lit(folds))), F.lit(0.0))
+    for index, factor in enumerate(factors):
+        effects = groups.where(F.col("_factor") == index).select(F.col("_value").alias(factor), "_effects")
+        rows = lookup(rows, effects, factor, "left").withColumn(factor, effect).drop("_effects")
+    return rows

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from strata.functions.times import DAY
 from strata.names import as_list
+from strata.operators.joins import lookup
 from strata.runtime import materialize
 
 BLOCK = "time_block"
@@ -123,7 +124,7 @@ def versions(
         )
     )
     inside = Window.partitionBy(*keys, BLOCK).orderBy(time)
-    return starts.join(blocks, [*keys, BLOCK]).select(
+    return lookup(starts, blocks, [*keys, BLOCK]).select(
         *keys,
         (F.col("_earlier") + F.row_number().over(inside)).cast("int").alias("version"),
         *columns,
@@ -194,9 +195,10 @@ def with_time_frames(
         return F.floor((F.col(time) + float(offset)) / block_length)
 
     inside = Window.partitionBy(*as_list(keys), BLOCK).orderBy(time)
+    framed = {name: total.over(inside.rangeBetween(start, end)) for name, (total, start, end) in frames.items()}
     return (
         df.withColumn(BLOCK, F.explode(F.sequence(block_at(-ahead), block_at(back))))
-        .withColumns({name: total.over(inside.rangeBetween(start, end)) for name, (total, start, end) in frames.items()})
+        .withColumns(framed)
         .where(F.col(BLOCK) == block_at(0))
         .drop(BLOCK)
     )

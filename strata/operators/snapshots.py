@@ -25,6 +25,12 @@ def before_newest(history: DataFrame, batch: str) -> DataFrame:
     return history.where(F.col(batch) == second.scalar())
 
 
+def split_off_newest(history: DataFrame, batch: str) -> tuple[DataFrame, DataFrame]:
+    """The rows of all batches but the newest, and those of the newest."""
+    last = F.lit(history.agg(F.max(batch)).first()[0])
+    return history.where(F.col(batch) < last), history.where(F.col(batch) == last)
+
+
 def last_per_key(df: DataFrame, keys: str | Sequence[str], order_by: str | Sequence[str]) -> DataFrame:
     """For each key, its whole row with the greatest ``order_by`` values (null is least).
 

@@ -9,3 +9,6 @@ import datetime as dt
 
 # The day on which the queries act unless they are given another, so that their results can be repeated.
 RUN_DATE = dt.date(2025, 3, 10)
+
+# The time zone whose calendar day is the date of a load.
+LOAD_ZONE = "America/Sao_Paulo"

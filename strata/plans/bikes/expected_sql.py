@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from strata.plans.expected_sql import envelopes, typed
+from strata.plans.expected_sql import envelopes, field_tallies, typed
 
 KNOWN_FEED = "feed IN ('bike_status', 'station_information', 'station_status', 'system_pricing_plan', 'vehicle_types')"
 
@@ -17,8 +17,9 @@ LAST_LISTED = "last_updated DESC, file_path DESC, place DESC"
 
 
 def _fields(kind: str, *names: str, suffix: str = "") -> str:
-    values = {name: f"(e ->> '{name}')" for name in names}
-    return ", ".join(f"({text if kind == 'text' else typed(text, kind)}){suffix} AS {name}" for name, text in values.items())
+    texts = {name: f"(e ->> '{name}')" for name in names}
+    values = texts if kind == "text" else {name: typed(text, kind) for name, text in texts.items()}
+    return ", ".join(f"({value}){suffix} AS {name}" for name, value in values.items())
 
 
 def _braced(*values: str) -> str:
@@ -39,6 +40,8 @@ def _meters(lat1: str, lon1: str, lat2: str, lon2: str) -> str:
 _URIS = f"""CASE WHEN json_type(e, '$.rental_uris') = 'OBJECT'
     THEN {_braced("e ->> '$.rental_uris.android'", "e ->> '$.rental_uris.ios'")} END AS rental_uris"""
 
+_DOCKED_ENTRY = _braced(typed("(x ->> 'count')", "bigint"), "x ->> 'vehicle_type_id'")
+
 _COUNTS = (
     "num_bikes_available num_ebikes_available num_bikes_disabled num_docks_available num_docks_disabled "
     "num_scooters_available num_scooters_unavailable"
@@ -59,7 +62,7 @@ _FEEDS = {
         "station_id",
         f"""{_fields("text", "station_id")}, {_fields("bigint", *_COUNTS)},
             {_fields("flag", "is_installed", "is_renting", "is_returning", suffix="::BIGINT")},
-            {_bracketed("vehicle_types_available", _braced(typed("(x ->> 'count')", "bigint"), "x ->> 'vehicle_type_id'"))},
+            {_bracketed("vehicle_types_available", _DOCKED_ENTRY)},
             {_fields("bigint", "last_reported")}""",
     ),
     "system_pricing_plan": (
@@ -130,7 +133,8 @@ NEWEST_VEHICLE_TYPES = _newest_rows("vehicle_types")
 
 CURRENT_BIKES = f"WITH {FILES} SELECT * FROM {_current('bike_status')}"
 CURRENT_STATION_INFORMATION = f"WITH {FILES} SELECT * FROM {_current('station_information')}"
-CURRENT_STATION_STATUS = f"WITH {FILES} SELECT *, {_UPDATED_TS}, {_REPORTED_TS} FROM {_current_and_keyless('station_status')}"
+CURRENT_STATION_STATUS = f"""
+WITH {FILES} SELECT *, {_UPDATED_TS}, {_REPORTED_TS} FROM {_current_and_keyless("station_status")}"""
 CURRENT_PRICING_PLANS = f"WITH {FILES} SELECT * FROM {_current_and_keyless('system_pricing_plan')}"
 CURRENT_VEHICLE_TYPES = f"WITH {FILES} SELECT * FROM {_current_and_keyless('vehicle_types')}"
 
@@ -148,7 +152,8 @@ TABLE_COUNTS_AFTER_TWO_RUNS = f"""
 WITH {FILES}, all_rows AS ({_ALL_ROWS}),
 runs(cutoff) AS (VALUES (epoch(TIMESTAMP '2025-03-10')), ('inf'::DOUBLE)),
 chosen AS (
-    SELECT feed, cutoff, max(last_updated) AS last_updated FROM readable JOIN runs ON epoch(landed_at) < cutoff GROUP BY ALL
+    SELECT feed, cutoff, max(last_updated) AS last_updated
+    FROM readable JOIN runs ON epoch(landed_at) < cutoff GROUP BY ALL
 ),
 batches AS (
     SELECT DISTINCT feed, cutoff, last_updated, key, content
@@ -183,14 +188,7 @@ SELECT feed, last_updated, files, elements,
        coalesce(sum(n), 0) >= 2 AS passed
 FROM sizes LEFT JOIN per_key USING (feed, last_updated) GROUP BY feed, last_updated, files, elements"""
 
-FIELD_DRIFT = f"""
-WITH {FILES},
-named AS (SELECT feed, last_updated, e, unnest(json_keys(e)) AS field FROM elements WHERE {KNOWN_FEED}),
-totals AS (SELECT feed, count(*) AS total FROM elements GROUP BY feed)
-SELECT feed, field, count(*) AS present, count(*) FILTER (json_type(e, '/' || field) = 'NULL') AS null_values,
-       total - count(*) AS absent, min(last_updated) AS first_seen, max(last_updated) AS last_seen,
-       min(last_updated) > min(min(last_updated)) OVER (PARTITION BY feed) AS added
-FROM named JOIN totals USING (feed) GROUP BY feed, field, total"""
+FIELD_DRIFT = field_tallies(FILES, "feed", KNOWN_FEED)
 
 DAILY_FRESHNESS = f"""
 WITH {FILES}
@@ -203,7 +201,8 @@ FROM files GROUP BY 1, 2"""
 STATION_HISTORY_WITH_CAPACITY = f"""
 WITH {FILES}
 SELECT DISTINCT {_fields("text", "station_id", "name")}, {_fields("double", "lat", "lon")}, last_updated,
-       CASE WHEN last_updated >= epoch(TIMESTAMP '2025-03-06') THEN {typed("(e ->> 'capacity')", "bigint")} END AS capacity
+       CASE WHEN last_updated >= epoch(TIMESTAMP '2025-03-06')
+            THEN {typed("(e ->> 'capacity')", "bigint")} END AS capacity
 FROM elements WHERE feed = 'station_information'"""
 
 STATION_BOARD = f"""
@@ -222,7 +221,8 @@ EMPTY_SPELLS = f"""
 WITH {FILES},
 marked AS (
     SELECT station_id, last_updated, num_bikes_available,
-           (lag(num_bikes_available) OVER w = 0 AND last_updated - lag(last_updated) OVER w <= 1800) IS NOT TRUE AS opens
+           (lag(num_bikes_available) OVER w = 0 AND last_updated - lag(last_updated) OVER w <= 1800) IS NOT TRUE
+               AS opens
     FROM {observed("station_status")} WINDOW w AS (PARTITION BY station_id ORDER BY last_updated)
 ),
 numbered AS (
@@ -247,14 +247,18 @@ STATUS_WITH_LOCATION = f"""
 WITH {FILES}
 SELECT s.station_id, s.last_updated, num_bikes_available, name, lat, lon, i.last_updated AS information_updated
 FROM {observed("station_status")} s
-ASOF LEFT JOIN {observed("station_information")} i ON s.station_id = i.station_id AND s.last_updated >= i.last_updated"""
+ASOF LEFT JOIN {observed("station_information")} i
+     ON s.station_id = i.station_id AND s.last_updated >= i.last_updated"""
 
 FORECAST_OUTCOMES = f"""
 WITH {FILES},
-counts AS (SELECT station_id, last_updated, num_bikes_available AS bikes FROM {observed("station_status")} WHERE bikes >= 0)
+counts AS (
+    SELECT station_id, last_updated, num_bikes_available AS bikes FROM {observed("station_status")} WHERE bikes >= 0
+)
 SELECT station_id, now.last_updated, now.bikes AS bikes_now, arg_min(later.bikes, later.last_updated) AS bikes_later
 FROM counts now JOIN counts later USING (station_id)
-WHERE later.last_updated - now.last_updated BETWEEN 3000 AND 4200 AND now.last_updated >= epoch(TIMESTAMP '2025-03-10 08:00:00')
+WHERE later.last_updated - now.last_updated BETWEEN 3000 AND 4200
+  AND now.last_updated >= epoch(TIMESTAMP '2025-03-10 08:00:00')
 GROUP BY ALL"""
 
 BIKES_AT_PAST_MOMENT = f"""
@@ -287,7 +291,8 @@ SELECT bike_id, last_updated, station_id, meters FROM sightings LEFT JOIN near U
 FLEET_BY_TYPE = f"""
 WITH {FILES},
 docks AS (
-    SELECT e FROM elements WHERE feed = 'station_status' AND {_is_newest("station_status")} AND (e ->> 'station_id') IS NOT NULL
+    SELECT e FROM elements
+    WHERE feed = 'station_status' AND {_is_newest("station_status")} AND (e ->> 'station_id') IS NOT NULL
     QUALIFY row_number() OVER (PARTITION BY e ->> 'station_id' ORDER BY {LAST_LISTED}) = 1
 ),
 vehicles AS (

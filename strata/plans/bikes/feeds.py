@@ -5,19 +5,20 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strata.functions.times import from_epoch
 from strata.functions.typed import as_bigint, as_double, as_flag
 from strata.operators.quality import drop_null_keys
 from strata.operators.snapshots import last_per_key
-from strata.plans.snapshot_loads import AcceptedSnapshots, accept_snapshots
+from strata.plans.snapshot_loads import accept_snapshots
 from strata.sources.envelopes import LISTING_ORDER, Feed, Field, Provider
-from strata.sources.inputs import read_file_table
+from strata.sources.inputs import FileTable
 
-FILES_TABLE = "bike_feed_files"
-FILES_SCHEMA = "file_path string, feed string, area string, landed_at timestamp, body string"
+BIKE_FILES = FileTable(
+    "bike_feed_files", "file_path string, feed string, area string, landed_at timestamp, body string"
+)
 
 POLL_SECONDS = 1_200
 # Successive polls further apart than this have a missed poll between them.
@@ -155,11 +156,6 @@ BIKES = Provider(
 )
 
 
-def read_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The table of landed bike-share files, one row per delivery."""
-    return read_file_table(spark, data_dir, FILES_TABLE, FILES_SCHEMA)
-
-
 def with_timestamps(rows: DataFrame, epoch_columns: Sequence[str]) -> DataFrame:
     """Add ``<column>_ts`` for each column of epoch seconds."""
     return rows.withColumns({f"{column}_ts": from_epoch(F.col(column)) for column in epoch_columns})
@@ -177,7 +173,7 @@ def observations(files: DataFrame, feed: BikeFeed, *names: str) -> DataFrame:
     return last_per_key(elements, [feed.key, "last_updated"], LISTING_ORDER).drop(*LISTING_ORDER)
 
 
-def accepted_snapshots(files: DataFrame, feed: BikeFeed) -> AcceptedSnapshots:
+def accepted_snapshots(files: DataFrame, feed: BikeFeed) -> DataFrame:
     """The elements of all of a feed's snapshots that are large enough to be loaded."""
     return accept_snapshots(BIKES.elements(BIKES.files_of(files, feed), feed), list(feed.fields), feed.name)
 
@@ -185,5 +181,5 @@ def accepted_snapshots(files: DataFrame, feed: BikeFeed) -> AcceptedSnapshots:
 def current_state(files: DataFrame, feed: BikeFeed, *names: str) -> DataFrame:
     """The named fields of the feed's keyed gold rows, worked out from the files without storing gold."""
     order = ["last_updated", *LISTING_ORDER]
-    rows = drop_null_keys(accepted_snapshots(files, feed).rows, feed.key).select(feed.key, *names, *order)
+    rows = drop_null_keys(accepted_snapshots(files, feed), feed.key).select(feed.key, *names, *order)
     return last_per_key(rows, feed.key, order).drop(*LISTING_ORDER)

@@ -14,9 +14,9 @@ from strata.functions.times import from_epoch, utc_date
 from strata.names import require_known
 from strata.operators.joins import union_all
 from strata.operators.quality import drop_null_keys
-from strata.operators.snapshots import last_per_key, newest
+from strata.operators.snapshots import last_per_key, newest, split_off_newest
 from strata.plans.bikes.feeds import BIKES, BikeFeed, accepted_snapshots, with_timestamps
-from strata.plans.snapshot_loads import append_to_bronze, newest_snapshot, passes_gate, set_aside
+from strata.plans.snapshot_loads import append_to_bronze, inspected, newest_snapshot, passes_gate, set_aside
 from strata.runtime import cached, in_parallel, together
 from strata.sources.envelopes import LISTING_ORDER
 from strata.sources.table import Table
@@ -72,11 +72,12 @@ class BikeJob:
 
     def load_bronze(self, files: DataFrame) -> Table:
         """Append the readable files of the known feeds to bronze, and set all others aside."""
-        together(
-            self.spark,
-            lambda: append_to_bronze(self.bronze, BIKES, files),
-            lambda: set_aside(self.quarantine, BIKES, files),
-        )
+        with inspected(BIKES, files) as load:
+            together(
+                self.spark,
+                lambda: append_to_bronze(self.bronze, BIKES, load),
+                lambda: set_aside(self.quarantine, BIKES, load),
+            )
         return self.bronze
 
     def load_silver(self, feed: BikeFeed, files: DataFrame) -> Table:
@@ -99,10 +100,11 @@ class BikeJob:
         """Replace the feed's history with one rebuilt from every snapshot, those that landed late included."""
 
         def rebuild() -> None:
-            rows = _history_rows(accepted_snapshots(files, feed).rows, feed)
+            rows = _history_rows(accepted_snapshots(files, feed), feed)
             self.silver(feed).overwrite(rows.hint("rebalance", "snapshot_date"), partition_by="snapshot_date")
 
-        together(self.spark, rebuild, lambda: set_aside(self.quarantine, BIKES, BIKES.files_of(files, feed)))
+        verdicts = BIKES.inspect(BIKES.files_of(files, feed))
+        together(self.spark, rebuild, lambda: set_aside(self.quarantine, BIKES, verdicts))
         return self.silver(feed)
 
     def backfill_gold(self, feed: BikeFeed, files: DataFrame) -> Table:
@@ -111,13 +113,13 @@ class BikeJob:
         A merge keeps the newest row of each key, so all earlier snapshots go in as one batch
         and the table is written twice, however many there are.
         """
-        snapshots = accepted_snapshots(files, feed)
+        rows = accepted_snapshots(files, feed)
 
         def merge_all() -> None:
-            self._merge(feed, snapshots.earlier)
-            self._merge(feed, snapshots.newest)
+            for batch in split_off_newest(rows, "last_updated"):
+                self._merge(feed, batch)
 
-        together(self.spark, merge_all, lambda: self._keep_keyless(feed, snapshots.rows))
+        together(self.spark, merge_all, lambda: self._keep_keyless(feed, rows))
         return self.gold(feed)
 
     def summary(self) -> DataFrame:

@@ -6,12 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strata.functions.times import zone_date
-from strata.operators.joins import lookup, union_all
+from strata.operators.joins import union_all
+from strata.plans import LOAD_ZONE
 from strata.plans.bikes.feeds import BIKES, POLL_SECONDS
 from strata.plans.snapshot_loads import MIN_SNAPSHOT_ROWS
-from strata.runtime import materialize
-
-LOAD_ZONE = "America/Sao_Paulo"
 
 
 def snapshot_report(files: DataFrame) -> DataFrame:
@@ -43,56 +41,6 @@ def snapshot_report(files: DataFrame) -> DataFrame:
     )
 
 
-def field_drift(files: DataFrame) -> DataFrame:
-    """Per feed and field name found in its elements: how often it is present, null or absent, and since when."""
-    # Each file is boiled down to a tally per field before anything is shuffled.
-    tallies = (
-        BIKES.raw_elements(files)
-        .selectExpr(
-            "file_path",
-            "feed",
-            "last_updated",
-            "array_size(data) AS elements",
-            "flatten(transform(data, e -> map_keys(e))) AS names",
-            "flatten(transform(data, e -> map_keys(map_filter(e, (k, v) -> v IS NULL)))) AS null_names",
-        )
-        .selectExpr(
-            "file_path",
-            "feed",
-            "last_updated",
-            "elements",
-            """transform(array_distinct(names), field -> struct(
-                   field,
-                   array_size(names) - array_size(array_remove(names, field)) AS present,
-                   array_size(null_names) - array_size(array_remove(null_names, field)) AS null_values
-               )) AS tallies""",
-        )
-        .dropDuplicates(["file_path"])
-        .select("feed", "last_updated", "elements", F.posexplode_outer("tallies").alias("place", "tally"))
-        .where("tally IS NOT NULL")
-    )
-    fields = tallies.groupBy("feed", "tally.field").agg(
-        F.expr("sum(tally.present) AS present"),
-        F.expr("sum(tally.null_values) AS null_values"),
-        F.expr("min(last_updated) AS first_seen"),
-        F.expr("max(last_updated) AS last_seen"),
-        # Counting a file's elements under its first field only makes them add up to the feed's total.
-        F.expr("sum(elements) FILTER (WHERE place = 0) AS elements"),
-    )
-    fields = materialize(fields, "feed-fields")
-    feeds = fields.groupBy("feed").agg(F.expr("sum(elements) AS all_elements"), F.expr("min(first_seen) AS began"))
-    return lookup(fields, feeds, "feed").selectExpr(
-        "feed",
-        "field",
-        "present",
-        "null_values",
-        "all_elements - present AS absent",
-        "first_seen",
-        "last_seen",
-        "first_seen > began AS added",
-    )
-
-
 def daily_freshness(files: DataFrame, zone: str = LOAD_ZONE, allowed_lag: int = POLL_SECONDS) -> DataFrame:
     """Per feed and local date of landing: the files, the unreadable ones, the late ones and the greatest lag."""
     lags = BIKES.inspect(files).select(

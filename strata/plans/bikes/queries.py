@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from strata.plans import RUN_DATE
 from strata.plans.bikes import forecast, monitoring, stations, vehicles
 from strata.plans.bikes.feeds import (
+    BIKE_FILES,
     BIKE_STATUS,
     BIKES,
     PRICING_PLANS,
@@ -17,9 +18,9 @@ from strata.plans.bikes.feeds import (
     VEHICLE_TYPES,
     BikeFeed,
     current_state,
-    read_files,
 )
 from strata.plans.bikes.job import BikeJob
+from strata.plans.drift import field_drift
 from strata.plans.snapshot_loads import split_at_day
 from strata.runtime import together
 from strata.sources.warehouse import Warehouse
@@ -29,22 +30,26 @@ FORECAST_FROM = dt.datetime(2025, 3, 10, 8, tzinfo=dt.UTC)
 CAPACITY_TRACKED_SINCE = dt.datetime(2025, 3, 6, tzinfo=dt.UTC)
 
 
+def _files(spark: SparkSession, data_dir: str) -> DataFrame:
+    return BIKE_FILES.read_for_parsing(spark, data_dir)
+
+
 def _new_job(spark: SparkSession) -> BikeJob:
     return BikeJob(Warehouse.scratch(spark, "bikes"))
 
 
 def _silver(spark: SparkSession, data_dir: str, feed: BikeFeed) -> DataFrame:
-    files = BIKES.files_of(read_files(spark, data_dir), feed)
+    files = BIKES.files_of(_files(spark, data_dir), feed)
     return _new_job(spark).load_silver(feed, files).read().select(*feed.silver_columns)
 
 
 def _gold(spark: SparkSession, data_dir: str, feed: BikeFeed) -> DataFrame:
-    return _new_job(spark).backfill_gold(feed, read_files(spark, data_dir)).read()
+    return _new_job(spark).backfill_gold(feed, _files(spark, data_dir)).read()
 
 
 def bike_feeds_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the landed files into bronze; one row per stored envelope."""
-    bronze = _new_job(spark).load_bronze(read_files(spark, data_dir)).read()
+    bronze = _new_job(spark).load_bronze(BIKE_FILES.read(spark, data_dir)).read()
     return bronze.select("file_path", "type", "last_updated", "ttl", "version", "last_updated_ts", "elements")
 
 
@@ -101,14 +106,14 @@ def vehicle_types_gold(spark: SparkSession, data_dir: str) -> DataFrame:
 def bike_feeds_end_to_end(spark: SparkSession, data_dir: str, run_date: dt.date = RUN_DATE) -> DataFrame:
     """Run the job over the files landed before ``run_date`` and again over the rest; one summary row per feed."""
     job = _new_job(spark)
-    for files in split_at_day(read_files(spark, data_dir), run_date):
+    for files in split_at_day(BIKE_FILES.read(spark, data_dir), run_date):
         job.run(files)
     return job.summary()
 
 
 def station_status_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history of station availability, rebuilt from every landed snapshot."""
-    history = _new_job(spark).backfill_silver(STATION_STATUS, read_files(spark, data_dir))
+    history = _new_job(spark).backfill_silver(STATION_STATUS, _files(spark, data_dir))
     return history.read().select(*STATION_STATUS.silver_columns)
 
 
@@ -117,27 +122,27 @@ def station_history_schema_merge(
 ) -> DataFrame:
     """The stations' history, which gains a ``capacity`` column partway through."""
     history = Warehouse.scratch(spark, "bikes").table("silver", "station_history")
-    return stations.store_history_with_capacity(history, read_files(spark, data_dir), tracked_since).read()
+    return stations.store_history_with_capacity(history, _files(spark, data_dir), tracked_since).read()
 
 
 def snapshot_row_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each snapshot has enough rows to load, and whether its keys are fit to merge."""
-    return monitoring.snapshot_report(read_files(spark, data_dir))
+    return monitoring.snapshot_report(_files(spark, data_dir))
 
 
 def feed_field_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fields that each feed's elements carry and since when, found without a schema."""
-    return monitoring.field_drift(read_files(spark, data_dir))
+    return field_drift(BIKES, BIKE_FILES.read(spark, data_dir))
 
 
 def feed_daily_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many files landed, were unreadable or came late, per feed and local day."""
-    return monitoring.daily_freshness(read_files(spark, data_dir))
+    return monitoring.daily_freshness(_files(spark, data_dir))
 
 
 def station_board(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every station with its current place, counts and state."""
-    files = read_files(spark, data_dir)
+    files = _files(spark, data_dir)
     measures = ["num_bikes_available", "num_docks_available", "is_installed", "is_renting"]
     status, information = together(
         spark,
@@ -149,43 +154,43 @@ def station_board(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def station_empty_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     """The periods in which a station had no bikes to rent."""
-    return stations.empty_spells(read_files(spark, data_dir))
+    return stations.empty_spells(_files(spark, data_dir))
 
 
 def station_information_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each station's names and positions over time, with validity periods."""
-    return stations.information_versions(read_files(spark, data_dir))
+    return stations.information_versions(_files(spark, data_dir))
 
 
 def station_status_with_location(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every availability observation with the station's name and position as known at that time."""
-    return stations.status_with_location(read_files(spark, data_dir))
+    return stations.status_with_location(_files(spark, data_dir))
 
 
 def station_availability_forecast(spark: SparkSession, data_dir: str, cutoff: dt.datetime = FORECAST_FROM) -> DataFrame:
     """Forecasts of each station's bikes an hour ahead, from a model of the time before ``cutoff``."""
-    return forecast.forecast_availability(read_files(spark, data_dir), cutoff)
+    return forecast.forecast_availability(_files(spark, data_dir), cutoff)
 
 
 def bike_status_as_of(spark: SparkSession, data_dir: str, moment: dt.datetime = PAST_MOMENT) -> DataFrame:
     """Every free-standing vehicle as it was at ``moment``."""
-    return vehicles.state_at(read_files(spark, data_dir), moment)
+    return vehicles.state_at(_files(spark, data_dir), moment)
 
 
 def bike_moves(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rides and relocations, inferred from each vehicle's successive positions."""
-    return vehicles.moves(read_files(spark, data_dir))
+    return vehicles.moves(_files(spark, data_dir))
 
 
 def bike_nearest_station(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nearest station within walking distance of every sighting of a vehicle."""
-    files = read_files(spark, data_dir)
+    files = _files(spark, data_dir)
     return vehicles.nearest_stations(files, current_state(files, STATION_INFORMATION, "lat", "lon"))
 
 
 def fleet_by_vehicle_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """The present fleet by vehicle type, free-standing and docked."""
-    files = read_files(spark, data_dir)
+    files = _files(spark, data_dir)
     free, docked, vehicle_types = together(
         spark,
         lambda: vehicles.free_standing_now(files),
@@ -197,5 +202,5 @@ def fleet_by_vehicle_type(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_active_bikes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The estimated distinct vehicles per hour, per day and overall, from stored hourly sketches."""
-    sketches = vehicles.hourly_sketches(read_files(spark, data_dir))
+    sketches = vehicles.hourly_sketches(_files(spark, data_dir))
     return vehicles.active_bikes(Warehouse.scratch(spark, "bikes").save(sketches, "silver", "bikes_by_hour").read())

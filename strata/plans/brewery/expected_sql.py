@@ -21,7 +21,8 @@ history AS (
     SELECT run_id, id, {_tidy("name")}, lower(trim(brewery_type, ' ')) AS brewery_type,
            concat_ws(' | ', address_1, address_2, address_3) AS address,
            {_tidy("street")}, {_tidy("city")}, {_tidy("state")}, postal_code, {_tidy("country")},
-           {_coordinate("latitude", 90)}, {_coordinate("longitude", 180)}, phone, website_url, load_date AS date_ref_carga
+           {_coordinate("latitude", 90)}, {_coordinate("longitude", 180)}, phone, website_url,
+           load_date AS date_ref_carga
     FROM brewery_listings
     WHERE run_id NOT IN (SELECT run_id FROM brewery_listings GROUP BY run_id, id HAVING count(*) > 1)
 )"""
@@ -36,8 +37,12 @@ _TYPES = "micro nano regional brewpub large planning bar contract proprietor clo
 
 FILE_SIZES_AND_TOTALS = """
 WITH files AS (SELECT run_id, count(*) AS rows_per_file FROM brewery_listings GROUP BY run_id, file_name),
-runs AS (SELECT run_id, count(*) AS landed_total, max(announced_total) AS announced_total FROM brewery_listings GROUP BY run_id)
-SELECT run_id, rows_per_file, count(*) AS files, landed_total, announced_total, landed_total = announced_total AS complete
+runs AS (
+    SELECT run_id, count(*) AS landed_total, max(announced_total) AS announced_total
+    FROM brewery_listings GROUP BY run_id
+)
+SELECT run_id, rows_per_file, count(*) AS files, landed_total, announced_total,
+       landed_total = announced_total AS complete
 FROM files JOIN runs USING (run_id) GROUP BY ALL"""
 
 REPEATED_IDS = """
@@ -52,7 +57,8 @@ CURRENT_BREWERIES = f"WITH {_CURRENT} SELECT * FROM breweries"
 
 TYPES_BY_COUNTRY = f"""
 WITH {_HISTORY}
-SELECT country, count(*) AS total, {", ".join(f"count(*) FILTER (brewery_type = '{name}') AS {name}" for name in _TYPES)},
+SELECT country, count(*) AS total,
+       {", ".join(f"count(*) FILTER (brewery_type = '{name}') AS {name}" for name in _TYPES)},
        DATE '2025-03-10' AS dat_ref_carga
 FROM history WHERE date_ref_carga = (SELECT max(date_ref_carga) FROM history) GROUP BY country"""
 
@@ -72,14 +78,36 @@ loaded AS (
     SELECT run_id, row_number() OVER (PARTITION BY id ORDER BY runs.load_date, run_id) AS nth
     FROM brewery_listings JOIN runs USING (run_id) WHERE outcome = 'loaded' AND id IS NOT NULL
 )
-SELECT run_id, load_date, landed_rows, outcome, count(*) FILTER (nth = 1) AS inserted, count(*) FILTER (nth > 1) AS updated
+SELECT run_id, load_date, landed_rows, outcome, count(*) FILTER (nth = 1) AS inserted,
+       count(*) FILTER (nth > 1) AS updated
 FROM runs LEFT JOIN loaded USING (run_id) GROUP BY ALL"""
 
+_COMPARED = "address brewery_type city country latitude longitude name phone postal_code state street website_url"
+_DIFFERING = ", ".join(f"if(old.{name} IS DISTINCT FROM new.{name}, '{name}', NULL)" for name in _COMPARED.split())
+
+DAILY_CHANGES = f"""
+WITH {_HISTORY},
+days AS (SELECT *, dense_rank() OVER (ORDER BY date_ref_carga DESC) AS age FROM history),
+states AS (FROM days WHERE id IS NOT NULL QUALIFY row_number() OVER (PARTITION BY id, age ORDER BY run_id DESC) = 1),
+compared AS (
+    SELECT id, old.id IS NULL AS is_new, new.id IS NULL AS is_gone,
+           list_filter([{_DIFFERING}], lambda label: label IS NOT NULL) AS differing
+    FROM (FROM states WHERE age = 2) old FULL JOIN (FROM states WHERE age = 1) new USING (id)
+)
+SELECT id,
+       CASE WHEN is_new THEN 'inserted' WHEN is_gone THEN 'absent' WHEN len(differing) > 0 THEN 'updated'
+            ELSE 'unchanged' END AS change,
+       CASE WHEN is_new OR is_gone THEN [] ELSE differing END AS changed_columns
+FROM compared"""
+
 SAME_BUSINESS_GROUPS = f"""
 WITH RECURSIVE {_CURRENT},
-contacts AS (SELECT id, regexp_replace(phone, '[^0-9]', '', 'g') AS digits, lower(trim(website_url, ' ')) AS site FROM breweries),
+contacts AS (
+    SELECT id, regexp_replace(phone, '[^0-9]', '', 'g') AS digits, lower(trim(website_url, ' ')) AS site FROM breweries
+),
 edges AS (
-    SELECT x.id AS a, y.id AS b FROM contacts x JOIN contacts y USING (digits) WHERE x.id != y.id AND length(digits) >= 7
+    SELECT x.id AS a, y.id AS b
+    FROM contacts x JOIN contacts y USING (digits) WHERE x.id != y.id AND length(digits) >= 7
     UNION ALL SELECT x.id, y.id FROM contacts x JOIN contacts y USING (site) WHERE x.id != y.id AND site != ''
 ),
 {connected("edges")}

@@ -9,23 +9,20 @@ stage is resumed by running it again.
 from __future__ import annotations
 
 import datetime as dt
-import logging
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.names import require_known
-from strata.operators.quality import drop_null_keys, log_findings
-from strata.plans.brewery.listings import RAW_FIELDS, RAW_SCHEMA, RECENCY, check_runs, history_rows, types_by_country
-from strata.runtime import cached, materialize, together
+from strata.operators.quality import drop_null_keys
+from strata.plans.brewery.listings import RAW_FIELDS, RAW_SCHEMA, RECENCY, accepted, check_runs, clean, types_by_country
+from strata.runtime import cached, together
 from strata.sources.json_pages import read_pages, write_pages
 from strata.sources.storage import Storage
 from strata.sources.table import Table
 from strata.sources.warehouse import Warehouse
 
-log = logging.getLogger(__name__)
-
 STAGES = ("silver", "gold")
 
 _RUN_FOLDERS = {"load_date": "date", "run_id": "bigint", "announced_total": "bigint"}
@@ -60,12 +57,13 @@ class BreweryJob:
         self.keyless = warehouse.table("silver", "brewery_keyless")
         self.gold = warehouse.table("gold", "brewery_types_by_country")
 
-    def run(self, landing: str) -> None:
+    def run(self, landing: str, until: dt.date | None = None) -> None:
         """Load the last landed day and publish gold as of it, after catching up on the days since gold last was.
 
         The backlog goes in as one batch, which ends like loading day by day but rewrites the current table once.
+        Days after ``until`` are left for a later run.
         """
-        days = landed_days(self.spark, landing)
+        days = [day for day in landed_days(self.spark, landing) if until is None or day <= until]
         if not days:
             return
         published = self.gold.read().agg(F.max("dat_ref_carga")).first()[0] if self.gold.exists() else None
@@ -88,8 +86,9 @@ class BreweryJob:
 
         All runs in ``listings`` are handled as one batch, so more runs mean more rows but no more jobs.
         """
-        with cached(listings):
-            batch = self.check(listings, check_totals=True)
+        checked = ("load_date", "announced_total")
+        with cached(clean(listings, keep=checked)) as cleaned:
+            batch = self.check(cleaned, check_totals=True).drop(*checked)
             together(
                 self.spark,
                 lambda: self.append_history(batch),
@@ -98,18 +97,13 @@ class BreweryJob:
             )
 
     def check(self, listings: DataFrame, *, check_totals: bool = False) -> DataFrame:
-        """Record the outcome of every run, warn of the refused ones, and return the others' cleaned rows.
+        """Record the outcome of every run, warn of the refused ones, and return the others' rows.
 
         ``listings`` must hold all runs of its days, whose earlier outcomes are replaced.
         """
-        runs = materialize(check_runs(listings, check_totals=check_totals), "brewery-runs")
-        refused = runs.where("outcome != 'loaded'").select("run_id", "outcome", "landed_rows", "announced_total")
-        together(
-            self.spark,
-            lambda: self.checks.replace_partitions(runs, "load_date"),
-            lambda: log_findings(log, refused, "Refused brewery run %s as %s: %s rows landed, %s announced"),
-        )
-        return history_rows(listings, runs)
+        with cached(check_runs(listings, check_totals=check_totals)) as runs:
+            self.checks.replace_partitions(runs.hint("rebalance", "load_date"), "load_date")
+            return accepted(listings, runs)
 
     def append_history(self, batch: DataFrame) -> Table:
         """Append cleaned rows to the daily history, leaving out those that an earlier attempt wrote."""
@@ -117,11 +111,8 @@ class BreweryJob:
         return self.history.append_new(batch, ["run_id", "id"], "date_ref_carga", within=same_days)
 
     def upsert_current(self, batch: DataFrame) -> Table:
-        """Merge cleaned rows into the current table, which remembers the run that first brought each id."""
-        # An accepted run has an id only once, so this window holds one row per run.
-        first_run = F.min_by("run_id", F.struct(*RECENCY)).over(Window.partitionBy("id"))
-        rows = drop_null_keys(batch, "id").withColumn("first_run_id", first_run)
-        return self.current.upsert(rows, "id", update=batch.drop("id").columns, version=RECENCY)
+        """Merge cleaned rows into the current table; the most recent row of each id wins, whenever it comes."""
+        return self.current.upsert(drop_null_keys(batch, "id"), "id", version=RECENCY)
 
     def keep_keyless(self, batch: DataFrame) -> Table:
         """Keep the cleaned rows that have no id in a side table."""
@@ -133,7 +124,9 @@ class BreweryJob:
 
     def run_log(self) -> DataFrame:
         """Per run: its size, its outcome, and how many ids it inserted into or updated in the current table."""
-        first_seen = self.current.read().groupBy(F.col("first_run_id").alias("run_id")).count()
+        # The history knows which run first brought each id, so a resumed run is counted like any other.
+        first_run = F.min_by("run_id", F.struct(*RECENCY)).alias("run_id")
+        first_seen = drop_null_keys(self.history.read(), "id").groupBy("id").agg(first_run).groupBy("run_id").count()
         return (
             self.checks.read()
             .join(first_seen, "run_id", "left")

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strata.functions.geo import MAX_LATITUDE, MAX_LONGITUDE, coordinate
@@ -12,10 +13,10 @@ from strata.functions.text import digits_only, join_parts, tidy_code, tidy_name
 from strata.operators.aggregates import pivot_count
 from strata.operators.components import connected_groups
 from strata.operators.joins import lookup
-from strata.operators.quality import drop_null_keys
-from strata.operators.snapshots import last_per_key, newest
+from strata.operators.quality import drop_null_keys, drop_refused
+from strata.operators.snapshots import before_newest, changes, last_per_key, newest
 from strata.runtime import materialize
-from strata.sources.inputs import read_input
+from strata.sources.inputs import InputTable
 
 # The fields of a landed listing, all text.
 RAW_FIELDS = (
@@ -24,6 +25,11 @@ RAW_FIELDS = (
 ).split()
 RAW_SCHEMA = ", ".join(f"{name} string" for name in RAW_FIELDS)
 
+# The landed listings, with the run and the file that each came from.
+LISTINGS = InputTable(
+    "brewery_listings", f"{RAW_SCHEMA}, run_id bigint, load_date date, file_name string, announced_total bigint"
+)
+
 # The types that the directory defines.
 BREWERY_TYPES = "micro nano regional brewpub large planning bar contract proprietor closed".split()
 
@@ -33,12 +39,6 @@ RECENCY = ("date_ref_carga", "run_id")
 MIN_PHONE_DIGITS = 7
 
 
-def read_listings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The table of landed listings, with the run and the file that each came from."""
-    origin = "run_id bigint, load_date date, file_name string, announced_total bigint"
-    return read_input(spark, data_dir, "brewery_listings", f"{RAW_SCHEMA}, {origin}")
-
-
 def check_runs(listings: DataFrame, *, check_totals: bool = False) -> DataFrame:
     """One row per run with its ``load_date``, ``landed_rows``, ``announced_total``, ``keyed_rows`` and ``outcome``.
 
@@ -62,7 +62,13 @@ def check_runs(listings: DataFrame, *, check_totals: bool = False) -> DataFrame:
     )
 
 
-def clean(listings: DataFrame) -> DataFrame:
+def accepted(listings: DataFrame, runs: DataFrame) -> DataFrame:
+    """The listings of the runs that passed :func:`check_runs`; the other runs are logged."""
+    refused = runs.where("outcome != 'loaded'").select("run_id", "outcome", "landed_rows", "announced_total")
+    return drop_refused(listings, refused, "run_id", "Refused brewery run %s as %s: %s rows landed, %s announced")
+
+
+def clean(listings: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Listings with tidy names, one address and numeric coordinates; ``state_province`` only repeats ``state``."""
     return listings.select(
         "run_id",
@@ -78,13 +84,13 @@ def clean(listings: DataFrame) -> DataFrame:
         "phone",
         "website_url",
         F.expr("load_date AS date_ref_carga"),
+        *keep,
     )
 
 
-def history_rows(listings: DataFrame, runs: DataFrame | None = None) -> DataFrame:
-    """The cleaned listings of the accepted runs. ``runs`` is the result of :func:`check_runs`, if at hand."""
-    refused = (check_runs(listings) if runs is None else runs).where("outcome != 'loaded'").select("run_id")
-    return clean(lookup(listings, refused, "run_id", "left_anti"))
+def history_rows(listings: DataFrame) -> DataFrame:
+    """The cleaned listings of the runs in which no id repeats."""
+    return clean(accepted(listings, check_runs(listings)))
 
 
 def current_rows(history: DataFrame) -> DataFrame:
@@ -92,6 +98,15 @@ def current_rows(history: DataFrame) -> DataFrame:
     return last_per_key(drop_null_keys(history, "id"), "id", RECENCY)
 
 
+def daily_changes(history: DataFrame) -> DataFrame:
+    """Each id of the last two days as inserted, updated, unchanged or absent; a day's last run speaks for it."""
+
+    def state(day: DataFrame) -> DataFrame:
+        return current_rows(day).drop(*RECENCY)
+
+    return changes(state(before_newest(history, "date_ref_carga")), state(newest(history, "date_ref_carga")), "id")
+
+
 def repeated_ids(listings: DataFrame) -> DataFrame:
     """The ids that occur more than once in a run, with their ``occurrences`` and distinct ``versions``."""
     return (

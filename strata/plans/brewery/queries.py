@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import datetime as dt
-import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,19 +12,19 @@ from strata.operators.quality import log_findings, reconcile
 from strata.plans import RUN_DATE
 from strata.plans.brewery.job import BreweryJob, land, read_landing
 from strata.plans.brewery.listings import (
+    LISTINGS,
     RAW_FIELDS,
     RECENCY,
+    clean,
     current_rows,
+    daily_changes,
     history_rows,
-    read_listings,
     repeated_ids,
     same_business_groups,
 )
 from strata.runtime import cached, scratch_path, together
 from strata.sources.warehouse import Warehouse
 
-log = logging.getLogger(__name__)
-
 
 def _new_job(spark: SparkSession) -> BreweryJob:
     return BreweryJob(Warehouse.scratch(spark, "brewery"))
@@ -33,24 +32,24 @@ def _new_job(spark: SparkSession) -> BreweryJob:
 
 def brewery_load_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each run's file sizes, with its landed and announced totals; a run in which they differ is also logged."""
-    sizes = reconcile(read_listings(spark, data_dir), "run_id", "file_name", "announced_total")
+    sizes = reconcile(LISTINGS.read(spark, data_dir), "run_id", "file_name", "announced_total")
     stored = Warehouse.scratch(spark, "brewery").save(sizes, "silver", "brewery_reconciliation").read()
     incomplete = stored.where("NOT complete").select("run_id", "landed_total", "announced_total").distinct()
-    log_findings(log, incomplete, "Brewery run %s is incomplete: %s rows landed, %s announced")
+    log_findings(incomplete, "Brewery run %s is incomplete: %s rows landed, %s announced")
     return stored
 
 
 def brewery_duplicate_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """The repeated ids that make a run fail its key check."""
-    return repeated_ids(read_listings(spark, data_dir))
+    return repeated_ids(LISTINGS.read(spark, data_dir))
 
 
 def brewery_daily_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the listings as JSON files, read them back, and store the accepted runs' cleaned history."""
     job, landing = _new_job(spark), scratch_path(spark, "brewery-landing")
-    land(read_listings(spark, data_dir), landing)
+    land(LISTINGS.read(spark, data_dir), landing)
     with cached(read_landing(spark, landing)) as listings:
-        return job.append_history(job.check(listings)).read()
+        return job.append_history(clean(job.check(listings))).read()
 
 
 def brewery_current_silver(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,8 +59,8 @@ def brewery_current_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     later loads are merged into it as one batch.
     """
     job = _new_job(spark)
-    listings = read_listings(spark, data_dir)
-    rows = job.check(listings)
+    listings = LISTINGS.read(spark, data_dir)
+    rows = clean(job.check(listings))
     first_day = F.col("date_ref_carga") == listings.agg(F.min("load_date")).scalar()
 
     def merge_all() -> None:
@@ -69,18 +68,18 @@ def brewery_current_silver(spark: SparkSession, data_dir: str) -> DataFrame:
         job.upsert_current(rows.where(~first_day))
 
     together(spark, merge_all, lambda: job.keep_keyless(rows))
-    return job.current.read().drop("run_id", "first_run_id")
+    return job.current.read().drop("run_id")
 
 
 def brewery_types_by_country(spark: SparkSession, data_dir: str, run_date: dt.date = RUN_DATE) -> DataFrame:
     """The gold table of breweries per country and type, largest country first."""
-    gold = _new_job(spark).publish_gold(history_rows(read_listings(spark, data_dir)), run_date)
+    gold = _new_job(spark).publish_gold(history_rows(LISTINGS.read(spark, data_dir)), run_date)
     return gold.read().orderBy(F.desc("total"), "country")
 
 
 def breweries_per_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of the daily history per country, asked in SQL by the table's name."""
-    history_rows(read_listings(spark, data_dir)).createOrReplaceTempView("brewery_daily")
+    history_rows(LISTINGS.read(spark, data_dir)).createOrReplaceTempView("brewery_daily")
     return spark.sql(
         "SELECT country, count(*) AS listings FROM brewery_daily GROUP BY country ORDER BY listings DESC, country"
     )
@@ -88,13 +87,13 @@ def breweries_per_country(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def brewery_distinct_countries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The countries in the daily history, to check the cleaning."""
-    return history_rows(read_listings(spark, data_dir)).select("country").distinct()
+    return history_rows(LISTINGS.read(spark, data_dir)).select("country").distinct()
 
 
 def brewery_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land every run and bring the job up to the last day; returns the run log."""
     job, landing = _new_job(spark), scratch_path(spark, "brewery-landing")
-    listings = read_listings(spark, data_dir)
+    listings = LISTINGS.read(spark, data_dir)
     # A run that went past midnight lands whole, under the day on which it ended.
     last_days = listings.groupBy("run_id").agg(F.max("load_date").alias("load_date"))
     land(lookup(listings.select("run_id", "announced_total", *RAW_FIELDS), last_days, "run_id"), landing)
@@ -102,7 +101,12 @@ def brewery_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     return job.run_log()
 
 
+def brewery_change_set(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the newest day's upsert hides: the breweries that came, changed or went since the day before."""
+    return daily_changes(history_rows(LISTINGS.read(spark, data_dir)))
+
+
 def brewery_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Businesses listed under several ids, found through chains of shared phones and web sites."""
-    history = history_rows(read_listings(spark, data_dir)).select("id", "phone", "website_url", *RECENCY)
+    history = history_rows(LISTINGS.read(spark, data_dir)).select("id", "phone", "website_url", *RECENCY)
     return same_business_groups(current_rows(history))

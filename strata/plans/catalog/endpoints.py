@@ -2,14 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
-
 from strata.functions.typed import as_bigint, as_double
 from strata.sources.envelopes import Feed, Field, Provider
-from strata.sources.inputs import read_file_table
+from strata.sources.inputs import FileTable
 
-FILES_TABLE = "film_catalog_files"
-FILES_SCHEMA = "file_path string, endpoint string, landed_at timestamp, body string"
+CATALOG_FILES = FileTable("film_catalog_files", "file_path string, endpoint string, landed_at timestamp, body string")
 
 # Fields that hold the urls of other entries: a list of them, or a single one. All other fields are plain text.
 LINK_LISTS = ("people", "species", "locations", "vehicles", "residents", "films")
@@ -38,8 +35,3 @@ CATALOG = Provider(
         for endpoint, names in ENDPOINT_FIELDS.items()
     ],
 )
-
-
-def read_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The table of landed catalogue files, one row per delivery."""
-    return read_file_table(spark, data_dir, FILES_TABLE, FILES_SCHEMA)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from strata.plans.expected_sql import connected, envelopes, typed
+from strata.plans.expected_sql import connected, envelopes, field_tallies, typed
 
 _FILES = envelopes("film_catalog_files", "double", "'$.data'")
 
@@ -34,7 +34,8 @@ def _listed(endpoint: str) -> str:
 
 def _current(endpoint: str) -> str:
     return f"""
-    SELECT * EXCLUDE (landed_at, file_path, place), {_UPDATED_TS} AS last_updated_ts, {_UPDATED_TS}::DATE AS date_ref_carga
+    SELECT * EXCLUDE (landed_at, file_path, place), {_UPDATED_TS} AS last_updated_ts,
+           {_UPDATED_TS}::DATE AS date_ref_carga
     FROM {_listed(endpoint)}
     WHERE last_updated IN (
         SELECT last_updated FROM (SELECT DISTINCT * EXCLUDE (landed_at, file_path, place) FROM {_listed(endpoint)})
@@ -105,7 +106,8 @@ belongs AS (
     SELECT l.id AS film, m.endpoint AS kind, m.id AS member
     FROM links l JOIN catalog m ON l.link = m.url AND l.field = m.endpoint WHERE l.endpoint = 'films'
     UNION
-    SELECT f.id, l.endpoint, l.id FROM links l JOIN catalog f ON l.link = f.url WHERE l.field = 'films' AND f.endpoint = 'films'
+    SELECT f.id, l.endpoint, l.id
+    FROM links l JOIN catalog f ON l.link = f.url WHERE l.field = 'films' AND f.endpoint = 'films'
 )
 SELECT id, title, count(*) FILTER (kind = 'people') AS people, count(*) FILTER (kind = 'species') AS species,
        count(*) FILTER (kind = 'locations') AS locations, count(*) FILTER (kind = 'vehicles') AS vehicles
@@ -119,3 +121,5 @@ edges AS (
 ),
 {connected("edges")}
 SELECT member AS url, label AS group_url, count(*) OVER (PARTITION BY label) AS group_size FROM labelled"""
+
+FIELD_DRIFT = field_tallies(_FILES, "endpoint", f"endpoint IN {tuple(_FIELDS)}")

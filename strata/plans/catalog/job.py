@@ -7,6 +7,8 @@ by running it again under the same run number.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,8 +17,16 @@ from strata.names import require_known
 from strata.operators.aggregates import summarize_each
 from strata.operators.joins import union_all
 from strata.operators.quality import drop_null_keys
+from strata.operators.snapshots import split_off_newest
 from strata.plans.catalog.endpoints import CATALOG
-from strata.plans.snapshot_loads import accept_snapshots, append_to_bronze, newest_snapshot, passes_gate, set_aside
+from strata.plans.snapshot_loads import (
+    accept_snapshots,
+    append_to_bronze,
+    inspected,
+    newest_snapshot,
+    passes_gate,
+    set_aside,
+)
 from strata.runtime import cached, in_parallel, together
 from strata.sources.envelopes import LISTING_ORDER, Feed
 from strata.sources.table import Table
@@ -55,6 +65,11 @@ class CatalogJob:
         in_parallel(self.spark, lambda name: self.run_stage("silver", name, run=run), CATALOG.names)
         self._log_run(run)
 
+    def next_run(self) -> int:
+        """The number after the last one in the run log, and so also that of a run that was stopped."""
+        last = self.run_log.read().agg(F.max("run")).first()[0] if self.run_log.exists() else None
+        return (last or 0) + 1
+
     def run_stage(self, stage: str, endpoint_name: str, files: DataFrame | None = None, run: int = 1) -> None:
         """Run one stage of one endpoint by name. Only the bronze stage takes landed ``files``."""
         stage, endpoint = require_known("stage", stage, STAGES), CATALOG.feed(endpoint_name)
@@ -63,16 +78,20 @@ class CatalogJob:
         elif files is None:
             raise ValueError("The bronze stage needs landed files")
         else:
-            self._append_files(endpoint, files)
-            set_aside(self.quarantine, CATALOG, CATALOG.files_of(files, endpoint))
+            self.load_bronze(CATALOG.files_of(files, endpoint), [endpoint])
 
-    def load_bronze(self, files: DataFrame) -> list[Table]:
+    def load_bronze(self, files: DataFrame, endpoints: Sequence[Feed] = CATALOG.feeds) -> list[Table]:
         """Append each endpoint's readable files to its bronze table, and set all other files aside."""
-        tables, _ = together(
-            self.spark,
-            lambda: in_parallel(self.spark, lambda endpoint: self._append_files(endpoint, files), CATALOG.feeds),
-            lambda: set_aside(self.quarantine, CATALOG, files),
-        )
+        with inspected(CATALOG, files) as load:
+
+            def append(endpoint: Feed) -> Table:
+                return append_to_bronze(self.bronze(endpoint), CATALOG, CATALOG.files_of(load, endpoint))
+
+            tables, _ = together(
+                self.spark,
+                lambda: in_parallel(self.spark, append, endpoints),
+                lambda: set_aside(self.quarantine, CATALOG, load),
+            )
         return tables
 
     def load_silver(self, endpoint: Feed, run: int) -> Table:
@@ -90,12 +109,9 @@ class CatalogJob:
         and the table is written twice, however many there are.
         """
         rows = drop_null_keys(CATALOG.elements(CATALOG.files_of(files, endpoint), endpoint), endpoint.key)
-        snapshots = accept_snapshots(rows, list(endpoint.fields), endpoint.name)
-        self._upsert(endpoint, snapshots.earlier, run)
-        return self._upsert(endpoint, snapshots.newest, run)
-
-    def _append_files(self, endpoint: Feed, files: DataFrame) -> Table:
-        return append_to_bronze(self.bronze(endpoint), CATALOG, CATALOG.files_of(files, endpoint))
+        for batch in split_off_newest(accept_snapshots(rows, list(endpoint.fields), endpoint.name), "last_updated"):
+            self._upsert(endpoint, batch, run)
+        return self.silver(endpoint)
 
     def _upsert(self, endpoint: Feed, rows: DataFrame, run: int) -> Table:
         stamp = from_epoch(F.col("last_updated"))

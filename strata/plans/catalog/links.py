@@ -28,8 +28,9 @@ def current_entries(files: DataFrame) -> DataFrame:
     known = files.where(F.col("endpoint").isin(CATALOG.names))
     elements = drop_null_keys(CATALOG.elements(known, Feed("catalog", "id", fields), keep=["endpoint"]), "id")
     order = ["last_updated", *LISTING_ORDER]
-    rows = elements.select("endpoint", *map(where_configured, fields), *order)
-    accepted = accept_snapshots(rows, list(fields), "catalog", snapshot=["endpoint", "last_updated"]).rows
+    snapshot = F.concat_ws(" at ", "endpoint", "last_updated").alias("snapshot")
+    rows = elements.select("endpoint", snapshot, *map(where_configured, fields), *order)
+    accepted = accept_snapshots(rows, list(fields), "catalog", snapshot="snapshot")
     linked = accepted.select("endpoint", "id", "url", "title", *LINK_LISTS, *SINGLE_LINKS, *order)
     return materialize(last_per_key(linked, ["endpoint", "id"], order).drop(*order), "catalog-entries")
 

@@ -6,13 +6,15 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from strata.operators.flatten import FlattenSpec, flatten, standardize_names
+from strata.operators.columns import standardize_names
+from strata.operators.flatten import FlattenSpec, flatten
 from strata.operators.joins import union_all
 from strata.operators.quality import drop_null_keys
 from strata.plans import RUN_DATE
 from strata.plans.catalog import links
-from strata.plans.catalog.endpoints import CATALOG, read_files
+from strata.plans.catalog.endpoints import CATALOG, CATALOG_FILES
 from strata.plans.catalog.job import AUDIT_COLUMNS, CatalogJob
+from strata.plans.drift import field_drift
 from strata.plans.snapshot_loads import split_at_day
 from strata.sources.envelopes import Field
 from strata.sources.warehouse import Warehouse
@@ -25,18 +27,22 @@ FILM_RATINGS = FlattenSpec(
 )
 
 
+def _files(spark: SparkSession, data_dir: str) -> DataFrame:
+    return CATALOG_FILES.read_for_parsing(spark, data_dir)
+
+
 def _new_job(spark: SparkSession) -> CatalogJob:
     return CatalogJob(Warehouse.scratch(spark, "catalog"))
 
 
 def _silver(spark: SparkSession, data_dir: str, endpoint: str) -> DataFrame:
-    silver = _new_job(spark).backfill_silver(CATALOG.feed(endpoint), read_files(spark, data_dir))
+    silver = _new_job(spark).backfill_silver(CATALOG.feed(endpoint), _files(spark, data_dir))
     return silver.read().drop(*AUDIT_COLUMNS)
 
 
 def catalog_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the landed files into the five bronze tables; one row per stored envelope."""
-    tables = _new_job(spark).load_bronze(read_files(spark, data_dir))
+    tables = _new_job(spark).load_bronze(CATALOG_FILES.read(spark, data_dir))
     header = ["declared_type AS type", "ttl", "version", "last_updated", "last_updated_ts"]
     return union_all(table.read() for table in tables).selectExpr("file_path", "type AS endpoint", *header, "elements")
 
@@ -69,7 +75,7 @@ def catalog_vehicles_silver(spark: SparkSession, data_dir: str) -> DataFrame:
 def catalog_end_to_end(spark: SparkSession, data_dir: str, run_date: dt.date = RUN_DATE) -> DataFrame:
     """Run the job over the files landed before ``run_date`` and again over the rest; returns the run log."""
     job = _new_job(spark)
-    for run, files in enumerate(split_at_day(read_files(spark, data_dir), run_date), start=1):
+    for run, files in enumerate(split_at_day(CATALOG_FILES.read(spark, data_dir), run_date), start=1):
         job.run(files, run)
     return job.run_log.read()
 
@@ -80,21 +86,26 @@ def catalog_flatten_by_spec(
     """The distinct rows that a flattening configuration draws from all snapshots of an endpoint."""
     endpoint = CATALOG.feed(endpoint_name)
     fields = {name: endpoint.fields.get(name, Field()) for name in spec.fields or endpoint.fields}
-    files = CATALOG.files_of(read_files(spark, data_dir), endpoint).select("body")
+    files = CATALOG.files_of(_files(spark, data_dir), endpoint).select("body")
     rows = standardize_names(flatten(CATALOG.envelopes(files, endpoint, fields), spec))
     return drop_null_keys(rows, endpoint.key).distinct()
 
 
+def catalog_field_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fields that each endpoint's elements carry and since when, which shows what its configuration lacks."""
+    return field_drift(CATALOG, CATALOG_FILES.read(spark, data_dir))
+
+
 def catalog_link_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """The links between the current catalogue tables that lead nowhere."""
-    return links.broken_links(links.current_entries(read_files(spark, data_dir)))
+    return links.broken_links(links.current_entries(_files(spark, data_dir)))
 
 
 def film_cast_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each film's number of characters, species, locations and vehicles."""
-    return links.film_members(links.current_entries(read_files(spark, data_dir)))
+    return links.film_members(links.current_entries(_files(spark, data_dir)))
 
 
 def catalog_linked_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The catalogue's entries, grouped by any chain of links."""
-    return links.linked_groups(links.current_entries(read_files(spark, data_dir)))
+    return links.linked_groups(links.current_entries(_files(spark, data_dir)))

@@ -20,7 +20,8 @@ def typed(text: str, kind: str) -> str:
     """SQL that reads ``text`` as ``int``, ``bigint``, ``double``, ``money``, ``flag`` or ``timestamp``."""
     value = stripped(text)
     if kind == "flag":
-        return f"CASE WHEN lower({value}) IN ('true', '1') THEN true WHEN lower({value}) IN ('false', '0') THEN false END"
+        word = f"lower({value})"
+        return f"CASE WHEN {word} IN ('true', '1') THEN true WHEN {word} IN ('false', '0') THEN false END"
     form, conversion = {
         "int": (_WHOLE, f"try_cast({value} AS INTEGER)"),
         "bigint": (_WHOLE, f"try_cast({value} AS BIGINT)"),
@@ -63,6 +64,18 @@ elements AS (
 )"""
 
 
+def field_tallies(files: str, feed: str, is_known: str) -> str:
+    """SQL for how often each field occurs in the elements of each known ``feed``, after :func:`envelopes`."""
+    return f"""
+WITH {files},
+named AS (SELECT {feed}, last_updated, e, unnest(json_keys(e)) AS field FROM elements WHERE {is_known}),
+totals AS (SELECT {feed}, count(*) AS total FROM elements GROUP BY {feed})
+SELECT {feed}, field, count(*) AS present, count(*) FILTER (json_type(e, '/' || field) = 'NULL') AS null_values,
+       total - count(*) AS absent, min(last_updated) AS first_seen, max(last_updated) AS last_seen,
+       min(last_updated) > min(min(last_updated)) OVER (PARTITION BY {feed}) AS added
+FROM named JOIN totals USING ({feed}) GROUP BY {feed}, field, total"""
+
+
 def connected(edges: str) -> str:
     """Recursive common table expressions that end in ``labelled (member, label)``, from ``edges (a, b)``."""
     return f"""

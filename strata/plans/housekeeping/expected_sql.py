@@ -10,7 +10,8 @@ WITH files AS (
     UNION SELECT 'brewery', run_id || '/' || file_name, 1 FROM brewery_listings
 )
 SELECT source, file,
-       try_strptime(regexp_extract(string_split(file, '/')[-1], '[0-9]{4}_[0-9]{2}_[0-9]{2}'), '%Y_%m_%d')::DATE AS file_date,
+       try_strptime(regexp_extract(string_split(file, '/')[-1], '[0-9]{4}_[0-9]{2}_[0-9]{2}'), '%Y_%m_%d')::DATE
+           AS file_date,
        keep_days, coalesce(file_date < DATE '2025-03-10' - keep_days, false) AS expired
 FROM files"""
 

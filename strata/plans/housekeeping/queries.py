@@ -10,23 +10,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from strata.plans import RUN_DATE
-from strata.plans.bikes import feeds
-from strata.plans.brewery.listings import read_listings
-from strata.plans.catalog import endpoints
 from strata.plans.housekeeping.inventory import inventory
-from strata.plans.housekeeping.retention import Archive, archive_rows
+from strata.plans.housekeeping.retention import Archive, landed_rows
 from strata.plans.shop.tables import LOAD, ORDERS, PAYMENTS, SELLERS, ShopTable
 from strata.runtime import in_parallel
-from strata.sources.inputs import read_input
 from strata.sources.warehouse import Warehouse
 
 
 def landing_retention(spark: SparkSession, data_dir: str, run_date: dt.date = RUN_DATE) -> DataFrame:
     """Archive a copy of all landed files and expire the old ones; returns the verdict on each file."""
     archive = Archive(Warehouse.scratch(spark, "archive"))
-    bike_files = read_input(spark, data_dir, feeds.FILES_TABLE, feeds.FILES_SCHEMA)
-    catalog_files = read_input(spark, data_dir, endpoints.FILES_TABLE, endpoints.FILES_SCHEMA)
-    archive.add(archive_rows(bike_files, catalog_files, read_listings(spark, data_dir)))
+    archive.add(landed_rows(spark, data_dir))
     return archive.expire(run_date)
 
 

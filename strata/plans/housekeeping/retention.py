@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.functions.times import date_in_file_name
 from strata.operators.joins import union_all
-from strata.plans.brewery.listings import RAW_FIELDS
+from strata.plans.bikes.feeds import BIKE_FILES
+from strata.plans.brewery.listings import LISTINGS, RAW_FIELDS
+from strata.plans.catalog.endpoints import CATALOG_FILES
 from strata.sources.warehouse import Warehouse
 
 # The days for which landed files are kept. Files of any other bike-share feed are kept for good.
@@ -24,6 +26,11 @@ CATALOG_KEEP_DAYS = 7
 BREWERY_KEEP_DAYS = 1
 
 
+def landed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The :func:`archive_rows` of the three raw tables in ``data_dir``."""
+    return archive_rows(*(table.read(spark, data_dir) for table in (BIKE_FILES, CATALOG_FILES, LISTINGS)))
+
+
 def archive_rows(bike_files: DataFrame, catalog_files: DataFrame, listings: DataFrame) -> DataFrame:
     """The three sources' files in one shape; a brewery file takes one row per listing."""
 
@@ -55,9 +62,9 @@ class Archive:
         self.report = warehouse.table("bronze", "landing_retention")
 
     def add(self, rows: DataFrame) -> None:
-        """Archive the result of :func:`archive_rows`."""
+        """Archive the result of :func:`archive_rows`, leaving out the files that are archived already."""
         dated = rows.withColumn("keep_until", F.date_add("file_date", "keep_days"))
-        self.table.append(dated, partition_by="keep_until")
+        self.table.append_new(dated, ["source", "file"], partition_by="keep_until")
 
     def files(self) -> DataFrame:
         """The rows of the files that are still archived."""

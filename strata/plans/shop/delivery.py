@@ -46,10 +46,9 @@ def delay_days() -> Column:
 
 def band(delay: str) -> Column:
     """The label of the punctuality band for a column of delays; null for a null delay."""
-    cases = (
-        f"WHEN {delay} {'IS NOT NULL' if limit is None else f'<= {limit}'} THEN '{label}'" for label, limit in BANDS.items()
-    )
-    return F.expr(f"CASE {' '.join(cases)} END")
+    tests = {label: "IS NOT NULL" if limit is None else f"<= {limit}" for label, limit in BANDS.items()}
+    cases = " ".join(f"WHEN {delay} {test} THEN '{label}'" for label, test in tests.items())
+    return F.expr(f"CASE {cases} END")
 
 
 def is_delivered() -> Column:

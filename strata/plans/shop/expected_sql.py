@@ -67,17 +67,20 @@ _SHIPMENTS = f"(SELECT DISTINCT order_id, seller_id FROM {_raw('order_items')} W
 
 BRONZE_COLUMN_PROFILES = " UNION ALL ".join(
     f"""SELECT 'shop_{table}' AS table_name, '{name}' AS column_name, count(*) AS row_count,
-               count(*) - count(nullif({name}, '')) AS null_count, coalesce(sum(length({name})), 0)::BIGINT AS characters,
+               count(*) - count(nullif({name}, '')) AS null_count,
+               coalesce(sum(length({name})), 0)::BIGINT AS characters,
                '2025-03-10' AS dat_ref_carga FROM {_raw(table)}"""
     for table in _COLUMNS
     for name in _kinds(table)
 )
 
 SILVER_TABLE_PROFILES = " UNION ALL ".join(
-    f"""SELECT 'shop_{table}' AS table_name, max(dat_ref_carga) AS dat_ref_carga, count(DISTINCT dat_ref_carga) AS loads,
+    f"""SELECT 'shop_{table}' AS table_name, max(dat_ref_carga) AS dat_ref_carga,
+               count(DISTINCT dat_ref_carga) AS loads,
                count(*) AS bronze_rows, (SELECT count(*) FROM {_raw(table)}) AS silver_rows,
                {len(_kinds(table))} AS silver_columns,
-               (SELECT {" + ".join(f"count(*) - count({name})" for name in _kinds(table))} FROM {_rows(table)}) AS null_cells
+               (SELECT {" + ".join(f"count(*) - count({name})" for name in _kinds(table))}
+                FROM {_rows(table)}) AS null_cells
         FROM shop_{table}"""
     for table in _COLUMNS
 )
@@ -87,6 +90,7 @@ TYPED_ITEMS = f"SELECT * FROM {_rows('order_items')}"
 TYPED_PAYMENTS = f"SELECT * FROM {_rows('payments')}"
 TYPED_REVIEWS = f"SELECT * FROM {_rows('reviews')}"
 TYPED_CUSTOMERS = f"SELECT * FROM {_rows('customers')}"
+TYPED_SELLERS = f"SELECT * FROM {_rows('sellers')}"
 TYPED_PRODUCTS = f"SELECT * FROM {_rows('products')}"
 TYPED_GEOLOCATION = f"SELECT * FROM {_rows('geolocation')}"
 
@@ -103,10 +107,12 @@ WHERE sigla IS NOT NULL GROUP BY sigla"""
 def _performance(orders: str, items: str, payments: str) -> str:
     return f"""
 WITH takings AS (
-    SELECT seller_id, sum(payment_value)::DECIMAL(20,4) AS total FROM {items} JOIN {payments} USING (order_id) GROUP BY seller_id
+    SELECT seller_id, sum(payment_value)::DECIMAL(20,4) AS total
+    FROM {items} JOIN {payments} USING (order_id) GROUP BY seller_id
 ),
 shares AS (
-    SELECT seller_id, label, count(*) AS n, {percentage("count(*)", "sum(count(*)) OVER (PARTITION BY seller_id)")} AS share
+    SELECT seller_id, label, count(*) AS n,
+           {percentage("count(*)", "sum(count(*)) OVER (PARTITION BY seller_id)")} AS share
     FROM {items} JOIN (SELECT order_id, {BAND} AS label FROM {orders}) USING (order_id)
     WHERE label IS NOT NULL GROUP BY seller_id, label
 ),
@@ -121,10 +127,17 @@ FROM {_once("sellers")} JOIN takings USING (seller_id) LEFT JOIN summaries USING
 
 
 SELLER_PERFORMANCE = f"""
-SELECT *, DATE '2025-03-10' AS date_ref_carga FROM ({_performance(_rows("orders"), _rows("order_items"), _rows("payments"))})"""
+SELECT *, DATE '2025-03-10' AS date_ref_carga
+FROM ({_performance(_rows("orders"), _rows("order_items"), _rows("payments"))})"""
 
 SELLER_PERFORMANCE_BY_ORDER = _performance(_once("orders"), _SHIPMENTS, _once("payments"))
 
+SELLER_BAND_SHARES = f"""
+SELECT seller_id, {BAND} AS sigla, count(*) AS item_count,
+       {percentage("count(*)", "sum(count(*)) OVER (PARTITION BY seller_id)")} AS share
+FROM {_rows("order_items")} JOIN {_rows("orders")} USING (order_id)
+WHERE seller_id IS NOT NULL AND {DELAY} IS NOT NULL GROUP BY 1, 2"""
+
 _STORED = [
     *(("bronze", f"shop_{table}", _raw(table), "NULL") for table in _COLUMNS),
     *(("silver", f"shop_{table}", _raw(table), "NULL") for table in _COLUMNS if table != "payments"),
@@ -145,7 +158,8 @@ SELECT seller_id, avg(order_delivered_customer_date::DATE - order_purchase_times
 FROM {_SHIPMENTS} JOIN {_once("orders")} USING (order_id) GROUP BY seller_id"""
 
 TOP_SELLERS = f"""
-SELECT seller_state, (row_number() OVER (PARTITION BY seller_state ORDER BY sum(price) DESC, seller_id))::INTEGER AS place,
+SELECT seller_state,
+       (row_number() OVER (PARTITION BY seller_state ORDER BY sum(price) DESC, seller_id))::INTEGER AS place,
        seller_id, sum(price)::DECIMAL(20,4) AS revenue,
        {percentage("sum(price)", "sum(sum(price)) OVER (PARTITION BY seller_state)", 20)} AS state_share
 FROM {_once("order_items")} JOIN {_once("orders")} USING (order_id) JOIN {_once("sellers")} USING (seller_id)
@@ -159,16 +173,19 @@ ORDERS_WITH_PAYMENTS = f"SELECT * FROM {_rows('orders')} JOIN {_rows('payments')
 
 ORDER_FACTS = f"""
 WITH items AS (
-    SELECT order_id, count(*) AS n, count(DISTINCT seller_id) AS sellers, sum(price) AS price, sum(freight_value) AS freight
+    SELECT order_id, count(*) AS n, count(DISTINCT seller_id) AS sellers, sum(price) AS price,
+           sum(freight_value) AS freight
     FROM {_once("order_items")} GROUP BY order_id
 ),
 paid AS (SELECT order_id, sum(payment_value) AS amount FROM {_once("payments")} GROUP BY order_id),
 latest AS (
     SELECT order_id, review_score FROM {_once("reviews")} WHERE review_score BETWEEN 1 AND 5
-    QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY review_answer_timestamp DESC NULLS LAST, review_score DESC) = 1
+    QUALIFY 1 = row_number() OVER (
+        PARTITION BY order_id ORDER BY review_answer_timestamp DESC NULLS LAST, review_score DESC)
 )
 SELECT order_id, order_status, order_purchase_timestamp::DATE AS order_date, customer_unique_id, customer_state,
-       coalesce(n, 0) AS item_count, coalesce(sellers, 0) AS seller_count, coalesce(price, 0)::DECIMAL(20,4) AS items_value,
+       coalesce(n, 0) AS item_count, coalesce(sellers, 0) AS seller_count,
+       coalesce(price, 0)::DECIMAL(20,4) AS items_value,
        coalesce(freight, 0)::DECIMAL(20,4) AS freight_value, coalesce(amount, 0)::DECIMAL(20,4) AS paid_value,
        review_score, {DELAY} AS delay_days
 FROM {_once("orders")} LEFT JOIN {_once("customers")} USING (customer_id)
@@ -176,7 +193,8 @@ LEFT JOIN items USING (order_id) LEFT JOIN paid USING (order_id) LEFT JOIN lates
 
 PAYMENT_MISMATCHES = f"""
 WITH charged AS (
-    SELECT order_id, coalesce(sum(price), 0) + coalesce(sum(freight_value), 0) AS amount FROM {_once("order_items")} GROUP BY order_id
+    SELECT order_id, coalesce(sum(price), 0) + coalesce(sum(freight_value), 0) AS amount
+    FROM {_once("order_items")} GROUP BY order_id
 ),
 received AS (SELECT order_id, sum(payment_value) AS amount FROM {_once("payments")} GROUP BY order_id)
 SELECT order_id, coalesce(c.amount, 0)::DECIMAL(20,4) AS due, coalesce(r.amount, 0)::DECIMAL(20,4) AS paid,
@@ -190,7 +208,8 @@ WITH months AS (
     SELECT date_trunc('month', order_purchase_timestamp)::DATE AS order_month, count(DISTINCT order_id) AS order_count,
            coalesce(sum(payment_value), 0)::DECIMAL(24,4) AS revenue
     FROM {_once("orders")} LEFT JOIN {_once("payments")} USING (order_id)
-    WHERE order_purchase_timestamp IS NOT NULL AND coalesce(order_status, '') NOT IN ('canceled', 'unavailable') GROUP BY 1
+    WHERE order_purchase_timestamp IS NOT NULL
+      AND coalesce(order_status, '') NOT IN ('canceled', 'unavailable') GROUP BY 1
 )
 SELECT m.*, (sum(m.revenue) OVER (ORDER BY m.order_month))::DECIMAL(24,4) AS running_revenue,
        m.revenue::DOUBLE / nullif(p.revenue, 0)::DOUBLE - 1 AS growth
@@ -209,14 +228,17 @@ WITH purchases AS (
     FROM {_once("orders")} JOIN {_once("customers")} USING (customer_id) WHERE order_purchase_timestamp IS NOT NULL
 ),
 people AS (
-    SELECT person, min(bought) AS cohort_month, count(*) OVER (PARTITION BY min(bought)) AS size FROM purchases GROUP BY person
+    SELECT person, min(bought) AS cohort_month, count(*) OVER (PARTITION BY min(bought)) AS size
+    FROM purchases GROUP BY person
 )
-SELECT cohort_month, date_diff('month', cohort_month, bought)::INTEGER AS months_since, count(DISTINCT person) AS customers,
+SELECT cohort_month, date_diff('month', cohort_month, bought)::INTEGER AS months_since,
+       count(DISTINCT person) AS customers,
        {percentage("count(DISTINCT person)", "max(size)")} AS retained_share
 FROM purchases JOIN people USING (person) GROUP BY 1, 2"""
 
 SCORES_BY_BAND = f"""
-SELECT sigla, count(*) AS reviews, {", ".join(f"count(*) FILTER (review_score = {n}) AS score_{n}" for n in range(1, 6))},
+SELECT sigla, count(*) AS reviews,
+       {", ".join(f"count(*) FILTER (review_score = {n}) AS score_{n}" for n in range(1, 6))},
        avg(review_score) AS mean_score
 FROM {_once("reviews")} JOIN {_DELIVERED} USING (order_id) WHERE review_score BETWEEN 1 AND 5 GROUP BY sigla"""
 
@@ -233,13 +255,15 @@ SELECT customer_state, stage, count(*) FILTER (length >= 0) AS measured, count(*
 FROM stages WHERE length IS NOT NULL GROUP BY ALL"""
 
 SORTED_DELIVERY_SECONDS = f"""
-SELECT customer_state, list_sort(list(date_diff('second', order_purchase_timestamp, order_delivered_customer_date))) AS times
+SELECT customer_state,
+       list_sort(list(date_diff('second', order_purchase_timestamp, order_delivered_customer_date))) AS times
 FROM {_once("orders")} LEFT JOIN {_once("customers")} USING (customer_id)
 WHERE order_status = 'delivered' AND order_delivered_customer_date >= order_purchase_timestamp GROUP BY ALL"""
 
 DELAYS_BY_DISTANCE = f"""
 WITH centres AS (
-    SELECT geolocation_zip_code_prefix AS zip, radians(median(geolocation_lat)) AS lat, radians(median(geolocation_lng)) AS lon
+    SELECT geolocation_zip_code_prefix AS zip, radians(median(geolocation_lat)) AS lat,
+           radians(median(geolocation_lng)) AS lon
     FROM {_once("geolocation")} WHERE abs(geolocation_lat) <= 90 AND abs(geolocation_lng) <= 180 GROUP BY 1
 ),
 trips AS (
@@ -249,7 +273,8 @@ trips AS (
     LEFT JOIN {_once("sellers")} USING (seller_id) LEFT JOIN {_once("customers")} USING (customer_id)
     LEFT JOIN centres a ON a.zip = seller_zip_code_prefix LEFT JOIN centres b ON b.zip = customer_zip_code_prefix
 )
-SELECT (floor(km / 500) * 500)::INTEGER AS from_km, count(*) AS shipments, count(*) FILTER (delay > 0) AS late_shipments,
+SELECT (floor(km / 500) * 500)::INTEGER AS from_km, count(*) AS shipments,
+       count(*) FILTER (delay > 0) AS late_shipments,
        avg(delay) AS mean_delay_days
 FROM trips GROUP BY 1"""
 

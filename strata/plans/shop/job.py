@@ -8,20 +8,24 @@ is resumed by running it again, from the start or from the stage that was next.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strata.names import require_known
 from strata.operators.aggregates import summarize_each
+from strata.operators.quality import QualityError, key_report, require_key
 from strata.operators.snapshots import newest
 from strata.plans.shop import delivery, sellers
 from strata.plans.shop.tables import ITEMS, LOAD, ORDERS, PAYMENTS, SELLERS, TABLES, shop_table
-from strata.runtime import in_parallel
+from strata.runtime import cached, in_parallel
 from strata.sources.csv_extracts import find_extracts, read_extract
 from strata.sources.table import Table
 from strata.sources.warehouse import LAYERS, Warehouse
 
+log = logging.getLogger(__name__)
+
 GOLD_TABLES = ("delivery_time_table", "sellers_performance")
 
 # The column whose sum serves as a table's control total.
@@ -90,6 +94,25 @@ class ShopJob:
         rows = sellers.performance(orders, items, payments, places).withColumn("date_ref_carga", F.lit(self.run_date))
         return self.warehouse.save(rows, "gold", "sellers_performance", partition_by="date_ref_carga")
 
+    def publish_average_delivery(self, orders: DataFrame, items: DataFrame) -> Table:
+        """Replace the gold table of sellers' mean delivery times."""
+        return self.warehouse.save(sellers.average_delivery(orders, items), "gold", "seller_average_delivery")
+
+    def store_orders_with_payments(self, orders: DataFrame, payments: DataFrame) -> Table:
+        """Report on the order ids of orders joined to payments, and replace their silver table unless one is null."""
+        with cached(orders.join(payments, "order_id")) as joined:
+            ids = key_report({"orders_with_payments": joined.select("order_id")}).first()
+            log.info("Joined %d rows: %d null, %d repeated order ids", ids.row_count, ids.null_count, ids.surplus_count)
+            if ids.null_count:
+                raise QualityError(f"{ids.null_count} joined row(s) have no order_id")
+            return self.warehouse.save(joined, "silver", "orders_with_payments")
+
+    def store_order_facts(self, facts: DataFrame) -> Table:
+        """Replace the silver table of order facts, unless an ``order_id`` in them is null or repeated."""
+        with cached(facts):
+            require_key(facts, "order_id")
+            return self.warehouse.save(facts, "silver", "order_facts")
+
     def summary(self) -> DataFrame:
         """Per stored table, its rows and its control total if it has one."""
 

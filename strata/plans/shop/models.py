@@ -12,8 +12,7 @@ from pyspark.sql import functions as F
 
 from strata.functions.times import days_between, utc_date
 from strata.functions.typed import has_content
-from strata.operators.joins import lookup
-from strata.operators.regression import fit_linear
+from strata.operators.regression import fit_linear, with_group_effects
 from strata.plans.shop.delivery import DELIVERED, PROMISED, PURCHASED, is_delivered, is_scored
 from strata.runtime import materialize
 
@@ -24,14 +23,14 @@ PACE_FACTORS = {
     "seller": "seller_id",
     "season": "CAST(month AS string)",
 }
-# A group counts as having this many more orders of average pace, so that a small one stays near the average.
-PRIOR_ORDERS = 5
+FOLDS = 8
 # The logistic curve with this slope per standard deviation is close to the normal distribution.
 _LOGISTIC_SLOPE = 1.7
 _MIN_SPREAD = 0.05
 
 LOW_SCORE = 2
 _HASHED_TERMS = 1 << 16
+_WORD_OR_EMOJI = r"([\p{L}\p{N}]+|\p{So})"
 
 
 def late_delivery_scores(
@@ -44,25 +43,7 @@ def late_delivery_scores(
     Learning the duration rather than lateness itself uses every past order, not only the few late ones.
     """
     rows = materialize(_delivery_examples(orders, customers, items, sellers, cutoff), "delivery-examples")
-    factors = F.array(*PACE_FACTORS)
-    groups = (
-        rows.where("is_past")
-        .select("pace", F.posexplode(factors).alias("factor", "value"))
-        .groupBy("factor", "value")
-        .agg(F.sum("pace").alias("group_pace"), F.count("*").alias("group_orders"))
-    )
-    groups = materialize(groups, "delivery-paces")
-    average = groups.agg(F.try_divide(F.sum("group_pace"), F.sum("group_orders"))).first()[0] or 0.0
-
-    # A past order is left out of its own groups, or the fit would learn to trust them too much.
-    others = F.expr("group_orders - IF(is_past, 1, 0)")
-    excess = F.expr("group_pace - IF(is_past, pace, 0)") - others * average
-    effect = F.coalesce(excess / (others + PRIOR_ORDERS), F.lit(0.0))
-    for index, factor in enumerate(PACE_FACTORS):
-        paces = groups.where(F.col("factor") == index).selectExpr(f"value AS {factor}", "group_pace", "group_orders")
-        rows = lookup(rows, paces, factor, "left").withColumn(factor, effect).drop("group_pace", "group_orders")
-    rows = materialize(rows, "delivery-features")
-
+    rows = materialize(with_group_effects(rows, list(PACE_FACTORS), "pace", "fold", FOLDS), "delivery-features")
     fit = fit_linear(rows.where("is_past"), list(PACE_FACTORS), "pace")
     overrun = (fit.predict() - F.col("promised_pace")) / max(fit.error, _MIN_SPREAD)
     probability = 1 / (1 + F.exp(-_LOGISTIC_SLOPE * overrun))
@@ -81,7 +62,8 @@ def _delivery_examples(
         days_between(PURCHASED, DELIVERED).alias("days"),
         days_between(PURCHASED, PROMISED).alias("promised_days"),
     )
-    first_sellers = items.groupBy("order_id").agg(F.expr("min(struct(order_item_id, seller_id)).seller_id AS seller_id"))
+    first_item = F.min(F.struct("order_item_id", "seller_id"))
+    first_sellers = items.groupBy("order_id").agg(first_item["seller_id"].alias("seller_id"))
     return (
         timed.where("days IS NOT NULL AND promised_days IS NOT NULL")
         .join(customers, "customer_id", "left")
@@ -91,6 +73,7 @@ def _delivery_examples(
             "order_id",
             "is_past",
             "is_new",
+            f"IF(is_past, pmod(hash(order_id), {FOLDS}), NULL) AS fold",
             "days > promised_days AS is_late",
             "log1p(greatest(days, 0)) AS pace",
             "log1p(greatest(promised_days, -1) + 0.5d) AS promised_pace",
@@ -111,7 +94,7 @@ def low_review_scores(reviews: DataFrame, cutoff: dt.datetime) -> DataFrame:
         (F.col("review_score") <= LOW_SCORE).alias("is_low"),
         (F.col("review_creation_date") < cutoff).alias("is_past"),
         # Through upper case first, so that letters with two lower-case spellings fold together.
-        F.regexp_extract_all(F.lower(F.upper("review_comment_message")), F.lit(r"([\p{L}\p{N}]+|\p{So})")).alias("words"),
+        F.regexp_extract_all(F.lower(F.upper("review_comment_message")), F.lit(_WORD_OR_EMOJI)).alias("words"),
     )
     texts = materialize(texts, "review-words")
     paired = NGram(n=2, inputCol="words", outputCol="pairs").transform(texts)

@@ -3,17 +3,14 @@
 from __future__ import annotations
 
 import datetime as dt
-import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.functions.times import utc_month
-from strata.functions.typed import as_timestamp
-from strata.operators.quality import QualityError, key_report, require_key, text_profile
+from strata.operators.quality import text_profile
 from strata.operators.snapshots import before_newest, changes, newest
 from strata.plans import RUN_DATE
-from strata.plans.shop import checks, delivery, models, sales, sellers
+from strata.plans.shop import checks, delivery, models, reloads, sales, sellers
 from strata.plans.shop.delivery import APPROVED, DELIVERED, HANDED_OVER, PROMISED, PURCHASED
 from strata.plans.shop.job import ShopJob
 from strata.plans.shop.tables import (
@@ -30,12 +27,10 @@ from strata.plans.shop.tables import (
     TABLES,
     ShopTable,
 )
-from strata.runtime import cached, in_parallel, scratch_path
+from strata.runtime import in_parallel, scratch_path
 from strata.sources.csv_extracts import write_extract
 from strata.sources.warehouse import Warehouse
 
-log = logging.getLogger(__name__)
-
 LEARN_BEFORE = dt.datetime(2024, 11, 1, tzinfo=dt.UTC)
 RELOAD_FROM = dt.date(2024, 1, 1)
 
@@ -47,11 +42,15 @@ def _new_warehouse(spark: SparkSession) -> Warehouse:
     return Warehouse.scratch(spark, "shop")
 
 
+def _new_job(spark: SparkSession, run_date: dt.date = RUN_DATE) -> ShopJob:
+    return ShopJob(_new_warehouse(spark), run_date)
+
+
 def _silver(spark: SparkSession, data_dir: str, table: ShopTable) -> DataFrame:
-    return ShopJob(_new_warehouse(spark), RUN_DATE).load_silver(table.name, table.all_loads(spark, data_dir)).read()
+    return _new_job(spark).load_silver(table.name, table.all_loads(spark, data_dir)).read()
 
 
-def land_extracts(spark: SparkSession, data_dir: str) -> str:
+def _land_extracts(spark: SparkSession, data_dir: str) -> str:
     """Land each table's newest load as a CSV extract in a new folder, and return the folder."""
     landing = scratch_path(spark, "shop-landing")
     in_parallel(spark, lambda name: write_extract(TABLES[name].newest_load(spark, data_dir), landing, name), TABLES)
@@ -60,14 +59,14 @@ def land_extracts(spark: SparkSession, data_dir: str) -> str:
 
 def shop_csv_bronze(spark: SparkSession, data_dir: str, run_date: dt.date = RUN_DATE) -> DataFrame:
     """Load the landed extracts into bronze; returns the rows, nulls and characters of every stored column."""
-    tables = ShopJob(_new_warehouse(spark), run_date).load_bronze(land_extracts(spark, data_dir))
+    tables = _new_job(spark, run_date).load_bronze(_land_extracts(spark, data_dir))
     profile = text_profile({table.name: table.read().drop(LOAD) for table in tables})
     return profile.withColumn(LOAD, F.lit(run_date.isoformat()))
 
 
 def shop_silver_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace all nine silver tables; returns per table the load chosen and what was stored."""
-    job = ShopJob(_new_warehouse(spark), RUN_DATE)
+    job = _new_job(spark)
     bronze = {name: table.all_loads(spark, data_dir) for name, table in TABLES.items()}
     silver = in_parallel(spark, lambda name: job.load_silver(name, bronze[name]).read(), TABLES)
     return checks.refresh_report(bronze, dict(zip(TABLES, silver, strict=True)))
@@ -98,6 +97,11 @@ def shop_customers_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     return _silver(spark, data_dir, CUSTOMERS)
 
 
+def shop_sellers_silver(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The newest load of sellers, each at its present address, as stored in silver."""
+    return _silver(spark, data_dir, SELLERS)
+
+
 def shop_products_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest load of products, with typed sizes and weights, as stored in silver."""
     return _silver(spark, data_dir, PRODUCTS)
@@ -110,8 +114,8 @@ def shop_geolocation_silver(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def shop_end_to_end(spark: SparkSession, data_dir: str, run_date: dt.date = RUN_DATE) -> DataFrame:
     """Run the daily job from landed CSV to gold; returns the rows and control total of every table."""
-    job = ShopJob(_new_warehouse(spark), run_date)
-    job.run(land_extracts(spark, data_dir))
+    job = _new_job(spark, run_date)
+    job.run(_land_extracts(spark, data_dir))
     return job.summary()
 
 
@@ -122,13 +126,12 @@ def order_delivery_delay(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def delivery_time_table(spark: SparkSession, data_dir: str, run_date: dt.date = RUN_DATE) -> DataFrame:
     """The gold table of delivered orders per punctuality band, with each band's share."""
-    job = ShopJob(_new_warehouse(spark), run_date)
-    return job.publish_delivery_times(ORDERS.rows(spark, data_dir, *_OUTCOME)).read()
+    return _new_job(spark, run_date).publish_delivery_times(ORDERS.rows(spark, data_dir, *_OUTCOME)).read()
 
 
 def sellers_performance(spark: SparkSession, data_dir: str, run_date: dt.date = RUN_DATE) -> DataFrame:
     """The gold table of sellers' payment totals and punctuality, largest total first."""
-    gold = ShopJob(_new_warehouse(spark), run_date).publish_sellers(
+    gold = _new_job(spark, run_date).publish_sellers(
         ORDERS.rows(spark, data_dir, *_OUTCOME),
         ITEMS.rows(spark, data_dir, "order_id", "seller_id"),
         PAYMENTS.rows(spark, data_dir, "order_id", "payment_value"),
@@ -148,13 +151,20 @@ def sellers_performance_by_order(spark: SparkSession, data_dir: str) -> DataFram
     )
 
 
+def seller_band_shares(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each seller's items per punctuality band, with their share: its delivery summary as numbers, not text."""
+    return sellers.band_shares(
+        ORDERS.rows(spark, data_dir, "order_id", DELIVERED, PROMISED),
+        ITEMS.rows(spark, data_dir, "order_id", "seller_id"),
+    )
+
+
 def seller_average_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
     """The gold table of each seller's mean delivery time and number of orders, fastest first."""
-    averages = sellers.average_delivery(
+    gold = _new_job(spark).publish_average_delivery(
         ORDERS.rows(spark, data_dir, "order_id", PURCHASED, DELIVERED),
         ITEMS.rows(spark, data_dir, "order_id", "seller_id"),
     )
-    gold = _new_warehouse(spark).save(averages, "gold", "seller_average_delivery")
     return gold.read().orderBy(F.asc_nulls_last("avg_delivery_days"), "seller_id")
 
 
@@ -176,12 +186,8 @@ def seller_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def orders_with_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     """The silver table of orders joined to their payments, written only if no order id in it is null."""
-    with cached(ORDERS.rows(spark, data_dir).join(PAYMENTS.rows(spark, data_dir), "order_id")) as joined:
-        ids = key_report({"orders_with_payments": joined.select("order_id")}).first()
-        log.info("Joined %d rows: %d null and %d repeated order ids", ids.row_count, ids.null_count, ids.surplus_count)
-        if ids.null_count:
-            raise QualityError(f"{ids.null_count} joined row(s) have no order_id")
-        return _new_warehouse(spark).save(joined, "silver", "orders_with_payments").read()
+    orders, payments = ORDERS.rows(spark, data_dir), PAYMENTS.rows(spark, data_dir)
+    return _new_job(spark).store_orders_with_payments(orders, payments).read()
 
 
 def order_facts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -193,9 +199,7 @@ def order_facts(spark: SparkSession, data_dir: str) -> DataFrame:
         PAYMENTS.distinct_rows(spark, data_dir, "order_id", "payment_value"),
         REVIEWS.rows(spark, data_dir, "order_id", "review_score", "review_answer_timestamp"),
     )
-    with cached(facts):
-        require_key(facts, "order_id")
-        return _new_warehouse(spark).save(facts, "silver", "order_facts").read()
+    return _new_job(spark).store_order_facts(facts).read()
 
 
 def order_payment_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -315,11 +319,9 @@ def orders_partial_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     loads = ORDERS.all_loads(spark, data_dir).select(
         "order_id", "customer_id", "order_status", APPROVED, DELIVERED, PROMISED, LOAD
     )
-    progress = ["order_status", DELIVERED]
     table = _new_warehouse(spark).table("silver", "order_progress")
     table.upsert(before_newest(loads, LOAD).drop(LOAD), "order_id")
-    table.upsert(newest(loads, LOAD).drop(LOAD), "order_id", update=progress, insert=["customer_id", *progress])
-    return table.read()
+    return reloads.merge_progress(table, newest(loads, LOAD).drop(LOAD)).read()
 
 
 def payments_composite_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -328,24 +330,18 @@ def payments_composite_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     The oldest load creates the table. An upsert keeps the newest row of each key, so all later
     loads are merged into it as one batch.
     """
-    loads = PAYMENTS.typed(PAYMENTS.all_loads(spark, data_dir), *PAYMENTS.columns, LOAD)
+    loads = PAYMENTS.all_loads(spark, data_dir)
     oldest = F.col(LOAD) == loads.agg(F.min(LOAD)).scalar()
-    precedence = [LOAD, "payment_value", "payment_type", "payment_installments"]
     table = _new_warehouse(spark).table("silver", "current_payments")
     for batch in (loads.where(oldest), loads.where(~oldest)):
-        table.upsert(batch, ["order_id", "payment_sequential"], version=precedence)
+        reloads.merge_payments(table, batch)
     return table.read()
 
 
 def orders_by_month_rewrite(spark: SparkSession, data_dir: str, reload_from: dt.date = RELOAD_FROM) -> DataFrame:
     """Store the previous load by purchase month and reload the recent months from the newest; one row per month."""
-    loads = ORDERS.all_loads(spark, data_dir).withColumn("order_month", utc_month(as_timestamp(PURCHASED)))
-    recent = newest(loads, LOAD).where(F.col("order_month") >= reload_from)
+    loads = ORDERS.all_loads(spark, data_dir)
     table = _new_warehouse(spark).table("silver", "orders_by_month")
-    table.overwrite(before_newest(loads, LOAD).hint("rebalance", "order_month"), partition_by="order_month")
-    table.replace_partitions(recent.hint("rebalance", "order_month"), "order_month")
-    return (
-        table.read()
-        .groupBy("order_month", LOAD)
-        .agg(F.count("*").alias("row_count"), F.count_if(delivery.is_delivered()).alias("delivered_rows"))
-    )
+    reloads.store_by_month(table, before_newest(loads, LOAD))
+    reloads.reload_months(table, newest(loads, LOAD), reload_from)
+    return reloads.month_summary(table)

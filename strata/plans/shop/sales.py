@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata.functions.numbers import percentage, sum_or_zero
-from strata.functions.times import utc_date, utc_month
+from strata.functions.times import months_between, utc_date, utc_month
 from strata.operators.aggregates import with_share
 from strata.operators.joins import union_all
 from strata.plans.shop.delivery import PURCHASED, delay_days, is_scored
@@ -26,9 +26,8 @@ def order_facts(
     orders: DataFrame, customers: DataFrame, items: DataFrame, payments: DataFrame, reviews: DataFrame
 ) -> DataFrame:
     """One row per order with its customer, item and payment totals, latest review score and delay."""
-    heads = orders.select(
-        "order_id", "customer_id", "order_status", utc_date(PURCHASED).alias("order_date"), delay_days().alias("delay_days")
-    ).join(customers, "customer_id", "left")
+    dated = orders.withColumns({"order_date": utc_date(PURCHASED), "delay_days": delay_days()})
+    heads = dated.join(customers, "customer_id", "left")
     per_seller = items.groupBy("order_id", "seller_id").agg(
         F.count("*").alias("items"), F.sum("price").alias("price"), F.sum("freight_value").alias("freight")
     )
@@ -139,13 +138,12 @@ def cohorts(orders: DataFrame, customers: DataFrame) -> DataFrame:
     """Of the people who first bought in each month, how many bought again so many months later."""
     purchases = orders.select("customer_id", utc_month(PURCHASED).alias("month")).distinct()
     # A person's set, like a cohort's window below, holds at most one entry per calendar month.
-    people = purchases.join(customers, "customer_id").groupBy("customer_unique_id").agg(F.collect_set("month").alias("months"))
+    people = purchases.join(customers, "customer_id").groupBy("customer_unique_id")
     counts = (
-        people.selectExpr("array_min(months) AS cohort_month", "explode(months) AS month")
-        .groupBy("cohort_month", F.expr("(year(month) - year(cohort_month)) * 12 + month(month) - month(cohort_month) AS months_since"))
+        people.agg(F.collect_set("month").alias("months"))
+        .selectExpr("array_min(months) AS cohort_month", "explode(months) AS month")
+        .groupBy("cohort_month", months_between("cohort_month", "month").alias("months_since"))
         .agg(F.count("*").alias("customers"))
     )
-    cohort_size = F.max("customers").over(Window.partitionBy("cohort_month"))
-    return counts.withColumn("retained_share", cohort_size).withColumn(
-        "retained_share", percentage(F.col("customers"), F.col("retained_share"))
-    )
+    sized = counts.withColumn("size", F.max("customers").over(Window.partitionBy("cohort_month")))
+    return sized.select(*counts.columns, percentage(F.col("customers"), F.col("size")).alias("retained_share"))

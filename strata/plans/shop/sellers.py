@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata.functions.numbers import percentage
@@ -75,6 +75,19 @@ def _band_summary(bands: str, all_items: Column) -> Column:
     return F.transform(F.sort_array(F.transform(bands, ranked)), written).cast("string")
 
 
+def band_shares(orders: DataFrame, items: DataFrame) -> DataFrame:
+    """Per seller and band (``sigla``), the ``item_count`` and ``share`` that :func:`performance` writes as text."""
+    delays = with_delay(orders).groupBy("order_id").agg(F.max("delay").alias("delay"), F.count("*").alias("copies"))
+    counts = (
+        lookup(items.where("seller_id IS NOT NULL"), delays, "order_id")
+        .groupBy("seller_id", band("delay").alias("sigla"))
+        .agg(F.sum("copies").alias("item_count"))
+    )
+    # A seller has at most one row per band by now, however many items it sold.
+    totals = counts.withColumn("all_items", F.sum("item_count").over(Window.partitionBy("seller_id")))
+    return totals.select(*counts.columns, percentage(F.col("item_count"), F.col("all_items")).alias("share"))
+
+
 def average_delivery(orders: DataFrame, items: DataFrame) -> DataFrame:
     """Per seller, its orders and their mean calendar days from purchase to delivery."""
     durations = orders.select("order_id", days_between(PURCHASED, DELIVERED).alias("days")).distinct()

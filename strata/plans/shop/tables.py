@@ -12,8 +12,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 
 from strata.functions.typed import as_double, as_int, as_money, as_timestamp
 from strata.names import require_known
+from strata.operators.columns import compute_once
 from strata.operators.snapshots import newest
-from strata.sources.inputs import read_input
+from strata.sources.inputs import InputTable
 
 LOAD = "dat_ref_carga"
 
@@ -37,14 +38,20 @@ class ShopTable:
         """The columns that are not text."""
         return {name: read for name, read in self.columns.items() if read}
 
+    @property
+    def input(self) -> InputTable:
+        """The table of all loads, in which every column is text."""
+        return InputTable(self.name, ", ".join(f"{name} string" for name in [*self.columns, LOAD]))
+
     def typed(self, raw: DataFrame, *names: str) -> DataFrame:
         """The named columns of raw rows, by default the table's own, typed; unreadable values become null."""
-        readers = self.typed_columns
-        return raw.select(*(readers[name](name).alias(name) if name in readers else name for name in names or self.columns))
+        names = names or tuple(self.columns)
+        values = {name: read(name) for name, read in self.typed_columns.items() if name in names}
+        return compute_once(raw, values).select(*names)
 
     def all_loads(self, spark: SparkSession, data_dir: str) -> DataFrame:
         """The raw rows of every load."""
-        return read_input(spark, data_dir, self.name, ", ".join(f"{name} string" for name in [*self.columns, LOAD]))
+        return self.input.read(spark, data_dir)
 
     def newest_load(self, spark: SparkSession, data_dir: str) -> DataFrame:
         """The raw rows of the newest load, repeats included, without the load column."""

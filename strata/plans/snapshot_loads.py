@@ -8,13 +8,14 @@ from __future__ import annotations
 import datetime as dt
 import logging
 from collections.abc import Mapping, Sequence
+from contextlib import AbstractContextManager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strata.operators.quality import QualityError, batch_gate, require_rows
-from strata.runtime import materialize
+from strata.operators.quality import QualityError, drop_refused, require_rows, uniform_batches
+from strata.runtime import cached, materialize
 from strata.sources.envelopes import Feed, Field, Provider
 from strata.sources.table import Table
 
@@ -24,21 +25,26 @@ log = logging.getLogger(__name__)
 MIN_SNAPSHOT_ROWS = 2
 
 
+def inspected(provider: Provider, files: DataFrame) -> AbstractContextManager[DataFrame]:
+    """Each ``file_path`` of a load once, with its header and verdict; parsed once for all the tables it goes to."""
+    return cached(provider.inspect(files.dropDuplicates(["file_path"])))
+
+
 def append_to_bronze(bronze: Table, provider: Provider, files: DataFrame) -> Table:
-    """Append the loadable files that ``bronze`` does not hold yet, once per ``file_path``, with the feed as ``type``.
+    """Append the loadable :func:`inspected` files that ``bronze`` does not hold yet, with the feed as ``type``.
 
     ``body`` keeps the envelope and its data as delivered, so fields that a source adds later are never lost.
     """
-    loadable = provider.inspect(files).where("reason IS NULL").drop("reason")
+    loadable = files.where("reason IS NULL").drop("reason")
     rows = loadable.withColumnRenamed("type", "declared_type").withColumnRenamed(provider.feed_column, "type")
     # A file that comes again has the stamp it had before, so older snapshots need not be searched for it.
     recent = F.col("last_updated") >= rows.agg(F.min("last_updated")).scalar()
-    return bronze.append_new(rows.dropDuplicates(["file_path"]), "file_path", partition_by="type", within=recent)
+    return bronze.append_new(rows, "file_path", partition_by="type", within=recent)
 
 
 def set_aside(quarantine: Table, provider: Provider, files: DataFrame) -> Table:
-    """Keep unreadable files and those of unknown feeds, with the ``reason``, once per ``file_path``."""
-    rejected = provider.inspect(files).where("reason IS NOT NULL").select(*files.columns, "reason")
+    """Keep the :func:`inspected` files that are unreadable or of unknown feeds, with the ``reason``."""
+    rejected = files.where("reason IS NOT NULL").drop(*provider.header, "last_updated_ts", "elements")
     return quarantine.append_new(rejected.dropDuplicates(["file_path"]), "file_path")
 
 
@@ -80,38 +86,14 @@ def passes_gate(rows: DataFrame, columns: Sequence[str], feed: str) -> bool:
     return True
 
 
-@dataclass(frozen=True)
-class AcceptedSnapshots:
-    """The rows of all snapshots that passed the gate, and the ``last_updated`` of the newest of them."""
-
-    rows: DataFrame
-    newest_stamp: float | None
-
-    @property
-    def earlier(self) -> DataFrame:
-        """The rows of all accepted snapshots but the newest."""
-        return self.rows.where(F.col("last_updated") < F.lit(self.newest_stamp))
-
-    @property
-    def newest(self) -> DataFrame:
-        """The rows of the newest accepted snapshot."""
-        return self.rows.where(F.col("last_updated") == F.lit(self.newest_stamp))
-
-
-def accept_snapshots(
-    rows: DataFrame, columns: Sequence[str], feed: str, snapshot: Sequence[str] = ("last_updated",)
-) -> AcceptedSnapshots:
-    """Put a whole history of snapshots through the gate at once; refusals are logged.
+def accept_snapshots(rows: DataFrame, columns: Sequence[str], feed: str, snapshot: str = "last_updated") -> DataFrame:
+    """Put a whole history of snapshots through the gate at once; returns the rows of those that pass.
 
     The rows are written to scratch space first, so that the JSON behind them is parsed only once.
     """
     rows = materialize(rows, f"{feed}-rows")
-    gate = materialize(batch_gate(rows, snapshot, columns), f"{feed}-gate")
-    refused, newest_stamp = gate.selectExpr("count_if(NOT passed)", "max(last_updated) FILTER (WHERE passed)").first()
-    if refused:
-        log.warning("Refused %d %s snapshot(s) with fewer than %d distinct rows", refused, feed, MIN_SNAPSHOT_ROWS)
-        rows = rows.join(gate.where("NOT passed"), list(snapshot), "left_anti").select(*rows.columns)
-    return AcceptedSnapshots(rows, newest_stamp)
+    message = f"Refused the {feed} snapshot %s: fewer than {MIN_SNAPSHOT_ROWS} distinct rows"
+    return drop_refused(rows, uniform_batches(rows, snapshot, columns), snapshot, message)
 
 
 def split_at_day(files: DataFrame, day: dt.date) -> tuple[DataFrame, DataFrame]:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from strata.functions.times import from_epoch
 from strata.names import quoted, require_known
+from strata.operators.columns import compute_once
 from strata.operators.flatten import FlattenSpec, flatten
 
 # Elements are "listed" in this order; where they disagree, the last one listed wins.
@@ -124,16 +125,16 @@ class Provider:
         typed = (field.column(quoted(name), name) for name, field in fields.items())
         return raw.select(*keep, *typed, "last_updated", *LISTING_ORDER)
 
-    def raw_elements(self, files: DataFrame) -> DataFrame:
-        """The readable files of all known feeds, with ``data`` as a list of maps from any field name to its text."""
+    def untyped_elements(self, files: DataFrame) -> DataFrame:
+        """One row per element of all known feeds' readable files: ``element`` maps any field name to its text."""
         known = files.where(F.col(self.feed_column).isin(self.names))
         opened = self._open(known, self.feeds, "map<string, string>").where("last_updated IS NOT NULL")
-        return opened.withColumn("data", F.array_compact("data")).drop("body", "reason")
+        elements = opened.select(self.feed_column, "last_updated", F.explode_outer("data").alias("element"))
+        return elements.where("element IS NOT NULL")
 
     def _open(self, files: DataFrame, feeds: Sequence[Feed], element: str) -> DataFrame:
         """Add the typed header, the list as ``data``, and the ``reason`` if the file is unreadable."""
-        # Behind a generator the body is parsed once; as a plain column, every filter would parse it again.
-        parsed = files.select("*", F.inline_outer(F.array(_parse(self._envelope_type(feeds, element)))))
+        parsed = compute_once(files, {"_parsed": _parse(self._envelope_type(feeds, element))}).select("*", "_parsed.*")
 
         # The parser reports broken JSON and a value of an unexpected shape alike, and carries on after both.
         # Only for those rare files, a second look tells the two apart and saves the objects of a mixed list.

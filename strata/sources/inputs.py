@@ -2,27 +2,49 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 
 from strata.sources.storage import Storage
 
+# A stream works off a long backlog in batches of about this many stored bytes, each committed on its own.
+MAX_BATCH_BYTES = 256 << 30
+
 # Spark splits a table by its stored size, but JSON bodies compress some thirty times and are slow to parse.
 # A table of files with less than this per core would keep only a few cores busy.
-_MIN_BYTES_PER_CORE = 16 << 20
+_MIN_BYTES_PER_CORE = 8 << 20
+
+
+@dataclass(frozen=True)
+class InputTable:
+    """The file or folder ``<data_dir>/<name>.parquet``. Declaring its ``schema`` saves a job to infer it."""
+
+    name: str
+    schema: str
 
+    def read(self, spark: SparkSession, data_dir: str) -> DataFrame:
+        """All rows, as stored."""
+        return spark.read.schema(self.schema).parquet(self.path(data_dir))
 
-def read_input(spark: SparkSession, data_dir: str, name: str, schema: str) -> DataFrame:
-    """Read ``<data_dir>/<name>.parquet``, a file or a folder. The declared schema saves a job to infer it."""
-    return spark.read.schema(schema).parquet(_path(data_dir, name))
+    def read_stream(self, spark: SparkSession, data_dir: str, max_batch_bytes: int = MAX_BATCH_BYTES) -> DataFrame:
+        """The rows as a stream, which also picks up the files that are added to a folder later."""
+        # A stream takes a folder or a pattern, but no single file; this pattern matches the table as either.
+        pattern = f"{data_dir}/{{{self.name}}}.parquet"
+        return spark.readStream.schema(self.schema).option("maxBytesPerTrigger", max_batch_bytes).parquet(pattern)
 
+    def path(self, data_dir: str) -> str:
+        """Where the table lies."""
+        return f"{data_dir}/{self.name}.parquet"
 
-def read_file_table(spark: SparkSession, data_dir: str, name: str, schema: str) -> DataFrame:
-    """Read a table of landed files for parsing: a small one is dealt out over all cores, a large one is not moved."""
-    files, path = read_input(spark, data_dir, name, schema), _path(data_dir, name)
-    cores = spark.sparkContext.defaultParallelism
-    is_small = Storage(spark, path).size(path) < cores * _MIN_BYTES_PER_CORE
-    return files.repartition(cores, "file_path") if is_small else files
 
+@dataclass(frozen=True)
+class FileTable(InputTable):
+    """An input table with one row per delivery of a landed file, whose text is in ``body``."""
 
-def _path(data_dir: str, name: str) -> str:
-    return f"{data_dir}/{name}.parquet"
+    def read_for_parsing(self, spark: SparkSession, data_dir: str, *, stream: bool = False) -> DataFrame:
+        """All rows: a small table is dealt out evenly over the cores, a large one is not moved."""
+        files, path = (self.read_stream if stream else self.read)(spark, data_dir), self.path(data_dir)
+        cores = spark.sparkContext.defaultParallelism
+        is_small = Storage(spark, path).size(path) < cores * _MIN_BYTES_PER_CORE
+        return files.repartition(cores) if is_small else files

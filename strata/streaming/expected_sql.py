@@ -12,7 +12,8 @@ SELECT feed, NULL, true, count(*), 0 FROM files WHERE last_updated IS NULL OR NO
 
 NEWEST_STATION_READINGS = f"""
 WITH {FILES}
-SELECT station_id, num_bikes_available, num_ebikes_available, num_docks_available, is_renting, last_reported, last_updated
+SELECT station_id, num_bikes_available, num_ebikes_available, num_docks_available, is_renting, last_reported,
+       last_updated
 FROM {listed("station_status")} WHERE station_id IS NOT NULL
 QUALIFY row_number() OVER (PARTITION BY station_id ORDER BY {LAST_LISTED}) = 1"""
 
@@ -27,8 +28,12 @@ WHERE station_id IS NOT NULL AND bikes >= 0 GROUP BY 1, 2"""
 UPTIME_PERIODS = f"""
 WITH {FILES},
 polls AS (SELECT DISTINCT feed, area, last_updated FROM readable WHERE feed IN ('bike_status', 'station_status')),
-gaps AS (SELECT *, last_updated - lag(last_updated) OVER (PARTITION BY feed, area ORDER BY last_updated) AS gap FROM polls),
-numbered AS (SELECT *, count(*) FILTER (gap > 1800) OVER (PARTITION BY feed, area ORDER BY last_updated) AS period FROM gaps)
+gaps AS (
+    SELECT *, last_updated - lag(last_updated) OVER (PARTITION BY feed, area ORDER BY last_updated) AS gap FROM polls
+),
+numbered AS (
+    SELECT *, count(*) FILTER (gap > 1800) OVER (PARTITION BY feed, area ORDER BY last_updated) AS period FROM gaps
+)
 SELECT feed, area, min(last_updated) AS first_update, max(last_updated) AS last_update, count(*) AS snapshots
 FROM numbered GROUP BY feed, area, period"""
 
@@ -37,4 +42,5 @@ WITH newest AS (
     SELECT {typed_columns("orders")} FROM shop_orders
     QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY dat_ref_carga DESC) = 1
 )
-SELECT {BAND} AS sigla, count(*) AS ordens FROM newest WHERE order_status = 'delivered' AND sigla IS NOT NULL GROUP BY 1"""
+SELECT {BAND} AS sigla, count(*) AS ordens
+FROM newest WHERE order_status = 'delivered' AND sigla IS NOT NULL GROUP BY 1"""

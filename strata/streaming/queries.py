@@ -1,62 +1,56 @@
-"""The streaming jobs replayed over the raw tables.
-
-Each job gets the rows from before the run date, stops, and resumes from its checkpoint with the rest.
-"""
+"""The streaming jobs, each run over a raw table until it has caught up."""
 
 from __future__ import annotations
 
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from strata.plans import RUN_DATE
-from strata.plans.bikes.feeds import BIKE_STATUS, STATION_STATUS, BikeFeed, read_files
-from strata.plans.shop.delivery import DELIVERED, PROMISED
-from strata.plans.shop.tables import LOAD, ORDERS
+from strata.plans.bikes.feeds import BIKE_FILES
+from strata.plans.shop.tables import ORDERS
 from strata.plans.snapshot_loads import split_at_day
+from strata.runtime import scratch_path
 from strata.sources.warehouse import Warehouse
 from strata.streaming.bikes import FeedIngest, FeedUptime, StationHours, StationsNow
 from strata.streaming.orders import DeliveryBands
-from strata.streaming.runner import replay
-
-
-def _files_of(spark: SparkSession, data_dir: str, *feeds: BikeFeed) -> DataFrame:
-    return read_files(spark, data_dir).where(F.col("feed").isin([feed.name for feed in feeds]))
 
 
 def stream_feed_ingest(spark: SparkSession, data_dir: str, run_date: dt.date = RUN_DATE) -> DataFrame:
-    """Ingest the landed bike-share files into bronze; returns the files per snapshot and in quarantine."""
-    job = FeedIngest(Warehouse.scratch(spark, "stream"))
-    replay(split_at_day(read_files(spark, data_dir), run_date), job.run)
+    """Ingest the landed bike-share files into bronze; returns the files per snapshot and in quarantine.
+
+    The stream is handed the files from before ``run_date``, stops, and resumes from its checkpoint with the rest.
+    """
+    job, inbox = FeedIngest(Warehouse.scratch(spark, "stream")), scratch_path(spark, "inbox")
+    for files in split_at_day(BIKE_FILES.read(spark, data_dir), run_date):
+        files.write.mode("append").parquet(BIKE_FILES.path(inbox))
+        job.run(BIKE_FILES.read_stream(spark, inbox))
     return job.result()
 
 
-def stream_station_current(spark: SparkSession, data_dir: str, run_date: dt.date = RUN_DATE) -> DataFrame:
+def stream_station_current(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each station's newest availability, whatever the order in which its files came."""
     job = StationsNow(Warehouse.scratch(spark, "stream"))
-    replay(split_at_day(_files_of(spark, data_dir, STATION_STATUS), run_date), job.run)
+    job.run(BIKE_FILES.read_for_parsing(spark, data_dir, stream=True))
     return job.result()
 
 
-def stream_station_hourly(spark: SparkSession, data_dir: str, run_date: dt.date = RUN_DATE) -> DataFrame:
+def stream_station_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each station's availability per hour, with repeated readings counted once."""
     job = StationHours(Warehouse.scratch(spark, "stream"))
-    replay(split_at_day(_files_of(spark, data_dir, STATION_STATUS), run_date), job.run)
+    job.run(BIKE_FILES.read_for_parsing(spark, data_dir, stream=True))
     return job.result()
 
 
-def stream_feed_uptime(spark: SparkSession, data_dir: str, run_date: dt.date = RUN_DATE) -> DataFrame:
+def stream_feed_uptime(spark: SparkSession, data_dir: str) -> DataFrame:
     """The unbroken periods in which each area's two status feeds were delivered."""
     job = FeedUptime(Warehouse.scratch(spark, "stream"))
-    replay(split_at_day(_files_of(spark, data_dir, BIKE_STATUS, STATION_STATUS), run_date), job.run)
+    job.run(BIKE_FILES.read_for_parsing(spark, data_dir, stream=True))
     return job.result()
 
 
-def stream_delivery_bands(spark: SparkSession, data_dir: str, run_date: dt.date = RUN_DATE) -> DataFrame:
+def stream_delivery_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delivered orders per punctuality band, by each order's newest version over all loads."""
-    versions = ORDERS.all_loads(spark, data_dir).select("order_id", "order_status", DELIVERED, PROMISED, LOAD)
-    earlier = F.col(LOAD) < run_date.isoformat()
     job = DeliveryBands(Warehouse.scratch(spark, "stream"))
-    replay([versions.where(earlier), versions.where(~earlier)], job.run)
+    job.run(ORDERS.input.read_stream(spark, data_dir))
     return job.result()

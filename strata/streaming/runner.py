@@ -1,16 +1,11 @@
-"""Running a stream into the warehouse, and feeding it from a table."""
+"""Running a stream into the warehouse."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from strata.runtime import scratch_path
-
-# A long backlog is worked off in batches of about this many input bytes, each committed on its own.
-MAX_BATCH_BYTES = 256 << 30
-
 
 def consume(stream: DataFrame, checkpoint: str, store: Callable[[DataFrame], object], every: str | None = None) -> None:
     """Hand each batch that ``checkpoint`` has not recorded yet to ``store``.
@@ -24,13 +19,3 @@ def consume(stream: DataFrame, checkpoint: str, store: Callable[[DataFrame], obj
         query.awaitTermination()
     finally:
         query.stop()
-
-
-def replay(deliveries: Iterable[DataFrame], job: Callable[[DataFrame], object]) -> None:
-    """Stream stored rows through ``job``, which is started for each delivery and stops after it."""
-    inbox = None
-    for delivery in deliveries:
-        spark = delivery.sparkSession
-        inbox = inbox or scratch_path(spark, "inbox")
-        delivery.write.mode("append").parquet(inbox)
-        job(spark.readStream.schema(delivery.schema).option("maxBytesPerTrigger", MAX_BATCH_BYTES).parquet(inbox))
