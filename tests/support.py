@@ -9,10 +9,13 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from strata.sources.inputs import InputTable
+
 
 class DataSet:
     """A folder of raw tables, each also a DuckDB view under its name."""
@@ -28,11 +31,28 @@ class DataSet:
         return self._duckdb.sql(query).to_arrow_table()
 
 
-def frame(spark: SparkSession, schema: str, data) -> DataFrame:
-    """A DataFrame from tuples, or from dicts whose missing columns are null."""
+def _arrow(schema: str, data) -> pa.Table:
     struct = StructType.fromDDL(schema)
     records = [row if isinstance(row, dict) else dict(zip(struct.names, row, strict=True)) for row in data]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+    return pa.Table.from_pylist(records, to_arrow_schema(struct))
+
+
+def frame(spark: SparkSession, schema: str, data) -> DataFrame:
+    """A DataFrame from tuples, or from dicts whose missing columns are null."""
+    return spark.createDataFrame(_arrow(schema, data), schema)
+
+
+def write_input(folder: Path, table: InputTable, data) -> str:
+    """Add rows to a raw table in ``folder`` as one more file, and return the folder."""
+    path = Path(table.path(str(folder)))
+    path.mkdir(parents=True, exist_ok=True)
+    pq.write_table(_arrow(table.schema, data), path / f"part-{len(list(path.iterdir()))}.parquet")
+    return str(folder)
+
+
+def data_files(folder: str) -> set[Path]:
+    """The Parquet files below a folder; every write gives its files new names."""
+    return set(Path(folder).rglob("*.parquet"))
 
 
 def _plain(value):
@@ -99,14 +119,14 @@ def final_plan(df: DataFrame) -> str:
 _LISTS = {"bike_status": "bikes", "system_pricing_plan": "plans", "vehicle_types": "vehicle_types"}
 
 
-def bike_file(feed: str, stamp: int, elements, area: str = "a", landed_at: dt.datetime | None = None, **changes) -> dict:
+def bike_file(feed: str, stamp: int, elements, area: str = "a", **changes) -> dict:
     """A landed bike-share file; ``changes`` replace its columns."""
     envelope = {"last_updated": stamp, "ttl": 60, "version": "2.3", "data": {_LISTS.get(feed, "stations"): elements}}
     return {
         "file_path": f"{feed}/{area}/{stamp}.json",
         "feed": feed,
         "area": area,
-        "landed_at": landed_at or utc(2025, 3, 1),
+        "landed_at": utc(2025, 3, 1),
         "body": json.dumps([envelope]),
         **changes,
     }
