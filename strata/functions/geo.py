@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -33,5 +35,5 @@ def great_circle_meters(lat1: Column, lon1: Column, lat2: Column, lon2: Column)
     north = F.sin(F.radians(lat2 - lat1) / 2)
     east = F.sin(F.radians(lon2 - lon1) / 2)
     haversine = F.pow(north, 2) + F.cos(F.radians(lat1)) * F.cos(F.radians(lat2)) * F.pow(east, 2)
-    # Floating-point error can push opposite ends of the globe just past 1.
-    return 2 * EARTH_RADIUS_METERS * F.asin(F.sqrt(F.when(haversine > 1, 1.0).otherwise(haversine)))
+    # Floating-point error can push opposite ends of the globe just past 1, where the arcsine is NaN.
+    return 2 * EARTH_RADIUS_METERS * F.nanvl(F.asin(F.sqrt(haversine)), F.lit(math.pi / 2))

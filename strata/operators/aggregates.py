@@ -1,4 +1,4 @@
-"""Pivots, table summaries, shares, rankings and exact medians."""
+"""Pivots, table summaries, shares and rankings."""
 
 from __future__ import annotations
 
@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from strata.functions.numbers import percentage
 from strata.names import as_list
-from strata.operators.joins import lookup, union_all
+from strata.operators.joins import union_all
 
 
 def pivot_count(
@@ -23,15 +23,16 @@ def pivot_count(
     return df.groupBy(*as_list(keys)).agg(F.count("*").alias(total), *cells)
 
 
-def summarize_each(frames: Mapping[str, DataFrame], label: str, *measures: Column) -> DataFrame:
+def summarize_each(frames: Mapping[str, DataFrame], label: str, *measures: Column, by: Sequence[str] = ()) -> DataFrame:
     """One row per named frame, even an empty one: its name as ``label``, its ``row_count`` and ``measures``.
 
     All frames go through one aggregate, so twenty tables take as few stages as one. The measures must
     ignore nulls: a column that a frame lacks is null there, and each frame gets one row of nothing else.
+    Columns in ``by`` split a frame's row further.
     """
     rows = [df.select("*", F.lit(name).alias(label), F.expr("true AS _is_row")) for name, df in frames.items()]
     names = rows[0].sparkSession.range(1, numPartitions=1).select(F.explode(F.lit(list(frames))).alias(label))
-    return union_all([*rows, names]).groupBy(label).agg(F.count("_is_row").alias("row_count"), *measures)
+    return union_all([*rows, names]).groupBy(label, *by).agg(F.count("_is_row").alias("row_count"), *measures)
 
 
 def with_share(summary: DataFrame, amount: str, name: str, precision: int = 5) -> DataFrame:
@@ -50,29 +51,3 @@ def top_per_group(
     """
     ranking = Window.partitionBy(*as_list(keys)).orderBy(*order_by)
     return df.withColumn(name, F.row_number().over(ranking)).where(F.col(name) <= places)
-
-
-def exact_medians(
-    df: DataFrame, keys: str | Sequence[str], medians: Mapping[str, str], *others: Column, accuracy: int = 10_000
-) -> DataFrame:
-    """Per key, exact ``medians`` (output name to column) and any ``others`` aggregates.
-
-    Spark's own median holds every distinct value of a group in one task. Here a first pass brackets
-    the middle of each group with a quantile sketch, whose rank error is at most ``1 / accuracy``.
-    Clamping the values to that bracket leaves the median as it is, but only the few values inside
-    the bracket distinct. ``df`` is read twice.
-    """
-    keys = as_list(keys)
-    margin = 3 / accuracy
-    brackets = df.groupBy(*keys).agg(
-        *(
-            F.percentile_approx(column, [0.5 - margin, 0.5 + margin], accuracy).alias(f"_around_{name}")
-            for name, column in medians.items()
-        )
-    )
-
-    def median(name: str, column: str) -> Column:
-        value, low, high = F.col(column), F.get(f"_around_{name}", 0), F.get(f"_around_{name}", 1)
-        return F.median(F.when(value < low, low).when(value > high, high).otherwise(value)).alias(name)
-
-    return lookup(df, brackets, keys).groupBy(*keys).agg(*others, *(median(*pair) for pair in medians.items()))

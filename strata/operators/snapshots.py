@@ -15,7 +15,7 @@ def newest(history: DataFrame, batch: str) -> DataFrame:
 
     The maximum is a scalar subquery, which Spark pushes into the scan to skip the other batches.
     """
-    return history.where(F.col(batch) == history.agg(F.max(batch)).scalar())
+    return history.where(F.col(batch) == _last_batch(history, batch).scalar())
 
 
 def before_newest(history: DataFrame, batch: str) -> DataFrame:
@@ -27,8 +27,13 @@ def before_newest(history: DataFrame, batch: str) -> DataFrame:
 
 def split_off_newest(history: DataFrame, batch: str) -> tuple[DataFrame, DataFrame]:
     """The rows of all batches but the newest, and those of the newest."""
-    last = F.lit(history.agg(F.max(batch)).first()[0])
-    return history.where(F.col(batch) < last), history.where(F.col(batch) == last)
+    (last,) = _last_batch(history, batch).first() or (None,)
+    return history.where(F.col(batch) < F.lit(last)), history.where(F.col(batch) == F.lit(last))
+
+
+def _last_batch(history: DataFrame, batch: str) -> DataFrame:
+    """The greatest value of ``batch``. Each task passes on its own greatest, so this takes no shuffle."""
+    return history.select(batch).orderBy(F.desc(batch)).limit(1)
 
 
 def last_per_key(df: DataFrame, keys: str | Sequence[str], order_by: str | Sequence[str]) -> DataFrame:

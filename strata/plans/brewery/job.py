@@ -1,9 +1,9 @@
 """The daily brewery job.
 
-Runs land as pages of JSON under ``load_date=<day>/run_id=<run>/announced_total=<n>/``. The silver stage
-checks and cleans one day's runs, appends them to the daily history and upserts them into the current
-table; the gold stage counts breweries by country and type. Every write can be repeated, so a stopped
-stage is resumed by running it again.
+Runs land as pages of JSON under ``load_date=<day>/``. A listing's ``run_id`` and ``announced_total`` are either
+fields of its own or further subfolders. The silver stage checks and cleans one day's runs, appends them to the
+daily history and upserts them into the current table; the gold stage counts breweries by country and type.
+Every write can be repeated, so a stopped stage is resumed by running it again.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from strata.names import require_known
 from strata.operators.quality import drop_null_keys
 from strata.plans.brewery.listings import RAW_FIELDS, RAW_SCHEMA, RECENCY, accepted, check_runs, clean, types_by_country
-from strata.runtime import cached, together
+from strata.runtime import cached, empty_frame, together
 from strata.sources.json_pages import read_pages, write_pages
 from strata.sources.storage import Storage
 from strata.sources.table import Table
@@ -25,18 +25,19 @@ from strata.sources.warehouse import Warehouse
 
 STAGES = ("silver", "gold")
 
-_RUN_FOLDERS = {"load_date": "date", "run_id": "bigint", "announced_total": "bigint"}
+_ORIGIN = {"load_date": "date", "run_id": "bigint", "announced_total": "bigint"}
 _DAY_FOLDER = "load_date="
+_RUN_LOG_SCHEMA = "run_id bigint, load_date date, landed_rows bigint, outcome string, inserted bigint, updated bigint"
 
 
 def land(listings: DataFrame, landing: str) -> None:
-    """Write listings into a landing folder as multi-line JSON arrays."""
-    write_pages(listings.select(*RAW_FIELDS, *_RUN_FOLDERS), landing, list(_RUN_FOLDERS))
+    """Write listings into a landing folder as multi-line JSON arrays; small runs share their files."""
+    write_pages(listings.select(*RAW_FIELDS, *_ORIGIN), landing, ["load_date"])
 
 
 def read_landing(spark: SparkSession, landing: str, days: Sequence[dt.date] | None = None) -> DataFrame:
     """The landed listings of some days, by default of all, read with the declared text fields."""
-    schema = ", ".join([RAW_SCHEMA, *(f"{name} {kind}" for name, kind in _RUN_FOLDERS.items())])
+    schema = ", ".join([RAW_SCHEMA, *(f"{name} {kind}" for name, kind in _ORIGIN.items())])
     return read_pages(spark, landing, schema, None if days is None else [f"{_DAY_FOLDER}{day}" for day in days])
 
 
@@ -124,6 +125,8 @@ class BreweryJob:
 
     def run_log(self) -> DataFrame:
         """Per run: its size, its outcome, and how many ids it inserted into or updated in the current table."""
+        if not self.history.exists():
+            return empty_frame(self.spark, _RUN_LOG_SCHEMA)
         # The history knows which run first brought each id, so a resumed run is counted like any other.
         first_run = F.min_by("run_id", F.struct(*RECENCY)).alias("run_id")
         first_seen = drop_null_keys(self.history.read(), "id").groupBy("id").agg(first_run).groupBy("run_id").count()

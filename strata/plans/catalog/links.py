@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strata.operators.components import connected_groups
-from strata.operators.joins import union_all
+from strata.operators.joins import lookup, union_all
 from strata.operators.quality import drop_null_keys
 from strata.operators.snapshots import last_per_key
 from strata.plans.catalog.endpoints import CATALOG, LINK_LISTS, SINGLE_LINKS
@@ -48,38 +48,46 @@ def links(entries: DataFrame) -> DataFrame:
 
 def broken_links(entries: DataFrame) -> DataFrame:
     """The links that are no entry's url: ``bare`` if they end in a slash, else ``dangling``."""
-    unresolved = links(entries).join(entries.selectExpr("url AS link"), "link", "left_anti")
+    unresolved = lookup(links(entries), _urls(entries).toDF("link"), "link", "left_anti")
     return unresolved.selectExpr("endpoint", "id", "field", "link", "IF(link LIKE '%/', 'bare', 'dangling') AS problem")
 
 
 def film_members(entries: DataFrame) -> DataFrame:
-    """Per film, its distinct people, species, locations and vehicles, whichever side holds the link."""
+    """Per film, its distinct people, species, locations and vehicles, whichever side holds the link.
+
+    Many entries may share a url, so members are counted per url and never paired with films:
+    a film has those that name it, plus those that it names but that do not name it back.
+    """
     films = entries.where("endpoint = 'films'")
     members = entries.where(F.col("endpoint").isin(*FILM_MEMBERS))
-    named_by_film = (
-        links(films)
-        .selectExpr("id AS film", "field AS endpoint", "link AS url")
-        .join(members.selectExpr("endpoint", "url", "id AS member"), ["endpoint", "url"])
-    )
-    naming_film = (
+    at_url = members.groupBy("endpoint", "url").agg(F.count("*").alias("holders"))
+    naming = (
         links(members)
         .where("field = 'films'")
-        .selectExpr("endpoint", "id AS member", "link AS url")
-        .join(films.selectExpr("url", "id AS film"), "url")
+        .groupBy("endpoint", "url", F.col("link").alias("film_url"))
+        .agg(F.count("*").alias("naming"))
     )
-    memberships = named_by_film.unionByName(naming_film).drop("url").distinct()
-    counts = [F.count_if(F.col("endpoint") == endpoint).alias(endpoint) for endpoint in FILM_MEMBERS]
-    per_film = memberships.groupBy(F.col("film").alias("id")).agg(*counts)
+
+    per_film_url = naming.groupBy("endpoint", "film_url").agg(F.sum("naming").alias("members"))
+    from_members = films.selectExpr("id", "url AS film_url").join(per_film_url, "film_url")
+    named = links(films).selectExpr("id", "url AS film_url", "field AS endpoint", "link AS url")
+    named = lookup(lookup(named, at_url, ["endpoint", "url"]), naming, ["endpoint", "url", "film_url"], "left")
+    from_film_only = named.withColumn("members", F.expr("holders - coalesce(naming, 0)"))
+
+    counts = [F.sum(F.when(F.col("endpoint") == name, F.col("members"))).alias(name) for name in FILM_MEMBERS]
+    per_film = union_all([from_members, from_film_only]).groupBy("id").agg(*counts)
     return films.select("id", "title").join(per_film, "id", "left").fillna(0, list(FILM_MEMBERS))
 
 
 def linked_groups(entries: DataFrame) -> DataFrame:
     """Per url, the smallest url and the size of the group that any chain of links connects it to."""
-    urls = entries.select("url").where("url IS NOT NULL")
-    resolved = links(entries).join(urls.selectExpr("url AS link"), "link", "left_semi")
+    urls = _urls(entries)
+    resolved = lookup(links(entries), urls.toDF("link"), "link", "left_semi")
     groups = connected_groups(resolved, "url", "link").withColumnRenamed("member", "url")
-    return (
-        urls.distinct()
-        .join(groups, "url", "left")
-        .selectExpr("url", "coalesce(group_id, url) AS group_url", "coalesce(group_size, 1) AS group_size")
+    return urls.join(groups, "url", "left").selectExpr(
+        "url", "coalesce(group_id, url) AS group_url", "coalesce(group_size, 1) AS group_size"
     )
+
+
+def _urls(entries: DataFrame) -> DataFrame:
+    return entries.select("url").where("url IS NOT NULL").distinct()

@@ -25,7 +25,8 @@ def typed(text: str, kind: str) -> str:
     form, conversion = {
         "int": (_WHOLE, f"try_cast({value} AS INTEGER)"),
         "bigint": (_WHOLE, f"try_cast({value} AS BIGINT)"),
-        "double": (_NUMBER, f"nullif(nullif(try_cast({value} AS DOUBLE), 'inf'), '-inf')"),
+        # Adding zero turns -0.0 into the 0.0 that it equals, which matters where rows are compared as text.
+        "double": (_NUMBER, f"nullif(nullif(try_cast({value} AS DOUBLE), 'inf'), '-inf') + 0"),
         "money": (_NUMBER, f"try_cast({value} AS DECIMAL(10,4))"),
         "timestamp": (_TIMESTAMP, f"try_strptime({value}, '%Y-%m-%d %H:%M:%S')"),
     }[kind]

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from strata.functions.geo import great_circle_meters, on_globe
 from strata.functions.times import HOUR, days_between, seconds_between
-from strata.operators.aggregates import exact_medians, pivot_count, with_share
+from strata.operators.aggregates import pivot_count, with_share
+from strata.operators.medians import exact_median
 from strata.runtime import materialize, together
 
 PURCHASED = "order_purchase_timestamp"
@@ -100,10 +101,11 @@ def stage_times(orders: DataFrame, customers: DataFrame) -> DataFrame:
         .where("seconds IS NOT NULL")
         .selectExpr("customer_state", "stage", f"IF(seconds >= 0, seconds / {HOUR}, NULL) AS hours")
     )
-    return exact_medians(
+    return exact_median(
         stages,
         ["customer_state", "stage"],
-        {"median_hours": "hours"},
+        "hours",
+        "median_hours",
         F.expr("count(hours) AS measured"),
         F.expr("count_if(hours IS NULL) AS out_of_order"),
         F.expr("avg(hours) AS mean_hours"),
@@ -125,8 +127,11 @@ def delivery_percentiles(orders: DataFrame, customers: DataFrame, accuracy: int
 
 def zip_centres(points: DataFrame) -> DataFrame:
     """Each zip prefix at the median of its points, which the many stray points cannot drag away."""
-    valid = points.selectExpr("geolocation_zip_code_prefix AS zip", "geolocation_lat AS y", "geolocation_lng AS x")
-    return exact_medians(valid.where(on_globe("y", "x")), "zip", {"lat": "y", "lon": "x"})
+    named = points.select("geolocation_zip_code_prefix", "geolocation_lat", "geolocation_lng").toDF("zip", "lat", "lon")
+    valid = materialize(named.where(on_globe("lat", "lon")), "zip-points")
+    axes = ["lat", "lon"]
+    medians = exact_median(valid.unpivot("zip", axes, "axis", "degrees"), ["zip", "axis"], "degrees", "median")
+    return medians.groupBy("zip").pivot("axis", axes).max("median")
 
 
 def delays_by_distance(

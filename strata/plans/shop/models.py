@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, NGram
+from pyspark.ml.feature import CountVectorizer, NGram
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -29,7 +29,9 @@ _LOGISTIC_SLOPE = 1.7
 _MIN_SPREAD = 0.05
 
 LOW_SCORE = 2
-_HASHED_TERMS = 1 << 16
+# The model knows the most common terms, provided that enough reviews use them to learn anything.
+VOCABULARY_SIZE = 20_000
+MIN_REVIEWS_PER_TERM = 3
 _WORD_OR_EMOJI = r"([\p{L}\p{N}]+|\p{So})"
 
 
@@ -85,7 +87,8 @@ def _delivery_examples(
 def low_review_scores(reviews: DataFrame, cutoff: dt.datetime) -> DataFrame:
     """For each review with a message created from ``cutoff`` on, the probability that its score is low.
 
-    Naive Bayes over hashed words and word pairs needs one pass and no vocabulary; the pairs catch negation.
+    Naive Bayes over words and word pairs needs no iteration, and the pairs catch negation. Terms are listed
+    rather than hashed, because smoothing over a mostly empty hash table would drown a short history.
     """
     eligible = reviews.where(is_scored() & F.isnotnull("review_creation_date") & has_content("review_comment_message"))
     texts = eligible.select(
@@ -98,14 +101,18 @@ def low_review_scores(reviews: DataFrame, cutoff: dt.datetime) -> DataFrame:
     )
     texts = materialize(texts, "review-words")
     paired = NGram(n=2, inputCol="words", outputCol="pairs").transform(texts)
-    rows = HashingTF(inputCol="terms", outputCol="features", numFeatures=_HASHED_TERMS, binary=True).transform(
-        paired.withColumns({"terms": F.concat("words", "pairs"), "label": F.col("is_low").cast("double")})
-    )
-    past, new = rows.where("is_past"), rows.where("NOT is_past")
-
-    low_rate = past.agg(F.avg("label")).first()[0]
-    if low_rate in (None, 0.0, 1.0):
-        probability = F.lit(0.5 if low_rate is None else low_rate)
-    else:
-        new, probability = NaiveBayes().fit(past).transform(new), vector_to_array(F.col("probability"))[1]
-    return new.select("review_id", "order_id", "is_low", probability.alias("low_probability"))
+    rows = paired.withColumns({"terms": F.concat("words", "pairs"), "label": F.col("is_low").cast("double")})
+    scored = _naive_bayes(rows.where("is_past"), rows.where("NOT is_past"), "low_probability")
+    return scored.select("review_id", "order_id", "is_low", "low_probability")
+
+
+def _naive_bayes(past: DataFrame, new: DataFrame, name: str) -> DataFrame:
+    """Add to ``new`` the probability of label 1 given its ``terms``; the plain rate if ``past`` teaches no more."""
+    rate = past.agg(F.avg("label")).first()[0]
+    vectorizer = CountVectorizer(
+        inputCol="terms", outputCol="features", vocabSize=VOCABULARY_SIZE, minDF=MIN_REVIEWS_PER_TERM, binary=True
+    ).fit(past)
+    if rate in (None, 0.0, 1.0) or not vectorizer.vocabulary:
+        return new.withColumn(name, F.lit(0.5 if rate is None else rate))
+    scored = NaiveBayes().fit(vectorizer.transform(past)).transform(vectorizer.transform(new))
+    return scored.withColumn(name, vector_to_array(F.col("probability"))[1])

@@ -19,8 +19,8 @@ NO_DELIVERIES = "Nao localizado"
 
 
 def seller_orders(items: DataFrame) -> DataFrame:
-    """Each distinct pair of an order and a seller with an item in it."""
-    return items.where("seller_id IS NOT NULL").select("order_id", "seller_id").distinct()
+    """Each distinct pair of an order and a seller with an item in it, and their ``item_rows``."""
+    return items.where("seller_id IS NOT NULL").groupBy("order_id", "seller_id").agg(F.count("*").alias("item_rows"))
 
 
 def performance(
@@ -41,8 +41,7 @@ def performance(
         .groupBy("order_id")
         .agg(F.expr("sum(payment_value) AS paid"), F.expr("max(delay) AS delay"), F.expr("count(delay) AS copies"))
     )
-    weight = F.lit(1) if once_per_order else F.count("*")
-    sales = items.where("seller_id IS NOT NULL").groupBy("order_id", "seller_id").agg(weight.alias("weight"))
+    sales = seller_orders(items).withColumn("weight", F.lit(1) if once_per_order else F.col("item_rows"))
     per_seller = (
         lookup(sales, per_order, "order_id")
         .groupBy("seller_id", band("delay").alias("band"))
@@ -79,9 +78,9 @@ def band_shares(orders: DataFrame, items: DataFrame) -> DataFrame:
     """Per seller and band (``sigla``), the ``item_count`` and ``share`` that :func:`performance` writes as text."""
     delays = with_delay(orders).groupBy("order_id").agg(F.max("delay").alias("delay"), F.count("*").alias("copies"))
     counts = (
-        lookup(items.where("seller_id IS NOT NULL"), delays, "order_id")
+        lookup(seller_orders(items), delays, "order_id")
         .groupBy("seller_id", band("delay").alias("sigla"))
-        .agg(F.sum("copies").alias("item_count"))
+        .agg(F.expr("sum(item_rows * copies) AS item_count"))
     )
     # A seller has at most one row per band by now, however many items it sold.
     totals = counts.withColumn("all_items", F.sum("item_count").over(Window.partitionBy("seller_id")))

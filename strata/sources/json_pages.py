@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,17 +16,26 @@ ROWS_PER_PAGE = 10_000
 
 
 def write_pages(df: DataFrame, folder: str, partition_by: Sequence[str], rows_per_page: int = ROWS_PER_PAGE) -> None:
-    """Land the rows as pages of at most ``rows_per_page`` objects, in subfolders named by ``partition_by``."""
-    fields = [column for column in df.columns if column not in partition_by]
-    # Sorting first makes the row numbers, and so the pages, come out the same if a task is run again.
-    objects = (
-        df.select(*partition_by, F.to_json(F.struct(*fields)).alias("object"))
-        .sortWithinPartitions(*partition_by, "object")
-        .withColumn("page", F.expr(f"monotonically_increasing_id() div {int(rows_per_page)}"))
-    )
-    text = F.concat(F.lit("[\n"), F.array_join(F.collect_list("object"), ",\n"), F.lit("\n]"))
-    pages = objects.groupBy(*partition_by, "page").agg(text.alias("value")).drop("page")
-    pages.write.mode("append").option("maxRecordsPerFile", 1).partitionBy(*partition_by).text(folder)
+    """Land the rows as pages of at most ``rows_per_page`` objects, in subfolders named by ``partition_by``.
+
+    Each task turns its own rows into pages as they stream by, so nothing is shuffled or piles up.
+    """
+    folders = list(partition_by)
+    fields = [column for column in df.columns if column not in folders]
+
+    def paginate(batches):
+        for batch in batches:
+            groups = pa.table(batch).group_by(folders).aggregate([("value", "list")])
+            lists = groups["value_list"].cast(pa.list_(pa.string()))
+            sizes = pc.list_value_length(lists)
+            for start in range(0, pc.max(sizes).as_py() or 0, rows_per_page):
+                lines = pc.binary_join(pc.list_slice(lists, start, start + rows_per_page), ",\n")
+                page = groups.select(folders).append_column("value", pc.binary_join_element_wise("[", lines, "]", "\n"))
+                yield from page.filter(pc.greater(sizes, start)).to_batches()
+
+    objects = df.select(*folders, F.to_json(F.struct(*fields)).alias("value"))
+    pages = objects.mapInArrow(paginate, objects.schema)
+    pages.write.mode("append").option("maxRecordsPerFile", 1).partitionBy(*folders).text(folder)
 
 
 def read_pages(spark: SparkSession, folder: str, schema: str, subfolders: Sequence[str] | None = None) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import pytest
 
+from strata.plans.catalog import links
 from strata.plans.catalog.endpoints import CATALOG, CATALOG_FILES
 from strata.plans.catalog.job import CatalogJob
 from tests.support import assert_rows, catalog_file, frame, rows
@@ -48,3 +49,15 @@ def test_a_resumed_run_is_logged_as_if_it_had_never_stopped(spark, job):
 def test_unknown_names_are_rejected(job, names):
     with pytest.raises(ValueError, match="Unknown"):
         job.run_stage(*names)
+
+
+def test_entries_that_share_a_url_are_each_counted_once_per_film(spark):
+    films = [
+        {"id": "both ways", "url": "film", "people": ["twin", "twin", "nobody", None]},
+        {"id": "named only", "url": "film"},
+        {"id": "no url", "people": ["twin"], "species": ["twin"]},
+    ]
+    cast = [{"id": "a", "url": "twin", "films": ["film"]}, {"id": "b", "url": "twin"}, {"id": "c", "films": ["film"]}]
+    entries = links.current_entries(landed(spark, catalog_file("films", 1, films), catalog_file("people", 1, cast)))
+    counts = links.film_members(entries)
+    assert rows(counts, "id", "people", "species") == [("both ways", 3, 0), ("named only", 2, 0), ("no url", 2, 0)]

@@ -13,11 +13,17 @@ from strata.plans.shop import expected_sql as shop_sql
 from strata.plans.shop import queries as shop
 from strata.plans.shop.delivery import DELIVERED, PROMISED, PURCHASED
 from strata.plans.shop.tables import CUSTOMERS, ITEMS, LOAD, ORDERS, REVIEWS, SELLERS
-from tests.support import assert_same_rows, bike_file, rows, write_input
+from tests.support import DataSet, assert_same_rows, bike_file, rows, write_input
 
 PAST, FUTURE = dt.datetime(2024, 6, 1), dt.datetime(2024, 12, 1)
 
 
+@pytest.fixture(params=["sf0.01", "sf0.1"])
+def tables(request, data_root):
+    """A history of some hundred examples, and one of some thousand."""
+    return DataSet(data_root / request.param)
+
+
 def area_under_roc(result, label, score):
     scored = result.to_pandas()
     assert scored[score].between(0, 1).all()
@@ -61,9 +67,9 @@ def write_shop(folder, shipments):
     return write_input(folder, SELLERS.input, [])
 
 
-def test_late_deliveries_are_predicted_on_the_large_tables(spark, large_data_set):
-    result = shop.late_delivery_model(spark, large_data_set.folder).toArrow()
-    assert_same_rows(result.drop_columns("late_probability"), large_data_set.sql(shop_sql.LATE_DELIVERY_OUTCOMES))
+def test_late_deliveries_are_predicted_on_held_out_rows(spark, tables):
+    result = shop.late_delivery_model(spark, tables.folder).toArrow()
+    assert_same_rows(result.drop_columns("late_probability"), tables.sql(shop_sql.LATE_DELIVERY_OUTCOMES))
     assert area_under_roc(result, "is_late", "late_probability") >= 0.75
 
 
@@ -90,9 +96,9 @@ def test_lateness_is_scored_even_without_a_past(spark, tmp_path):
     assert is_late and 0 <= score <= 1
 
 
-def test_unhappy_reviews_are_spotted_on_the_large_tables(spark, large_data_set):
-    result = shop.review_score_model(spark, large_data_set.folder).toArrow()
-    assert_same_rows(result.drop_columns("low_probability"), large_data_set.sql(shop_sql.LOW_REVIEW_OUTCOMES))
+def test_unhappy_reviews_are_spotted_on_held_out_rows(spark, tables):
+    result = shop.review_score_model(spark, tables.folder).toArrow()
+    assert_same_rows(result.drop_columns("low_probability"), tables.sql(shop_sql.LOW_REVIEW_OUTCOMES))
     assert area_under_roc(result, "is_low", "low_probability") >= 0.8
 
 
@@ -123,9 +129,9 @@ def test_a_review_is_scored_by_its_whole_message_alone(spark, tmp_path, has_unha
         assert scores["happy"] < 0.5 < min(scores["plain"], scores["long"])
 
 
-def test_the_forecast_beats_no_change_on_the_large_tables(spark, large_data_set):
-    result = bikes.station_availability_forecast(spark, large_data_set.folder).toArrow()
-    assert_same_rows(result.drop_columns("forecast"), large_data_set.sql(bikes_sql.FORECAST_OUTCOMES))
+def test_the_forecast_beats_no_change_on_held_out_rows(spark, tables):
+    result = bikes.station_availability_forecast(spark, tables.folder).toArrow()
+    assert_same_rows(result.drop_columns("forecast"), tables.sql(bikes_sql.FORECAST_OUTCOMES))
     assert error_against_no_change(result) < 1
 
 
@@ -156,9 +162,9 @@ def test_a_forecast_does_not_change_with_what_happens_later(spark, tmp_path):
     assert until_the_surge(usual) == pytest.approx(until_the_surge(surging))
 
 
-def test_four_segments_explain_most_of_how_sellers_differ(spark, large_data_set):
-    result = shop.seller_segments(spark, large_data_set.folder).toArrow()
-    assert_same_rows(result.drop_columns("segment"), large_data_set.sql(shop_sql.SELLER_PROFILES))
+def test_four_segments_explain_most_of_how_sellers_differ(spark, tables):
+    result = shop.seller_segments(spark, tables.folder).toArrow()
+    assert_same_rows(result.drop_columns("segment"), tables.sql(shop_sql.SELLER_PROFILES))
     assert set(result["segment"].to_pylist()) == {0, 1, 2, 3}
     assert unexplained_variance(result) <= 0.5
 

@@ -7,28 +7,30 @@ import pytest
 from pyspark.sql import functions as F
 
 from strata.operators import quality, snapshots
-from strata.operators.aggregates import exact_medians, pivot_count, summarize_each, top_per_group
+from strata.operators.aggregates import pivot_count, summarize_each, top_per_group
 from strata.operators.columns import standardize_names
 from strata.operators.flatten import FlattenSpec, flatten
+from strata.operators.medians import exact_median
 from tests.support import assert_rows, frame, rows
 
 HISTORY = "id string, batch int, value string"
 
 
-@pytest.mark.parametrize("accuracy", [10, 10_000])
-def test_medians_are_exact_however_coarse_the_sketch(spark, accuracy):
+@pytest.mark.parametrize("max_values", [1, 10_000], ids=["narrowed", "whole"])
+def test_medians_are_exact_however_few_values_a_task_may_hold(spark, max_values):
     rng = random.Random(5)
     groups = {
         "large": [rng.expovariate(1) for _ in range(3_000)],
         "ties": [float(rng.randrange(3)) for _ in range(501)],
         "split": [0.0] * 200 + [100.0] * 200,
+        "outliers": [-1e9, 1e9, *(rng.random() for _ in range(999))],
         "pair": [1.0, 2.0],
         None: [-7.0],
     }
     data = [(key, value) for key, values in groups.items() for value in [*values, None]] + [("nulls", None)]
     values = frame(spark, "key string, value double", data)
     expected = [(key, statistics.median(values)) for key, values in groups.items()] + [("nulls", None)]
-    assert_rows(exact_medians(values, "key", {"median": "value"}, accuracy=accuracy), expected)
+    assert_rows(exact_median(values, "key", "value", "median", max_values=max_values), expected)
 
 
 def test_unlisted_values_count_in_the_total_of_a_pivot_only(spark):
