@@ -49,7 +49,7 @@ def _gold(spark: SparkSession, data_dir: str, feed: BikeFeed) -> DataFrame:
 
 def bike_feeds_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the landed files into bronze; one row per stored envelope."""
-    bronze = _new_job(spark).load_bronze(BIKE_FILES.read(spark, data_dir)).read()
+    bronze = _new_job(spark).load_bronze(_files(spark, data_dir)).read()
     return bronze.select("file_path", "type", "last_updated", "ttl", "version", "last_updated_ts", "elements")
 
 
@@ -106,7 +106,7 @@ def vehicle_types_gold(spark: SparkSession, data_dir: str) -> DataFrame:
 def bike_feeds_end_to_end(spark: SparkSession, data_dir: str, run_date: dt.date = RUN_DATE) -> DataFrame:
     """Run the job over the files landed before ``run_date`` and again over the rest; one summary row per feed."""
     job = _new_job(spark)
-    for files in split_at_day(BIKE_FILES.read(spark, data_dir), run_date):
+    for files in split_at_day(_files(spark, data_dir), run_date):
         job.run(files)
     return job.summary()
 

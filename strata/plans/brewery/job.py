@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from strata.names import require_known
 from strata.operators.quality import drop_null_keys
 from strata.plans.brewery.listings import RAW_FIELDS, RAW_SCHEMA, RECENCY, accepted, check_runs, clean, types_by_country
-from strata.runtime import cached, empty_frame, together
+from strata.runtime import cached, empty_frame, materialize, together
 from strata.sources.json_pages import read_pages, write_pages
 from strata.sources.storage import Storage
 from strata.sources.table import Table
@@ -102,9 +102,11 @@ class BreweryJob:
 
         ``listings`` must hold all runs of its days, whose earlier outcomes are replaced.
         """
-        with cached(check_runs(listings, check_totals=check_totals)) as runs:
-            self.checks.replace_partitions(runs.hint("rebalance", "load_date"), "load_date")
-            return accepted(listings, runs)
+        runs = materialize(check_runs(listings, check_totals=check_totals), "brewery-runs")
+        rows, _ = together(
+            self.spark, lambda: accepted(listings, runs), lambda: self.checks.replace_partitions(runs, "load_date")
+        )
+        return rows
 
     def append_history(self, batch: DataFrame) -> Table:
         """Append cleaned rows to the daily history, leaving out those that an earlier attempt wrote."""

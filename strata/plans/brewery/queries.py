@@ -13,7 +13,6 @@ from strata.plans import RUN_DATE
 from strata.plans.brewery.job import BreweryJob, land, read_landing
 from strata.plans.brewery.listings import (
     LISTINGS,
-    RAW_FIELDS,
     RECENCY,
     clean,
     current_rows,
@@ -22,7 +21,7 @@ from strata.plans.brewery.listings import (
     repeated_ids,
     same_business_groups,
 )
-from strata.runtime import cached, scratch_path, together
+from strata.runtime import cached, scratch_folder, together
 from strata.sources.warehouse import Warehouse
 
 
@@ -46,10 +45,11 @@ def brewery_duplicate_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def brewery_daily_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the listings as JSON files, read them back, and store the accepted runs' cleaned history."""
-    job, landing = _new_job(spark), scratch_path(spark, "brewery-landing")
-    land(LISTINGS.read(spark, data_dir), landing)
-    with cached(read_landing(spark, landing)) as listings:
-        return job.append_history(clean(job.check(listings))).read()
+    job = _new_job(spark)
+    with scratch_folder(spark, "brewery-landing") as landing:
+        land(LISTINGS.read(spark, data_dir), landing)
+        with cached(read_landing(spark, landing)) as listings:
+            return job.append_history(clean(job.check(listings))).read()
 
 
 def brewery_current_silver(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,12 +92,12 @@ def brewery_distinct_countries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def brewery_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land every run and bring the job up to the last day; returns the run log."""
-    job, landing = _new_job(spark), scratch_path(spark, "brewery-landing")
-    listings = LISTINGS.read(spark, data_dir)
+    job, listings = _new_job(spark), LISTINGS.read(spark, data_dir)
     # A run that went past midnight lands whole, under the day on which it ended.
     last_days = listings.groupBy("run_id").agg(F.max("load_date").alias("load_date"))
-    land(lookup(listings.select("run_id", "announced_total", *RAW_FIELDS), last_days, "run_id"), landing)
-    job.run(landing)
+    with scratch_folder(spark, "brewery-landing") as landing:
+        land(lookup(listings.drop("load_date"), last_days, "run_id"), landing)
+        job.run(landing)
     return job.run_log()
 
 

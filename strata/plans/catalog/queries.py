@@ -42,7 +42,7 @@ def _silver(spark: SparkSession, data_dir: str, endpoint: str) -> DataFrame:
 
 def catalog_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the landed files into the five bronze tables; one row per stored envelope."""
-    tables = _new_job(spark).load_bronze(CATALOG_FILES.read(spark, data_dir))
+    tables = _new_job(spark).load_bronze(_files(spark, data_dir))
     header = ["declared_type AS type", "ttl", "version", "last_updated", "last_updated_ts"]
     return union_all(table.read() for table in tables).selectExpr("file_path", "type AS endpoint", *header, "elements")
 
@@ -75,7 +75,7 @@ def catalog_vehicles_silver(spark: SparkSession, data_dir: str) -> DataFrame:
 def catalog_end_to_end(spark: SparkSession, data_dir: str, run_date: dt.date = RUN_DATE) -> DataFrame:
     """Run the job over the files landed before ``run_date`` and again over the rest; returns the run log."""
     job = _new_job(spark)
-    for run, files in enumerate(split_at_day(CATALOG_FILES.read(spark, data_dir), run_date), start=1):
+    for run, files in enumerate(split_at_day(_files(spark, data_dir), run_date), start=1):
         job.run(files, run)
     return job.run_log.read()
 

@@ -19,7 +19,7 @@ from strata.operators.quality import QualityError, key_report, require_key
 from strata.operators.snapshots import newest
 from strata.plans.shop import delivery, sellers
 from strata.plans.shop.tables import ITEMS, LOAD, ORDERS, PAYMENTS, SELLERS, TABLES, shop_table
-from strata.runtime import cached, in_parallel
+from strata.runtime import in_parallel, materialize
 from strata.sources.csv_extracts import find_extracts, read_extract
 from strata.sources.table import Table
 from strata.sources.warehouse import LAYERS, Warehouse
@@ -100,18 +100,18 @@ class ShopJob:
 
     def store_orders_with_payments(self, orders: DataFrame, payments: DataFrame) -> Table:
         """Report on the order ids of orders joined to payments, and replace their silver table unless one is null."""
-        with cached(orders.join(payments, "order_id")) as joined:
-            ids = key_report({"orders_with_payments": joined.select("order_id")}).first()
-            log.info("Joined %d rows: %d null, %d repeated order ids", ids.row_count, ids.null_count, ids.surplus_count)
-            if ids.null_count:
-                raise QualityError(f"{ids.null_count} joined row(s) have no order_id")
-            return self.warehouse.save(joined, "silver", "orders_with_payments")
+        joined = materialize(orders.join(payments, "order_id"), "orders-with-payments")
+        ids = key_report({"orders_with_payments": joined.select("order_id")}).first()
+        log.info("Joined %d rows: %d null and %d repeated order ids", ids.row_count, ids.null_count, ids.surplus_count)
+        if ids.null_count:
+            raise QualityError(f"{ids.null_count} joined row(s) have no order_id")
+        return self.warehouse.save(joined, "silver", "orders_with_payments")
 
     def store_order_facts(self, facts: DataFrame) -> Table:
         """Replace the silver table of order facts, unless an ``order_id`` in them is null or repeated."""
-        with cached(facts):
-            require_key(facts, "order_id")
-            return self.warehouse.save(facts, "silver", "order_facts")
+        staged = materialize(facts, "order-facts")
+        require_key(staged, "order_id")
+        return self.warehouse.save(staged, "silver", "order_facts")
 
     def summary(self) -> DataFrame:
         """Per stored table, its rows and its control total if it has one."""

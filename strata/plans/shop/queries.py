@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,7 +29,7 @@ from strata.plans.shop.tables import (
     TABLES,
     ShopTable,
 )
-from strata.runtime import in_parallel, scratch_path
+from strata.runtime import in_parallel, scratch_folder
 from strata.sources.csv_extracts import write_extract
 from strata.sources.warehouse import Warehouse
 
@@ -50,16 +52,18 @@ def _silver(spark: SparkSession, data_dir: str, table: ShopTable) -> DataFrame:
     return _new_job(spark).load_silver(table.name, table.all_loads(spark, data_dir)).read()
 
 
-def _land_extracts(spark: SparkSession, data_dir: str) -> str:
-    """Land each table's newest load as a CSV extract in a new folder, and return the folder."""
-    landing = scratch_path(spark, "shop-landing")
-    in_parallel(spark, lambda name: write_extract(TABLES[name].newest_load(spark, data_dir), landing, name), TABLES)
-    return landing
+@contextmanager
+def _landed_extracts(spark: SparkSession, data_dir: str) -> Iterator[str]:
+    """A temporary landing folder with each table's newest load as a CSV extract."""
+    with scratch_folder(spark, "shop-landing") as landing:
+        in_parallel(spark, lambda name: write_extract(TABLES[name].newest_load(spark, data_dir), landing, name), TABLES)
+        yield landing
 
 
 def shop_csv_bronze(spark: SparkSession, data_dir: str, run_date: dt.date = RUN_DATE) -> DataFrame:
     """Load the landed extracts into bronze; returns the rows, nulls and characters of every stored column."""
-    tables = _new_job(spark, run_date).load_bronze(_land_extracts(spark, data_dir))
+    with _landed_extracts(spark, data_dir) as landing:
+        tables = _new_job(spark, run_date).load_bronze(landing)
     profile = text_profile({table.name: table.read().drop(LOAD) for table in tables})
     return profile.withColumn(LOAD, F.lit(run_date.isoformat()))
 
@@ -115,7 +119,8 @@ def shop_geolocation_silver(spark: SparkSession, data_dir: str) -> DataFrame:
 def shop_end_to_end(spark: SparkSession, data_dir: str, run_date: dt.date = RUN_DATE) -> DataFrame:
     """Run the daily job from landed CSV to gold; returns the rows and control total of every table."""
     job = _new_job(spark, run_date)
-    job.run(_land_extracts(spark, data_dir))
+    with _landed_extracts(spark, data_dir) as landing:
+        job.run(landing)
     return job.summary()
 
 

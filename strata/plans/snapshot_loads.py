@@ -26,12 +26,12 @@ MIN_SNAPSHOT_ROWS = 2
 
 
 def inspected(provider: Provider, files: DataFrame) -> AbstractContextManager[DataFrame]:
-    """Each ``file_path`` of a load once, with its header and verdict; parsed once for all the tables it goes to."""
-    return cached(provider.inspect(files.dropDuplicates(["file_path"])))
+    """The files of a load with their header and verdict, parsed once for all the tables that they go to."""
+    return cached(provider.inspect(files))
 
 
 def append_to_bronze(bronze: Table, provider: Provider, files: DataFrame) -> Table:
-    """Append the loadable :func:`inspected` files that ``bronze`` does not hold yet, with the feed as ``type``.
+    """Append each loadable :func:`inspected` file that ``bronze`` does not hold yet, with its feed as ``type``.
 
     ``body`` keeps the envelope and its data as delivered, so fields that a source adds later are never lost.
     """
@@ -39,7 +39,7 @@ def append_to_bronze(bronze: Table, provider: Provider, files: DataFrame) -> Tab
     rows = loadable.withColumnRenamed("type", "declared_type").withColumnRenamed(provider.feed_column, "type")
     # A file that comes again has the stamp it had before, so older snapshots need not be searched for it.
     recent = F.col("last_updated") >= rows.agg(F.min("last_updated")).scalar()
-    return bronze.append_new(rows, "file_path", partition_by="type", within=recent)
+    return bronze.append_new(rows.dropDuplicates(["file_path"]), "file_path", partition_by="type", within=recent)
 
 
 def set_aside(quarantine: Table, provider: Provider, files: DataFrame) -> Table:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import atexit
 import functools
 import tempfile
 import uuid
@@ -13,6 +14,8 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from strata.sources.storage import Storage
+
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
@@ -24,7 +27,6 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # Unlike the legacy default, this timestamp type has statistics by which a scan can skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # A job runs many short queries of the same shape: keep their generated code, and build their plans quickly.
@@ -45,12 +47,15 @@ def build_session(
 
 
 @functools.cache
-def _local_scratch_root() -> str:
-    return tempfile.mkdtemp(prefix="strata-")
+def _local_scratch() -> tempfile.TemporaryDirectory:
+    """One folder for the life of this process."""
+    folder = tempfile.TemporaryDirectory(prefix="strata-", ignore_cleanup_errors=True)
+    atexit.register(folder.cleanup)
+    return folder
 
 
-def scratch_path(spark: SparkSession, label: str) -> str:
-    """A new path in the shared folder named by ``spark.checkpoint.dir``.
+def _scratch_root(spark: SparkSession) -> str:
+    """The library's part of the shared folder named by ``spark.checkpoint.dir``.
 
     Only a local session may leave the setting out: on a cluster, a folder on one machine
     would be neither visible to the executors nor survive their loss.
@@ -59,8 +64,21 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     if not root:
         if spark.sparkContext.master.partition("[")[0] != "local":
             raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
-        root = _local_scratch_root()
-    return f"{root.rstrip('/')}/strata/{label}-{uuid.uuid4().hex}"
+        root = _local_scratch().name
+    return f"{root.rstrip('/')}/strata"
+
+
+def scratch_path(spark: SparkSession, label: str) -> str:
+    """A new path in shared scratch space."""
+    return f"{_scratch_root(spark)}/{label}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def scratch_folder(spark: SparkSession, label: str) -> Iterator[str]:
+    """Make a new scratch folder for the length of a ``with`` block, for files that no result is read from."""
+    root = _scratch_root(spark)
+    with Storage(spark, root).temporary_folder(root, label) as folder:
+        yield folder
 
 
 def materialize(df: DataFrame, label: str) -> DataFrame:
@@ -81,7 +99,10 @@ def empty_frame(spark: SparkSession, schema: str) -> DataFrame:
 
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``df`` in memory or on disk for the length of a ``with`` block."""
+    """Keep ``df`` in memory or on disk for the length of a ``with`` block.
+
+    Spark does not merge the small partitions of a cached shuffle, so :func:`materialize` suits those better.
+    """
     df.persist()
     try:
         yield df

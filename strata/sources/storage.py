@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import NamedTuple
 
 from pyspark.sql import SparkSession
@@ -46,6 +48,16 @@ class Storage:
         entries = (Entry(status.getPath().getName(), status.isDirectory()) for status in statuses)
         return sorted(entry for entry in entries if not entry.name.startswith(("_", ".")))
 
+    @contextmanager
+    def temporary_folder(self, parent: str, label: str) -> Iterator[str]:
+        """Make a folder with a new, unique name in ``parent``, and remove that folder alone afterwards."""
+        folder = f"{parent}/{label}-{uuid.uuid4().hex}"
+        self._fs.mkdirs(self._path(folder))
+        try:
+            yield folder
+        finally:
+            self._fs.delete(self._path(folder), True)
+
     def read_text(self, path: str) -> str:
         """The content of a small UTF-8 file."""
         stream = self._fs.open(self._path(path))

@@ -10,7 +10,7 @@ from strata.plans import RUN_DATE
 from strata.plans.bikes.feeds import BIKE_FILES
 from strata.plans.shop.tables import ORDERS
 from strata.plans.snapshot_loads import split_at_day
-from strata.runtime import scratch_path
+from strata.runtime import scratch_folder
 from strata.sources.warehouse import Warehouse
 from strata.streaming.bikes import FeedIngest, FeedUptime, StationHours, StationsNow
 from strata.streaming.orders import DeliveryBands
@@ -21,10 +21,11 @@ def stream_feed_ingest(spark: SparkSession, data_dir: str, run_date: dt.date = R
 
     The stream is handed the files from before ``run_date``, stops, and resumes from its checkpoint with the rest.
     """
-    job, inbox = FeedIngest(Warehouse.scratch(spark, "stream")), scratch_path(spark, "inbox")
-    for files in split_at_day(BIKE_FILES.read(spark, data_dir), run_date):
-        files.write.mode("append").parquet(BIKE_FILES.path(inbox))
-        job.run(BIKE_FILES.read_stream(spark, inbox))
+    job = FeedIngest(Warehouse.scratch(spark, "stream"))
+    with scratch_folder(spark, "inbox") as inbox:
+        for files in split_at_day(BIKE_FILES.read(spark, data_dir), run_date):
+            files.write.mode("append").parquet(BIKE_FILES.path(inbox))
+            job.run(BIKE_FILES.read_for_parsing(spark, inbox, stream=True))
     return job.result()
 
 
