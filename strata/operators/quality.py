@@ -175,7 +175,7 @@ def log_findings(findings: DataFrame, message: str, limit: int = MAX_LOGGED_FIND
 def drop_refused(
     rows: DataFrame, refused: DataFrame, batch: str, message: str, max_listed: int = MAX_LOGGED_FINDINGS
 ) -> DataFrame:
-    """Warn of the ``refused`` batches and leave out their rows. The ``batch`` column is never null.
+    """Warn of the ``refused`` batches and leave out their rows. Null names a batch like any other value.
 
     Refusals are rare, so up to ``max_listed`` of them become a plain filter. Any more are stored and
     joined, which lets Spark choose by their real size whether to broadcast them.
@@ -183,4 +183,6 @@ def drop_refused(
     listed = log_findings(refused, message, max_listed)
     if listed is None:
         return lookup(rows, materialize(refused.select(batch), "refused"), batch, "left_anti")
-    return rows.where(~F.col(batch).isin([row[batch] for row in listed])) if listed else rows
+    names = {row[batch] for row in listed}
+    is_refused = F.when(F.isnull(batch), None in names).otherwise(F.col(batch).isin(names - {None}))
+    return rows.where(~is_refused)

@@ -49,7 +49,7 @@ def check_runs(listings: DataFrame, *, check_totals: bool = False) -> DataFrame:
         F.expr("count(*) AS copies"), F.expr("max(load_date) AS load_date"), F.expr("max(announced_total) AS announced")
     )
     outcome = (
-        F.when(F.lit(check_totals) & F.expr("sum(copies) != max(announced)"), "incomplete")
+        F.when(F.lit(check_totals) & F.expr("sum(copies) IS DISTINCT FROM max(announced)"), "incomplete")
         .when(F.expr("max(copies) > 1"), "duplicate_id")
         .otherwise("loaded")
     )

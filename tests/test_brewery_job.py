@@ -56,6 +56,17 @@ def test_a_stop_between_the_two_silver_writes_loses_and_doubles_nothing(spark, w
     assert "Refused brewery run 4 as incomplete: 2 rows landed, 3 announced" in caplog.text
 
 
+def test_a_broken_page_is_refused_without_harming_the_other_runs(spark, warehouse, tmp_path):
+    landing = tmp_path / "landing"
+    land(frame(spark, LISTINGS.schema, run(1, MONDAY, ["a", "b"])), str(landing))
+    # Made up for the test: a download that was cut off.
+    (landing / f"load_date={MONDAY}" / "broken.json").write_text('[{"id": "c", "run_')
+    job = BreweryJob(warehouse)
+    job.run_stage("silver", MONDAY, str(landing))
+    assert rows(job.history.read(), "id") == [("a",), ("b",)]
+    assert rows(job.checks.read(), "run_id", "outcome") == [(None, "incomplete"), (1, "loaded")]
+
+
 def test_a_day_without_runs_stores_no_rows(spark, warehouse, tmp_path):
     job = BreweryJob(warehouse)
     job.run(str(tmp_path / "landing"))

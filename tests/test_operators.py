@@ -100,10 +100,11 @@ def test_gates_refuse_too_few_rows_and_null_or_repeated_keys(spark):
 @pytest.mark.parametrize("max_listed", [1, 10], ids=["joined", "filtered"])
 def test_all_refused_batches_are_left_out_however_many_are_logged(spark, caplog, max_listed):
     varied = [("a", 1, None), (None, 1, "a")]
-    data = frame(spark, HISTORY, [*varied, ("a", 2, None), ("a", 2, None), ("b", 3, "x"), (None, 4, None)])
+    uniform = [("a", 2, None), ("a", 2, None), ("b", 3, "x"), (None, 4, None), ("c", None, "x")]
+    data = frame(spark, HISTORY, varied + uniform)
     refused = quality.uniform_batches(data, "batch", ["id", "value"])
     assert_rows(quality.drop_refused(data, refused, "batch", "Refused %s", max_listed), varied)
-    assert sum(message.startswith("Refused") for message in caplog.messages) == min(max_listed, 3)
+    assert sum(message.startswith("Refused") for message in caplog.messages) == min(max_listed, 4)
 
 
 def test_the_key_report_counts_empty_text_as_a_value(spark):

@@ -1,5 +1,6 @@
 """Storing, changing, finding and registering tables."""
 
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -8,7 +9,7 @@ from pyspark.sql.types import StructType
 
 from strata import Warehouse
 from strata.plans.housekeeping.inventory import inventory
-from strata.runtime import in_parallel, scratch_path
+from strata.runtime import in_parallel, materialize, scratch_folder, scratch_path
 from tests.support import assert_rows, data_files, frame, rows
 
 SCHEMA = "day string, id int"
@@ -113,6 +114,13 @@ def test_scratch_space_lies_in_the_shared_folder_and_a_cluster_must_name_one(spa
         scratch_path(cluster, "rows")
 
 
+def test_a_scratch_folder_removes_itself_and_nothing_else(spark):
+    stored = materialize(spark.range(3), "neighbour")
+    with scratch_folder(spark, "landing") as folder:
+        Path(folder, "page.json").write_text("[]")
+    assert not Path(folder).exists() and stored.count() == 3
+
+
 def test_one_failing_job_does_not_stop_the_others(spark):
     finished = []
     with pytest.raises(ZeroDivisionError):
