@@ -47,6 +47,7 @@ QUERIES = {
     if inspect.isfunction(query) and query.__module__ == module.__name__ and not name.startswith("_")
 }
 
+JOBS_WITH_HISTORY = {"bikes": bikes.BikeJob, "brewery": brewery.BreweryJob, "catalog": catalog.CatalogJob}
 BIKE_STREAMS = {"ingest": FeedIngest, "stations": StationsNow, "hours": StationHours, "uptime": FeedUptime}
 
 # What the subfolders of each landing folder stand for.
@@ -111,6 +112,11 @@ def run_shop(spark: SparkSession, args: argparse.Namespace) -> None:
         job.run(args.landing)
 
 
+def run_backfill(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Bring a job's tables in line with all the history that the warehouse holds, or restore lost ones from it."""
+    JOBS_WITH_HISTORY[args.name](Warehouse(spark, args.warehouse)).backfill()
+
+
 def stream_bikes(spark: SparkSession, args: argparse.Namespace) -> None:
     """Keep a table current from the stream of landed bike-share files."""
     files = landed_files(spark, args.landing, BIKE_FOLDERS, stream=True)
@@ -193,6 +199,7 @@ def _parser() -> argparse.ArgumentParser:
     catalog_job.add_argument("--number", type=int, help="number of the run; by default the next in the run log")
     job("brewery", run_brewery, brewery.STAGES, "date")
     job("shop", run_shop, LAYERS, "date").add_argument("--table", choices=[*TABLES, *shop.GOLD_TABLES])
+    command("backfill", run_backfill, "warehouse").add_argument("name", choices=JOBS_WITH_HISTORY)
 
     bike_stream = command("stream-bikes", stream_bikes, "warehouse", "every")
     bike_stream.add_argument("name", choices=BIKE_STREAMS)

@@ -2,7 +2,8 @@
 
 A plain window would send a key's entire history to one task. Each operator here first works inside
 blocks of time, in parallel, and then passes only the rows at the edges of the blocks through a window
-on the key. Times are whole numbers, normally epoch seconds, and are unique within a key.
+on the key. Times are whole numbers, normally epoch seconds, and are unique within a key, so a block
+never has more rows than its length. Choose that length to span many of a usual key's rows.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from strata.operators.joins import lookup
 from strata.runtime import materialize
 
 BLOCK = "time_block"
-BLOCK_LENGTH = 7 * DAY
+BLOCK_LENGTH = DAY
 
 
 def _with_block(df: DataFrame, time: str, block_length: int) -> DataFrame:

@@ -13,27 +13,26 @@ from strata.names import as_list
 def newest(history: DataFrame, batch: str) -> DataFrame:
     """All rows that hold the greatest value of the ``batch`` column.
 
-    The maximum is a scalar subquery, which Spark pushes into the scan to skip the other batches.
+    That value is a scalar subquery, which Spark pushes into the scan to skip the other batches.
     """
-    return history.where(F.col(batch) == _last_batch(history, batch).scalar())
+    return history.where(F.col(batch) == _greatest_values(history, batch, 1).scalar())
 
 
 def before_newest(history: DataFrame, batch: str) -> DataFrame:
     """The rows of the second newest batch; none if there is only one batch."""
-    last_two = history.select(batch).distinct().orderBy(F.desc(batch)).limit(2)
-    second = last_two.agg(F.when(F.count(batch) == 2, F.min(batch)))
+    second = _greatest_values(history, batch, 2).agg(F.when(F.count(batch) == 2, F.min(batch)))
     return history.where(F.col(batch) == second.scalar())
 
 
 def split_off_newest(history: DataFrame, batch: str) -> tuple[DataFrame, DataFrame]:
     """The rows of all batches but the newest, and those of the newest."""
-    (last,) = _last_batch(history, batch).first() or (None,)
-    return history.where(F.col(batch) < F.lit(last)), history.where(F.col(batch) == F.lit(last))
+    last = F.lit(history.agg(F.max(batch)).first()[0])
+    return history.where(F.col(batch) < last), history.where(F.col(batch) == last)
 
 
-def _last_batch(history: DataFrame, batch: str) -> DataFrame:
-    """The greatest value of ``batch``. Each task passes on its own greatest, so this takes no shuffle."""
-    return history.select(batch).orderBy(F.desc(batch)).limit(1)
+def _greatest_values(history: DataFrame, batch: str, count: int) -> DataFrame:
+    """Batches are few, so hashing their names first is cheaper than comparing the text of every row."""
+    return history.select(batch).distinct().orderBy(F.desc(batch)).limit(count)
 
 
 def last_per_key(df: DataFrame, keys: str | Sequence[str], order_by: str | Sequence[str]) -> DataFrame:

@@ -16,7 +16,7 @@ from strata.operators.joins import union_all
 from strata.operators.quality import drop_null_keys
 from strata.operators.snapshots import last_per_key, newest, split_off_newest
 from strata.plans.bikes.feeds import BIKES, BikeFeed, accepted_snapshots, with_timestamps
-from strata.plans.snapshot_loads import append_to_bronze, inspected, newest_snapshot, passes_gate, set_aside
+from strata.plans.snapshot_loads import append_to_bronze, as_landed, inspected, newest_snapshot, passes_gate, set_aside
 from strata.runtime import cached, in_parallel, together
 from strata.sources.envelopes import LISTING_ORDER
 from strata.sources.table import Table
@@ -92,19 +92,23 @@ class BikeJob:
 
     def load_gold(self, feed: BikeFeed) -> Table:
         """Merge the newest snapshot in the feed's history into its current state."""
-        rows = newest(self.silver(feed).read(), "last_updated")
-        together(self.spark, lambda: self._merge(feed, rows), lambda: self._keep_keyless(feed, rows))
+        self._update_gold(feed, newest(self.silver(feed).read(), "last_updated"))
         return self.gold(feed)
 
-    def backfill_silver(self, feed: BikeFeed, files: DataFrame) -> Table:
-        """Replace the feed's history with one rebuilt from every snapshot, those that landed late included."""
+    def backfill(self) -> None:
+        """Rebuild every feed's history from all of bronze, and bring its current state in line with that."""
 
-        def rebuild() -> None:
-            rows = _history_rows(accepted_snapshots(files, feed), feed)
-            self.silver(feed).overwrite(rows.hint("rebalance", "snapshot_date"), partition_by="snapshot_date")
+        def backfill_feed(feed: BikeFeed) -> None:
+            self._update_gold(feed, self._rebuild_silver(feed, as_landed(self.bronze, BIKES)).read())
 
+        in_parallel(self.spark, backfill_feed, BIKES.feeds)
+
+    def backfill_silver(self, feed: BikeFeed, files: DataFrame) -> Table:
+        """Replace the feed's history with one rebuilt from every snapshot, those that landed late included."""
         verdicts = BIKES.inspect(BIKES.files_of(files, feed))
-        together(self.spark, rebuild, lambda: set_aside(self.quarantine, BIKES, verdicts))
+        together(
+            self.spark, lambda: self._rebuild_silver(feed, files), lambda: set_aside(self.quarantine, BIKES, verdicts)
+        )
         return self.silver(feed)
 
     def backfill_gold(self, feed: BikeFeed, files: DataFrame) -> Table:
@@ -145,6 +149,13 @@ class BikeJob:
             )
         )
 
+    def _rebuild_silver(self, feed: BikeFeed, files: DataFrame) -> Table:
+        rows = _history_rows(accepted_snapshots(files, feed), feed)
+        return self.silver(feed).overwrite(rows.hint("rebalance", "snapshot_date"), partition_by="snapshot_date")
+
+    def _update_gold(self, feed: BikeFeed, rows: DataFrame) -> None:
+        together(self.spark, lambda: self._merge(feed, rows), lambda: self._keep_keyless(feed, rows))
+
     def _merge(self, feed: BikeFeed, rows: DataFrame) -> None:
         batch = with_timestamps(rows.select(*feed.fields, "last_updated", *LISTING_ORDER), feed.gold_times)
         if feed.gold_needs_key:

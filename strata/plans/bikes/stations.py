@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from strata.functions.times import DAY
 from strata.operators.sequences import as_of_join, runs, versions
 from strata.plans.bikes.feeds import BIKES, MAX_POLL_GAP, STATION_INFORMATION, STATION_STATUS, WHOLE, observations
 from strata.runtime import cached
@@ -41,7 +42,8 @@ def empty_spells(files: DataFrame, max_gap: int = MAX_POLL_GAP) -> DataFrame:
 def information_versions(files: DataFrame) -> DataFrame:
     """Each station's successive names and positions, with the period in which each was valid."""
     tracked = ["name", "short_name", "lat", "lon"]
-    return versions(observations(files, STATION_INFORMATION, *tracked), "station_id", "last_updated", tracked)
+    daily = observations(files, STATION_INFORMATION, *tracked)
+    return versions(daily, "station_id", "last_updated", tracked, block_length=7 * DAY)
 
 
 def status_with_location(files: DataFrame) -> DataFrame:

@@ -97,6 +97,10 @@ class BreweryJob:
                 lambda: self.keep_keyless(batch),
             )
 
+    def backfill(self) -> None:
+        """Bring the current table in line with the whole daily history."""
+        self.upsert_current(self.history.read())
+
     def check(self, listings: DataFrame, *, check_totals: bool = False) -> DataFrame:
         """Record the outcome of every run, warn of the refused ones, and return the others' rows.
 

@@ -22,6 +22,7 @@ from strata.plans.catalog.endpoints import CATALOG
 from strata.plans.snapshot_loads import (
     accept_snapshots,
     append_to_bronze,
+    as_landed,
     inspected,
     newest_snapshot,
     passes_gate,
@@ -102,6 +103,15 @@ class CatalogJob:
                 self._upsert(endpoint, rows, run)
         return self.silver(endpoint)
 
+    def backfill(self) -> None:
+        """Upsert every snapshot in bronze, those that no run found to be the newest included."""
+        last_run = self.next_run() - 1
+
+        def backfill_endpoint(endpoint: Feed) -> None:
+            self.backfill_silver(endpoint, as_landed(self.bronze(endpoint), CATALOG), last_run)
+
+        in_parallel(self.spark, backfill_endpoint, [feed for feed in CATALOG.feeds if self.bronze(feed).exists()])
+
     def backfill_silver(self, endpoint: Feed, files: DataFrame, run: int = 1) -> Table:
         """Bring the endpoint's current rows to where upserting every snapshot, oldest first, would leave them.
 

@@ -42,6 +42,11 @@ def append_to_bronze(bronze: Table, provider: Provider, files: DataFrame) -> Tab
     return bronze.append_new(rows.dropDuplicates(["file_path"]), "file_path", partition_by="type", within=recent)
 
 
+def as_landed(bronze: Table, provider: Provider) -> DataFrame:
+    """The files in ``bronze``, in the shape in which they can be loaded again."""
+    return bronze.read().select("file_path", F.col("type").alias(provider.feed_column), "landed_at", "body")
+
+
 def set_aside(quarantine: Table, provider: Provider, files: DataFrame) -> Table:
     """Keep the :func:`inspected` files that are unreadable or of unknown feeds, with the ``reason``."""
     rejected = files.where("reason IS NOT NULL").drop(*provider.header, "last_updated_ts", "elements")

@@ -6,7 +6,7 @@ import pytest
 
 from strata.plans.brewery import queries
 from strata.plans.brewery.job import BreweryJob, land
-from strata.plans.brewery.listings import LISTINGS
+from strata.plans.brewery.listings import LISTINGS, clean
 from tests.support import assert_rows, data_files, frame, rows, write_input
 
 MONDAY, TUESDAY = dt.date(2025, 3, 3), dt.date(2025, 3, 4)
@@ -67,6 +67,13 @@ def test_a_broken_page_is_refused_without_harming_the_other_runs(spark, warehous
     assert rows(job.checks.read(), "run_id", "outcome") == [(None, "incomplete"), (1, "loaded")]
 
 
+def test_a_backfill_restores_the_current_table_from_the_history(spark, warehouse):
+    job = BreweryJob(warehouse)
+    job.append_history(clean(frame(spark, LISTINGS.schema, RUNS[:5])))
+    job.backfill()
+    assert rows(job.current.read(), "id", "run_id") == [("a", 9), ("b", 2), ("c", 2)]
+
+
 def test_a_day_without_runs_stores_no_rows(spark, warehouse, tmp_path):
     job = BreweryJob(warehouse)
     job.run(str(tmp_path / "landing"))

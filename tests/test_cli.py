@@ -37,11 +37,25 @@ def test_bike_runs_pick_up_only_new_files(run, landing, warehouse):
     assert rows(gold, "bike_id", "last_updated") == [("a", 100), ("b", 200), ("c", 200)]
 
 
-def test_catalogue_stages(run, landing, warehouse):
+def test_a_backfill_takes_in_the_bike_snapshots_that_no_run_did(spark, run, landing, warehouse):
+    for stamp in (100, 200):
+        land(landing, **bike_file("bike_status", stamp, [{"bike_id": "a"}, {"bike_id": f"only at {stamp}"}]))
+    run("bikes --stage bronze --feed bike_status")
+    main(["backfill", "bikes", "--warehouse", warehouse.root], spark)
+    assert warehouse.table("silver", "bike_status").read().count() == 4
+    gold = warehouse.table("gold", "bike_status").read()
+    assert rows(gold, "bike_id", "last_updated") == [("a", 200), ("only at 100", 100), ("only at 200", 200)]
+
+
+def test_catalogue_stages_take_the_newest_snapshot_and_a_backfill_the_rest(spark, run, landing, warehouse):
+    land(landing, **catalog_file("films", 50.5, [{"id": "a"}, {"id": "gone"}]))
     land(landing, **catalog_file("films", 100.5, [{"id": "a"}, {"id": "b"}]))
     for stage in ("bronze", "silver"):
         run(f"catalog --stage {stage} --endpoint films")
-    assert rows(warehouse.table("silver", "catalog_films").read(), "id", "first_run") == [("a", 1), ("b", 1)]
+    films = warehouse.table("silver", "catalog_films")
+    assert rows(films.read(), "id", "first_run") == [("a", 1), ("b", 1)]
+    main(["backfill", "catalog", "--warehouse", warehouse.root], spark)
+    assert rows(films.read(), "id", "last_updated") == [("a", 100.5), ("b", 100.5), ("gone", 50.5)]
 
 
 def test_brewery_run(run, landing, warehouse):
