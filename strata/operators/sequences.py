@@ -154,26 +154,25 @@ def as_of_join(
         return df.select(*keys, time.alias("_time"), payload.alias(name))
 
     both = events(left, left_time, "_left").unionByName(events(right, right_time, "match"), allowMissingColumns=True)
-    timeline = _with_block(both, "_time", block_length).repartition(*keys, BLOCK)
+    timeline = _with_block(both, "_time", block_length).withColumn("_slot", F.struct(*keys, BLOCK))
+    timeline = timeline.drop(*keys, BLOCK).repartition("_slot")
 
     # Each block is handed the last right row of the blocks before it. Carrying whole timeline rows makes
     # both uses of the timeline need the same columns, so they share its shuffle and the inputs are read once.
     event = F.struct("_time", "_left", "match")
-    earlier = Window.partitionBy(*keys).orderBy(BLOCK).rowsBetween(Window.unboundedPreceding, -1)
+    slot = F.col("_slot")
+    earlier = Window.partitionBy(*(slot[key] for key in keys)).orderBy(slot[BLOCK])
     carried = (
-        timeline.groupBy(*keys, BLOCK)
+        timeline.groupBy("_slot")
         .agg(F.max_by(event, F.expr("IF(match IS NULL, NULL, _time)")).alias("_last"))
-        .withColumn("_carried", F.last("_last", ignorenulls=True).over(earlier))
-        .select(*keys, BLOCK, "_carried.*")
-    )
-    so_far = (
-        Window.partitionBy(*keys, BLOCK).orderBy("_time", F.isnull("match")).rowsBetween(Window.unboundedPreceding, 0)
+        .withColumn("_last", F.last("_last", ignorenulls=True).over(earlier.rowsBetween(Window.unboundedPreceding, -1)))
     )
+    so_far = Window.partitionBy("_slot").orderBy("_time", F.isnull("match")).rowsBetween(Window.unboundedPreceding, 0)
     return (
-        timeline.unionByName(carried)
-        .withColumn("match", F.last("match", ignorenulls=True).over(so_far))
+        timeline.withColumn("match", F.last("match", ignorenulls=True).over(so_far))
         .where("_left IS NOT NULL")
-        .select(*keys, "_left.*", "match")
+        .join(carried, "_slot")
+        .select(*(slot[key].alias(key) for key in keys), "_left.*", F.coalesce("match", "_last.match").alias("match"))
     )
 
 

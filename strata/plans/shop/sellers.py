@@ -41,11 +41,11 @@ def performance(
         .groupBy("order_id")
         .agg(F.expr("sum(payment_value) AS paid"), F.expr("max(delay) AS delay"), F.expr("count(delay) AS copies"))
     )
-    sales = seller_orders(items).withColumn("weight", F.lit(1) if once_per_order else F.col("item_rows"))
+    paid, counted = ("paid", "1") if once_per_order else ("item_rows * paid", "item_rows * copies")
     per_seller = (
-        lookup(sales, per_order, "order_id")
+        lookup(seller_orders(items), per_order, "order_id")
         .groupBy("seller_id", band("delay").alias("band"))
-        .agg(F.expr("sum(weight * paid) AS paid"), F.expr("sum(weight * copies) AS items"))
+        .agg(F.expr(f"sum({paid}) AS paid"), F.expr(f"sum({counted}) AS items"))
         .groupBy("seller_id")
         .agg(
             F.expr("CAST(sum(paid) AS decimal(20,4)) AS total"),

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from strata.operators.aggregates import top_per_group
 from strata.operators.joins import lookup
+from strata.operators.sequences import as_of_join
 from strata.operators.upsert import merge
 from strata.plans.bikes import queries as bikes
 from strata.plans.shop import queries as shop
@@ -47,6 +48,13 @@ def test_only_one_feed_is_scanned_and_its_json_is_parsed_once_in_the_jvm(spark,
     assert "Python" not in plan
 
 
+def test_an_as_of_join_reads_and_shuffles_its_rows_once(spark, skewed):
+    right = spark.range(10).selectExpr("id AS key", "id AS since")
+    plan = final_plan(as_of_join(skewed, right, "key", F.col("value"), F.col("since"), block_length=1 << 60))
+    assert len(lines_with(plan, "Range (")) == 2
+    assert not lines_with(plan.partition("Union")[0], "Exchange", "ENSURE_REQUIREMENTS")
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_anti"])
 def test_a_lookup_splits_its_hot_key_over_tasks(skewed, spark_conf, how):
     spark_conf(
