@@ -92,7 +92,8 @@ class BikeJob:
 
     def load_gold(self, feed: BikeFeed) -> Table:
         """Merge the newest snapshot in the feed's history into its current state."""
-        self._update_gold(feed, newest(self.silver(feed).read(), "last_updated"))
+        # The last day's partition comes last but one if there is a stamp too far off to have a date.
+        self._update_gold(feed, newest(self.silver(feed).read_last_partitions(2), "last_updated"))
         return self.gold(feed)
 
     def backfill(self) -> None:

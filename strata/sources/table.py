@@ -15,7 +15,6 @@ from pyspark.sql.types import StructType
 from strata.names import as_list, quoted
 from strata.operators.joins import lookup
 from strata.operators.upsert import merge
-from strata.runtime import cached
 from strata.sources.storage import Storage
 
 log = logging.getLogger(__name__)
@@ -95,14 +94,15 @@ class Table:
 
     def read(self, view: str | None = None) -> DataFrame:
         """The stored rows, also registered as a temporary ``view`` if one is named."""
-        layout = self.layout()
-        if layout is None:
-            raise FileNotFoundError(f"Table {self} does not exist at {self.path}")
-        rows = self._scan(layout).selectExpr(*map(quoted, layout.schema.names))
+        rows = self._read()
         if view:
             rows.createOrReplaceTempView(view)
         return rows
 
+    def read_last_partitions(self, count: int) -> DataFrame:
+        """The rows of the partitions whose names sort last, null after any date. No other folder is even listed."""
+        return self._read([entry.name for entry in self._storage.list(self.path) if entry.is_folder][-count:])
+
     def create(self, schema: StructType, partition_by: str | Sequence[str] = ()) -> Table:
         """Create the table, empty and typed, unless it exists."""
         self._prepare(Layout(schema, as_list(partition_by)), merge_schema=False)
@@ -165,28 +165,35 @@ class Table:
         """Merge ``source`` into the table; see :func:`~strata.operators.upsert.merge` for the rules.
 
         An absent table is first created empty, with the source's columns other than ``tiebreak``.
-        Only the key buckets that the source touches are read and rewritten. Spark stages the new
-        files and swaps them in when the job has succeeded, so a failed merge changes nothing.
+        Only the key buckets that the source touches are read and rewritten. Its keys are read beforehand
+        to find them, and must come out the same both times. Spark stages the new files and swaps them
+        in when the job has succeeded, so a failed merge changes nothing.
         """
         keys = as_list(keys)
         schema = StructType([field for field in source.schema if field.name not in tiebreak])
         layout = self._prepare(Layout(schema, keys=keys, buckets=self._key_buckets), merge_schema)
-
-        def merged_with(target: DataFrame) -> DataFrame:
-            rules = {"update": update, "insert": insert, "version": version, "tiebreak": tiebreak}
-            return merge(target.selectExpr(*map(quoted, layout.schema.names)), source, keys, **rules)
-
-        if layout.buckets == 1:
-            self._write(merged_with(self._scan(layout)), layout, "overwrite", partitions="dynamic")
-            return self
-        with cached(source):
+        target = self._scan(layout)
+        if layout.buckets > 1:
             touched = source.agg(F.collect_set(layout.bucket())).first()[0]
-            target = self._scan(layout).where(F.col(KEY_BUCKET).isin(touched))
-            self._write(merged_with(target), layout, "overwrite", partitions="dynamic")
+            target = target.where(F.col(KEY_BUCKET).isin(touched))
+            # Writing to a bucket that was not read would wipe out its rows.
+            unchanged = F.assert_true(layout.bucket().isin(touched), f"The source's keys changed while merging {self}")
+            source = source.where(unchanged.isNull())
+        merged = merge(
+            target.drop(KEY_BUCKET), source, keys, update=update, insert=insert, version=version, tiebreak=tiebreak
+        )
+        self._write(merged, layout, "overwrite", partitions="dynamic")
         return self
 
-    def _scan(self, layout: Layout) -> DataFrame:
-        return self.spark.read.schema(layout.stored_schema).parquet(self.path)
+    def _read(self, folders: Sequence[str] = ()) -> DataFrame:
+        layout = self.layout()
+        if layout is None:
+            raise FileNotFoundError(f"Table {self} does not exist at {self.path}")
+        return self._scan(layout, folders).selectExpr(*map(quoted, layout.schema.names))
+
+    def _scan(self, layout: Layout, folders: Sequence[str] = ()) -> DataFrame:
+        paths = [f"{self.path}/{folder}" for folder in folders] or [self.path]
+        return self.spark.read.schema(layout.stored_schema).option("basePath", self.path).parquet(*paths)
 
     def _save_layout(self, layout: Layout) -> Layout:
         self._storage.write_text(f"{self.path}/{LAYOUT_FILE}", layout.to_json())

@@ -56,7 +56,8 @@ class StationsNow:
         return self._stations.read().drop(*LISTING_ORDER)
 
     def _store(self, elements: DataFrame) -> None:
-        self._stations.upsert(elements, "station_id", version=["last_updated", *LISTING_ORDER])
+        with cached(elements):
+            self._stations.upsert(elements, "station_id", version=["last_updated", *LISTING_ORDER])
 
 
 class StationHours:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from strata.plans.shop.delivery import DELIVERED, PROMISED, band, delay_days, is_delivered
 from strata.plans.shop.tables import LOAD, ORDERS
+from strata.runtime import cached
 from strata.sources.warehouse import Warehouse
 from strata.streaming.runner import consume
 
@@ -34,5 +35,7 @@ class DeliveryBands:
         return self._counts.read()
 
     def _store(self, delays: DataFrame) -> None:
-        current = self._orders.upsert(delays, "order_id", version=[LOAD]).read().where("delay IS NOT NULL")
+        with cached(delays):
+            self._orders.upsert(delays, "order_id", version=[LOAD])
+        current = self._orders.read().where("delay IS NOT NULL")
         self._counts.overwrite(current.groupBy(band("delay").alias("sigla")).agg(F.count("*").alias("ordens")))

@@ -65,6 +65,13 @@ def test_only_the_partitions_of_a_batch_are_replaced(spark, warehouse):
     assert data_files(f"{table.path}/day=01") == untouched
 
 
+def test_the_last_partitions_can_be_read_alone(spark, warehouse):
+    stored = frame(spark, SCHEMA, [("01", 1), ("02", 2), (None, 3)])
+    table = warehouse.table("silver", "days").create(stored.schema, partition_by="day")
+    assert table.read_last_partitions(2).isEmpty()
+    assert_rows(table.append(stored).read_last_partitions(2), [("02", 2), (None, 3)])
+
+
 def test_an_upsert_rewrites_only_the_buckets_of_its_keys(spark, tmp_path):
     table = Warehouse(spark, str(tmp_path), key_buckets=8).table("gold", "state")
     before = data_files(table.upsert(frame(spark, SCHEMA, [("old", n) for n in range(100)]), "id").path)
@@ -76,6 +83,12 @@ def test_an_upsert_rewrites_only_the_buckets_of_its_keys(spark, tmp_path):
         table.append(frame(spark, SCHEMA, [("again", 5)]))
 
 
+def test_a_source_whose_keys_change_between_reads_is_refused(spark, tmp_path):
+    table = Warehouse(spark, str(tmp_path), key_buckets=1 << 30).table("gold", "state")
+    with pytest.raises(SparkRuntimeException, match="keys changed"):
+        table.upsert(spark.range(1).selectExpr("id + unix_micros(now()) AS id", "'new' AS day"), "id")
+
+
 def test_a_failed_upsert_leaves_the_table_as_it_was(spark, warehouse):
     table = warehouse.table("gold", "state").upsert(frame(spark, SCHEMA, [("old", 1), ("old", 2)]), "id")
     with pytest.raises(SparkRuntimeException, match="disagree on key"):
