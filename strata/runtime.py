@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import atexit
+import contextvars
 import functools
 import tempfile
 import uuid
@@ -37,6 +38,8 @@ SESSION_DEFAULTS = {
 
 MAX_PARALLEL_JOBS = 16
 
+_TRANSIENT_ROOT: contextvars.ContextVar[str | None] = contextvars.ContextVar("transient_root", default=None)
+
 
 def build_session(
     app_name: str = "strata", master: str | None = None, conf: Mapping[str, str] | None = None
@@ -70,7 +73,7 @@ def _scratch_root(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A new path in shared scratch space."""
-    return f"{_scratch_root(spark)}/{label}-{uuid.uuid4().hex}"
+    return f"{_TRANSIENT_ROOT.get() or _scratch_root(spark)}/{label}-{uuid.uuid4().hex}"
 
 
 @contextmanager
@@ -81,14 +84,36 @@ def scratch_folder(spark: SparkSession, label: str) -> Iterator[str]:
         yield folder
 
 
+@contextmanager
+def transient_scratch(spark: SparkSession) -> Iterator[None]:
+    """Free what is materialized within a ``with`` block at its end. No frame that reads it may outlive the block."""
+    with scratch_folder(spark, "work") as folder:
+        token = _TRANSIENT_ROOT.set(folder)
+        try:
+            yield
+        finally:
+            _TRANSIENT_ROOT.reset(token)
+
+
 def materialize(df: DataFrame, label: str) -> DataFrame:
     """Write ``df`` to shared scratch space and read it back.
 
     This cuts the lineage in a way that survives lost executors. It also tells the planner the
     real size of the rows, so they are broadcast only if they are under the broadcast threshold.
     """
-    path = scratch_path(df.sparkSession, label)
-    df.write.parquet(path)
+    return stored(df, scratch_path(df.sparkSession, label))
+
+
+def materialize_result(spark: SparkSession, label: str, build: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize what ``build`` returns, and free everything that it materialized on the way."""
+    path = scratch_path(spark, label)
+    with transient_scratch(spark):
+        return stored(build(), path)
+
+
+def stored(df: DataFrame, path: str, compression: str | None = None) -> DataFrame:
+    """Like :func:`materialize`, at a new ``path`` of the caller's choice, such as one in a :func:`scratch_folder`."""
+    df.write.parquet(path, compression=compression)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
@@ -116,7 +141,9 @@ def in_parallel(spark: SparkSession, job: Callable[[Item], Result], items: Itera
     Every job runs to its end even if another one fails; the first failure is raised afterwards.
     """
     with ThreadPoolExecutor(MAX_PARALLEL_JOBS) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
+        futures = [
+            pool.submit(contextvars.copy_context().run, inheritable_thread_target(spark)(job), item) for item in items
+        ]
     return [future.result() for future in futures]
 
 
