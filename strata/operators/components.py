@@ -2,21 +2,14 @@
 
 from __future__ import annotations
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strata.operators.joins import lookup
-from strata.runtime import materialize
+from strata.runtime import materialize, materialize_result
 
-# Once contraction has left no more edges than this, another distributed pass would be all overhead.
-MAX_EDGES_PER_TASK = 200_000
 
-
-def connected_groups(
-    links: DataFrame, left: str, right: str, max_edges_per_task: int = MAX_EDGES_PER_TASK
-) -> DataFrame:
+def connected_groups(links: DataFrame, left: str, right: str) -> DataFrame:
     """Group everything that a chain of links connects, however long the chain.
 
     Returns ``member``, ``group_id`` (the group's smallest member) and ``group_size`` for every value
@@ -26,23 +19,26 @@ def connected_groups(
     between different results (randomised contraction; Boegeholz, Brand and Todor, ICDE 2020). The graph
     shrinks by a constant factor per pass on average, so the number of passes is logarithmic even for
     one long chain. A hub only ever appears in a ``min`` aggregate or in a join that Spark can split.
-    Passes go on until the edges that are left, counted, fit into one task.
+    Passes go on until no edge is left.
     """
-    edges = _simple_edges(links.select(F.col(left).alias("a"), F.col(right).alias("b")))
-    merges = []
-    while True:
+    edges = links.select(F.col(left).alias("a"), F.col(right).alias("b"))
+    members = materialize_result(links.sparkSession, "group-members", lambda: _contract(edges))
+    groups = members.groupBy("leader").agg(F.min("vertex").alias("group_id"), F.count("*").alias("group_size"))
+    return lookup(members, groups, "leader").selectExpr("vertex AS member", "group_id", "group_size")
+
+
+def _contract(edges: DataFrame) -> DataFrame:
+    """One ``leader`` per connected ``vertex``."""
+    edges, merges = _simple_edges(edges), []
+    while not merges or not edges.isEmpty():
         merges.append(_choose_leaders(edges, seed=len(merges)))
         edges = _simple_edges(_follow(_follow(edges, "a", merges[-1]), "b", merges[-1]))
-        if (remaining := edges.count()) <= max_edges_per_task:
-            break
 
     # Undo the passes from the last, smallest one back to the first.
-    members = _finish(edges) if remaining else merges.pop()
+    members = merges.pop()
     while merges:
         members = _follow(merges.pop(), "leader", members)
-    members = materialize(members, "group-members")
-    groups = members.groupBy("leader").agg(F.min("vertex").alias("group_id"), F.count("*").alias("group_size"))
-    return lookup(members, groups, "leader").selectExpr("vertex AS member", "group_id", "group_size")
+    return members
 
 
 def _simple_edges(edges: DataFrame) -> DataFrame:
@@ -51,26 +47,13 @@ def _simple_edges(edges: DataFrame) -> DataFrame:
 
 
 def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
-    """For each ``vertex``, the ``leader`` with the smallest hash among itself and its neighbours."""
-    lower = f"least(struct(xxhash64({seed}, a) AS hash, a AS id), struct(xxhash64({seed}, b) AS hash, b AS id))"
-    offers = edges.selectExpr(f"{lower} AS offer", "explode(array(a, b)) AS vertex")
-    return materialize(offers.groupBy("vertex").agg(F.expr("min(offer).id AS leader")), "leaders")
-
-
-def _finish(edges: DataFrame) -> DataFrame:
-    """One ``leader`` per connected ``vertex`` of the few edges that contraction left."""
+    """For each ``vertex``, the ``leader`` with the smallest hash among itself and its neighbours.
 
-    def label(batches):
-        a, b = pa.Table.from_batches(batches).columns
-        ends = pa.concat_arrays(a.chunks + b.chunks).dictionary_encode()
-        pairs, leader = ends.indices.to_numpy().reshape(2, -1), np.arange(len(ends.dictionary))
-        while (leader[pairs[0]] != leader[pairs[1]]).any():
-            np.minimum.at(leader, leader[pairs].max(axis=0), leader[pairs].min(axis=0))
-            while (leader != leader[leader]).any():
-                leader = leader[leader]
-        yield pa.record_batch([ends.dictionary, ends.dictionary.take(leader)], ["vertex", "leader"])
-
-    return edges.coalesce(1).mapInArrow(label, edges.toDF("vertex", "leader").schema)
+    The first pass goes by the values themselves, which settles at once all links to a group's smallest member.
+    """
+    a, b = (f"struct({f'xxhash64({seed}, {end})' if seed else 0} AS hash, {end} AS id)" for end in "ab")
+    offers = edges.selectExpr(f"least({a}, {b}) AS offer", "explode(array(a, b)) AS vertex")
+    return materialize(offers.groupBy("vertex").agg(F.expr("min(offer).id AS leader")), "leaders")
 
 
 def _follow(df: DataFrame, column: str, leaders: DataFrame) -> DataFrame:

@@ -3,8 +3,6 @@
 import itertools
 import random
 
-import pytest
-
 from strata.operators.components import connected_groups
 from tests.support import assert_rows, frame
 
@@ -20,8 +18,7 @@ def groups_by_search(links):
     return [(member, min(group), len(group)) for member, group in groups.items()]
 
 
-@pytest.mark.parametrize("max_edges_per_task", [0, 1_000], ids=["contraction only", "finished in a task"])
-def test_chains_hubs_and_odd_links(spark, max_edges_per_task):
+def test_chains_hubs_and_odd_links(spark):
     rng = random.Random(3)
     links = [
         *itertools.pairwise(f"chain{n:03}" for n in range(60)),
@@ -29,7 +26,7 @@ def test_chains_hubs_and_odd_links(spark, max_edges_per_task):
         *((f"n{rng.randrange(120)}", f"n{rng.randrange(120)}") for _ in range(70)),
         *[("x", "y"), ("y", "x"), ("x", "y"), ("alone", "alone"), ("", "é"), ("x", None), (None, "hub")],
     ]
-    assert_rows(connected_groups(frame(spark, SCHEMA, links), "a", "b", max_edges_per_task), groups_by_search(links))
+    assert_rows(connected_groups(frame(spark, SCHEMA, links), "a", "b"), groups_by_search(links))
 
 
 def test_no_links_give_no_groups(spark):
