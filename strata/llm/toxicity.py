@@ -40,8 +40,8 @@ class Training:
         common_share: So is a term in this share of the sample, since it may matter only together with another.
         rank: The length of the terms' vectors. With 0, the model is a logistic regression.
         steps: The batches to descend on.
-        lasso: The penalty on weights, in standard errors of their gradient.
-        ridge: The penalty on vectors, likewise.
+        lasso: The L1 penalty on weights, which grows with a term's share of the texts and falls with their number.
+        ridge: The L2 penalty on vectors, likewise.
     """
 
     max_examples: int = 10_000
@@ -49,9 +49,9 @@ class Training:
     min_evidence: float = 15.0
     common_share: float = 0.1
     rank: int = 4
-    steps: int = 400
-    lasso: float = 0.3
-    ridge: float = 1.0
+    steps: int = 800
+    lasso: float = 0.1
+    ridge: float = 3.0
 
 
 @dataclass(frozen=True)
@@ -77,16 +77,22 @@ def fit_toxicity(
 ) -> FactorizationMachine:
     """Learn from a bounded sample of the documents that ``labels`` marks, by ``key``, as toxic (1 or true) or not.
 
-    Null keys and labels are left out. Repeated rows count once, a key with both labels is toxic, and of a key's
-    different texts the greatest is used. Without examples, every score is 0.5.
+    Null keys and labels are left out. Repeated rows and copies of a text count once, a key or text with both labels is
+    toxic, and of a key's different texts the greatest is used. Without examples, every score is 0.5.
     """
     spark = docs.sparkSession
     marks = labels.select(F.col(quoted(key)).alias("key"), F.col(quoted(label)).cast("boolean").alias("toxic"))
     marks = marks.dropna().groupBy("key").agg(F.max("toxic").alias("toxic"))
     sample = union_all(bounded_sample(marks.where(side), training.max_examples) for side in ("toxic", "NOT toxic"))
-    # The sample has at most twice max_examples keys, so it can go to the texts instead of the texts to it.
-    examples = docs.select(F.col(quoted(key)).alias("key"), readable(text).alias("text")).join(F.broadcast(sample), "key")
-    examples = examples.groupBy("key", "toxic").agg(F.max("text").alias("text"))
+    examples = (
+        docs.select(F.col(quoted(key)).alias("key"), readable(text).alias("text"))
+        # The sample has at most twice max_examples keys, so it can go to the texts instead of the texts to it.
+        .join(F.broadcast(sample), "key")
+        .groupBy("key", "toxic")
+        .agg(F.max("text").alias("text"))
+        .groupBy("text")
+        .agg(F.min("key").alias("key"), F.max("toxic").alias("toxic"))
+    )
     hashes = apply_model(spark, None, _distinct_terms, F.col("text"), returns="array<bigint>")
 
     with transient_scratch(spark):
@@ -170,9 +176,9 @@ def _descend(examples: pa.Array, toxic: np.ndarray, n_terms: int, training: Trai
     start[:-1, 1:] = random.normal(0, 0.02, (n_terms, training.rank))
     start[-1, 0] = np.log((toxic.sum() + 1) / ((~toxic).sum() + 1))
 
-    # A common term's gradient varies more by chance, so it takes more to move it.
+    # A term pays for each text that it is in, so a rare, telling one can decide alone and a common one stays small.
     share = np.bincount(Ragged.from_bytes(examples, "u4").values, minlength=n_terms + 1)[:, None] / len(examples)
-    noise, is_weight = np.sqrt(share / len(examples)), np.arange(training.rank + 1) == 0
+    penalty, is_weight = share / np.sqrt(len(examples)), np.arange(training.rank + 1) == 0
 
     def gradient(parameters: np.ndarray) -> np.ndarray:
         batch = random.choice(len(examples), min(_BATCH_TEXTS, len(examples)), replace=False)
@@ -181,8 +187,8 @@ def _descend(examples: pa.Array, toxic: np.ndarray, n_terms: int, training: Trai
         errors, owners = (sigmoid(margins) - toxic[batch]) / len(batch), slots.owners()
         slopes = [1.0, *(sums[owners] - parameters[slots.values, 1:]).T]
         total = np.column_stack([np.bincount(slots.values, errors[owners] * slope, n_terms + 1) for slope in slopes])
-        total = total + training.ridge * noise * ~is_weight * parameters
+        total = total + training.ridge * penalty * ~is_weight * parameters
         total[-1, 0] = errors.sum()
         return total
 
-    return minimize(gradient, start, training.steps, rate=0.1, lasso=training.lasso * noise * is_weight)
+    return minimize(gradient, start, training.steps, rate=0.1, lasso=training.lasso * penalty * is_weight)
