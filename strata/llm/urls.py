@@ -74,7 +74,7 @@ def fit_url_model(
     url: str = "url",
     label: str = "blocked",
     max_examples: int = MAX_EXAMPLES,
-    ridge: float = 0.02,
+    ridge: float = 0.2,
 ) -> UrlModel:
     """Learn from at most ``max_examples`` distinct rows, chosen by hash, whose ``label`` is true or 1 to block.
 
