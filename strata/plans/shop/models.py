@@ -3,15 +3,14 @@
 from __future__ import annotations
 
 import datetime as dt
+import math
 
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, NGram
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strata.functions.times import days_between, utc_date
 from strata.functions.typed import has_content
+from strata.operators.joins import lookup
 from strata.operators.regression import fit_linear, with_group_effects
 from strata.plans.shop.delivery import DELIVERED, PROMISED, PURCHASED, is_delivered, is_scored
 from strata.runtime import materialize
@@ -29,9 +28,8 @@ _LOGISTIC_SLOPE = 1.7
 _MIN_SPREAD = 0.05
 
 LOW_SCORE = 2
-# The model knows the most common terms, provided that enough reviews use them to learn anything.
-VOCABULARY_SIZE = 20_000
-MIN_REVIEWS_PER_TERM = 3
+# Each term counts as having been in this many more reviews of the usual mix, so that a rare one says little.
+PRIOR_REVIEWS = 4
 _WORD_OR_EMOJI = r"([\p{L}\p{N}]+|\p{So})"
 
 
@@ -40,12 +38,15 @@ def late_delivery_scores(
 ) -> DataFrame:
     """For each delivered order bought from ``cutoff`` on, the probability at purchase that it would be late.
 
-    The logarithm of the days to delivery is fitted on the past pace of the order's state, route, first
-    seller and season. The probability is the share of the fit's spread that lies beyond the promised day.
+    The logarithm of the days to delivery is fitted on the past pace of the order's state, season, slowest
+    route and slowest seller. The probability is the share of the fit's spread that lies beyond the promised day.
     Learning the duration rather than lateness itself uses every past order, not only the few late ones.
     """
     rows = materialize(_delivery_examples(orders, customers, items, sellers, cutoff), "delivery-examples")
-    rows = materialize(with_group_effects(rows, list(PACE_FACTORS), "pace", "fold", FOLDS), "delivery-features")
+    rows = with_group_effects(rows, list(PACE_FACTORS), "pace", "fold", FOLDS)
+    # So far an order has a row for each of its sellers, and it is complete when the slowest has delivered.
+    slowest = (F.max(column).alias(column) for column in rows.columns if column != "order_id")
+    rows = materialize(rows.groupBy("order_id").agg(*slowest), "delivery-features")
     fit = fit_linear(rows.where("is_past"), list(PACE_FACTORS), "pace")
     overrun = (fit.predict() - F.col("promised_pace")) / max(fit.error, _MIN_SPREAD)
     probability = 1 / (1 + F.exp(-_LOGISTIC_SLOPE * overrun))
@@ -64,12 +65,10 @@ def _delivery_examples(
         days_between(PURCHASED, DELIVERED).alias("days"),
         days_between(PURCHASED, PROMISED).alias("promised_days"),
     )
-    first_item = F.min(F.struct("order_item_id", "seller_id"))
-    first_sellers = items.groupBy("order_id").agg(first_item["seller_id"].alias("seller_id"))
     return (
         timed.where("days IS NOT NULL AND promised_days IS NOT NULL")
         .join(customers, "customer_id", "left")
-        .join(first_sellers, "order_id", "left")
+        .join(items.select("order_id", "seller_id").where("seller_id IS NOT NULL").distinct(), "order_id", "left")
         .join(sellers, "seller_id", "left")
         .selectExpr(
             "order_id",
@@ -87,8 +86,8 @@ def _delivery_examples(
 def low_review_scores(reviews: DataFrame, cutoff: dt.datetime) -> DataFrame:
     """For each review with a message created from ``cutoff`` on, the probability that its score is low.
 
-    Naive Bayes over words and word pairs needs no iteration, and the pairs catch negation. Terms are listed
-    rather than hashed, because smoothing over a mostly empty hash table would drown a short history.
+    Naive Bayes over words and word pairs needs no iteration, and the pairs catch negation. The weights of
+    all terms stay in a table, and each distinct message is scored once by joining its terms to it.
     """
     eligible = reviews.where(is_scored() & F.isnotnull("review_creation_date") & has_content("review_comment_message"))
     texts = eligible.select(
@@ -100,19 +99,21 @@ def low_review_scores(reviews: DataFrame, cutoff: dt.datetime) -> DataFrame:
         F.regexp_extract_all(F.lower(F.upper("review_comment_message")), F.lit(_WORD_OR_EMOJI)).alias("words"),
     )
     texts = materialize(texts, "review-words")
-    paired = NGram(n=2, inputCol="words", outputCol="pairs").transform(texts)
-    rows = paired.withColumns({"terms": F.concat("words", "pairs"), "label": F.col("is_low").cast("double")})
-    scored = _naive_bayes(rows.where("is_past"), rows.where("NOT is_past"), "low_probability")
-    return scored.select("review_id", "order_id", "is_low", "low_probability")
-
-
-def _naive_bayes(past: DataFrame, new: DataFrame, name: str) -> DataFrame:
-    """Add to ``new`` the probability of label 1 given its ``terms``; the plain rate if ``past`` teaches no more."""
-    rate = past.agg(F.avg("label")).first()[0]
-    vectorizer = CountVectorizer(
-        inputCol="terms", outputCol="features", vocabSize=VOCABULARY_SIZE, minDF=MIN_REVIEWS_PER_TERM, binary=True
-    ).fit(past)
-    if rate in (None, 0.0, 1.0) or not vectorizer.vocabulary:
-        return new.withColumn(name, F.lit(0.5 if rate is None else rate))
-    scored = NaiveBayes().fit(vectorizer.transform(past)).transform(vectorizer.transform(new))
-    return scored.withColumn(name, vector_to_array(F.col("probability"))[1])
+    past, new = texts.where("is_past"), texts.where("NOT is_past")
+    reviews, low = past.agg(F.count("*"), F.count_if("is_low")).first()
+    rate = (low + 1) / (reviews + 2)
+
+    def log_count(reviews: str, share: float) -> Column:
+        return F.log(F.count_if(F.expr(reviews)) / share + PRIOR_REVIEWS)
+
+    pairs = "transform(slice(words, 2, size(words)), (word, at) -> concat(words[at], ' ', word))"
+    term = F.expr(f"explode(array_distinct(concat(words, {pairs}))) AS term")
+    weight = log_count("is_low", rate) - log_count("NOT is_low", 1 - rate)
+    weights = past.select("is_low", term).groupBy("term").agg(weight.alias("weight"))
+
+    new = new.withColumn("message", F.sha2(F.array_join("words", " "), 256))
+    terms = new.dropDuplicates(["message"]).select("message", term)
+    evidence = lookup(terms, weights, "term").groupBy("message").agg(F.sum("weight").alias("evidence"))
+    probability = 1 / (1 + F.exp(math.log((1 - rate) / rate) - F.coalesce("evidence", F.lit(0.0))))
+    scored = lookup(new, evidence, "message", "left")
+    return scored.select("review_id", "order_id", "is_low", probability.alias("low_probability"))

@@ -91,6 +91,15 @@ def test_lateness_is_learned_from_the_past_alone(spark, tmp_path):
     assert scores["fast, on time"] < scores["new seller"] == scores["no seller"] < 0.9 < scores["slow"]
 
 
+def test_a_slow_second_seller_makes_an_order_likely_late(spark, tmp_path):
+    paces = [("fast", 3), ("slow", 13)]
+    past = [(f"{seller}{n}", seller, PAST, days + n % 4) for seller, days in paces for n in range(40)]
+    write_input(tmp_path, ITEMS.input, [{"order_id": "both", "order_item_id": "2", "seller_id": "slow", LOAD: "a"}])
+    folder = write_shop(tmp_path, [*past, ("alone", "fast", FUTURE, 4), ("both", "fast", FUTURE, 4)])
+    scores = dict(rows(shop.late_delivery_model(spark, folder).drop("is_late")))
+    assert scores["alone"] < 0.1 and scores["both"] > 0.9
+
+
 def test_lateness_is_scored_even_without_a_past(spark, tmp_path):
     [(_, is_late, score)] = rows(shop.late_delivery_model(spark, write_shop(tmp_path, [("o", "s", FUTURE, 11)])))
     assert is_late and 0 <= score <= 1
