@@ -22,15 +22,17 @@ from strata.plans.catalog import job as catalog
 from strata.plans.catalog import queries as catalog_queries
 from strata.plans.catalog.endpoints import CATALOG
 from strata.plans.housekeeping import queries as housekeeping_queries
+from strata.plans.housekeeping.compaction import compact
 from strata.plans.housekeeping.inventory import inventory
 from strata.plans.housekeeping.retention import Archive, landed_rows
 from strata.plans.shop import job as shop
 from strata.plans.shop import queries as shop_queries
+from strata.plans.shop.audit import audit_layers
 from strata.plans.shop.tables import ORDERS, TABLES
-from strata.runtime import build_session
+from strata.runtime import build_session, cached, transient_scratch
 from strata.sources.envelopes import Provider
-from strata.sources.landing import landed_files
-from strata.sources.warehouse import LAYERS, Warehouse
+from strata.sources.landing import empty_files, landed_files
+from strata.sources.warehouse import KEY_BUCKETS, LAYERS, Warehouse
 from strata.streaming import queries as stream_queries
 from strata.streaming.bikes import FeedIngest, FeedUptime, StationHours, StationsNow
 from strata.streaming.orders import DeliveryBands
@@ -69,12 +71,14 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
         parser.error(f"--landing is needed for a whole run and for the {args.reads_landing} stage")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("strata").setLevel(logging.INFO)
-    args.run(spark or build_session(f"strata {args.command}"), args)
+    spark = spark or build_session(f"strata {args.command}")
+    with transient_scratch(spark):
+        args.run(spark, args)
 
 
 def run_bikes(spark: SparkSession, args: argparse.Namespace) -> None:
     """Take newly landed bike-share files through bronze, silver and gold."""
-    job = bikes.BikeJob(Warehouse(spark, args.warehouse))
+    job = bikes.BikeJob(_warehouse(spark, args))
     if args.stage in (None, "bronze"):
         _load_new_files(job, BIKES, BIKE_FOLDERS, args)
     if args.stage is None:
@@ -85,7 +89,7 @@ def run_bikes(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def run_catalog(spark: SparkSession, args: argparse.Namespace) -> None:
     """Take newly landed catalogue files through bronze and silver."""
-    job = catalog.CatalogJob(Warehouse(spark, args.warehouse))
+    job = catalog.CatalogJob(_warehouse(spark, args))
     if args.stage in (None, "bronze"):
         _load_new_files(job, CATALOG, CATALOG_FOLDERS, args)
     if args.stage is None:
@@ -96,7 +100,7 @@ def run_catalog(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def run_brewery(spark: SparkSession, args: argparse.Namespace) -> None:
     """Check, clean and store landed brewery listings, and count them by country and type."""
-    job = brewery.BreweryJob(Warehouse(spark, args.warehouse))
+    job = brewery.BreweryJob(_warehouse(spark, args))
     if args.stage:
         job.run_stage(args.stage, args.date or _today(spark), args.landing)
     else:
@@ -105,7 +109,7 @@ def run_brewery(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def run_shop(spark: SparkSession, args: argparse.Namespace) -> None:
     """Take the shop's CSV extracts through bronze, silver and gold."""
-    job = shop.ShopJob(Warehouse(spark, args.warehouse), args.date or _today(spark))
+    job = shop.ShopJob(_warehouse(spark, args), args.date or _today(spark))
     if args.stage:
         job.run_stage(args.stage, args.table, args.landing)
     else:
@@ -114,30 +118,44 @@ def run_shop(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def run_backfill(spark: SparkSession, args: argparse.Namespace) -> None:
     """Bring a job's tables in line with all the history that the warehouse holds, or restore lost ones from it."""
-    JOBS_WITH_HISTORY[args.name](Warehouse(spark, args.warehouse)).backfill()
+    JOBS_WITH_HISTORY[args.name](_warehouse(spark, args)).backfill()
 
 
 def stream_bikes(spark: SparkSession, args: argparse.Namespace) -> None:
     """Keep a table current from the stream of landed bike-share files."""
     files = landed_files(spark, args.landing, BIKE_FOLDERS, stream=True)
-    BIKE_STREAMS[args.name](Warehouse(spark, args.warehouse)).run(files, args.every)
+    stream = BIKE_STREAMS[args.name](_warehouse(spark, args))
+    if isinstance(stream, FeedIngest):
+        stream.run(files, args.every, missed=lambda: empty_files(spark, args.landing, BIKE_FOLDERS))
+    else:
+        stream.run(files, args.every)
 
 
 def stream_orders(spark: SparkSession, args: argparse.Namespace) -> None:
     """Keep the orders per punctuality band current from the growing table of order loads."""
-    DeliveryBands(Warehouse(spark, args.warehouse)).run(ORDERS.input.read_stream(spark, args.data), args.every)
+    DeliveryBands(_warehouse(spark, args)).run(ORDERS.input.read_stream(spark, args.data), args.every)
 
 
 def run_archive(spark: SparkSession, args: argparse.Namespace) -> None:
     """Add landed files to the archive and expire its old ones."""
-    archive = Archive(Warehouse(spark, args.warehouse))
+    archive = Archive(_warehouse(spark, args))
     archive.add(landed_rows(spark, args.data))
     archive.expire(args.date or _today(spark)).groupBy("source", "expired").count().orderBy("source", "expired").show()
 
 
+def run_audit(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Account for the shop's orders and payments from bronze to gold, and fail if the layers disagree."""
+    audit_layers(_warehouse(spark, args)).read().orderBy("table_name", "fate").show()
+
+
+def run_compaction(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Merge the small files of the closed days of a table that is partitioned by day."""
+    _show_all(compact(_warehouse(spark, args).table(args.layer, args.table), args.date or _today(spark)))
+
+
 def show_inventory(spark: SparkSession, args: argparse.Namespace) -> None:
     """Register the warehouse's tables for SQL and list them."""
-    inventory(Warehouse(spark, args.warehouse), args.prefix).orderBy("layer", "table_name").show(SHOWN_ROWS, False)
+    _show_all(inventory(_warehouse(spark, args), args.prefix))
 
 
 def run_query(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -162,7 +180,18 @@ def _load_new_files(
 
     files = landed_files(job.spark, args.landing, folders, stream=True)
     files = provider.files_of(files, provider.feed(args.feed)) if args.feed else files
-    consume(files, job.warehouse.checkpoint_path(f"{args.command}_{args.feed or 'all'}"), load)
+    checkpoint = job.warehouse.checkpoint_path(f"{args.command}_{args.feed or 'all'}")
+    consume(files, checkpoint, load, missed=lambda: empty_files(job.spark, args.landing, folders))
+
+
+def _warehouse(spark: SparkSession, args: argparse.Namespace) -> Warehouse:
+    return Warehouse(spark, args.warehouse, args.key_buckets)
+
+
+def _show_all(report: DataFrame) -> None:
+    """Print every row of a report that has one per table or day."""
+    with cached(report):
+        report.orderBy(*report.columns).show(report.count(), truncate=False)
 
 
 def _today(spark: SparkSession) -> dt.date:
@@ -174,6 +203,7 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True)
     shared = {
         "warehouse": {"required": True, "help": "root folder of the warehouse"},
+        "key-buckets": {"type": int, "default": KEY_BUCKETS, "help": "for new upserted tables; about one per gigabyte"},
         "landing": {"help": "folder of the landed files"},
         "data": {"required": True, "help": "folder of the raw Parquet tables"},
         "date": {"type": dt.date.fromisoformat, "help": f"day of the run; by default today in {LOAD_ZONE}"},
@@ -185,6 +215,8 @@ def _parser() -> argparse.ArgumentParser:
         subparser.set_defaults(run=run)
         for option in options:
             subparser.add_argument(f"--{option}", **shared[option])
+        if "warehouse" in options:
+            subparser.add_argument("--key-buckets", **shared["key-buckets"])
         return subparser
 
     def job(name: str, run: Command, stages: Sequence[str], *options: str) -> argparse.ArgumentParser:
@@ -207,6 +239,10 @@ def _parser() -> argparse.ArgumentParser:
     command("stream-orders", stream_orders, "warehouse", "data", "every")
 
     command("archive", run_archive, "warehouse", "data", "date")
+    command("audit", run_audit, "warehouse")
+    compaction = command("compact", run_compaction, "warehouse", "date")
+    compaction.add_argument("layer", choices=LAYERS)
+    compaction.add_argument("table")
     command("inventory", show_inventory, "warehouse").add_argument("--prefix", default="", help="for database names")
     query = command("query", run_query, "data")
     query.add_argument("name", choices=QUERIES, metavar="name", help=", ".join(QUERIES))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -11,6 +12,9 @@ from strata.functions.numbers import percentage
 from strata.names import as_list
 from strata.operators.joins import union_all
 
+# The entry of a pivoted column's metadata that holds the value which it counts, as a list of one or, for null, of none.
+_PIVOTED = "pivoted_value"
+
 
 def pivot_count(
     df: DataFrame, keys: str | Sequence[str], column: str, values: Mapping[str, object], total: str = "total"
@@ -23,6 +27,35 @@ def pivot_count(
     return df.groupBy(*as_list(keys)).agg(F.count("*").alias(total), *cells)
 
 
+def open_pivot_count(df: DataFrame, keys: str | Sequence[str], column: str, total: str = "total") -> DataFrame:
+    """Like :func:`pivot_count`, with a count for every text that ``column`` has, null included.
+
+    A count is named by its place among the values and by the value's plain letters, so no two names clash; its metadata
+    has the exact value. More values than ``spark.sql.pivotMaxValues`` are an error.
+    """
+    limit = int(df.sparkSession.conf.get("spark.sql.pivotMaxValues"))
+    values = [value for (value,) in df.select(column).distinct().orderBy(column).take(limit + 1)]
+    if len(values) > limit:
+        raise ValueError(f"{column} has more than {limit} values, which is too many for a column each")
+
+    def cell(place: int, value: str | None) -> Column:
+        name = "_".join([column, str(place), *re.findall("[a-z0-9]+", (value or "").lower()[:40])])
+        metadata = {_PIVOTED: [] if value is None else [value]}
+        return F.count_if(F.col(column).eqNullSafe(value)).alias(name, metadata=metadata)
+
+    cells = (cell(place, value) for place, value in enumerate(values, 1))
+    return df.groupBy(*as_list(keys)).agg(F.count("*").alias(total), *cells)
+
+
+def pivot_cells(wide: DataFrame, column: str, count: str) -> DataFrame:
+    """Undo :func:`open_pivot_count`: one row per row and counted value, with the other columns as they are."""
+    counted = {field.name: field.metadata[_PIVOTED] for field in wide.schema if _PIVOTED in field.metadata}
+    cells = [F.struct(F.lit(value[0] if value else None).cast("string"), name) for name, value in counted.items()]
+    typed = F.array(*(cell.cast(f"struct<{column}: string, {count}: bigint>") for cell in cells))
+    others = (name for name in wide.columns if name not in counted)
+    return wide.select(*others, F.inline(typed.cast(f"array<struct<{column}: string, {count}: bigint>>")))
+
+
 def summarize_each(frames: Mapping[str, DataFrame], label: str, *measures: Column, by: Sequence[str] = ()) -> DataFrame:
     """One row per named frame, even an empty one: its name as ``label``, its ``row_count`` and ``measures``.
 

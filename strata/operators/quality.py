@@ -6,7 +6,7 @@ import logging
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strata.names import as_list, quoted
@@ -16,7 +16,7 @@ from strata.runtime import materialize
 
 log = logging.getLogger(__name__)
 
-MAX_LOGGED_FINDINGS = 1_000
+LOGGED_EXAMPLES = 20
 
 
 class QualityError(ValueError):
@@ -44,6 +44,26 @@ def duplicate_keys(df: DataFrame, keys: str | Sequence[str]) -> DataFrame:
     return df.groupBy(*as_list(keys)).agg(F.count("*").alias("occurrences")).where("occurrences > 1")
 
 
+def drop_copies(df: DataFrame, key: str) -> DataFrame:
+    """One row per ``key``, where rows that share one are copies of each other, and rare.
+
+    Only the keys are shuffled to find the copies. Unless those are too many to broadcast, no other row is moved.
+    """
+    repeated = materialize(duplicate_keys(df, key).select(key), "repeated-keys")
+    return lookup(df, repeated, key, "left_anti").unionByName(
+        lookup(df, repeated, key, "left_semi").dropDuplicates([key])
+    )
+
+
+def require_filled(df: DataFrame, column: str) -> None:
+    """Log how often ``column`` is null or repeated, and raise :class:`QualityError` if it is ever null."""
+    found = key_report({"rows": df.select(column)}).first()
+    message = "Of %d rows, %d have no %s and %d repeat one"
+    log.info(message, found.row_count, found.null_count, column, found.surplus_count)
+    if found.null_count:
+        raise QualityError(f"{found.null_count} row(s) have no {column}")
+
+
 def require_key(df: DataFrame, keys: str | Sequence[str]) -> None:
     """Raise :class:`QualityError`, with an example, unless ``keys`` is filled and unique."""
     keys = as_list(keys)
@@ -59,13 +79,20 @@ def drop_null_keys(df: DataFrame, keys: str | Sequence[str] = "id") -> DataFrame
     return df.where(" AND ".join(f"{quoted(key)} IS NOT NULL" for key in present)) if present else df
 
 
-def uniform_batches(rows: DataFrame, batch: str, columns: Sequence[str]) -> DataFrame:
-    """The batches that lack two rows which differ in ``columns``.
+def fingerprint(df: DataFrame, columns: Sequence[str]) -> Column:
+    """A 64-bit hash of ``columns``. Spark's own skips nulls, so each column is hashed apart, and lists as JSON."""
+    nested = {name for name, kind in df.dtypes if "<" in kind}
+    values = (f"to_json({quoted(name)})" if name in nested else quoted(name) for name in columns)
+    return F.expr(f"xxhash64({', '.join(f'xxhash64({value})' for value in values)})")
+
 
-    That is so exactly when their least and greatest row are equal, so no distinct rows are shuffled.
+def uniform_batches(rows: DataFrame, batch: str, content: str) -> DataFrame:
+    """The batches that lack two rows which differ in ``content``, a column without nulls such as a fingerprint.
+
+    That is so exactly when its least and greatest value are equal, so no distinct rows are shuffled.
     """
-    row = F.struct(*map(quoted, columns))
-    return rows.groupBy(batch).agg((F.min(row) == F.max(row)).alias("_uniform")).where("_uniform").select(batch)
+    uniform = (F.min(content) == F.max(content)).alias("_uniform")
+    return rows.groupBy(batch).agg(uniform).where("_uniform").select(batch)
 
 
 def key_report(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -158,31 +185,12 @@ def reconcile(rows: DataFrame, batch: str, file: str, announced: str) -> DataFra
     return lookup(sizes.drop("announced"), totals, batch).selectExpr("*", "landed_total = announced_total AS complete")
 
 
-def log_findings(findings: DataFrame, message: str, limit: int = MAX_LOGGED_FINDINGS) -> list[Row] | None:
-    """Warn of each row of ``findings``, whose values fill in ``message``; returns them, or None if beyond ``limit``.
-
-    This is for whoever watches the job, so it stops before it floods the log. Complete findings belong in a table.
-    """
-    rows = findings.take(limit + 1)
-    for row in rows[:limit]:
+def log_findings(findings: DataFrame, message: str) -> int:
+    """Warn of the number of stored ``findings``, and of a few whose values fill in ``message``; returns that number."""
+    examples = findings.take(LOGGED_EXAMPLES)
+    for row in examples:
         log.warning(message, *row)
-    if len(rows) <= limit:
-        return rows
-    log.warning("Further findings of this kind are not logged")
-    return None
-
-
-def drop_refused(
-    rows: DataFrame, refused: DataFrame, batch: str, message: str, max_listed: int = MAX_LOGGED_FINDINGS
-) -> DataFrame:
-    """Warn of the ``refused`` batches and leave out their rows. Null names a batch like any other value.
-
-    Refusals are rare, so up to ``max_listed`` of them become a plain filter. Any more are stored and
-    joined, which lets Spark choose by their real size whether to broadcast them.
-    """
-    listed = log_findings(refused, message, max_listed)
-    if listed is None:
-        return lookup(rows, materialize(refused.select(batch), "refused"), batch, "left_anti")
-    names = {row[batch] for row in listed}
-    is_refused = F.when(F.isnull(batch), None in names).otherwise(F.col(batch).isin(names - {None}))
-    return rows.where(~is_refused)
+    total = findings.count() if examples else 0
+    if total > len(examples):
+        log.warning("There are %d findings of this kind in all", total)
+    return total

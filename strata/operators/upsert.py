@@ -19,6 +19,7 @@ def merge(
     insert: Sequence[str] | None = None,
     version: Sequence[str] = (),
     tiebreak: Sequence[str] = (),
+    volatile: Sequence[str] = (),
 ) -> DataFrame:
     """The rows of ``target`` after updating the keys that ``source`` shares and inserting its new ones.
 
@@ -38,6 +39,7 @@ def merge(
             a tie, so a late batch never overwrites newer state.
         tiebreak: Further source columns that choose among source rows of one version. Without
             ``version`` and ``tiebreak``, source rows that disagree on a key fail the job.
+        volatile: Columns, such as a processing time, in which the very same row without a key may differ.
     """
     keys = as_list(keys)
     values = [column for column in target.columns if column not in keys]
@@ -60,10 +62,13 @@ def merge(
     def struct_of(columns: Sequence[str], prefix: str = "") -> str:
         return f"struct({', '.join(prefix + quoted(column) for column in columns)})"
 
-    stored = target.selectExpr(*key_names, f"IF({keyless}, {row(values)}, NULL) AS _content", f"{row(values)} AS _old")
+    def content(taken: Collection[str]) -> str:
+        return f"IF({keyless}, {row(set(taken) - set(volatile))}, NULL) AS _content"
+
+    stored = target.selectExpr(*key_names, content(values), f"{row(values)} AS _old")
     incoming = source.selectExpr(
         *(conformed(key, keys) for key in keys),
-        f"IF({keyless}, {row(insert)}, NULL) AS _content",
+        content(insert),
         f"{row(offered)} AS _new",
         f"{struct_of([*version, *tiebreak])} AS _rank",
     )

@@ -314,3 +314,23 @@ SELECT 'hour' AS grain, date_trunc('hour', last_updated_ts) AS period_start, cou
 FROM seen GROUP BY 2
 UNION ALL SELECT 'day', date_trunc('day', last_updated_ts), count(DISTINCT bike_id) FROM seen GROUP BY 2
 UNION ALL SELECT 'all', NULL, count(DISTINCT bike_id) FROM seen"""
+
+FILE_OUTCOMES = f"""
+WITH {FILES},
+judged AS (
+    SELECT *, CASE WHEN NOT {KNOWN_FEED} THEN 'unknown_feed' WHEN body = '' THEN 'empty'
+                   WHEN last_updated IS NULL THEN 'unreadable' ELSE 'loaded' END AS outcome
+    FROM files JOIN (SELECT file_path, body FROM documents) USING (file_path)
+)
+SELECT feed, outcome, count(*) AS files, sum(IF(outcome = 'loaded', len(entries), 0))::BIGINT AS elements
+FROM judged GROUP BY ALL"""
+
+PRICING_TIERS = f"""
+WITH {FILES},
+plans AS (SELECT *, json_extract(e, '$.per_min_pricing[*]') AS tiers FROM elements WHERE feed = 'system_pricing_plan')
+SELECT {_fields("text", "plan_id", "currency")}, tier::INTEGER AS tier,
+       {typed("(x ->> 'start')", "bigint")} AS start_minute,
+       {typed("(x ->> 'interval')", "bigint")} AS interval_minutes,
+       {typed("(x ->> 'rate')", "double")} AS rate,
+       count(DISTINCT last_updated) AS snapshots, min(last_updated) AS first_seen, max(last_updated) AS last_seen
+FROM (SELECT e, last_updated, unnest(tiers) AS x, generate_subscripts(tiers, 1) AS tier FROM plans) GROUP BY ALL"""

@@ -14,9 +14,10 @@ from strata.operators.quality import drop_null_keys
 from strata.operators.snapshots import last_per_key
 from strata.plans.snapshot_loads import accept_snapshots
 from strata.sources.envelopes import LISTING_ORDER, Feed, Field, Provider
-from strata.sources.inputs import FileTable
+from strata.sources.inputs import InputTable
+from strata.sources.table import Table
 
-BIKE_FILES = FileTable(
+BIKE_FILES = InputTable(
     "bike_feed_files", "file_path string, feed string, area string, landed_at timestamp, body string"
 )
 
@@ -99,6 +100,7 @@ STATION_INFORMATION = BikeFeed(
         "lon": NUMBER,
         "rental_uris": RENTAL_URIS,
     },
+    bronze_fields={"capacity": WHOLE},
     silver_times=["last_updated"],
     gold_needs_key=True,
 )
@@ -139,7 +141,6 @@ PRICING_PLANS = BikeFeed(
         "is_taxable": FLAG,
         "per_min_pricing": MINUTE_RATES,
     },
-    verbatim=["interval", "rate", "start"],
 )
 
 VEHICLE_TYPES = BikeFeed(
@@ -147,6 +148,7 @@ VEHICLE_TYPES = BikeFeed(
     list_name="vehicle_types",
     key="vehicle_type_id",
     fields={"vehicle_type_id": TEXT, "form_factor": TEXT, "propulsion_type": TEXT},
+    bronze_fields={"max_range_meters": NUMBER},
 )
 
 BIKES = Provider(
@@ -173,13 +175,16 @@ def observations(files: DataFrame, feed: BikeFeed, *names: str) -> DataFrame:
     return last_per_key(elements, [feed.key, "last_updated"], LISTING_ORDER).drop(*LISTING_ORDER)
 
 
-def accepted_snapshots(files: DataFrame, feed: BikeFeed) -> DataFrame:
-    """The elements of all of a feed's snapshots that are large enough to be loaded."""
-    return accept_snapshots(BIKES.elements(BIKES.files_of(files, feed), feed), list(feed.fields), feed.name)
+def accepted_snapshots(
+    files: DataFrame, feed: BikeFeed, *, keep: Sequence[str] | None = None, refusals: Table | None = None
+) -> DataFrame:
+    """The elements of all of a feed's snapshots that are large enough to be loaded; see :func:`accept_snapshots`."""
+    elements = BIKES.elements(BIKES.files_of(files, feed), feed)
+    return accept_snapshots(elements, list(feed.fields), feed.name, keep=keep, refusals=refusals)
 
 
 def current_state(files: DataFrame, feed: BikeFeed, *names: str) -> DataFrame:
     """The named fields of the feed's keyed gold rows, worked out from the files without storing gold."""
     order = ["last_updated", *LISTING_ORDER]
-    rows = drop_null_keys(accepted_snapshots(files, feed), feed.key).select(feed.key, *names, *order)
+    rows = drop_null_keys(accepted_snapshots(files, feed, keep=[feed.key, *names, *order]), feed.key)
     return last_per_key(rows, feed.key, order).drop(*LISTING_ORDER)

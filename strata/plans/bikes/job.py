@@ -2,7 +2,9 @@
 
 Bronze keeps every readable file, silver is the typed history of the snapshots that were newest
 at each run, and gold holds the current state per key. Stages hand data over only through these
-tables and each can be repeated, so a stopped run is resumed by running it again.
+tables and each can be repeated, so a stopped run is resumed by running it again. A stage reads and
+writes only its own feed's folders of the last days, so feeds may run side by side, and a run costs
+what its batch does however long the history is.
 """
 
 from __future__ import annotations
@@ -10,18 +12,37 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strata.functions.times import from_epoch, utc_date
+from strata.functions.times import from_epoch, utc_date, utc_month
 from strata.names import require_known
 from strata.operators.joins import union_all
 from strata.operators.quality import drop_null_keys
 from strata.operators.snapshots import last_per_key, newest, split_off_newest
-from strata.plans.bikes.feeds import BIKES, BikeFeed, accepted_snapshots, with_timestamps
-from strata.plans.snapshot_loads import append_to_bronze, as_landed, inspected, newest_snapshot, passes_gate, set_aside
-from strata.runtime import cached, in_parallel, together
+from strata.plans.bikes import stations
+from strata.plans.bikes.feeds import (
+    BIKES,
+    STATION_INFORMATION,
+    STATION_STATUS,
+    BikeFeed,
+    accepted_snapshots,
+    with_timestamps,
+)
+from strata.plans.snapshot_loads import (
+    UNKNOWN_FEEDS,
+    append_to_bronze,
+    load_of,
+    newest_snapshot,
+    parsed,
+    passes_gate,
+    set_aside,
+)
+from strata.runtime import cached, in_parallel, together, transient_scratch
 from strata.sources.envelopes import LISTING_ORDER
 from strata.sources.table import Table
 from strata.sources.warehouse import LAYERS, Warehouse
 
+# The bronze loads that may run side by side; together they take every file.
+BRONZE_LOADS = (*BIKES.names, UNKNOWN_FEEDS)
+
 
 class BikeJob:
     """The stages of the bike-share job on one warehouse."""
@@ -44,6 +65,10 @@ class BikeJob:
         """The side table of the rows that a feed's gold table turned away for having no key."""
         return self.warehouse.table("gold", f"{feed.name}_keyless")
 
+    def refusals(self, feed: BikeFeed) -> Table:
+        """A feed's snapshots that were too small to be loaded."""
+        return self.warehouse.table("silver", "bike_refusals").section("feed", feed.name)
+
     def run(self, files: DataFrame) -> None:
         """One scheduled run over newly landed files."""
         self.load_bronze(files)
@@ -62,45 +87,63 @@ class BikeJob:
         """Run one stage of one feed by name. Only the bronze stage takes landed ``files``."""
         stage, feed = require_known("stage", stage, LAYERS), BIKES.feed(feed_name)
         if stage == "silver":
-            self.load_silver(feed, self.bronze.read().where(F.col("type") == feed.name))
+            self.load_silver(feed, _last_days(self.bronze.section("type", feed.name)))
         elif stage == "gold":
             self.load_gold(feed)
         elif files is None:
             raise ValueError("The bronze stage needs landed files")
         else:
-            self.load_bronze(BIKES.files_of(files, feed))
+            self.load_bronze(files, feed.name)
+
+    def load_bronze(self, files: DataFrame, only: str | None = None) -> Table:
+        """Append the readable files of the known feeds to bronze, and set all others aside.
 
-    def load_bronze(self, files: DataFrame) -> Table:
-        """Append the readable files of the known feeds to bronze, and set all others aside."""
-        with inspected(BIKES, files) as load:
+        Given ``only`` one of ``BRONZE_LOADS``, it takes that load's files and may run at the same time as the others.
+        """
+        bronze, quarantine = self.bronze, self.quarantine
+        if only:
+            files = files.where(load_of(BIKES) == require_known("load", only, BRONZE_LOADS))
+            bronze, quarantine = bronze.section("type", only), quarantine.section("load", only)
+        with parsed(BIKES, files) as load:
+            typed = load.withColumn("type", F.col("feed"))
             together(
                 self.spark,
-                lambda: append_to_bronze(self.bronze, BIKES, load),
-                lambda: set_aside(self.quarantine, BIKES, load),
+                lambda: append_to_bronze(bronze, typed, BIKES.nested_data(BIKES.feeds)),
+                lambda: set_aside(quarantine, BIKES, load),
             )
         return self.bronze
 
+    def outcomes(self) -> DataFrame:
+        """Per feed and outcome (loaded, empty, unreadable or unknown_feed), the stored files and their elements."""
+        set_aside_as = "CASE reason WHEN 'unknown feed' THEN 'unknown_feed' WHEN 'empty file' THEN 'empty' END"
+        return (
+            self.bronze.read()
+            .selectExpr("feed", "'loaded' AS outcome", "elements")
+            .union(self.quarantine.read().selectExpr("feed", f"coalesce({set_aside_as}, 'unreadable')", "0"))
+            .groupBy("feed", "outcome")
+            .agg(F.count("*").alias("files"), F.sum("elements").alias("elements"))
+        )
+
     def load_silver(self, feed: BikeFeed, files: DataFrame) -> Table:
         """Append the distinct rows of the newest snapshot in the feed's files to its history, unless too few."""
         silver, snapshot = self.silver(feed), newest_snapshot(BIKES, feed, files)
         with cached(snapshot.elements) as elements:
             rows = _history_rows(elements, feed)
-            if not passes_gate(elements, list(feed.fields), feed.name):
+            if not passes_gate(elements, list(feed.fields), feed.name, snapshot.last_updated, self.refusals(feed)):
                 return silver.create(rows.schema, partition_by="snapshot_date")
             same_snapshot = F.col("last_updated") == snapshot.last_updated
             return silver.append_new(rows, [*feed.fields, "last_updated"], "snapshot_date", within=same_snapshot)
 
     def load_gold(self, feed: BikeFeed) -> Table:
         """Merge the newest snapshot in the feed's history into its current state."""
-        # The last day's partition comes last but one if there is a stamp too far off to have a date.
-        self._update_gold(feed, newest(self.silver(feed).read_last_partitions(2), "last_updated"))
+        self._update_gold(feed, newest(_last_days(self.silver(feed)), "last_updated"))
         return self.gold(feed)
 
     def backfill(self) -> None:
         """Rebuild every feed's history from all of bronze, and bring its current state in line with that."""
 
         def backfill_feed(feed: BikeFeed) -> None:
-            self._update_gold(feed, self._rebuild_silver(feed, as_landed(self.bronze, BIKES)).read())
+            self._update_gold(feed, self._rebuild_silver(feed, self.bronze.section("type", feed.name).read()).read())
 
         in_parallel(self.spark, backfill_feed, BIKES.feeds)
 
@@ -118,15 +161,21 @@ class BikeJob:
         A merge keeps the newest row of each key, so all earlier snapshots go in as one batch
         and the table is written twice, however many there are.
         """
-        rows = accepted_snapshots(files, feed)
+        with transient_scratch(self.spark):
+            rows = accepted_snapshots(files, feed, refusals=self.refusals(feed))
 
-        def merge_all() -> None:
-            for batch in split_off_newest(rows, "last_updated"):
-                self._merge(feed, batch)
+            def merge_all() -> None:
+                for batch in split_off_newest(rows, "last_updated"):
+                    self._merge(feed, batch)
 
-        together(self.spark, merge_all, lambda: self._keep_keyless(feed, rows))
+            together(self.spark, merge_all, lambda: self._keep_keyless(feed, rows))
         return self.gold(feed)
 
+    def station_board(self) -> DataFrame:
+        """Every station with its place, counts and state, from the stored gold tables alone."""
+        feeds = STATION_STATUS, STATION_INFORMATION
+        return stations.board(*(drop_null_keys(self.gold(feed).read(), feed.key) for feed in feeds))
+
     def summary(self) -> DataFrame:
         """Per feed: the rows in bronze and silver, the keys in gold, and those that its last snapshot missed."""
         parts = [self.bronze.read().selectExpr("type AS feed", "true AS in_bronze")]
@@ -151,8 +200,9 @@ class BikeJob:
         )
 
     def _rebuild_silver(self, feed: BikeFeed, files: DataFrame) -> Table:
-        rows = _history_rows(accepted_snapshots(files, feed), feed)
-        return self.silver(feed).overwrite(rows.hint("rebalance", "snapshot_date"), partition_by="snapshot_date")
+        with transient_scratch(self.spark):
+            rows = _history_rows(accepted_snapshots(files, feed, refusals=self.refusals(feed)), feed)
+            return self.silver(feed).overwrite(rows.hint("rebalance", "snapshot_date"), partition_by="snapshot_date")
 
     def _update_gold(self, feed: BikeFeed, rows: DataFrame) -> None:
         together(self.spark, lambda: self._merge(feed, rows), lambda: self._keep_keyless(feed, rows))
@@ -166,8 +216,13 @@ class BikeJob:
     def _keep_keyless(self, feed: BikeFeed, rows: DataFrame) -> None:
         if feed.gold_needs_key:
             keyless = rows.where(F.isnull(feed.key)).select(*feed.fields, "last_updated").distinct()
-            recent = F.col("last_updated") >= keyless.agg(F.min("last_updated")).scalar()
-            self.keyless(feed).append_new(keyless, keyless.columns, within=recent)
+            dated = keyless.withColumn("snapshot_month", utc_month(from_epoch(F.col("last_updated"))))
+            self.keyless(feed).append_new(dated, keyless.columns, "snapshot_month")
+
+
+def _last_days(table: Table) -> DataFrame:
+    """The rows among which the newest snapshot is: the last day's, and any with a stamp too far off to have a date."""
+    return table.read_last_partitions(2)
 
 
 def _history_rows(elements: DataFrame, feed: BikeFeed) -> DataFrame:

@@ -8,39 +8,45 @@ from pyspark.sql import functions as F
 from strata.functions.times import zone_date
 from strata.operators.joins import union_all
 from strata.plans import LOAD_ZONE
-from strata.plans.bikes.feeds import BIKES, POLL_SECONDS
+from strata.plans.bikes.feeds import BIKES, POLL_SECONDS, BikeFeed
 from strata.plans.snapshot_loads import MIN_SNAPSHOT_ROWS
 
 
 def snapshot_report(files: DataFrame) -> DataFrame:
     """Per snapshot: its files, elements and distinct rows, its null and conflicting keys, and the gate's verdict."""
     snapshot = ["feed", "last_updated"]
-    sizes = (
-        BIKES.inspect(files)
-        .where("reason IS NULL")
-        .select(*snapshot, "file_path", "elements")
-        .distinct()
-        .select(*snapshot, F.lit(1).alias("files"), "elements")
-    )
-    rows = union_all(
-        BIKES.elements(BIKES.files_of(files, feed), feed, keep=["feed"]).withColumnRenamed(feed.key, "key")
-        for feed in BIKES.feeds
-    )
-    keys = rows.drop("file_path", "position").distinct().groupBy(*snapshot, "key").agg(F.count("*").alias("versions"))
     return (
-        union_all([sizes, keys])
+        union_all(_distinct_entries(files, feed) for feed in BIKES.feeds)
+        .groupBy(*snapshot, "key")
+        .agg(F.expr("count(size) AS files"), F.expr("sum(size) AS size"), F.expr("count_if(size IS NULL) AS versions"))
         .groupBy(*snapshot)
         .agg(
             F.expr("sum(files) AS files"),
-            F.expr("sum(elements) AS elements"),
-            F.expr("coalesce(sum(versions), 0) AS distinct_rows"),
-            F.expr("coalesce(sum(versions) FILTER (WHERE key IS NULL), 0) AS null_keys"),
+            F.expr("sum(size) AS elements"),
+            F.expr("sum(versions) AS distinct_rows"),
+            F.expr("sum(versions) FILTER (WHERE key IS NULL) AS null_keys"),
             F.expr("count_if(key IS NOT NULL AND versions > 1) AS conflicting_keys"),
         )
         .withColumn("passed", F.col("distinct_rows") >= MIN_SNAPSHOT_ROWS)
     )
 
 
+def _distinct_entries(files: DataFrame, feed: BikeFeed) -> DataFrame:
+    """From one parse: a row per readable file with its ``size``, and one per distinct element with its ``key``."""
+    envelopes = BIKES.envelopes(BIKES.files_of(files, feed), feed)
+    # A null is put before each list, and stands for the file itself.
+    entries = envelopes.selectExpr(
+        "last_updated",
+        "file_path",
+        "coalesce(array_size(data), 0) AS size",
+        "posexplode(concat(array(NULL), coalesce(data, array()))) AS (place, element)",
+    )
+    typed = (field.column(f"element.{name}", name) for name, field in feed.fields.items())
+    file = F.expr("IF(place = 0, struct(file_path, size), NULL) AS file")
+    distinct = entries.where("place = 0 OR element IS NOT NULL").select("last_updated", file, *typed).distinct()
+    return distinct.select(F.lit(feed.name).alias("feed"), "last_updated", F.col(feed.key).alias("key"), "file.size")
+
+
 def daily_freshness(files: DataFrame, zone: str = LOAD_ZONE, allowed_lag: int = POLL_SECONDS) -> DataFrame:
     """Per feed and local date of landing: the files, the unreadable ones, the late ones and the greatest lag."""
     lags = BIKES.inspect(files).select(

@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from strata.plans import RUN_DATE
-from strata.plans.bikes import forecast, monitoring, stations, vehicles
+from strata.plans.bikes import fares, forecast, monitoring, stations, vehicles
 from strata.plans.bikes.feeds import (
     BIKE_FILES,
     BIKE_STATUS,
@@ -19,10 +19,10 @@ from strata.plans.bikes.feeds import (
     BikeFeed,
     current_state,
 )
-from strata.plans.bikes.job import BikeJob
+from strata.plans.bikes.job import BRONZE_LOADS, BikeJob
 from strata.plans.drift import field_drift
 from strata.plans.snapshot_loads import split_at_day
-from strata.runtime import together
+from strata.runtime import in_parallel, together
 from strata.sources.warehouse import Warehouse
 
 PAST_MOMENT = dt.datetime(2025, 3, 10, 6, tzinfo=dt.UTC)
@@ -31,7 +31,7 @@ CAPACITY_TRACKED_SINCE = dt.datetime(2025, 3, 6, tzinfo=dt.UTC)
 
 
 def _files(spark: SparkSession, data_dir: str) -> DataFrame:
-    return BIKE_FILES.read_for_parsing(spark, data_dir)
+    return BIKE_FILES.read(spark, data_dir)
 
 
 def _new_job(spark: SparkSession) -> BikeJob:
@@ -53,6 +53,19 @@ def bike_feeds_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     return bronze.select("file_path", "type", "last_updated", "ttl", "version", "last_updated_ts", "elements")
 
 
+def bike_feeds_side_by_side(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load each feed into the shared bronze table and quarantine at the same time; returns what became of the files."""
+    job, files = _new_job(spark), _files(spark, data_dir)
+    in_parallel(spark, lambda load: job.load_bronze(files, load), BRONZE_LOADS)
+    return job.outcomes()
+
+
+def bronze_pricing_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The history of per-minute fare tiers, asked by name from the nested data of the stored bronze table."""
+    _new_job(spark).load_bronze(_files(spark, data_dir)).read(view="bike_feeds")
+    return fares.pricing_tiers(spark.table("bike_feeds"))
+
+
 def bike_status_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest snapshot of free-standing vehicles, as stored in silver."""
     return _silver(spark, data_dir, BIKE_STATUS)
@@ -132,7 +145,7 @@ def snapshot_row_gate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feed_field_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fields that each feed's elements carry and since when, found without a schema."""
-    return field_drift(BIKES, BIKE_FILES.read(spark, data_dir))
+    return field_drift(BIKES, _files(spark, data_dir))
 
 
 def feed_daily_freshness(spark: SparkSession, data_dir: str) -> DataFrame:

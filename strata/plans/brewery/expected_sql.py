@@ -62,6 +62,12 @@ SELECT country, count(*) AS total,
        DATE '2025-03-10' AS dat_ref_carga
 FROM history WHERE date_ref_carga = (SELECT max(date_ref_carga) FROM history) GROUP BY country"""
 
+CELLS_OF_ALL_TYPES = f"""
+WITH {_HISTORY}, newest AS (SELECT * FROM history WHERE date_ref_carga = (SELECT max(date_ref_carga) FROM history))
+SELECT country, kind AS brewery_type, count(*) FILTER (newest.brewery_type IS NOT DISTINCT FROM kind) AS listings,
+       count(*) AS total
+FROM newest, (SELECT DISTINCT brewery_type AS kind FROM newest) GROUP BY country, kind"""
+
 LISTINGS_PER_COUNTRY = f"WITH {_HISTORY} SELECT country, count(*) AS listings FROM history GROUP BY country"
 
 DISTINCT_COUNTRIES = f"WITH {_HISTORY} SELECT DISTINCT country FROM history"

@@ -11,13 +11,23 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.names import require_known
 from strata.operators.quality import drop_null_keys
-from strata.plans.brewery.listings import RAW_FIELDS, RAW_SCHEMA, RECENCY, accepted, check_runs, clean, types_by_country
-from strata.runtime import cached, empty_frame, materialize, together
+from strata.plans.brewery.listings import (
+    RAW_FIELDS,
+    RAW_SCHEMA,
+    RECENCY,
+    accepted,
+    all_types_by_country,
+    check_runs,
+    clean,
+    types_by_country,
+)
+from strata.runtime import cached, empty_frame, in_parallel, together
 from strata.sources.json_pages import read_pages, write_pages
 from strata.sources.storage import Storage
 from strata.sources.table import Table
@@ -53,30 +63,39 @@ class BreweryJob:
     def __init__(self, warehouse: Warehouse):
         self.spark = warehouse.spark
         self.checks = warehouse.table("silver", "brewery_run_checks")
+        self.deliveries = warehouse.table("silver", "brewery_deliveries")
         self.history = warehouse.table("silver", "brewery_daily")
         self.current = warehouse.table("silver", "brewery")
         self.keyless = warehouse.table("silver", "brewery_keyless")
         self.gold = warehouse.table("gold", "brewery_types_by_country")
+        self.open_gold = warehouse.table("gold", "brewery_all_types_by_country")
 
     def run(self, landing: str, until: dt.date | None = None) -> None:
-        """Load the last landed day and publish gold as of it, after catching up on the days since gold last was.
+        """Load every day that has files which no finished run has seen, and publish gold as of the last landed day.
 
-        The backlog goes in as one batch, which ends like loading day by day but rewrites the current table once.
-        Days after ``until`` are left for a later run.
+        A day is told by the number and the bytes of its files, so a day or a run that lands late is found however old
+        it is, without reading the others. The backlog goes in as one batch, which ends like loading day by day but
+        rewrites the current table once. Days after ``until`` are left for a later run.
         """
         days = [day for day in landed_days(self.spark, landing) if until is None or day <= until]
         if not days:
             return
-        published = self.gold.read().agg(F.max("dat_ref_carga")).first()[0] if self.gold.exists() else None
-        if backlog := [day for day in days[:-1] if published is None or day >= published]:
-            self.load_silver(read_landing(self.spark, landing, backlog))
-        for stage in STAGES:
-            self.run_stage(stage, days[-1], landing)
+        storage = Storage(self.spark, landing)
+        landed = in_parallel(self.spark, lambda day: (day, *storage.usage(f"{landing}/{_DAY_FOLDER}{day}")), days)
+        seen = set(map(tuple, self.deliveries.read().collect())) if self.deliveries.exists() else set()
+        if new := [delivery for delivery in landed if delivery not in seen]:
+            *backlog, last = (day for day, *_ in new)
+            if backlog:
+                self.load_silver(read_landing(self.spark, landing, backlog))
+            self.run_stage("silver", last, landing)
+            noted = pa.table(list(map(pa.array, zip(*new))), ["load_date", "files", "bytes"])
+            self.deliveries.append(self.spark.createDataFrame(noted).coalesce(1))
+        self.run_stage("gold", days[-1])
 
     def run_stage(self, stage: str, load_date: dt.date, landing: str | None = None) -> None:
         """Run one stage for one day by name. Only the silver stage takes the ``landing`` folder."""
         if require_known("stage", stage, STAGES) == "gold":
-            self.publish_gold(self.history.read(), load_date)
+            self.publish_gold(self.history.read().where(F.col("date_ref_carga") <= load_date), load_date)
         elif landing is None:
             raise ValueError("The silver stage needs the landing folder")
         else:
@@ -106,16 +125,13 @@ class BreweryJob:
 
         ``listings`` must hold all runs of its days, whose earlier outcomes are replaced.
         """
-        runs = materialize(check_runs(listings, check_totals=check_totals), "brewery-runs")
-        rows, _ = together(
-            self.spark, lambda: accepted(listings, runs), lambda: self.checks.replace_partitions(runs, "load_date")
-        )
-        return rows
+        self.checks.replace_partitions(check_runs(listings, check_totals=check_totals), "load_date")
+        days = [day for (day,) in listings.select("load_date").distinct().collect()]
+        return accepted(listings, self.checks.read_partitions(days))
 
     def append_history(self, batch: DataFrame) -> Table:
         """Append cleaned rows to the daily history, leaving out those that an earlier attempt wrote."""
-        same_days = F.col("date_ref_carga") >= batch.agg(F.min("date_ref_carga")).scalar()
-        return self.history.append_new(batch, ["run_id", "id"], "date_ref_carga", within=same_days)
+        return self.history.append_new(batch, ["run_id", "id"], "date_ref_carga")
 
     def upsert_current(self, batch: DataFrame) -> Table:
         """Merge cleaned rows into the current table; the most recent row of each id wins, whenever it comes."""
@@ -123,12 +139,16 @@ class BreweryJob:
 
     def keep_keyless(self, batch: DataFrame) -> Table:
         """Keep the cleaned rows that have no id in a side table."""
-        return self.keyless.append_new(batch.where("id IS NULL"), "run_id")
+        return self.keyless.append_new(batch.where("id IS NULL"), "run_id", "date_ref_carga")
 
     def publish_gold(self, history: DataFrame, run_date: dt.date) -> Table:
         """Replace the counts by country and type."""
         return self.gold.overwrite(types_by_country(history, run_date), partition_by="dat_ref_carga")
 
+    def publish_open_gold(self, history: DataFrame, run_date: dt.date) -> Table:
+        """Replace the counts by country that have a column for every type in the data, so columns come and go."""
+        return self.open_gold.overwrite(all_types_by_country(history, run_date), partition_by="dat_ref_carga")
+
     def run_log(self) -> DataFrame:
         """Per run: its size, its outcome, and how many ids it inserted into or updated in the current table."""
         if not self.history.exists():

@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 
 from strata.functions.geo import MAX_LATITUDE, MAX_LONGITUDE, coordinate
 from strata.functions.text import digits_only, join_parts, tidy_code, tidy_name
-from strata.operators.aggregates import pivot_count
+from strata.operators.aggregates import open_pivot_count, pivot_count
 from strata.operators.components import connected_groups
 from strata.operators.joins import lookup
-from strata.operators.quality import drop_null_keys, drop_refused
+from strata.operators.quality import drop_null_keys, log_findings
 from strata.operators.snapshots import before_newest, changes, last_per_key, newest
 from strata.runtime import materialize
 from strata.sources.inputs import InputTable
@@ -63,9 +63,10 @@ def check_runs(listings: DataFrame, *, check_totals: bool = False) -> DataFrame:
 
 
 def accepted(listings: DataFrame, runs: DataFrame) -> DataFrame:
-    """The listings of the runs that passed :func:`check_runs`; the other runs are logged."""
+    """The listings of the runs that passed, given the stored result of :func:`check_runs`; refusals are logged."""
     refused = runs.where("outcome != 'loaded'").select("run_id", "outcome", "landed_rows", "announced_total")
-    return drop_refused(listings, refused, "run_id", "Refused brewery run %s as %s: %s rows landed, %s announced")
+    log_findings(refused, "Refused brewery run %s as %s: %s rows landed, %s announced")
+    return lookup(listings, refused.select("run_id"), "run_id", "left_anti")
 
 
 def clean(listings: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
@@ -90,7 +91,7 @@ def clean(listings: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
 
 def history_rows(listings: DataFrame) -> DataFrame:
     """The cleaned listings of the runs in which no id repeats."""
-    return clean(accepted(listings, check_runs(listings)))
+    return clean(accepted(listings, materialize(check_runs(listings), "brewery-runs")))
 
 
 def current_rows(history: DataFrame) -> DataFrame:
@@ -125,6 +126,12 @@ def types_by_country(history: DataFrame, run_date: dt.date) -> DataFrame:
     return counts.withColumn("dat_ref_carga", F.lit(run_date))
 
 
+def all_types_by_country(history: DataFrame, run_date: dt.date) -> DataFrame:
+    """Like :func:`types_by_country`, but with a column for every type that the newest load has, known or not."""
+    counts = open_pivot_count(newest(history, "date_ref_carga"), "country", "brewery_type")
+    return counts.withColumn("dat_ref_carga", F.lit(run_date))
+
+
 def same_business_groups(breweries: DataFrame) -> DataFrame:
     """Group the ids that a chain of shared phone numbers and web sites connects: ``id, group_id, group_size``."""
     phone, site = digits_only("phone"), tidy_code("website_url")

@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from strata.operators.aggregates import pivot_cells
 from strata.operators.joins import lookup
 from strata.operators.quality import log_findings, reconcile
 from strata.plans import RUN_DATE
@@ -77,6 +78,12 @@ def brewery_types_by_country(spark: SparkSession, data_dir: str, run_date: dt.da
     return gold.read().orderBy(F.desc("total"), "country")
 
 
+def brewery_open_pivot(spark: SparkSession, data_dir: str, run_date: dt.date = RUN_DATE) -> DataFrame:
+    """The cells of the gold table that has a column for every brewery type in the data: a row per country and type."""
+    gold = _new_job(spark).publish_open_gold(history_rows(LISTINGS.read(spark, data_dir)), run_date)
+    return pivot_cells(gold.read(), "brewery_type", "listings").select("country", "brewery_type", "listings", "total")
+
+
 def breweries_per_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of the daily history per country, asked in SQL by the table's name."""
     history_rows(LISTINGS.read(spark, data_dir)).createOrReplaceTempView("brewery_daily")

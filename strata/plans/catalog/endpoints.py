@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field, replace
+
 from strata.functions.typed import as_bigint, as_double
 from strata.sources.envelopes import Feed, Field, Provider
-from strata.sources.inputs import FileTable
+from strata.sources.inputs import InputTable
 
-CATALOG_FILES = FileTable("film_catalog_files", "file_path string, endpoint string, landed_at timestamp, body string")
+CATALOG_FILES = InputTable("film_catalog_files", "file_path string, endpoint string, landed_at timestamp, body string")
 
 # Fields that hold the urls of other entries: a list of them, or a single one. All other fields are plain text.
 LINK_LISTS = ("people", "species", "locations", "vehicles", "residents", "films")
@@ -23,6 +26,28 @@ ENDPOINT_FIELDS = {
 }
 
 
+@dataclass(frozen=True)
+class Endpoint(Feed):
+    """An endpoint, and one silver table that is kept from it.
+
+    Attributes:
+        table: The name of the table; by default that of the endpoint.
+        rename: The names under which it stores some of the ``fields``.
+        drop: The envelope's fields that it leaves out. ``last_updated`` always stays.
+        keys: The stored columns that it is upserted on.
+    """
+
+    table: str | None = None
+    rename: Mapping[str, str] = field(default_factory=dict)
+    drop: Sequence[str] = ("type", "ttl", "version")
+    keys: Sequence[str] = ("id",)
+
+    @property
+    def table_name(self) -> str:
+        """The name of the table, without its source's prefix."""
+        return self.table or self.name
+
+
 def _field(name: str) -> Field:
     return Field(shape="array<string>" if name in LINK_LISTS else "string")
 
@@ -31,7 +56,17 @@ CATALOG = Provider(
     feed_column="endpoint",
     header={"type": Field(), "ttl": Field(as_bigint), "version": Field(as_double), "last_updated": Field(as_double)},
     feeds=[
-        Feed(name=endpoint, key="id", fields={name: _field(name) for name in names.split()})
+        Endpoint(name=endpoint, key="id", fields={name: _field(name) for name in names.split()})
         for endpoint, names in ENDPOINT_FIELDS.items()
     ],
 )
+
+# A further table of the films endpoint: every score that each film has had.
+FILM_SCORES = replace(
+    CATALOG.feed("films"),
+    table="film_scores",
+    fields=dict.fromkeys(["id", "title", "rt_score", "Age Rating"], Field()),
+    rename={"title": "film_title", "rt_score": "score", "Age Rating": "age_rating"},
+    drop=("type", "ttl"),
+    keys=("id", "score"),
+)

@@ -123,3 +123,19 @@ edges AS (
 SELECT member AS url, label AS group_url, count(*) OVER (PARTITION BY label) AS group_size FROM labelled"""
 
 FIELD_DRIFT = field_tallies(_FILES, "endpoint", f"endpoint IN {tuple(_FIELDS)}")
+
+FILM_SCORE_HISTORY = f"""
+WITH {_FILES},
+listed AS (
+    SELECT e ->> 'id' AS id, e ->> 'rt_score' AS score, e ->> 'title' AS film_title, e ->> 'Age Rating' AS age_rating,
+           {typed("(envelope ->> 'version')", "double")} AS version, elements.last_updated, file_path, place
+    FROM elements JOIN readable USING (file_path) WHERE elements.endpoint = 'films' AND (e ->> 'id') IS NOT NULL
+),
+accepted AS (
+    SELECT * FROM listed WHERE last_updated IN (
+        SELECT last_updated FROM (SELECT DISTINCT * EXCLUDE (file_path, place) FROM listed)
+        GROUP BY last_updated HAVING count(*) >= 2)
+)
+SELECT DISTINCT * EXCLUDE (file_path, place) FROM accepted
+QUALIFY score IS NULL
+     OR row_number() OVER (PARTITION BY id, score ORDER BY last_updated DESC, file_path DESC, place DESC) = 1"""

@@ -18,18 +18,11 @@ from strata.operators.aggregates import summarize_each
 from strata.operators.joins import union_all
 from strata.operators.quality import drop_null_keys
 from strata.operators.snapshots import split_off_newest
-from strata.plans.catalog.endpoints import CATALOG
-from strata.plans.snapshot_loads import (
-    accept_snapshots,
-    append_to_bronze,
-    as_landed,
-    inspected,
-    newest_snapshot,
-    passes_gate,
-    set_aside,
-)
-from strata.runtime import cached, in_parallel, together
-from strata.sources.envelopes import LISTING_ORDER, Feed
+from strata.plans.catalog.endpoints import CATALOG, Endpoint
+from strata.plans.catalog.links import ENTRY_COLUMNS
+from strata.plans.snapshot_loads import accept_snapshots, append_to_bronze, parsed, passes_gate, set_aside
+from strata.runtime import cached, in_parallel, together, transient_scratch
+from strata.sources.envelopes import LISTING_ORDER
 from strata.sources.table import Table
 from strata.sources.warehouse import Warehouse
 
@@ -38,23 +31,31 @@ STAGES = ("bronze", "silver")
 # Silver columns that say when and by which runs a row was written, rather than what the source said.
 AUDIT_COLUMNS = ("processed_at", "first_run", "last_run")
 
+# A file name holds only so much of an envelope's type, however it is escaped; ``declared_type`` has all of it.
+_TYPE_FOLDER_CHARACTERS = 60
+
 
 class CatalogJob:
-    """The stages of the catalogue job on one warehouse."""
+    """The catalogue job's stages on one warehouse. ``tables`` configures silver; an endpoint may have several."""
 
-    def __init__(self, warehouse: Warehouse):
+    def __init__(self, warehouse: Warehouse, tables: Sequence[Endpoint] = CATALOG.feeds):
+        self.tables = tables
         self.spark = warehouse.spark
         self.warehouse = warehouse
         self.quarantine = warehouse.table("bronze", "catalog_quarantine")
         self.run_log = warehouse.table("silver", "catalog_runs")
 
-    def bronze(self, endpoint: Feed) -> Table:
+    def bronze(self, endpoint: Endpoint) -> Table:
         """An endpoint's readable files."""
         return self.warehouse.table("bronze", f"catalog_{endpoint.name}")
 
-    def silver(self, endpoint: Feed) -> Table:
+    def silver(self, endpoint: Endpoint) -> Table:
         """An endpoint's current rows."""
-        return self.warehouse.table("silver", f"catalog_{endpoint.name}")
+        return self.warehouse.table("silver", f"catalog_{endpoint.table_name}")
+
+    def refusals(self, endpoint: Endpoint) -> Table:
+        """The snapshots that were too small to be upserted into an endpoint's table."""
+        return self.warehouse.table("silver", "catalog_refusals").section("table_name", endpoint.table_name)
 
     def run(self, files: DataFrame, run: int) -> None:
         """One scheduled run over newly landed files."""
@@ -75,31 +76,43 @@ class CatalogJob:
         """Run one stage of one endpoint by name. Only the bronze stage takes landed ``files``."""
         stage, endpoint = require_known("stage", stage, STAGES), CATALOG.feed(endpoint_name)
         if stage == "silver":
-            self.load_silver(endpoint, run)
+            for table in self.tables:
+                if table.name == endpoint.name:
+                    self.load_silver(table, run)
         elif files is None:
             raise ValueError("The bronze stage needs landed files")
         else:
-            self.load_bronze(CATALOG.files_of(files, endpoint), [endpoint])
+            self.load_bronze(files, endpoint)
 
-    def load_bronze(self, files: DataFrame, endpoints: Sequence[Feed] = CATALOG.feeds) -> list[Table]:
-        """Append each endpoint's readable files to its bronze table, and set all other files aside."""
-        with inspected(CATALOG, files) as load:
+    def load_bronze(self, files: DataFrame, only: Endpoint | None = None) -> list[Table]:
+        """Append each endpoint's readable files to its bronze table, and set all other files aside.
 
-            def append(endpoint: Feed) -> Table:
-                return append_to_bronze(self.bronze(endpoint), CATALOG, CATALOG.files_of(load, endpoint))
+        Given ``only`` one endpoint, it takes that one's files and may run at the same time as the others.
+        """
+        endpoints, quarantine = CATALOG.feeds, self.quarantine
+        if only:
+            files, endpoints, quarantine = CATALOG.files_of(files, only), [only], quarantine.section("load", only.name)
+        with parsed(CATALOG, files) as load:
+            types = {"declared_type": F.col("type"), "type": F.substring("type", 1, _TYPE_FOLDER_CHARACTERS)}
+
+            def append(endpoint: Endpoint) -> Table:
+                own = CATALOG.files_of(load, endpoint).withColumns(types)
+                return append_to_bronze(self.bronze(endpoint), own, CATALOG.nested_data([CATALOG.feed(endpoint.name)]))
 
             tables, _ = together(
                 self.spark,
                 lambda: in_parallel(self.spark, append, endpoints),
-                lambda: set_aside(self.quarantine, CATALOG, load),
+                lambda: set_aside(quarantine, CATALOG, load),
             )
         return tables
 
-    def load_silver(self, endpoint: Feed, run: int) -> Table:
+    def load_silver(self, endpoint: Endpoint, run: int) -> Table:
         """Upsert the newest snapshot in the endpoint's bronze table, unless it has too few rows."""
-        snapshot = newest_snapshot(CATALOG, endpoint, self.bronze(endpoint).read())
-        with cached(drop_null_keys(snapshot.elements, endpoint.key)) as rows:
-            if passes_gate(rows, list(endpoint.fields), endpoint.name):
+        # The last day's partition comes last but one if there is a stamp too far off to have a date.
+        last_days = self.bronze(endpoint).read_last_partitions(2)
+        stamp = last_days.agg(F.max("last_updated")).first()[0]
+        with cached(_rows(endpoint, last_days.where(F.col("last_updated") == F.lit(stamp)))) as rows:
+            if passes_gate(rows, _content(rows), endpoint.table_name, stamp, self.refusals(endpoint)):
                 self._upsert(endpoint, rows, run)
         return self.silver(endpoint)
 
@@ -107,23 +120,30 @@ class CatalogJob:
         """Upsert every snapshot in bronze, those that no run found to be the newest included."""
         last_run = self.next_run() - 1
 
-        def backfill_endpoint(endpoint: Feed) -> None:
-            self.backfill_silver(endpoint, as_landed(self.bronze(endpoint), CATALOG), last_run)
+        def backfill_endpoint(endpoint: Endpoint) -> None:
+            self.backfill_silver(endpoint, self.bronze(endpoint).read(), last_run)
 
-        in_parallel(self.spark, backfill_endpoint, [feed for feed in CATALOG.feeds if self.bronze(feed).exists()])
+        in_parallel(self.spark, backfill_endpoint, [table for table in self.tables if self.bronze(table).exists()])
 
-    def backfill_silver(self, endpoint: Feed, files: DataFrame, run: int = 1) -> Table:
+    def backfill_silver(self, endpoint: Endpoint, files: DataFrame, run: int = 1) -> Table:
         """Bring the endpoint's current rows to where upserting every snapshot, oldest first, would leave them.
 
         An upsert keeps the newest row of each id, so all earlier snapshots go in as one batch
         and the table is written twice, however many there are.
         """
-        rows = drop_null_keys(CATALOG.elements(CATALOG.files_of(files, endpoint), endpoint), endpoint.key)
-        for batch in split_off_newest(accept_snapshots(rows, list(endpoint.fields), endpoint.name), "last_updated"):
-            self._upsert(endpoint, batch, run)
+        rows, refusals = _rows(endpoint, CATALOG.files_of(files, endpoint)), self.refusals(endpoint)
+        with transient_scratch(self.spark):
+            rows = accept_snapshots(rows, _content(rows), endpoint.table_name, refusals=refusals)
+            for batch in split_off_newest(rows, "last_updated"):
+                self._upsert(endpoint, batch, run)
         return self.silver(endpoint)
 
-    def _upsert(self, endpoint: Feed, rows: DataFrame, run: int) -> Table:
+    def entries(self) -> DataFrame:
+        """What the analyses in :mod:`strata.plans.catalog.links` take, from the five stored silver tables alone."""
+        tables = (self.silver(feed).read().withColumn("endpoint", F.lit(feed.name)) for feed in CATALOG.feeds)
+        return union_all(tables).select(*ENTRY_COLUMNS)
+
+    def _upsert(self, endpoint: Endpoint, rows: DataFrame, run: int) -> Table:
         stamp = from_epoch(F.col("last_updated"))
         batch = rows.withColumns(
             {
@@ -134,15 +154,14 @@ class CatalogJob:
                 "last_run": F.lit(run),
             }
         )
-        update = [column for column in batch.columns if column not in (endpoint.key, "first_run", *LISTING_ORDER)]
-        return self.silver(endpoint).upsert(
-            batch, endpoint.key, update=update, version=["last_updated"], tiebreak=LISTING_ORDER
-        )
+        update = [column for column in batch.columns if column not in (*endpoint.keys, "first_run", *LISTING_ORDER)]
+        rules = {"update": update, "version": ["last_updated"], "tiebreak": LISTING_ORDER, "volatile": AUDIT_COLUMNS}
+        return self.silver(endpoint).upsert(batch, endpoint.keys, **rules)
 
     def _log_run(self, run: int) -> None:
         """Count what the run did from the marks it left in the tables, so a resumed run counts the same."""
 
-        def stored_rows(endpoint: Feed) -> DataFrame:
+        def stored_rows(endpoint: Endpoint) -> DataFrame:
             bronze, silver = self.bronze(endpoint), self.silver(endpoint)
             rows = bronze.read().selectExpr("true AS in_bronze", "int(NULL) AS first_run", "int(NULL) AS last_run")
             return union_all([rows, silver.read().select("first_run", "last_run")]) if silver.exists() else rows
@@ -157,3 +176,14 @@ class CatalogJob:
             F.expr("count(first_run) AS silver_rows"),
         )
         self.run_log.append_new(entries.drop("row_count"), ["endpoint", "run"])
+
+
+def _rows(endpoint: Endpoint, files: DataFrame) -> DataFrame:
+    """The elements that have an id, with the columns and the names that the endpoint's table is configured to have."""
+    header = [name for name in CATALOG.header if name not in (*endpoint.drop, "last_updated")]
+    elements = drop_null_keys(CATALOG.elements(files, endpoint, keep=header), endpoint.key)
+    return elements.withColumnsRenamed(dict(endpoint.rename))
+
+
+def _content(rows: DataFrame) -> list[str]:
+    return [column for column in rows.columns if column not in LISTING_ORDER]

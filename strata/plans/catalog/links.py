@@ -15,6 +15,7 @@ from strata.runtime import materialize
 from strata.sources.envelopes import LISTING_ORDER, Feed
 
 FILM_MEMBERS = ("people", "species", "locations", "vehicles")
+ENTRY_COLUMNS = ("endpoint", "id", "url", "title", *LINK_LISTS, *SINGLE_LINKS)
 
 
 def current_entries(files: DataFrame) -> DataFrame:
@@ -30,9 +31,8 @@ def current_entries(files: DataFrame) -> DataFrame:
     order = ["last_updated", *LISTING_ORDER]
     snapshot = F.concat_ws(" at ", "endpoint", "last_updated").alias("snapshot")
     rows = elements.select("endpoint", snapshot, *map(where_configured, fields), *order)
-    accepted = accept_snapshots(rows, list(fields), "catalog", snapshot="snapshot")
-    linked = accepted.select("endpoint", "id", "url", "title", *LINK_LISTS, *SINGLE_LINKS, *order)
-    return materialize(last_per_key(linked, ["endpoint", "id"], order).drop(*order), "catalog-entries")
+    linked = accept_snapshots(rows, list(fields), "catalog", keep=[*ENTRY_COLUMNS, *order], snapshot="snapshot")
+    return materialize(last_per_key(linked, ["endpoint", "id"], order).select(*ENTRY_COLUMNS), "catalog-entries")
 
 
 def links(entries: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from strata.operators.joins import union_all
 from strata.operators.quality import drop_null_keys
 from strata.plans import RUN_DATE
 from strata.plans.catalog import links
-from strata.plans.catalog.endpoints import CATALOG, CATALOG_FILES
+from strata.plans.catalog.endpoints import CATALOG, CATALOG_FILES, FILM_SCORES
 from strata.plans.catalog.job import AUDIT_COLUMNS, CatalogJob
 from strata.plans.drift import field_drift
 from strata.plans.snapshot_loads import split_at_day
@@ -28,7 +28,7 @@ FILM_RATINGS = FlattenSpec(
 
 
 def _files(spark: SparkSession, data_dir: str) -> DataFrame:
-    return CATALOG_FILES.read_for_parsing(spark, data_dir)
+    return CATALOG_FILES.read(spark, data_dir)
 
 
 def _new_job(spark: SparkSession) -> CatalogJob:
@@ -44,7 +44,7 @@ def catalog_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the landed files into the five bronze tables; one row per stored envelope."""
     tables = _new_job(spark).load_bronze(_files(spark, data_dir))
     header = ["declared_type AS type", "ttl", "version", "last_updated", "last_updated_ts"]
-    return union_all(table.read() for table in tables).selectExpr("file_path", "type AS endpoint", *header, "elements")
+    return union_all(table.read() for table in tables).selectExpr("file_path", "endpoint", *header, "elements")
 
 
 def catalog_films_silver(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,6 +72,14 @@ def catalog_vehicles_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     return _silver(spark, data_dir, "vehicles")
 
 
+def catalog_silver_by_spec(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every score that each film has had: a further silver table, set up by configuration alone and fed from bronze."""
+    job = CatalogJob(Warehouse.scratch(spark, "catalog"), [FILM_SCORES])
+    job.run_stage("bronze", FILM_SCORES.name, _files(spark, data_dir))
+    job.backfill()
+    return job.silver(FILM_SCORES).read().select("id", "score", "film_title", "age_rating", "version", "last_updated")
+
+
 def catalog_end_to_end(spark: SparkSession, data_dir: str, run_date: dt.date = RUN_DATE) -> DataFrame:
     """Run the job over the files landed before ``run_date`` and again over the rest; returns the run log."""
     job = _new_job(spark)
@@ -93,7 +101,7 @@ def catalog_flatten_by_spec(
 
 def catalog_field_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fields that each endpoint's elements carry and since when, which shows what its configuration lacks."""
-    return field_drift(CATALOG, CATALOG_FILES.read(spark, data_dir))
+    return field_drift(CATALOG, _files(spark, data_dir))
 
 
 def catalog_link_check(spark: SparkSession, data_dir: str) -> DataFrame:

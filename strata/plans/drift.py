@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strata.operators.joins import lookup
+from strata.operators.quality import drop_copies
 from strata.runtime import materialize
 from strata.sources.envelopes import Provider
 
@@ -13,7 +14,7 @@ from strata.sources.envelopes import Provider
 def field_drift(provider: Provider, files: DataFrame) -> DataFrame:
     """Per feed and field name found in its elements: how often it is present, null or absent, and since when."""
     feed = provider.feed_column
-    members = provider.untyped_elements(files.dropDuplicates(["file_path"])).select(
+    members = provider.untyped_elements(drop_copies(files, "file_path")).select(
         feed, "last_updated", F.posexplode_outer("element").alias("place", "field", "value")
     )
     fields = members.groupBy(feed, "field").agg(

@@ -62,8 +62,12 @@ class Archive:
         self.report = warehouse.table("bronze", "landing_retention")
 
     def add(self, rows: DataFrame) -> None:
-        """Archive the result of :func:`archive_rows`, leaving out the files that are archived already."""
+        """Archive the result of :func:`archive_rows`, but for files that are archived or whose day has been removed."""
         dated = rows.withColumn("keep_until", F.date_add("file_date", "keep_days"))
+        if self.table.exists():
+            receipts = self.table.read().where("file IS NULL")
+            removed_until = receipts.agg(F.max("keep_until")).first()[0]
+            dated = dated.where(~(F.col("keep_until") <= F.lit(removed_until)).eqNullSafe(True))
         self.table.append_new(dated, ["source", "file"], partition_by="keep_until")
 
     def files(self) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strata.functions.geo import great_circle_meters, on_globe
-from strata.functions.times import HOUR, days_between, seconds_between
+from strata.functions.times import HOUR, days_between, seconds_between, utc_date
 from strata.operators.aggregates import pivot_count, with_share
 from strata.operators.medians import exact_median
 from strata.runtime import materialize, together
@@ -159,3 +159,34 @@ def delays_by_distance(
         F.expr("sum(late) AS late_shipments"),
         F.expr("sum(delay) / sum(shipments) AS mean_delay_days"),
     )
+
+
+def daily_backlog(orders: DataFrame, run_date: dt.date) -> DataFrame:
+    """Per day from the first purchase to ``run_date``: the orders bought and delivered, and those open and overdue.
+
+    Left out are orders that were called off, and those whose dates are missing or impossible. Each other order adds one
+    to a count on the day it enters a state and takes one off on the day it leaves, so none is repeated per day.
+    """
+    days = {"bought": PURCHASED, "arrived": DELIVERED, "promised": PROMISED}
+    dated = orders.select("order_status", *(utc_date(time).alias(name) for name, time in days.items()))
+    called_off = "order_status IN ('canceled', 'unavailable') OR order_status = 'delivered' AND arrived IS NULL"
+    counted = dated.where(f"bought <= coalesce(arrived, bought) AND ({called_off}) IS NOT TRUE")
+    overdue_from = "IF(promised IS NULL, NULL, least(greatest(bought, promised + 1), arrived))"
+    overdue_until = "IF(promised IS NULL, NULL, arrived)"
+    events = ["bought, 1, 0, 0", "arrived, 0, 1, 0", f"{overdue_from}, 0, 0, 1", f"{overdue_until}, 0, 0, -1"]
+    steps = counted.selectExpr(f"stack(4, {', '.join(events)}) AS (backlog_date, purchased, delivered, overdue)")
+    sums = [F.sum(name).alias(name) for name in ("purchased", "delivered", "overdue")]
+    per_day = materialize(steps.where(F.col("backlog_date") <= run_date).groupBy("backlog_date").agg(*sums), "backlog")
+    calendar = per_day.agg(F.min("backlog_date").alias("first")).select(
+        F.explode(F.sequence("first", F.lit(run_date))).alias("backlog_date")
+    )
+    # One row per calendar day is left, so the window needs no partitions.
+    return (
+        calendar.join(per_day, "backlog_date", "left")
+        .fillna(0)
+        .selectExpr(
+            "* EXCEPT (overdue)",
+            "sum(purchased - delivered) OVER (ORDER BY backlog_date) AS open_orders",
+            "sum(overdue) OVER (ORDER BY backlog_date) AS overdue_orders",
+        )
+    )

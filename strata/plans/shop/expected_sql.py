@@ -362,3 +362,50 @@ WITH reloaded AS (SELECT *, {_ORDER_MONTH} AS order_month FROM {_NEWEST_ORDERS}
 kept AS (FROM (SELECT *, {_ORDER_MONTH} AS order_month FROM {_PREVIOUS_ORDERS}) ANTI JOIN reloaded USING (order_month))
 SELECT order_month, dat_ref_carga, count(*) AS row_count, count(*) FILTER (order_status = 'delivered') AS delivered_rows
 FROM (FROM reloaded UNION ALL FROM kept) GROUP BY ALL"""
+
+DAILY_BACKLOG = f"""
+WITH counted AS (
+    SELECT order_purchase_timestamp::DATE AS bought, order_delivered_customer_date::DATE AS arrived,
+           order_estimated_delivery_date::DATE AS promised, coalesce(order_status, '') AS status
+    FROM {_once("orders")}
+    WHERE bought IS NOT NULL AND (arrived IS NULL OR bought <= arrived) AND status NOT IN ('canceled', 'unavailable')
+      AND NOT (status = 'delivered' AND arrived IS NULL)
+),
+days AS (SELECT unnest(generate_series(min(bought), DATE '2025-03-10', INTERVAL 1 DAY))::DATE AS day FROM counted)
+SELECT day AS backlog_date, count(*) FILTER (bought = day) AS purchased, count(*) FILTER (arrived = day) AS delivered,
+       count(*) FILTER (arrived IS NULL OR arrived > day) AS open_orders,
+       count(*) FILTER ((arrived IS NULL OR arrived > day) AND promised < day) AS overdue_orders
+FROM days JOIN counted ON bought <= day GROUP BY day"""
+
+ROW_FATES = f"""
+WITH fated AS (
+    SELECT 'shop_orders' AS table_name, NULL AS paid,
+           CASE WHEN order_status IS DISTINCT FROM 'delivered' THEN 'not_delivered'
+                WHEN coalesce(order_delivered_customer_date, '') = '' THEN 'missing'
+                WHEN coalesce(order_estimated_delivery_date, '') = '' THEN 'missing'
+                WHEN {typed("order_delivered_customer_date", "timestamp")} IS NULL THEN 'unreadable'
+                WHEN {typed("order_estimated_delivery_date", "timestamp")} IS NULL THEN 'unreadable'
+                ELSE 'counted' END AS fate
+    FROM {_raw("orders")}
+    UNION ALL
+    SELECT 'shop_payments', {typed("payment_value", "money")} AS paid,
+           CASE WHEN coalesce(payment_value, '') = '' THEN 'missing'
+                WHEN paid IS NULL THEN 'unreadable'
+                WHEN nullif(order_id, '') IN (
+                    SELECT order_id FROM {_SHIPMENTS} JOIN {_raw("sellers")} USING (seller_id) WHERE seller_id != '')
+                    THEN 'counted'
+                WHEN nullif(order_id, '') IN (SELECT order_id FROM {_raw("order_items")}) THEN 'no_seller'
+                ELSE 'no_items' END
+    FROM {_raw("payments")}
+),
+fates AS (
+    SELECT 'shop_orders' AS table_name, unnest(['not_delivered', 'missing', 'unreadable', 'counted']) AS fate,
+           (SELECT sum(ordens) FROM ({BAND_SHARES}))::DECIMAL(30,4) AS in_gold
+    UNION ALL
+    SELECT 'shop_payments', unnest(['missing', 'unreadable', 'no_items', 'no_seller', 'counted']),
+           (SELECT sum(total) FROM ({SELLER_PERFORMANCE}))::DECIMAL(30,4)
+)
+SELECT table_name, fate, count(fated.fate) AS row_count,
+       IF(table_name = 'shop_payments', coalesce(sum(paid), 0), NULL)::DECIMAL(30,4) AS amount,
+       IF(fate = 'counted', coalesce(in_gold, 0), NULL)::DECIMAL(30,4) AS gold_value
+FROM fates LEFT JOIN fated USING (table_name, fate) GROUP BY table_name, fate, in_gold"""

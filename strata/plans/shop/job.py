@@ -2,30 +2,28 @@
 
 Bronze holds each landed extract as text, silver its typed rows, and gold the delivery and seller
 tables. Stages hand data over only through these tables and always replace them, so a stopped run
-is resumed by running it again, from the start or from the stage that was next.
+is resumed by running it again, from the start or from the stage that was next. Bronze and silver tables
+are stamped with the day of their extract, so gold never mixes days.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import logging
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strata.names import require_known
 from strata.operators.aggregates import summarize_each
-from strata.operators.quality import QualityError, key_report, require_key
+from strata.operators.quality import require_filled, require_key
 from strata.operators.snapshots import newest
 from strata.plans.shop import delivery, sellers
 from strata.plans.shop.tables import ITEMS, LOAD, ORDERS, PAYMENTS, SELLERS, TABLES, shop_table
-from strata.runtime import in_parallel, materialize
+from strata.runtime import in_parallel
 from strata.sources.csv_extracts import find_extracts, read_extract
 from strata.sources.table import Table
 from strata.sources.warehouse import LAYERS, Warehouse
 
-log = logging.getLogger(__name__)
-
 GOLD_TABLES = ("delivery_time_table", "sellers_performance")
 
 # The column whose sum serves as a table's control total.
@@ -53,7 +51,8 @@ class ShopJob:
     def run_stage(self, stage: str, name: str | None = None, landing: str | None = None) -> None:
         """Run bronze over the ``landing`` folder, or write the silver or gold table of that ``name``."""
         if require_known("stage", stage, LAYERS) == "silver":
-            self.load_silver(name, self.warehouse.table("bronze", shop_table(name).name).read())
+            bronze = self.warehouse.table("bronze", shop_table(name).name)
+            self.load_silver(name, bronze.read(), bronze.layout().stamp)
         elif stage == "gold":
             self.load_gold(name)
         elif landing is None:
@@ -63,24 +62,24 @@ class ShopJob:
 
     def load_bronze(self, landing: str) -> list[Table]:
         """Replace the bronze table of every extract in the folder; an empty folder writes nothing."""
-        extracts = find_extracts(self.spark, landing)
+        extracts, day = find_extracts(self.spark, landing), self.run_date.isoformat()
 
         def load(name: str) -> Table:
-            rows = read_extract(self.spark, extracts[name]).withColumn(LOAD, F.lit(self.run_date.isoformat()))
-            return self.warehouse.save(rows, "bronze", name, partition_by=LOAD)
+            rows = read_extract(self.spark, extracts[name]).withColumn(LOAD, F.lit(day))
+            return self.warehouse.table("bronze", name).overwrite(rows, partition_by=LOAD, stamp=day)
 
         return in_parallel(self.spark, load, extracts)
 
-    def load_silver(self, name: str, bronze: DataFrame) -> Table:
-        """Replace a silver table with the typed rows of the newest load in ``bronze``."""
-        return self.warehouse.save(shop_table(name).typed(newest(bronze, LOAD)), "silver", name)
+    def load_silver(self, name: str, bronze: DataFrame, stamp: str | None = None) -> Table:
+        """Replace a silver table with the typed rows of the newest load in ``bronze``, whose day is ``stamp``."""
+        return self.warehouse.table("silver", name).overwrite(shop_table(name).typed(newest(bronze, LOAD)), stamp=stamp)
 
     def load_gold(self, name: str) -> Table:
-        """Replace a gold table from silver, provided that all of silver has been written."""
+        """Replace a gold table from silver, provided that all of silver has been written from this run's extracts."""
         require_known("gold table", name, GOLD_TABLES)
-        silver = {table: self.warehouse.table("silver", table) for table in TABLES}
-        if missing := [str(table) for table in silver.values() if not table.exists()]:
-            raise RuntimeError(f"Gold cannot start before these are written: {', '.join(missing)}")
+        silver, day = {table: self.warehouse.table("silver", table) for table in TABLES}, self.run_date.isoformat()
+        if behind := [str(table) for table in silver.values() if not table.exists() or table.layout().stamp != day]:
+            raise RuntimeError(f"Gold cannot start before these are written for {day}: {', '.join(behind)}")
         if name == "delivery_time_table":
             return self.publish_delivery_times(silver[ORDERS.name].read())
         return self.publish_sellers(*(silver[table.name].read() for table in (ORDERS, ITEMS, PAYMENTS, SELLERS)))
@@ -100,18 +99,13 @@ class ShopJob:
 
     def store_orders_with_payments(self, orders: DataFrame, payments: DataFrame) -> Table:
         """Report on the order ids of orders joined to payments, and replace their silver table unless one is null."""
-        joined = materialize(orders.join(payments, "order_id"), "orders-with-payments")
-        ids = key_report({"orders_with_payments": joined.select("order_id")}).first()
-        log.info("Joined %d rows: %d null and %d repeated order ids", ids.row_count, ids.null_count, ids.surplus_count)
-        if ids.null_count:
-            raise QualityError(f"{ids.null_count} joined row(s) have no order_id")
-        return self.warehouse.save(joined, "silver", "orders_with_payments")
+        table = self.warehouse.table("silver", "orders_with_payments")
+        return table.overwrite(orders.join(payments, "order_id"), check=lambda rows: require_filled(rows, "order_id"))
 
     def store_order_facts(self, facts: DataFrame) -> Table:
         """Replace the silver table of order facts, unless an ``order_id`` in them is null or repeated."""
-        staged = materialize(facts, "order-facts")
-        require_key(staged, "order_id")
-        return self.warehouse.save(staged, "silver", "order_facts")
+        table = self.warehouse.table("silver", "order_facts")
+        return table.overwrite(facts, check=lambda rows: require_key(rows, "order_id"))
 
     def summary(self) -> DataFrame:
         """Per stored table, its rows and its control total if it has one."""

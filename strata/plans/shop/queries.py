@@ -13,6 +13,7 @@ from strata.operators.quality import text_profile
 from strata.operators.snapshots import before_newest, changes, newest
 from strata.plans import RUN_DATE
 from strata.plans.shop import checks, delivery, models, reloads, sales, sellers
+from strata.plans.shop.audit import audit_layers
 from strata.plans.shop.delivery import APPROVED, DELIVERED, HANDED_OVER, PROMISED, PURCHASED
 from strata.plans.shop.job import ShopJob
 from strata.plans.shop.tables import (
@@ -124,6 +125,19 @@ def shop_end_to_end(spark: SparkSession, data_dir: str, run_date: dt.date = RUN_
     return job.summary()
 
 
+def shop_layer_audit(spark: SparkSession, data_dir: str, run_date: dt.date = RUN_DATE) -> DataFrame:
+    """Run the daily job and audit it; returns how many orders and payments reach gold, and why the others do not."""
+    job = _new_job(spark, run_date)
+    with _landed_extracts(spark, data_dir) as landing:
+        job.run(landing)
+    return audit_layers(job.warehouse).read().drop("expected_value")
+
+
+def order_backlog_daily(spark: SparkSession, data_dir: str, run_date: dt.date = RUN_DATE) -> DataFrame:
+    """Day by day, how many orders await delivery and how many of those are overdue."""
+    return delivery.daily_backlog(ORDERS.distinct_rows(spark, data_dir, PURCHASED, *_OUTCOME), run_date)
+
+
 def order_delivery_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     """The days between each order's promised and actual delivery."""
     return delivery.order_delays(ORDERS.rows(spark, data_dir, "customer_id", *_OUTCOME))
@@ -280,7 +294,7 @@ def late_delivery_model(spark: SparkSession, data_dir: str, cutoff: dt.datetime
     return models.late_delivery_scores(
         ORDERS.distinct_rows(spark, data_dir, "customer_id", PURCHASED, *_OUTCOME),
         CUSTOMERS.distinct_rows(spark, data_dir, "customer_id", "customer_state"),
-        ITEMS.rows(spark, data_dir, "order_id", "order_item_id", "seller_id"),
+        ITEMS.rows(spark, data_dir, "order_id", "seller_id"),
         SELLERS.distinct_rows(spark, data_dir, "seller_id", "seller_state"),
         cutoff,
     )

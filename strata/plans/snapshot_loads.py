@@ -7,15 +7,17 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
-from collections.abc import Mapping, Sequence
-from contextlib import AbstractContextManager
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from strata.operators.quality import QualityError, drop_refused, require_rows, uniform_batches
-from strata.runtime import cached, materialize
+from strata.functions.times import utc_date, utc_month
+from strata.operators.joins import lookup
+from strata.operators.quality import QualityError, drop_copies, fingerprint, log_findings, require_rows, uniform_batches
+from strata.runtime import cached, materialize, transient_scratch
 from strata.sources.envelopes import Feed, Field, Provider
 from strata.sources.table import Table
 
@@ -24,33 +26,41 @@ log = logging.getLogger(__name__)
 # A source that is failing tends to answer with a single placeholder element.
 MIN_SNAPSHOT_ROWS = 2
 
+# The section of a quarantine, beside one per known feed, for the files of all others.
+UNKNOWN_FEEDS = "unknown"
 
-def inspected(provider: Provider, files: DataFrame) -> AbstractContextManager[DataFrame]:
-    """The files of a load with their header and verdict, parsed once for all the tables that they go to."""
-    return cached(provider.inspect(files))
+_TOO_FEW = f"fewer than {MIN_SNAPSHOT_ROWS} distinct rows"
 
 
-def append_to_bronze(bronze: Table, provider: Provider, files: DataFrame) -> Table:
-    """Append each loadable :func:`inspected` file that ``bronze`` does not hold yet, with its feed as ``type``.
+@contextmanager
+def parsed(provider: Provider, files: DataFrame) -> Iterator[DataFrame]:
+    """The distinct files of a load with their content and verdict, parsed once for all the tables that they go to."""
+    with transient_scratch(files.sparkSession), cached(provider.parse(drop_copies(files, "file_path"))) as load:
+        yield load
 
-    ``body`` keeps the envelope and its data as delivered, so fields that a source adds later are never lost.
+
+def append_to_bronze(bronze: Table, files: DataFrame, data: Column) -> Table:
+    """Append each loadable :func:`parsed` file that ``bronze`` does not hold yet, by ``type`` and day of its snapshot.
+
+    ``data`` offers the known fields by name, as text. ``body`` keeps the file as delivered, so fields that a source
+    adds later are never lost. A file that comes again has the stamp it had before, so no other day is searched for it.
     """
-    loadable = files.where("reason IS NULL").drop("reason")
-    rows = loadable.withColumnRenamed("type", "declared_type").withColumnRenamed(provider.feed_column, "type")
-    # A file that comes again has the stamp it had before, so older snapshots need not be searched for it.
-    recent = F.col("last_updated") >= rows.agg(F.min("last_updated")).scalar()
-    return bronze.append_new(rows.dropDuplicates(["file_path"]), "file_path", partition_by="type", within=recent)
+    rows = files.where("reason IS NULL").drop("reason")
+    rows = rows.withColumns({"data": data, "snapshot_date": utc_date("last_updated_ts")})
+    return bronze.append_new(rows, "file_path", ["type", "snapshot_date"])
 
 
-def as_landed(bronze: Table, provider: Provider) -> DataFrame:
-    """The files in ``bronze``, in the shape in which they can be loaded again."""
-    return bronze.read().select("file_path", F.col("type").alias(provider.feed_column), "landed_at", "body")
+def load_of(provider: Provider) -> Column:
+    """Which of the loads that may run side by side a file belongs to: that of its feed, or ``UNKNOWN_FEEDS``."""
+    feed = F.col(provider.feed_column)
+    return F.when(feed.isin(provider.names), feed).otherwise(UNKNOWN_FEEDS)
 
 
 def set_aside(quarantine: Table, provider: Provider, files: DataFrame) -> Table:
-    """Keep the :func:`inspected` files that are unreadable or of unknown feeds, with the ``reason``."""
-    rejected = files.where("reason IS NOT NULL").drop(*provider.header, "last_updated_ts", "elements")
-    return quarantine.append_new(rejected.dropDuplicates(["file_path"]), "file_path")
+    """Keep the inspected files that are unreadable or of unknown feeds, with the ``reason``, by load and month."""
+    rejected = files.where("reason IS NOT NULL").drop(*provider.header, "last_updated_ts", "elements", "data")
+    rejected = rejected.withColumns({"load": load_of(provider), "landed_month": utc_month("landed_at")})
+    return quarantine.append_new(rejected.dropDuplicates(["file_path"]), "file_path", ["load", "landed_month"])
 
 
 @dataclass(frozen=True)
@@ -81,24 +91,43 @@ def newest_snapshot(
     return Snapshot(elements.where(is_newest), stamp)
 
 
-def passes_gate(rows: DataFrame, columns: Sequence[str], feed: str) -> bool:
-    """Whether one snapshot has enough distinct rows to be loaded; a refusal is logged."""
+def passes_gate(rows: DataFrame, columns: Sequence[str], name: str, stamp: float | None, refusals: Table) -> bool:
+    """Whether the snapshot of one ``stamp`` has enough distinct rows to be loaded; a refusal is stored and logged."""
     try:
         require_rows(rows.select(*columns).distinct(), MIN_SNAPSHOT_ROWS)
     except QualityError as refusal:
-        log.warning("Refused the newest %s snapshot: %s", feed, refusal)
+        log.warning("Refused the newest %s snapshot: %s", name, refusal)
+        if stamp is not None:
+            last_updated = F.lit(stamp).cast(rows.schema["last_updated"].dataType).alias("last_updated")
+            _record(refusals, rows.sparkSession.range(1, numPartitions=1).select(last_updated))
         return False
     return True
 
 
-def accept_snapshots(rows: DataFrame, columns: Sequence[str], feed: str, snapshot: str = "last_updated") -> DataFrame:
+def accept_snapshots(
+    rows: DataFrame,
+    columns: Sequence[str],
+    name: str,
+    *,
+    keep: Sequence[str] | None = None,
+    snapshot: str = "last_updated",
+    refusals: Table | None = None,
+) -> DataFrame:
     """Put a whole history of snapshots through the gate at once; returns the rows of those that pass.
 
-    The rows are written to scratch space first, so that the JSON behind them is parsed only once.
+    The gate compares ``columns``. Only a fingerprint of them and the columns to ``keep``, by default all, are written
+    to scratch space, so that the JSON behind them is parsed only once. Every refusal goes to ``refusals``, if given.
     """
-    rows = materialize(rows, f"{feed}-rows")
-    message = f"Refused the {feed} snapshot %s: fewer than {MIN_SNAPSHOT_ROWS} distinct rows"
-    return drop_refused(rows, uniform_batches(rows, snapshot, columns), snapshot, message)
+    content = fingerprint(rows, columns).alias("_content")
+    rows = materialize(rows.select(*dict.fromkeys([*(keep or rows.columns), snapshot]), content), f"{name}-rows")
+    refused = materialize(uniform_batches(rows, snapshot, "_content"), f"{name}-refused")
+    if log_findings(refused, f"Refused the {name} snapshot %s: {_TOO_FEW}") and refusals:
+        _record(refusals, refused)
+    return lookup(rows.drop("_content"), refused, snapshot, "left_anti")
+
+
+def _record(refusals: Table, snapshots: DataFrame) -> None:
+    refusals.append_new(snapshots.withColumn("reason", F.lit(_TOO_FEW)), snapshots.columns)
 
 
 def split_at_day(files: DataFrame, day: dt.date) -> tuple[DataFrame, DataFrame]:

@@ -14,6 +14,7 @@ from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from strata.sources.storage import Storage
 
@@ -30,6 +31,8 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Unlike the legacy default, this timestamp type has statistics by which a scan can skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Stored JSON is some thirty times smaller than the text to parse, so even a small file is worth splitting.
+    "spark.sql.files.openCostInBytes": "256k",
     # A job runs many short queries of the same shape: keep their generated code, and build their plans quickly.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",
@@ -117,7 +120,7 @@ def stored(df: DataFrame, path: str, compression: str | None = None) -> DataFram
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def empty_frame(spark: SparkSession, schema: str) -> DataFrame:
+def empty_frame(spark: SparkSession, schema: str | StructType) -> DataFrame:
     """A frame without rows; unlike one made from an empty list, the planner knows that it has none."""
     return spark.createDataFrame([], schema).limit(0)
 

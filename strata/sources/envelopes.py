@@ -7,6 +7,7 @@ between ``1``, ``"1"`` and ``true`` and a typed JSON schema would silently turn
 
 from __future__ import annotations
 
+import dataclasses
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
@@ -23,6 +24,9 @@ LISTING_ORDER = ("file_path", "position")
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "_flaw"}
 _JSON_NUMBER = r"-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?"
+# Everything up to the next number outside a string, and that number. \G lets no match begin inside a string.
+_NEXT_NUMBER = rf'\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+")*+)({_JSON_NUMBER})(?=\s*+[,}}\]])'
+_SKIPPED = "struct<>"
 
 
 @dataclass(frozen=True)
@@ -46,14 +50,14 @@ class Feed:
         key: The field that identifies an element.
         fields: The element fields that the feed's tables keep.
         list_name: The member of the envelope's ``data`` that holds the list; None if ``data`` is the list.
-        verbatim: Fields whose numbers must keep their spelling, since the parser turns ``0.50`` into ``0.5``.
+        bronze_fields: Further element fields, which only bronze offers by name.
     """
 
     name: str
     key: str
     fields: Mapping[str, Field]
     list_name: str | None = None
-    verbatim: Sequence[str] = ()
+    bronze_fields: Mapping[str, Field] = dataclasses.field(default_factory=dict)
 
 
 @dataclass(frozen=True)
@@ -84,46 +88,54 @@ class Provider:
         return files.where(F.col(self.feed_column) == feed.name)
 
     def inspect(self, files: DataFrame) -> DataFrame:
-        """Add to each file its header, ``last_updated_ts``, its number of ``elements`` and a ``reason``.
+        """Add to each file its ``last_updated``, ``last_updated_ts``, its number of ``elements`` and a ``reason``.
 
         ``reason`` says why the file cannot be loaded and is null if it can. Elements are skipped, not built.
         """
-        reason = F.when(~F.col(self.feed_column).isin(self.names), f"unknown {self.feed_column}").otherwise(
-            F.col("reason")
-        )
-        return (
-            self._open(files, self.feeds, "struct<>")
-            .withColumns(
-                {
-                    "last_updated_ts": from_epoch(F.col("last_updated")),
-                    "elements": F.expr("CAST(coalesce(array_size(data), 0) AS bigint)"),
-                    "reason": reason,
-                }
-            )
-            .drop("data")
-        )
+        unread = [name for name in self.header if name != "last_updated"]
+        return self._judge(self._open(files, self.feeds, _SKIPPED)).drop("data", *unread)
+
+    def parse(self, files: DataFrame) -> DataFrame:
+        """Like :meth:`inspect`, but also add the header and, as ``data``, the elements with the fields of all feeds."""
+        return self._judge(self._open(files, self.feeds, _struct(_bronze_fields(self.feeds))))
+
+    def nested_data(self, feeds: Sequence[Feed]) -> Column:
+        """The ``data`` of :meth:`parse` in the shape in which some feeds deliver it, with only their own fields."""
+
+        def entries(list_name: str | None) -> Column:
+            owners = [feed for feed in feeds if feed.list_name == list_name]
+            members = ", ".join(f"e.{quoted(name)} AS {quoted(name)}" for name in _bronze_fields(owners))
+            listed = F.expr(f"transform(data, e -> IF(e IS NULL, NULL, struct({members})))")
+            return F.when(F.col(self.feed_column).isin([feed.name for feed in owners]), listed)
+
+        lists = dict.fromkeys(feed.list_name for feed in feeds)
+        return entries(None) if None in lists else F.struct(*(entries(name).alias(name) for name in lists))
 
     def envelopes(self, files: DataFrame, feed: Feed, fields: Mapping[str, Field] | None = None) -> DataFrame:
-        """The readable ones among a feed's files, with their header and their untyped list as ``data``."""
+        """The readable ones among a feed's files, with their header and their untyped list as ``data``.
+
+        Files from bronze are not parsed again, unless its ``data`` lacks one of the ``fields``.
+        """
         fields = feed.fields if fields is None else fields
-        if feed.verbatim:
-            number = rf'("(?:{"|".join(feed.verbatim)})"\s*:\s*)({_JSON_NUMBER})(?=\s*[,}}])'
-            files = files.withColumn("body", F.regexp_replace("body", number, '$1"$2"'))
-        return self._open(files, [feed], _struct(fields)).where("last_updated IS NOT NULL").drop("body", "reason")
+        if "data" in files.columns:
+            stored = files.withColumn("data", self._list_of(F.struct("data"), [feed])).drop("body")
+            if set(fields) <= set(stored.schema["data"].dataType.elementType.names):
+                return stored
+        opened = self._open(files.drop("data", *self.header), [feed], _struct(fields))
+        return opened.where("last_updated IS NOT NULL").drop("body", "reason")
 
     def elements(
         self, files: DataFrame, feed: Feed, fields: Mapping[str, Field] | None = None, keep: Sequence[str] = ()
     ) -> DataFrame:
         """One typed row per element of a feed's readable files, with ``last_updated`` and the listing order.
 
-        Only ``fields`` are parsed; by default all of the feed's. ``keep`` names file columns to carry along.
+        Only ``fields`` are read; by default all of the feed's. ``keep`` names file or header columns to carry along.
         """
         fields = feed.fields if fields is None else fields
-        envelopes = self.envelopes(files.select(*keep, "file_path", "body"), feed, fields)
-        lists = envelopes.select(*keep, "file_path", "last_updated", "data")
+        lists = self.envelopes(files, feed, fields).select(*keep, "file_path", "last_updated", "data")
         raw = flatten(lists, FlattenSpec("data", fields=list(fields), position="position"))
         typed = (field.column(quoted(name), name) for name, field in fields.items())
-        return raw.select(*keep, *typed, "last_updated", *LISTING_ORDER)
+        return raw.select(*typed, *keep, "last_updated", *LISTING_ORDER)
 
     def untyped_elements(self, files: DataFrame) -> DataFrame:
         """One row per element of all known feeds' readable files: ``element`` maps any field name to its text."""
@@ -132,17 +144,36 @@ class Provider:
         elements = opened.select(self.feed_column, "last_updated", F.explode_outer("data").alias("element"))
         return elements.where("element IS NOT NULL")
 
+    def _judge(self, opened: DataFrame) -> DataFrame:
+        reason = (
+            F.when(~F.col(self.feed_column).isin(self.names), f"unknown {self.feed_column}")
+            .when(F.col("body") == "", "empty file")
+            .otherwise(F.col("reason"))
+        )
+        return opened.withColumns(
+            {
+                "last_updated_ts": from_epoch(F.col("last_updated")),
+                "elements": F.expr("CAST(coalesce(array_size(data), 0) AS bigint)"),
+                "reason": reason,
+            }
+        )
+
     def _open(self, files: DataFrame, feeds: Sequence[Feed], element: str) -> DataFrame:
         """Add the typed header, the list as ``data``, and the ``reason`` if the file is unreadable."""
-        parsed = compute_once(files, {"_parsed": _parse(self._envelope_type(feeds, element))}).select("*", "_parsed.*")
+        # The parser would turn 0.50 into "0.5", so numbers are quoted first wherever any of them is read as text.
+        body = F.col("body") if element == _SKIPPED else F.regexp_replace("body", _NEXT_NUMBER, '$1"$2"')
+        parsed = compute_once(files, {"_parsed": _parse(body, self._envelope_type(feeds, element))})
+        parsed = parsed.select("*", "_parsed.*")
 
         # The parser reports broken JSON and a value of an unexpected shape alike, and carries on after both.
         # Only for those rare files, a second look tells the two apart and saves the objects of a mixed list.
         flawed = F.expr("_flaw IS NOT NULL")
-        sound = F.expr("array_size(_files) = 2 AND array_size(get(_files, 0)) = 1") & (
-            ~flawed | _parse("struct<>")["_flaw"].isNull()
+        sealed = " AND ".join(f"get(get(_files, {at}), 0)._seal = string(xxhash64(body))" for at in (0, 2))
+        sound = F.expr(f"array_size(_files) = 3 AND {sealed} AND array_size(get(_files, 1)) = 1") & (
+            ~flawed | _parse(F.col("body"), _SKIPPED)["_flaw"].isNull()
         )
-        entries = self._list_of(F.get(F.get(_parse(self._envelope_type(feeds, "string"))["_files"], 0), 0), feeds)
+        as_text = _parse(body, self._envelope_type(feeds, "string"))
+        entries = self._list_of(F.get(F.get(as_text["_files"], 1), 0), feeds)
         objects = F.transform(entries, lambda entry: F.when(entry.startswith("{"), F.from_json(entry, element)))
 
         envelope = F.col("_envelope")
@@ -152,7 +183,7 @@ class Provider:
             CASE WHEN _envelope IS NULL THEN 'not a JSON array of one envelope'
                  WHEN last_updated IS NULL THEN 'no readable last_updated' END AS reason"""
         return (
-            parsed.withColumn("_envelope", F.when(sound, F.expr("get(get(_files, 0), 0)")))
+            parsed.withColumn("_envelope", F.when(sound, F.expr("get(get(_files, 1), 0)")))
             .select("*", *header, data.alias("data"))
             .selectExpr(*map(quoted, [*files.columns, *self.header, "data"]), reason)
         )
@@ -160,7 +191,7 @@ class Provider:
     def _envelope_type(self, feeds: Sequence[Feed], element: str) -> str:
         entries = Field(shape=f"array<{element}>")
         lists = {feed.list_name: entries for feed in feeds if feed.list_name}
-        return _struct({**self.header, "data": Field(shape=_struct(lists)) if lists else entries})
+        return _struct({**self.header, "_seal": Field(), "data": Field(shape=_struct(lists)) if lists else entries})
 
     def _list_of(self, envelope: Column, feeds: Sequence[Feed]) -> Column:
         data = envelope["data"]
@@ -174,7 +205,15 @@ def _struct(fields: Mapping[str, Field]) -> str:
     return f"struct<{', '.join(f'{quoted(name)}: {field.shape}' for name, field in fields.items())}>"
 
 
-def _parse(envelope_type: str) -> Column:
-    """Parse ``body`` in the middle of a larger document, because the parser ignores text after a complete one."""
-    document = F.expr("""concat('{"_files":[', body, ',[]]}')""")
+def _bronze_fields(feeds: Sequence[Feed]) -> dict[str, Field]:
+    return {name: field for feed in feeds for name, field in {**feed.fields, **feed.bronze_fields}.items()}
+
+
+def _parse(body: Column, envelope_type: str) -> Column:
+    """Parse a body in the middle of a larger document, because the parser ignores text after a complete one.
+
+    The body's own hash stands on both sides of it, so a body that breaks out of its place loses one of these seals.
+    """
+    seal = F.expr("""concat('[{"_seal":"', xxhash64(body), '"}]')""")
+    document = F.concat(F.lit('{"_files":['), F.concat_ws(",", seal, body, seal), F.lit("]}"))
     return F.from_json(document, f"_files array<array<{envelope_type}>>, _flaw string", _STRICT_JSON)

@@ -6,15 +6,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from strata.sources.storage import Storage
-
 # A stream works off a long backlog in batches of about this many stored bytes, each committed on its own.
 MAX_BATCH_BYTES = 256 << 30
 
-# Spark splits a table by its stored size, but JSON bodies compress some thirty times and are slow to parse.
-# A table of files with less than this per core would keep only a few cores busy.
-_MIN_BYTES_PER_CORE = 8 << 20
-
 
 @dataclass(frozen=True)
 class InputTable:
@@ -36,15 +30,3 @@ class InputTable:
     def path(self, data_dir: str) -> str:
         """Where the table lies."""
         return f"{data_dir}/{self.name}.parquet"
-
-
-@dataclass(frozen=True)
-class FileTable(InputTable):
-    """An input table with one row per delivery of a landed file, whose text is in ``body``."""
-
-    def read_for_parsing(self, spark: SparkSession, data_dir: str, *, stream: bool = False) -> DataFrame:
-        """All rows: a small table is dealt out evenly over the cores, a large one is not moved."""
-        files, path = (self.read_stream if stream else self.read)(spark, data_dir), self.path(data_dir)
-        cores = spark.sparkContext.defaultParallelism
-        is_small = Storage(spark, path).size(path) < cores * _MIN_BYTES_PER_CORE
-        return files.repartition(cores) if is_small else files

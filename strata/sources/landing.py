@@ -4,24 +4,63 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.sources.storage import Storage
 
+# A stream works off a backlog in batches of about this much JSON, each committed on its own.
+MAX_BATCH_BYTES = 16 << 30
+
 _OPTIONS = {"recursiveFileLookup": True, "pathGlobFilter": "*.json"}
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
-def landed_files(spark: SparkSession, folder: str, levels: Sequence[str], *, stream: bool = False) -> DataFrame:
+def landed_files(
+    spark: SparkSession,
+    folder: str,
+    levels: Sequence[str],
+    *,
+    stream: bool = False,
+    max_batch_bytes: int = MAX_BATCH_BYTES,
+) -> DataFrame:
     """``file_path`` below the folder, one column per subfolder level, ``landed_at`` and ``body``.
 
     With ``stream``, the result is a streaming DataFrame that yields each new file once.
-    Spark does not list files of zero bytes.
+    Spark reads no file of zero bytes; :func:`empty_files` has those.
     """
-    reader = spark.readStream if stream else spark.read
+    reader = spark.readStream.option("maxBytesPerTrigger", max_batch_bytes) if stream else spark.read
     files = reader.format("binaryFile").schema(_BINARY_FILE_SCHEMA).options(**_OPTIONS).load(folder)
-    file_path = F.substr("path", F.lit(len(Storage(spark, folder).qualified(folder).rstrip("/")) + 2))
+    return _describe(files, folder, levels)
+
+
+def empty_files(spark: SparkSession, folder: str, levels: Sequence[str]) -> DataFrame:
+    """The files of zero bytes, in the shape of :func:`landed_files`: those that Spark lists but gives no row for."""
+    files, storage = spark.read.format("binaryFile").options(**_OPTIONS).load(folder), Storage(spark, folder)
+    unread = _listed_paths(files).join(files.select("path"), "path", "left_anti")
+    paths = [row.path for row in unread.toLocalIterator() if storage.usage(row.path).bytes == 0]
+    found = {
+        "path": pa.array(paths, pa.string()),
+        "modificationTime": pa.array(map(storage.modified_millis, paths), pa.timestamp("ms", "UTC")),
+        "content": pa.repeat(b"", len(paths)),
+    }
+    return _describe(spark.createDataFrame(pa.table(found)), folder, levels)
+
+
+def _listed_paths(files: DataFrame) -> DataFrame:
+    """The listing that Spark holds for a scan, spelled like its ``path`` column, without passing it through Python."""
+    spark = files.sparkSession
+    jvm = spark.sparkContext._jvm
+    uris, as_text = jvm.java.util.Arrays.asList(files._jdf.inputFiles()), jvm.org.apache.spark.sql.Encoders.STRING()
+    listed = DataFrame(spark._jsparkSession.createDataset(uris, as_text).toDF(), spark)
+    decoded = F.url_decode(F.replace("value", F.lit("+"), F.lit("%2B")))
+    return listed.select(F.regexp_replace(decoded, "^([a-z0-9]+):///", "$1:/").alias("path"))
+
+
+def _describe(files: DataFrame, folder: str, levels: Sequence[str]) -> DataFrame:
+    root = Storage(files.sparkSession, folder).qualified(folder).rstrip("/")
+    file_path = F.substr("path", F.lit(len(root) + 2))
     return files.select(
         file_path.alias("file_path"),
         *(F.split_part(file_path, F.lit("/"), F.lit(depth)).alias(name) for depth, name in enumerate(levels, 1)),

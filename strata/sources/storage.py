@@ -17,6 +17,13 @@ class Entry(NamedTuple):
     is_folder: bool
 
 
+class Usage(NamedTuple):
+    """How many files there are below a folder, and their bytes."""
+
+    files: int
+    bytes: int
+
+
 class Storage:
     """The Hadoop file system that holds ``root``: local disk, HDFS or an object store."""
 
@@ -36,9 +43,14 @@ class Storage:
         """The absolute form of ``path``, with its scheme."""
         return self._fs.makeQualified(self._path(path)).toString()
 
-    def size(self, path: str) -> int:
-        """The bytes of a file, or of all files below a folder."""
-        return self._fs.getContentSummary(self._path(path)).getLength()
+    def usage(self, path: str) -> Usage:
+        """The size of a file, or of all files below a folder."""
+        summary = self._fs.getContentSummary(self._path(path))
+        return Usage(summary.getFileCount(), summary.getLength())
+
+    def modified_millis(self, path: str) -> int:
+        """When a file was last changed, in epoch milliseconds."""
+        return self._fs.getFileStatus(self._path(path)).getModificationTime()
 
     def list(self, folder: str) -> list[Entry]:
         """A folder's entries by name, without those that Spark hides; none if the folder is missing."""
@@ -66,8 +78,11 @@ class Storage:
         finally:
             stream.close()
 
-    def write_text(self, path: str, text: str) -> None:
-        """Write a small UTF-8 file under a hidden name and then rename it, so no reader sees half of it."""
+    def write_text(self, path: str, text: str, *, replace: bool = True) -> None:
+        """Write a small UTF-8 file under a hidden name and then rename it, so no reader sees half of it.
+
+        Without ``replace``, a file that another writer has just put there stays.
+        """
         folder, _, name = path.rpartition("/")
         draft, final = self._path(f"{folder}/_{name}.{uuid.uuid4().hex}"), self._path(path)
         stream = self._fs.create(draft)
@@ -75,8 +90,12 @@ class Storage:
             stream.write(bytearray(text.encode()))
         finally:
             stream.close()
-        if self._fs.exists(final) or not self._fs.rename(draft, final):
+        if not self._fs.exists(final) and self._fs.rename(draft, final):
+            return
+        if replace:
             self._rename_over(draft, final)
+        else:
+            self._fs.delete(draft, False)
 
     def _rename_over(self, draft, final) -> None:
         option = self._java_class("org.apache.hadoop.fs.Options$Rename")

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import copy
 import dataclasses
 import json
 import logging
-from collections.abc import Sequence
+import re
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,13 +17,21 @@ from pyspark.sql.types import StructType
 from strata.names import as_list, quoted
 from strata.operators.joins import lookup
 from strata.operators.upsert import merge
-from strata.sources.storage import Storage
+from strata.runtime import empty_frame, materialize, transient_scratch
+from strata.sources.storage import Storage, Usage
 
 log = logging.getLogger(__name__)
 
 LAYOUT_FILE = "_layout.json"
 KEY_BUCKET = "key_bucket"
 
+# A table's rows are in one of these folders. An overwrite fills the other one, and then points the layout at it.
+DATA_FOLDERS = ("a", "b")
+
+# How Spark names the folder of a null partition value, and the characters that it escapes in others.
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+_ESCAPED = re.compile(r"""[\x01-\x1F"#%'*/:=?\\\x7F{\[\]^]""")
+
 
 @dataclass(frozen=True)
 class Layout:
@@ -32,12 +42,16 @@ class Layout:
         partition_by: The columns whose values name the subfolders.
         keys: The key of a table kept by upsert.
         buckets: The number of subfolders over which such a table's keys are hashed.
+        folder: The one of the table's two folders that holds its rows.
+        stamp: What the writer of the last overwrite noted about it, such as the day that the rows are of.
     """
 
     schema: StructType
     partition_by: Sequence[str] = ()
     keys: Sequence[str] = ()
     buckets: int = 0
+    folder: str = DATA_FOLDERS[0]
+    stamp: str | None = None
 
     @property
     def folder_columns(self) -> list[str]:
@@ -52,7 +66,7 @@ class Layout:
     def bucket(self) -> Column:
         """The key bucket of a row."""
         keys = (F.col(quoted(key)).cast(self.schema[key].dataType) for key in self.keys)
-        return F.pmod(F.xxhash64(*keys), F.lit(self.buckets)) if self.buckets > 1 else F.lit(0).cast("long")
+        return F.pmod(F.xxhash64(*keys), F.lit(self.buckets))
 
     def to_json(self) -> str:
         """The layout as the text of its file."""
@@ -66,10 +80,10 @@ class Layout:
 
 
 class Table:
-    """One table of a :class:`~strata.sources.warehouse.Warehouse`; plain Parquet to any other reader.
+    """One table of a :class:`~strata.sources.warehouse.Warehouse`; plain Parquet at its :attr:`location`.
 
     Every change is a single Spark write, so lost executors are handled by Spark's output commit.
-    There is no transaction log: a table takes one writer at a time.
+    There is no transaction log: a table, or each :meth:`section` of it, takes one writer at a time.
     """
 
     def __init__(self, spark: SparkSession, storage: Storage, path: str, layer: str, name: str, key_buckets: int):
@@ -79,6 +93,7 @@ class Table:
         self.name = name
         self._storage = storage
         self._key_buckets = key_buckets
+        self._section: dict[str, str] = {}
 
     def __str__(self) -> str:
         return f"{self.layer}.{self.name}"
@@ -89,29 +104,72 @@ class Table:
         return Layout.from_json(self._storage.read_text(path)) if self._storage.exists(path) else None
 
     def exists(self) -> bool:
-        """Whether the table has been created. An overwrite that was stopped halfway does not count."""
+        """Whether the table has been created. A first overwrite that was stopped halfway does not count."""
         return self._storage.exists(f"{self.path}/{LAYOUT_FILE}")
 
+    @property
+    def location(self) -> str:
+        """The folder that holds the rows now."""
+        return self._root(self._stored_layout())
+
+    def section(self, column: str, value: str) -> Table:
+        """The rows with one ``value`` in the first partition ``column``, which rows that are written to it get.
+
+        A section reads and writes only its own folder, so different sections can be appended to at the same time.
+        """
+        section = copy.copy(self)
+        section._section = {column: value}
+        return section
+
     def read(self, view: str | None = None) -> DataFrame:
         """The stored rows, also registered as a temporary ``view`` if one is named."""
-        rows = self._read()
+        rows = self._read(self._stored_layout())
         if view:
             rows.createOrReplaceTempView(view)
         return rows
 
+    def read_partitions(self, values: Iterable[object]) -> DataFrame:
+        """The rows with one of ``values`` in the last partition column, or key bucket. No other is even listed."""
+        layout = self._stored_layout()
+        names = {_folder_name(layout.folder_columns[-1], value) for value in values}
+        return self._read(layout, [f"{parent}/{name}" for parent in self._parents(layout) for name in names])
+
     def read_last_partitions(self, count: int) -> DataFrame:
-        """The rows of the partitions whose names sort last, null after any date. No other folder is even listed."""
-        return self._read([entry.name for entry in self._storage.list(self.path) if entry.is_folder][-count:])
+        """Like :meth:`read_partitions`, for the values whose names sort last, null after any date."""
+        layout = self._stored_layout()
+        return self._read(layout, [path for parent in self._parents(layout) for path in self._folders(parent)[-count:]])
+
+    def partition_usage(self, value: object) -> Usage:
+        """The files and bytes of one partition, in a table or section with one partition column."""
+        layout = self._stored_layout()
+        return self._storage.usage(f"{self._root(layout)}/{_folder_name(layout.folder_columns[-1], value)}")
 
     def create(self, schema: StructType, partition_by: str | Sequence[str] = ()) -> Table:
         """Create the table, empty and typed, unless it exists."""
         self._prepare(Layout(schema, as_list(partition_by)), merge_schema=False)
         return self
 
-    def overwrite(self, df: DataFrame, partition_by: str | Sequence[str] = ()) -> Table:
-        """Replace the table's rows, schema and partitioning. ``df`` must not read from this table."""
-        layout = Layout(df.schema, as_list(partition_by))
+    def overwrite(
+        self,
+        df: DataFrame,
+        partition_by: str | Sequence[str] = (),
+        *,
+        check: Callable[[DataFrame], object] | None = None,
+        stamp: str | None = None,
+    ) -> Table:
+        """Replace the table's rows, schema and partitioning, all at once or not at all.
+
+        The rows are written once, beside the present ones. ``check`` then sees them as stored, and may raise to keep
+        them from being published. The replaced rows stay readable, for queries under way, until the next overwrite.
+        """
+        if self._section:
+            raise ValueError(f"Only the whole of {self} can be overwritten")
+        present = self.layout()
+        spare = next(folder for folder in DATA_FOLDERS if not present or folder != present.folder)
+        layout = Layout(df.schema, as_list(partition_by), folder=spare, stamp=stamp)
         self._write(df, layout, "overwrite")
+        if check:
+            check(self._read(layout))
         self._save_layout(layout)
         return self
 
@@ -121,7 +179,8 @@ class Table:
         With ``merge_schema``, new columns are added to the table. Earlier files are not rewritten;
         their rows read as null there.
         """
-        self._write(df, self._prepare(Layout(df.schema, as_list(partition_by)), merge_schema), "append")
+        df, partition_by = self._in_section(df, partition_by)
+        self._write(df, self._prepare(Layout(df.schema, partition_by), merge_schema), "append")
         return self
 
     def append_new(
@@ -134,12 +193,18 @@ class Table:
     ) -> Table:
         """Append the rows whose ``identity`` is not stored yet, so that repeating a load adds nothing.
 
-        ``within`` narrows the stored rows that are compared, for example to the batch's dates.
-        It keeps the cost of a load from growing with the history.
+        Rows of one identity must agree in the last of ``partition_by``. Only the batch's own partitions are then
+        compared, so the cost of a load does not grow with the history; ``within`` narrows their rows further.
         """
-        identity = as_list(identity)
+        identity, partition_by = as_list(identity), as_list(partition_by)
         if self.exists():
-            stored = self.read() if within is None else self.read().where(within)
+            if not partition_by:
+                stored = self.read()
+            elif touched := [value for (value,) in df.select(quoted(partition_by[-1])).distinct().collect()]:
+                stored = self.read_partitions(touched)
+            else:
+                return self
+            stored = stored if within is None else stored.where(within)
             df = lookup(df, stored.select(*identity), identity, "left_anti")
         return self.append(df, partition_by)
 
@@ -147,7 +212,8 @@ class Table:
         """Replace, whole, each partition in which ``df`` has rows, and leave the others untouched."""
         if not partition_by:
             raise ValueError("Replacing partitions needs at least one partition column")
-        layout = self._prepare(Layout(df.schema, as_list(partition_by)), merge_schema=False)
+        df, partition_by = self._in_section(df, partition_by)
+        layout = self._prepare(Layout(df.schema, partition_by), merge_schema=False)
         self._write(df, layout, "overwrite", partitions="dynamic")
         return self
 
@@ -160,43 +226,74 @@ class Table:
         insert: Sequence[str] | None = None,
         version: Sequence[str] = (),
         tiebreak: Sequence[str] = (),
+        volatile: Sequence[str] = (),
         merge_schema: bool = False,
     ) -> Table:
         """Merge ``source`` into the table; see :func:`~strata.operators.upsert.merge` for the rules.
 
         An absent table is first created empty, with the source's columns other than ``tiebreak``.
-        Only the key buckets that the source touches are read and rewritten. Its keys are read beforehand
-        to find them, and must come out the same both times. Spark stages the new files and swaps them
-        in when the job has succeeded, so a failed merge changes nothing.
+        Only the key buckets that the source touches are read and rewritten, and only the rows of its own keys are
+        merged. Its keys are read beforehand, and must come out the same both times. Spark stages the new files and
+        swaps them in when the job has succeeded, so a failed merge changes nothing.
         """
-        keys = as_list(keys)
+        keys, is_new = as_list(keys), not self.exists()
         schema = StructType([field for field in source.schema if field.name not in tiebreak])
         layout = self._prepare(Layout(schema, keys=keys, buckets=self._key_buckets), merge_schema)
-        target = self._scan(layout)
-        if layout.buckets > 1:
-            touched = source.agg(F.collect_set(layout.bucket())).first()[0]
-            target = target.where(F.col(KEY_BUCKET).isin(touched))
-            # Writing to a bucket that was not read would wipe out its rows.
-            unchanged = F.assert_true(layout.bucket().isin(touched), f"The source's keys changed while merging {self}")
-            source = source.where(unchanged.isNull())
-        merged = merge(
-            target.drop(KEY_BUCKET), source, keys, update=update, insert=insert, version=version, tiebreak=tiebreak
-        )
-        self._write(merged, layout, "overwrite", partitions="dynamic")
+        rules = {"update": update, "insert": insert, "version": version, "tiebreak": tiebreak, "volatile": volatile}
+        matched = others = empty_frame(self.spark, layout.schema)
+        bucket = layout.bucket()
+        with transient_scratch(self.spark):
+            if not is_new:
+                # Stored, so that Spark knows whether they are few enough to broadcast instead of shuffling the table.
+                batch_keys = materialize(source.select(*map(quoted, keys)).distinct(), "batch-keys")
+                touched = self.buckets_of(batch_keys)
+                target = self.read_partitions(touched)
+                matched, others = (lookup(target, batch_keys, keys, how) for how in ("left_semi", "left_anti"))
+                # Writing to a bucket that was not read would wipe out its rows.
+                changed = F.raise_error(f"The source's keys changed while merging {self}")
+                bucket = F.when(bucket.isin(touched), bucket).otherwise(changed)
+            merged = merge(matched, source, keys, **rules).withColumn(KEY_BUCKET, bucket)
+            rows = merged.hint("rebalance", KEY_BUCKET).unionByName(others.withColumn(KEY_BUCKET, layout.bucket()))
+            self._write(rows, layout, "overwrite", partitions="dynamic")
         return self
 
-    def _read(self, folders: Sequence[str] = ()) -> DataFrame:
+    def buckets_of(self, rows: DataFrame) -> list[int]:
+        """The key buckets of this table that ``rows`` fall into."""
+        return rows.agg(F.collect_set(self._stored_layout().bucket())).first()[0]
+
+    def _stored_layout(self) -> Layout:
         layout = self.layout()
         if layout is None:
             raise FileNotFoundError(f"Table {self} does not exist at {self.path}")
-        return self._scan(layout, folders).selectExpr(*map(quoted, layout.schema.names))
-
-    def _scan(self, layout: Layout, folders: Sequence[str] = ()) -> DataFrame:
-        paths = [f"{self.path}/{folder}" for folder in folders] or [self.path]
-        return self.spark.read.schema(layout.stored_schema).option("basePath", self.path).parquet(*paths)
+        return layout
 
-    def _save_layout(self, layout: Layout) -> Layout:
-        self._storage.write_text(f"{self.path}/{LAYOUT_FILE}", layout.to_json())
+    def _in_section(self, df: DataFrame, partition_by: str | Sequence[str]) -> tuple[DataFrame, list[str]]:
+        for column, value in self._section.items():
+            df = df.withColumn(column, F.lit(value))
+        return df, list(dict.fromkeys([*self._section, *as_list(partition_by)]))
+
+    def _root(self, layout: Layout) -> str:
+        return "/".join([self.path, layout.folder, *(_folder_name(*entry) for entry in self._section.items())])
+
+    def _folders(self, parent: str) -> list[str]:
+        return [f"{parent}/{entry.name}" for entry in self._storage.list(parent) if entry.is_folder]
+
+    def _parents(self, layout: Layout) -> list[str]:
+        """The folders that hold those of the last partition column."""
+        parents = [self._root(layout)]
+        for _ in layout.folder_columns[len(self._section) : -1]:
+            parents = [folder for parent in parents for folder in self._folders(parent)]
+        return parents
+
+    def _read(self, layout: Layout, folders: Sequence[str] | None = None) -> DataFrame:
+        paths = list(filter(self._storage.exists, [self._root(layout)] if folders is None else folders))
+        if not paths:
+            return empty_frame(self.spark, layout.schema.toNullable())
+        reader = self.spark.read.schema(layout.stored_schema).option("basePath", f"{self.path}/{layout.folder}")
+        return reader.parquet(*paths).selectExpr(*map(quoted, layout.schema.names))
+
+    def _save_layout(self, layout: Layout, *, replace: bool = True) -> Layout:
+        self._storage.write_text(f"{self.path}/{LAYOUT_FILE}", layout.to_json(), replace=replace)
         return layout
 
     def _prepare(self, batch: Layout, merge_schema: bool) -> Layout:
@@ -204,7 +301,7 @@ class Table:
         layout = self.layout()
         if layout is None:
             log.info("Creating %s", self)
-            return self._save_layout(batch)
+            return self._save_layout(batch, replace=False)
         if list(batch.keys) != list(layout.keys):
             raise ValueError(f"{self} is kept by the key {list(layout.keys)}, not {list(batch.keys)}")
         if batch.partition_by and list(batch.partition_by) != list(layout.partition_by):
@@ -221,10 +318,12 @@ class Table:
         return self._save_layout(dataclasses.replace(layout, schema=StructType([*layout.schema, *added])))
 
     def _write(self, df: DataFrame, layout: Layout, mode: str, partitions: str = "static") -> None:
-        if layout.keys:
-            df = df.withColumn(KEY_BUCKET, layout.bucket())
-        if layout.buckets > 1:
-            df = df.hint("rebalance", KEY_BUCKET)
         log.info("Writing %s (%s)", self, mode)
-        writer = df.write.mode(mode).option("partitionOverwriteMode", partitions)
-        writer.partitionBy(*layout.folder_columns).parquet(self.path)
+        writer = (df.drop(*self._section) if self._section else df).write.option("partitionOverwriteMode", partitions)
+        writer.mode(mode).partitionBy(*layout.folder_columns[len(self._section) :]).parquet(self._root(layout))
+
+
+def _folder_name(column: str, value: object) -> str:
+    """The name that Spark gives to the partition of a text, a whole number, a date or null."""
+    text = _NULL_PARTITION if value in (None, "") else _ESCAPED.sub(lambda match: f"%{ord(match[0]):02X}", str(value))
+    return f"{column}={text}"

@@ -14,9 +14,9 @@ from strata.sources.table import Table
 
 LAYERS = ("bronze", "silver", "gold")
 MODES = ("append", "overwrite")
+KEY_BUCKETS = 8
 
 _TABLE_NAME = re.compile(r"[a-z0-9][a-z0-9_]*")
-_CORES_PER_KEY_BUCKET = 32
 
 
 class Warehouse:
@@ -25,15 +25,17 @@ class Warehouse:
     Args:
         spark: The session to read and write with.
         root: A folder that every executor can reach.
-        key_buckets: How many subfolders a new upserted table is hashed into. More of them let a small
-            batch rewrite less; any number is written in parallel. The default grows with the cluster.
+        key_buckets: How many subfolders a new upserted table is hashed into, for life. A batch rewrites only those
+            that hold its keys, so allow about one per gigabyte that the table will reach.
     """
 
-    def __init__(self, spark: SparkSession, root: str, key_buckets: int | None = None):
+    def __init__(self, spark: SparkSession, root: str, key_buckets: int = KEY_BUCKETS):
+        if key_buckets < 1:
+            raise ValueError("A table needs at least one key bucket")
         self.spark = spark
         self.root = str(root).rstrip("/")
         self._storage = Storage(spark, self.root)
-        self._key_buckets = key_buckets or max(1, spark.sparkContext.defaultParallelism // _CORES_PER_KEY_BUCKET)
+        self._key_buckets = key_buckets
 
     @classmethod
     def scratch(cls, spark: SparkSession, label: str = "warehouse") -> Warehouse:
@@ -87,7 +89,7 @@ class Warehouse:
     def register(self, prefix: str = "") -> dict[str, Table]:
         """Make every stored table available to SQL as ``<prefix><layer>.<table>``; returns them by that name.
 
-        Registering again is harmless, and picks up new tables, columns and partitions.
+        Registering again is harmless, and picks up new tables, columns, partitions and overwrites.
         """
         tables = {f"{prefix}{table}": table for table in self.tables()}
         for layer in {table.layer for table in tables.values()}:
@@ -109,9 +111,10 @@ class Warehouse:
         self.spark.sql(
             f"CREATE TABLE {name} ({layout.stored_schema.toNullable().toDDL()}) USING parquet "
             + (f"PARTITIONED BY ({partitions}) " if partitions else "")
-            + f"LOCATION {_sql_text(location)} TBLPROPERTIES ('strata.location' = {_sql_text(location)})"
+            + f"LOCATION {_sql_text(f'{location}/{layout.folder}')} "
+            + f"TBLPROPERTIES ('strata.location' = {_sql_text(location)})"
         )
-        if partitions:
+        if partitions and self._storage.exists(table.location):
             self.spark.catalog.recoverPartitions(name)
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,9 +25,9 @@ class FeedIngest:
         self._checkpoint = warehouse.checkpoint_path("feed_ingest")
         self._job = BikeJob(warehouse)
 
-    def run(self, files: DataFrame, every: str | None = None) -> None:
-        """Consume a stream of landed files."""
-        consume(files, self._checkpoint, self._job.load_bronze, every)
+    def run(self, files: DataFrame, every: str | None = None, missed: Callable[[], DataFrame] | None = None) -> None:
+        """Consume a stream of landed files, and those that ``missed`` finds beside it."""
+        consume(files, self._checkpoint, self._job.load_bronze, every, missed)
 
     def result(self) -> DataFrame:
         """The files and elements of each stored snapshot, and the quarantined files of each feed."""
@@ -133,6 +135,6 @@ def _remember(seen: Table, batch: DataFrame, period: int) -> DataFrame:
     """Add a batch's distinct rows to ``seen``; returns all stored rows of the hours or days that it touches."""
     with cached(batch):
         starts = batch.agg(F.collect_set(_start_of(period))).first()[0]
-        touched = F.col("day").isin({start - start % DAY for start in starts}) & _start_of(period).isin(starts)
+        touched = _start_of(period).isin(starts)
         seen.append_new(batch.distinct().withColumn("day", _start_of(DAY)), batch.columns, "day", within=touched)
-    return seen.read().where(touched)
+    return seen.read_partitions({start - start % DAY for start in starts}).where(touched)

@@ -17,6 +17,7 @@ class DeliveryBands:
 
     Each order's newest version is stored and the counts are taken from those, so a version that moves
     an order to another band also takes it out of the old one, and a version that comes late is ignored.
+    Counts are kept per key bucket of the orders, so a batch recounts only the buckets that it touches.
     """
 
     def __init__(self, warehouse: Warehouse):
@@ -32,10 +33,12 @@ class DeliveryBands:
 
     def result(self) -> DataFrame:
         """One row per band that has an order."""
-        return self._counts.read()
+        return self._counts.read().where("sigla IS NOT NULL").groupBy("sigla").agg(F.sum("ordens").alias("ordens"))
 
     def _store(self, delays: DataFrame) -> None:
         with cached(delays):
             self._orders.upsert(delays, "order_id", version=[LOAD])
-        current = self._orders.read().where("delay IS NOT NULL")
-        self._counts.overwrite(current.groupBy(band("delay").alias("sigla")).agg(F.count("*").alias("ordens")))
+            touched = self._orders.read_partitions(self._orders.buckets_of(delays))
+        # Orders without a band are counted too, so that a bucket which loses its last banded order is still replaced.
+        groups = touched.groupBy(self._orders.layout().bucket().alias("bucket"), band("delay").alias("sigla"))
+        self._counts.replace_partitions(groups.agg(F.count("*").alias("ordens")), "bucket")

@@ -2,51 +2,44 @@
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 
-from strata.plans import RUN_DATE
 from strata.plans.bikes.feeds import BIKE_FILES
 from strata.plans.shop.tables import ORDERS
-from strata.plans.snapshot_loads import split_at_day
-from strata.runtime import scratch_folder
 from strata.sources.warehouse import Warehouse
 from strata.streaming.bikes import FeedIngest, FeedUptime, StationHours, StationsNow
 from strata.streaming.orders import DeliveryBands
 
 
-def stream_feed_ingest(spark: SparkSession, data_dir: str, run_date: dt.date = RUN_DATE) -> DataFrame:
+def stream_feed_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the landed bike-share files into bronze; returns the files per snapshot and in quarantine.
 
-    The stream is handed the files from before ``run_date``, stops, and resumes from its checkpoint with the rest.
+    The table is streamed where it lies. The stream then restarts from its checkpoint, and takes only what came since.
     """
     job = FeedIngest(Warehouse.scratch(spark, "stream"))
-    with scratch_folder(spark, "inbox") as inbox:
-        for files in split_at_day(BIKE_FILES.read(spark, data_dir), run_date):
-            files.write.mode("append").parquet(BIKE_FILES.path(inbox))
-            job.run(BIKE_FILES.read_for_parsing(spark, inbox, stream=True))
+    for _ in range(2):
+        job.run(BIKE_FILES.read_stream(spark, data_dir))
     return job.result()
 
 
 def stream_station_current(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each station's newest availability, whatever the order in which its files came."""
     job = StationsNow(Warehouse.scratch(spark, "stream"))
-    job.run(BIKE_FILES.read_for_parsing(spark, data_dir, stream=True))
+    job.run(BIKE_FILES.read_stream(spark, data_dir))
     return job.result()
 
 
 def stream_station_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each station's availability per hour, with repeated readings counted once."""
     job = StationHours(Warehouse.scratch(spark, "stream"))
-    job.run(BIKE_FILES.read_for_parsing(spark, data_dir, stream=True))
+    job.run(BIKE_FILES.read_stream(spark, data_dir))
     return job.result()
 
 
 def stream_feed_uptime(spark: SparkSession, data_dir: str) -> DataFrame:
     """The unbroken periods in which each area's two status feeds were delivered."""
     job = FeedUptime(Warehouse.scratch(spark, "stream"))
-    job.run(BIKE_FILES.read_for_parsing(spark, data_dir, stream=True))
+    job.run(BIKE_FILES.read_stream(spark, data_dir))
     return job.result()
 
 

@@ -2,20 +2,40 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
+SWEEP_SECONDS = 600
 
-def consume(stream: DataFrame, checkpoint: str, store: Callable[[DataFrame], object], every: str | None = None) -> None:
+
+def consume(
+    stream: DataFrame,
+    checkpoint: str,
+    store: Callable[[DataFrame], object],
+    every: str | None = None,
+    missed: Callable[[], DataFrame] | None = None,
+) -> None:
     """Hand each batch that ``checkpoint`` has not recorded yet to ``store``.
 
     Returns when the available input is used up. Given an interval such as ``"20 minutes"``, it instead
     keeps polling. ``store`` sees a batch again if the stream was stopped in the middle of it.
+    ``missed`` finds rows that the stream cannot yield; they are stored at the end, and every ``SWEEP_SECONDS``.
     """
-    writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(lambda batch, _: store(batch))
+    one_writer = threading.Lock()
+
+    def store_alone(batch: DataFrame, _: int | None = None) -> None:
+        with one_writer:
+            store(batch)
+
+    writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(store_alone)
     query = (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
     try:
-        query.awaitTermination()
+        ended = False
+        while not ended:
+            ended = query.awaitTermination(SWEEP_SECONDS)
+            if missed and not (rows := missed()).isEmpty():
+                store_alone(rows)
     finally:
         query.stop()

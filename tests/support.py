@@ -55,6 +55,11 @@ def data_files(folder: str) -> set[Path]:
     return set(Path(folder).rglob("*.parquet"))
 
 
+def scratch_entries(spark: SparkSession) -> set[Path]:
+    """What lies in the library's shared scratch folder."""
+    return set(Path(spark.conf.get("spark.checkpoint.dir")).glob("strata/*"))
+
+
 def _plain(value):
     return value.astimezone(dt.UTC).replace(tzinfo=None) if isinstance(value, dt.datetime) and value.tzinfo else value
 

@@ -1,10 +1,13 @@
 """The stages of the bike-share job: what they store, refuse and do when repeated."""
 
 import pytest
+from pyspark.errors import SparkRuntimeException
+from pyspark.sql import functions as F
 
-from strata.plans.bikes.feeds import BIKE_FILES, BIKE_STATUS, STATION_STATUS, VEHICLE_TYPES
+from strata.plans.bikes.feeds import BIKE_FILES, BIKE_STATUS, STATION_INFORMATION, STATION_STATUS, VEHICLE_TYPES
 from strata.plans.bikes.job import BikeJob
-from tests.support import assert_rows, bike_file, frame, rows, utc
+from strata.runtime import in_parallel
+from tests.support import assert_rows, bike_file, data_files, frame, rows, scratch_entries, utc
 
 
 @pytest.fixture
@@ -35,7 +38,46 @@ def test_each_path_is_loaded_or_set_aside_exactly_once(spark, job):
         ("alerts", "unknown feed"),
         ("bike_status", "not a JSON array of one envelope"),
     ]
-    assert job.bronze.layout().partition_by == ["type"]
+    assert job.bronze.layout().partition_by == ["type", "snapshot_date"]
+    assert rows(job.bronze.read().select("data.bikes.bike_id", "data.plans")) == [(["a"], None)] * 2
+
+
+def test_feeds_load_side_by_side_and_a_failed_one_is_repeated_alone(spark, job):
+    feeds = ["bike_status", "station_status", "vehicle_types"]
+    files = landed(spark, *(bike_file(feed, 1, [{}]) for feed in feeds))
+    files = files.union(landed(spark, *(bike_file(feed, 2, [], body="") for feed in feeds)))
+    failing = files.withColumn("area", F.raise_error("lost connection").cast("string"))
+    with pytest.raises(SparkRuntimeException):
+        in_parallel(spark, lambda feed: job.run_stage("bronze", feed, failing if feed == feeds[0] else files), feeds)
+    assert rows(job.bronze.read(), "type") == [(feed,) for feed in feeds[1:]]
+    job.run_stage("bronze", feeds[0], files)
+    assert rows(job.outcomes()) == [row for feed in feeds for row in ((feed, "empty", 1, 0), (feed, "loaded", 1, 1))]
+
+
+def test_a_run_opens_no_file_of_older_days_and_leaves_no_scratch(spark, job):
+    day, before = 86_400, scratch_entries(spark)
+    history = landed(spark, *(bikes(n * day, ("a", n), ("b", n)) for n in range(3)))
+    job.load_bronze(history)
+    job.backfill_silver(BIKE_STATUS, history)
+    oldest = [path for path in data_files(job.warehouse.root) if "snapshot_date=1970-01-01" in path.parts]
+    for path in oldest:
+        path.write_text("Corrupted on purpose for the test: reading this fails the job.")
+    for stage in ("bronze", "silver", "gold"):
+        job.run_stage(stage, "bike_status", landed(spark, bikes(2 * day + 60, ("a", 7), ("c", 7))))
+    assert len(oldest) >= 2 and rows(job.gold(BIKE_STATUS).read(), "bike_id", "lat") == [("a", 7), ("c", 7)]
+    assert scratch_entries(spark) == before
+
+
+def test_every_refused_snapshot_is_stored(spark, job, caplog):
+    files = landed(spark, *(bikes(stamp, ("a", 1)) for stamp in range(1_200)), bikes(5_000, ("a", 1), ("b", 1)))
+    assert job.backfill_silver(BIKE_STATUS, files).read().count() == 2
+    assert job.refusals(BIKE_STATUS).read().count() == 1_200 and "1200 findings" in caplog.text
+
+
+def test_the_station_board_is_read_from_gold(spark, job):
+    for feed, fields in ((STATION_STATUS, {"is_renting": 0}), (STATION_INFORMATION, {"name": "Pier"})):
+        job.backfill_gold(feed, landed(spark, bike_file(feed.name, 100, [{"station_id": "s", **fields}, {}])))
+    assert rows(job.station_board(), "station_id", "name", "state") == [("s", "Pier", "closed")]
 
 
 def test_silver_takes_the_newest_stamp_whenever_it_landed_and_grows_by_late_parts(spark, job):
@@ -52,6 +94,7 @@ def test_a_snapshot_of_one_distinct_row_is_refused_aloud(spark, job, caplog):
     files = landed(spark, bikes(100, ("a", 1), ("b", 1)), bikes(200, ("a", 1), ("a", "1")))
     assert job.load_silver(BIKE_STATUS, files).read().isEmpty()
     assert "Refused the newest bike_status snapshot" in caplog.text
+    assert rows(job.refusals(BIKE_STATUS).read(), "last_updated") == [(200,)]
 
 
 def test_gold_keeps_the_last_listed_row_of_each_key_and_sets_keyless_rows_aside(spark, job):

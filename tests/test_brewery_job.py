@@ -56,6 +56,24 @@ def test_a_stop_between_the_two_silver_writes_loses_and_doubles_nothing(spark, w
     assert "Refused brewery run 4 as incomplete: 2 rows landed, 3 announced" in caplog.text
 
 
+def test_a_late_day_and_a_late_run_of_a_loaded_day_are_loaded(spark, warehouse, tmp_path):
+    landing, job = str(tmp_path / "landing"), BreweryJob(warehouse)
+    wednesday, thursday = dt.date(2025, 3, 5), dt.date(2025, 3, 6)
+    land(frame(spark, LISTINGS.schema, run(1, MONDAY, ["a"]) + run(2, wednesday, ["a", "b", "c"])), landing)
+    job.run(landing)
+    of_wednesday = data_files(f"{job.checks.location}/load_date={wednesday}")
+    late = run(3, TUESDAY, ["a", "d"]) + run(4, MONDAY, ["e"]) + run(5, thursday, ["f"])
+    land(frame(spark, LISTINGS.schema, late), landing)
+    job.run(landing)
+
+    assert rows(job.current.read(), "id", "run_id") == [("a", 2), ("b", 2), ("c", 2), ("d", 3), ("e", 4), ("f", 5)]
+    assert job.history.read().count() == 8
+    assert rows(job.run_log(), "run_id", "inserted") == [(1, 1), (2, 2), (3, 1), (4, 1), (5, 1)]
+    assert of_wednesday and data_files(f"{job.checks.location}/load_date={wednesday}") == of_wednesday
+    job.run_stage("gold", TUESDAY)
+    assert rows(job.gold.read(), "total", "dat_ref_carga") == [(2, TUESDAY)]
+
+
 def test_a_broken_page_is_refused_without_harming_the_other_runs(spark, warehouse, tmp_path):
     landing = tmp_path / "landing"
     land(frame(spark, LISTINGS.schema, run(1, MONDAY, ["a", "b"])), str(landing))

@@ -3,9 +3,9 @@
 import pytest
 
 from strata.plans.catalog import links
-from strata.plans.catalog.endpoints import CATALOG, CATALOG_FILES
+from strata.plans.catalog.endpoints import CATALOG, CATALOG_FILES, FILM_SCORES
 from strata.plans.catalog.job import CatalogJob
-from tests.support import assert_rows, catalog_file, frame, rows
+from tests.support import assert_rows, catalog_file, data_files, frame, rows
 
 PEOPLE = CATALOG.feed("people")
 
@@ -32,6 +32,31 @@ def test_a_repeated_upsert_changes_nothing_but_the_processing_time(spark, job, c
     assert "Refused the people snapshot 300.5" in caplog.text
 
 
+def test_bronze_is_partitioned_by_the_type_of_the_envelope_and_offers_its_data(spark, job):
+    [bronze] = job.load_bronze(landed(spark, {**catalog_file("movie", 1, [{"id": "a"}]), "endpoint": "people"}), PEOPLE)
+    assert data_files(f"{bronze.location}/type=movie")
+    assert rows(bronze.read().select("endpoint", "type", "data.id")) == [("people", "movie", ["a"])]
+
+
+def test_a_configured_table_is_upserted_on_two_columns_with_renamed_fields(spark, warehouse):
+    def films(stamp, *scores):
+        return catalog_file("films", stamp, [{"id": "f", "rt_score": score, "Age Rating": stamp} for score in scores])
+
+    job = CatalogJob(warehouse, [FILM_SCORES])
+    for run, file in enumerate([films(1, "80", "90"), films(2, "90", None), films(2, "90", None)]):
+        for stage in ("bronze", "silver"):
+            job.run_stage(stage, "films", landed(spark, file), run)
+    stored = job.silver(FILM_SCORES).read()
+    assert rows(stored, "score", "age_rating", "version") == [(None, "2", 1), ("80", "1", 1), ("90", "2", 1)]
+    assert not {"type", "ttl", "rt_score"} & set(stored.columns)
+
+
+def test_links_are_checked_from_the_stored_tables(spark, job):
+    entries = [{"id": "a", "url": "here", "films": ["here"]}, {"id": "b", "pilot": "gone"}]
+    job.run(landed(spark, *(catalog_file(name, 1, entries) for name in CATALOG.names)), 1)
+    assert rows(links.broken_links(job.entries())) == [("vehicles", "b", "pilot", "gone", "dangling")]
+
+
 def test_a_resumed_run_is_logged_as_if_it_had_never_stopped(spark, job):
     # Made up for the test: a download that was cut off.
     broken = catalog_file("people", 150, [], body="[\n    {")

@@ -6,6 +6,7 @@ import json
 import pytest
 
 from strata.cli import main
+from strata.streaming.orders import DeliveryBands
 from tests.support import bike_file, catalog_file, data_files, rows
 
 
@@ -81,6 +82,30 @@ def test_a_stream_catches_up_and_stops(run, landing, warehouse):
     assert rows(warehouse.table("gold", "stations_now").read(), "station_id", "num_bikes_available") == [("s", 4)]
 
 
+@pytest.mark.parametrize("line", ["bikes --stage bronze --feed bike_status", "stream-bikes ingest"])
+def test_a_file_of_zero_bytes_is_quarantined_once(run, landing, warehouse, line):
+    land(landing, **bike_file("bike_status", 100, [], area="a b+c%"))
+    land(landing, **bike_file("bike_status", 200, [], area="a b+c%", body=""))
+    for _ in range(2):
+        run(line)
+    quarantine = warehouse.table("bronze", "bike_feeds_quarantine").read()
+    assert rows(quarantine, "file_path", "reason") == [("bike_status/a b+c%/200.json", "empty file")]
+
+
+def test_a_second_archive_run_removes_nothing(spark, warehouse, data_root):
+    def expired_by_a_run():
+        main(["archive", "--warehouse", warehouse.root, "--data", f"{data_root}/sf0.001", "--date=2025-03-10"], spark)
+        return warehouse.table("bronze", "landing_retention").read().where("expired").count()
+
+    assert expired_by_a_run() > 0 and expired_by_a_run() == 0
+
+
+def test_the_order_stream_takes_its_number_of_key_buckets(spark, warehouse, data_root):
+    main(["stream-orders", "--warehouse", warehouse.root, "--data", f"{data_root}/sf0.001", "--key-buckets=3"], spark)
+    assert warehouse.table("silver", "order_delays").layout().buckets == 3
+    assert DeliveryBands(warehouse).result().count() > 1
+
+
 def test_a_query_is_written_to_a_new_folder(spark, data_root, tmp_path):
     output = str(tmp_path / "result")
     main(["query", "delivery_time_table", "--data", str(data_root / "sf0.001"), "--output", output], spark)

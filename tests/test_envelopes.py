@@ -12,7 +12,8 @@ NOT_JSON, NO_STAMP = "not a JSON array of one envelope", "no readable last_updat
 
 # Bodies that are corrupted on purpose, made up for the test, each with the reason to refuse it.
 UNREADABLE = {
-    "": NOT_JSON,
+    "": "empty file",
+    " ": NOT_JSON,
     "null": NOT_JSON,
     "[]": NOT_JSON,
     "[1]": NOT_JSON,
@@ -24,6 +25,11 @@ UNREADABLE = {
     f"[{ENVELOPE}][{ENVELOPE}]": NOT_JSON,
     f"[{ENVELOPE}],[{ENVELOPE}]": NOT_JSON,
     f"[{ENVELOPE}]]": NOT_JSON,
+    f"[{ENVELOPE}],[]]}} junk": NOT_JSON,
+    f'[{ENVELOPE}],[{{"_seal": "0"}}]]}} junk': NOT_JSON,
+    f'[]], "_files": [[], [{ENVELOPE}]': NOT_JSON,
+    f"[{ENVELOPE}]".replace('"bike_id"', "1.5"): NOT_JSON,
+    f"[{ENVELOPE}]".replace('"a"', "1.5.5"): NOT_JSON,
     f"[{ENVELOPE}, {ENVELOPE}]": NOT_JSON,
     f"[{ENVELOPE}, 5]": NOT_JSON,
     f"[{ENVELOPE},]": NOT_JSON,
@@ -101,6 +107,15 @@ def test_rates_keep_their_spelling_and_text_is_left_alone(spark):
     assert rows(typed, "description", "per_min_pricing") == [('{"rate": 0.50}', "[{null, 0.50, 0}]")]
 
 
+def test_numbers_in_text_fields_keep_their_spelling(spark):
+    spellings = ["1.10", "1.1", "13.50", "12345678.5", "1e3", "-0"]
+    elements = ", ".join(f'{{"vehicle_type_id": "say \\"1.50\\", \\\\", "bike_id" : {text} }}' for text in spellings)
+    files = with_bodies(spark, [f'[{{"last_updated": 100, "version": 2.10, "data": {{"bikes": [{elements}]}}}}]'])
+    assert rows(BIKES.parse(files), "version") == [("2.10",)]
+    typed = BIKES.elements(files, BIKE_STATUS).select("bike_id", "vehicle_type_id")
+    assert_rows(typed, [(text, 'say "1.50", \\') for text in spellings])
+
+
 def test_catalogue_texts_arrive_whole_and_links_in_order(spark):
     story = "long \N{SNOWMAN} line\n" * 50_000
     film = {"id": "f", "description": story, "people": ["b", "a", "b", None], "species": []}

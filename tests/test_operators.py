@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from strata.operators import quality, snapshots
-from strata.operators.aggregates import pivot_count, summarize_each, top_per_group
+from strata.operators.aggregates import open_pivot_count, pivot_cells, pivot_count, summarize_each, top_per_group
 from strata.operators.columns import standardize_names
 from strata.operators.flatten import FlattenSpec, flatten
 from strata.operators.medians import exact_median
@@ -39,6 +39,16 @@ def test_unlisted_values_count_in_the_total_of_a_pivot_only(spark):
     assert_rows(counts, [("a", 3, 1, 0), (None, 1, 0, 1)])
 
 
+def test_an_open_pivot_gives_every_value_a_column_of_its_own(spark, warehouse):
+    kinds = [None, "", "total", "a.b", "a b", "A B", "`"]
+    data = frame(spark, "country string, kind string", [("a", kind) for kind in kinds] + [(None, "total")])
+    wide = warehouse.save(open_pivot_count(data, "country", "kind"), "gold", "wide")
+    expected = [("a", 7, kind, 1) for kind in kinds] + [(None, 1, kind, int(kind == "total")) for kind in kinds]
+    assert_rows(pivot_cells(wide.read(), "kind", "rows"), expected)
+    emptied = wide.overwrite(open_pivot_count(data.limit(0), "country", "kind")).read()
+    assert emptied.columns == ["country", "total"] and pivot_cells(emptied, "kind", "rows").isEmpty()
+
+
 def test_an_empty_frame_keeps_its_row_in_a_summary(spark):
     frames = {"full": frame(spark, "n int", [(2,), (None,)]), "empty": frame(spark, "n int", [])}
     assert_rows(summarize_each(frames, "name", F.sum("n")), [("full", 2, 2), ("empty", 0, None)])
@@ -97,14 +107,21 @@ def test_gates_refuse_too_few_rows_and_null_or_repeated_keys(spark):
             quality.require_key(data, key)
 
 
-@pytest.mark.parametrize("max_listed", [1, 10], ids=["joined", "filtered"])
-def test_all_refused_batches_are_left_out_however_many_are_logged(spark, caplog, max_listed):
+def test_batches_without_two_different_rows_are_found(spark):
     varied = [("a", 1, None), (None, 1, "a")]
     uniform = [("a", 2, None), ("a", 2, None), ("b", 3, "x"), (None, 4, None), ("c", None, "x")]
     data = frame(spark, HISTORY, varied + uniform)
-    refused = quality.uniform_batches(data, "batch", ["id", "value"])
-    assert_rows(quality.drop_refused(data, refused, "batch", "Refused %s", max_listed), varied)
-    assert sum(message.startswith("Refused") for message in caplog.messages) == min(max_listed, 4)
+    marked = data.withColumn("content", quality.fingerprint(data, ["id", "value"]))
+    assert rows(quality.uniform_batches(marked, "batch", "content")) == [(None,), (2,), (3,), (4,)]
+
+
+def test_a_null_in_a_column_that_must_be_filled_is_reported_and_refused(spark, caplog):
+    caplog.set_level("INFO", "strata")
+    ids = frame(spark, "order_id string", [("a",), ("a",), (None,)])
+    quality.require_filled(ids.dropna(), "order_id")
+    with pytest.raises(quality.QualityError, match="1 row"):
+        quality.require_filled(ids, "order_id")
+    assert "Of 3 rows, 1 have no order_id and 1 repeat one" in caplog.text
 
 
 def test_the_key_report_counts_empty_text_as_a_value(spark):

@@ -5,11 +5,13 @@ from pyspark.sql import functions as F
 
 from strata.operators.aggregates import top_per_group
 from strata.operators.joins import lookup
+from strata.operators.quality import drop_copies
 from strata.operators.sequences import as_of_join
 from strata.operators.upsert import merge
 from strata.plans.bikes import queries as bikes
+from strata.plans.brewery import queries as brewery
 from strata.plans.shop import queries as shop
-from tests.support import final_plan
+from tests.support import final_plan, records
 
 
 @pytest.fixture
@@ -48,6 +50,33 @@ def test_only_one_feed_is_scanned_and_its_json_is_parsed_once_in_the_jvm(spark,
     assert "Python" not in plan
 
 
+def test_the_snapshot_report_scans_and_parses_each_feed_once(spark, small_tables):
+    plan = final_plan(bikes.snapshot_row_gate(spark, small_tables))
+    assert len(lines_with(plan, "FileScan")) == len(lines_with(plan, "Generate inline", "from_json")) == 5
+
+
+def test_only_the_rows_of_repeated_keys_are_shuffled_to_drop_copies(spark):
+    files = spark.range(1_000).selectExpr("string(least(id, 997)) AS path", "repeat(string(least(id, 997)), 9) AS body")
+    distinct = drop_copies(files, "path")
+    above, below = final_plan(distinct).split("Exchange hashpartitioning")
+    assert lines_with(above, "BroadcastHashJoin", "LeftAnti") and lines_with(below, "BroadcastHashJoin", "LeftSemi")
+    assert distinct.count() == 998
+
+
+@pytest.mark.parametrize(
+    ("query", "column", "falling"),
+    [
+        (brewery.brewery_types_by_country, "total", True),
+        (brewery.breweries_per_country, "listings", True),
+        (shop.seller_average_delivery, "avg_delivery_days", False),
+        (shop.sellers_performance, "total", True),
+    ],
+)
+def test_rankings_come_in_their_order(spark, small_tables, query, column, falling):
+    values = [row[column] for row in records(query(spark, small_tables))]
+    assert len(set(values)) > 3 and values == sorted(values, key=lambda value: (value is None, value), reverse=falling)
+
+
 def test_an_as_of_join_reads_and_shuffles_its_rows_once(spark, skewed):
     right = spark.range(10).selectExpr("id AS key", "id AS since")
     plan = final_plan(as_of_join(skewed, right, "key", F.col("value"), F.col("since"), block_length=1 << 60))

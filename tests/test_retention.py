@@ -25,7 +25,7 @@ def test_expired_files_leave_the_archive_and_kept_ones_are_not_rewritten(spark,
     landed, archive = archive_rows(frame(spark, BIKE_FILES.schema, files), *others), Archive(warehouse)
     archive.add(landed)
     archive.add(landed)
-    on_last_day = data_files(f"{archive.table.path}/keep_until={TODAY}")
+    on_last_day = data_files(f"{archive.table.location}/keep_until={TODAY}")
 
     assert dict(rows(archive.expire(TODAY), "file", "expired")) == IS_EXPIRED
     kept = sorted((file["file_path"], file["body"]) for file in files if not IS_EXPIRED[file["file_path"]])
@@ -33,5 +33,6 @@ def test_expired_files_leave_the_archive_and_kept_ones_are_not_rewritten(spark,
     after_expiry = data_files(archive.table.path)
     assert on_last_day and on_last_day < after_expiry
 
+    archive.add(landed)
     assert rows(archive.expire(TODAY), "expired") == [(False,)] * len(kept)
     assert data_files(archive.table.path) == after_expiry

@@ -7,6 +7,7 @@ import pytest
 
 from strata.operators.quality import QualityError
 from strata.plans.shop import checks, reloads
+from strata.plans.shop.audit import audit_layers
 from strata.plans.shop.job import ShopJob
 from strata.plans.shop.tables import LOAD, ORDERS, PAYMENTS, TABLES
 from tests.support import assert_rows, data_files, frame, records, rows
@@ -62,6 +63,35 @@ def test_gold_waits_for_silver_and_a_restart_completes_the_run(job, landing, war
     assert {("bronze", "shop_orders", 4, None), ("silver", "shop_payments", 7, Decimal("142.5"))} < set(summary)
 
 
+def test_gold_refuses_silver_of_mixed_days_and_the_audit_names_what_is_off(job, landing, warehouse):
+    job.run(landing)
+    counted = audit_layers(warehouse).read().where("fate = 'counted'")
+    assert rows(counted, "table_name", "row_count", "gold_value") == [("shop_orders", 2, 2), ("shop_payments", 5, 58.5)]
+
+    next_day = ShopJob(warehouse, DAY + dt.timedelta(1))
+    next_day.run_stage("bronze", landing=landing)
+    next_day.run_stage("silver", "shop_orders")
+    with pytest.raises(RuntimeError, match="for 2025-03-11: silver.shop_order_items"):
+        next_day.run_stage("gold", "sellers_performance")
+
+    for table in (warehouse.table("silver", "shop_sellers"), warehouse.table("gold", "delivery_time_table")):
+        table.overwrite(table.read().limit(1))
+    with pytest.raises(QualityError, match="shop_sellers has 4 rows in bronze, but 1 in silver; .*ordens sums to 1"):
+        audit_layers(warehouse)
+    assert (1, 2) in rows(warehouse.table("gold", "shop_audit").read(), "gold_value", "expected_value")
+
+
+def test_joined_orders_are_published_only_behind_their_gate(spark, job, warehouse, monkeypatch):
+    def refuse(joined, column):
+        raise QualityError(f"{joined.count()} {column}")
+
+    monkeypatch.setattr("strata.plans.shop.job.require_filled", refuse)
+    ids = frame(spark, "order_id string", [("o1",), ("o1",)])
+    with pytest.raises(QualityError, match="4 order_id"):
+        job.store_orders_with_payments(ids, ids)
+    assert warehouse.tables() == []
+
+
 def test_an_empty_landing_folder_writes_nothing(job, tmp_path, warehouse):
     assert job.load_bronze(str(tmp_path)) == [] == warehouse.tables()
 
@@ -109,9 +139,9 @@ def test_a_reload_leaves_old_undated_and_missing_months_untouched(spark, warehou
 
     table = warehouse.table("silver", "orders")
     reloads.store_by_month(table, load("old", ["2023-12", "2024-01", "2024-01", "2024-02", "never"]))
-    december = data_files(f"{table.path}/order_month=2023-12-01")
+    december = data_files(f"{table.location}/order_month=2023-12-01")
     for _ in range(2):
         reloads.reload_months(table, load("new", ["2023-12", "2024-01", "never"]), dt.date(2024, 1, 1))
     summary = [(str(month), *rest) for month, *rest in rows(reloads.month_summary(table).drop("delivered_rows"))]
     assert summary == [("None", "old", 1), ("2023-12-01", "old", 1), ("2024-01-01", "new", 1), ("2024-02-01", "old", 1)]
-    assert december and data_files(f"{table.path}/order_month=2023-12-01") == december
+    assert december and data_files(f"{table.location}/order_month=2023-12-01") == december

@@ -6,11 +6,14 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from strata.plans.bikes.feeds import BIKE_FILES
-from strata.plans.shop.tables import ORDERS
+from strata.plans.shop.delivery import DELIVERED, PROMISED
+from strata.plans.shop.tables import LOAD, ORDERS
+from strata.sources.landing import landed_files
 from strata.sources.table import Table
 from strata.streaming import expected_sql
 from strata.streaming.bikes import FeedIngest, FeedUptime, StationHours, StationsNow
 from strata.streaming.orders import DeliveryBands
+from strata.streaming.runner import consume
 from tests.support import DataSet, assert_same_rows, bike_file, data_files, records, rows, write_input
 
 STREAMS = {
@@ -63,3 +66,25 @@ def test_a_late_file_joins_two_periods_across_midnight(spark, warehouse, tmp_pat
 
     assert periods_after(-3_000, -1_800, 1_800, 3_601) == [(-3_000, -1_800, 2), (1_800, 1_800, 1), (3_601, 3_601, 1)]
     assert periods_after(0) == [(-3_000, 1_800, 4), (3_601, 3_601, 1)]
+
+
+def test_a_backlog_of_landed_files_is_worked_off_in_batches(spark, tmp_path):
+    (landing := tmp_path / "landing").mkdir()
+    for name in "abcde":
+        (landing / f"{name}.json").write_text("[]")
+    sizes, files = [], landed_files(spark, str(landing), [], stream=True, max_batch_bytes=4)
+    consume(files, str(tmp_path / "progress"), lambda batch: sizes.append(batch.count()))
+    assert sizes == [2, 2, 1]
+
+
+def test_one_changed_order_rewrites_and_recounts_one_bucket(spark, warehouse, tmp_path):
+    times, job = dict.fromkeys([DELIVERED, PROMISED], "2025-01-01 00:00:00"), DeliveryBands(warehouse)
+
+    def files_after(load, status, count):
+        orders = [{"order_id": f"o{n}", "order_status": status, LOAD: load, **times} for n in range(count)]
+        job.run(ORDERS.input.read_stream(spark, write_input(tmp_path, ORDERS.input, orders)))
+        return data_files(warehouse.root)
+
+    replaced = files_after("a", "delivered", 100) - files_after("b", "canceled", 1)
+    assert sorted(path.parent.name.split("=")[0] for path in replaced) == ["bucket", "key_bucket"]
+    assert rows(job.result()) == [("B | BOM", 99)]

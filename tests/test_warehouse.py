@@ -9,8 +9,8 @@ from pyspark.sql.types import StructType
 
 from strata import Warehouse
 from strata.plans.housekeeping.inventory import inventory
-from strata.runtime import in_parallel, materialize, scratch_folder, scratch_path
-from tests.support import assert_rows, data_files, frame, rows
+from strata.runtime import in_parallel, materialize, materialize_result, scratch_folder, scratch_path
+from tests.support import assert_rows, data_files, frame, rows, scratch_entries
 
 SCHEMA = "day string, id int"
 
@@ -38,6 +38,26 @@ def test_overwriting_replaces_rows_schema_and_partitioning(spark, warehouse):
     assert emptied.columns == ["day", "id"] and emptied.isEmpty()
 
 
+def test_a_failed_or_refused_overwrite_leaves_the_old_rows_readable(spark, warehouse):
+    table = warehouse.save(frame(spark, SCHEMA, [("01", 1)]), "gold", "totals")
+    with pytest.raises(SparkRuntimeException):
+        table.overwrite(spark.range(9).selectExpr("IF(id = 5, raise_error('bad row'), id) AS id"))
+    with pytest.raises(ZeroDivisionError):
+        table.overwrite(spark.range(0), check=lambda staged: 1 / staged.count())
+    under_way = table.read()
+    assert rows(table.overwrite(under_way.selectExpr("id + 1 AS id")).read()) == [(2,)]
+    assert rows(under_way) == [("01", 1)]
+
+
+def test_sections_of_a_new_table_are_appended_to_at_the_same_time(spark, warehouse):
+    table, names = warehouse.table("bronze", "shared"), ["a", "b/c", "d=%e", "f g"]
+    batch = frame(spark, SCHEMA, [("01", 1), (None, 2)])
+    for _ in range(2):
+        in_parallel(spark, lambda name: table.section("feed", name).append_new(batch, "id", "day"), names)
+    assert_rows(table.read(), [(*row, name) for name in names for row in rows(batch)])
+    assert rows(table.section("feed", "b/c").read_partitions(["01", "09"])) == [("01", 1, "b/c")]
+
+
 def test_a_new_column_must_be_asked_for_and_rewrites_nothing(spark, warehouse):
     table = warehouse.save(frame(spark, SCHEMA, [("01", 1)]), "silver", "history")
     before, wider = data_files(table.path), frame(spark, f"{SCHEMA}, size int", [("02", 2, 20)])
@@ -59,10 +79,10 @@ def test_appending_new_rows_again_adds_nothing_even_without_a_key(spark, warehou
 def test_only_the_partitions_of_a_batch_are_replaced(spark, warehouse):
     stored = frame(spark, SCHEMA, [("01", 1), ("02", 2), ("02", 3), (None, 4)])
     table = warehouse.save(stored, "silver", "days", partition_by="day")
-    untouched = data_files(f"{table.path}/day=01")
+    untouched = data_files(f"{table.location}/day=01")
     table.replace_partitions(frame(spark, SCHEMA, [("02", 9)]), "day")
     assert_rows(table.read(), [("01", 1), ("02", 9), (None, 4)])
-    assert data_files(f"{table.path}/day=01") == untouched
+    assert data_files(f"{table.location}/day=01") == untouched
 
 
 def test_the_last_partitions_can_be_read_alone(spark, warehouse):
@@ -72,8 +92,8 @@ def test_the_last_partitions_can_be_read_alone(spark, warehouse):
     assert_rows(table.append(stored).read_last_partitions(2), [("02", 2), (None, 3)])
 
 
-def test_an_upsert_rewrites_only_the_buckets_of_its_keys(spark, tmp_path):
-    table = Warehouse(spark, str(tmp_path), key_buckets=8).table("gold", "state")
+def test_an_upsert_rewrites_only_the_buckets_of_its_keys(spark, warehouse):
+    table = warehouse.table("gold", "state")
     before = data_files(table.upsert(frame(spark, SCHEMA, [("old", n) for n in range(100)]), "id").path)
     table.upsert(frame(spark, SCHEMA, [("new", 5)]), "id").upsert(frame(spark, SCHEMA, []), "id")
     assert len({path.parent for path in before}) == 8
@@ -85,6 +105,7 @@ def test_an_upsert_rewrites_only_the_buckets_of_its_keys(spark, tmp_path):
 
 def test_a_source_whose_keys_change_between_reads_is_refused(spark, tmp_path):
     table = Warehouse(spark, str(tmp_path), key_buckets=1 << 30).table("gold", "state")
+    table.upsert(spark.range(1).selectExpr("id", "'old' AS day"), "id")
     with pytest.raises(SparkRuntimeException, match="keys changed"):
         table.upsert(spark.range(1).selectExpr("id + unix_micros(now()) AS id", "'new' AS day"), "id")
 
@@ -134,6 +155,17 @@ def test_a_scratch_folder_removes_itself_and_nothing_else(spark):
     assert not Path(folder).exists() and stored.count() == 3
 
 
+def test_only_the_result_of_a_piece_of_work_stays_in_scratch_space(spark):
+    before = scratch_entries(spark)
+
+    def work():
+        first, second = in_parallel(spark, lambda n: materialize(spark.range(n), "step"), [1, 2])
+        return first.union(second)
+
+    assert materialize_result(spark, "result", work).count() == 3
+    assert [path.name.split("-")[0] for path in scratch_entries(spark) - before] == ["result"]
+
+
 def test_one_failing_job_does_not_stop_the_others(spark):
     finished = []
     with pytest.raises(ZeroDivisionError):
