@@ -6,7 +6,7 @@ compatible with the last token of the prefix before it. A *prefix table* stores
 the encoding is read off it backwards. An entry depends only on the bytes up to it, so an append extends the table, and
 an edit recomputes it only within the words that it touches.
 
-The ids are those that tiktoken gives for the same ranks and pattern. They are packed as in :mod:`strata.llm.word_cache`.
+The ids are those that tiktoken gives for the same ranks and pattern, packed as in :mod:`strata.llm.word_cache`.
 """
 
 from __future__ import annotations

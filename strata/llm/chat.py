@@ -1,7 +1,7 @@
 """Turning conversations into training text: checked turn order, marked turns, and a loss flag on every segment.
 
-A :class:`ChatTemplate` declares the markers, which roles are learned from, and a finite-state machine whose state is the
-role that spoke last. Conversations are rows of ``conv_id``, an integer ``turn``, ``role`` and ``text``.
+A :class:`ChatTemplate` declares the markers, which roles are learned from, and a finite-state machine whose state is
+the role that spoke last. Conversations are rows of ``conv_id``, an integer ``turn``, ``role`` and ``text``.
 """
 
 from __future__ import annotations
@@ -114,7 +114,12 @@ CHATML = ChatTemplate(
     turn_start="<|im_start|>",
     turn_end="<|im_end|>",
     first_roles=("system", "user"),
-    next_roles={"system": ("user",), "user": ("assistant",), "assistant": ("user", "tool"), "tool": ("assistant", "tool")},
+    next_roles={
+        "system": ("user",),
+        "user": ("assistant",),
+        "assistant": ("user", "tool"),
+        "tool": ("assistant", "tool"),
+    },
     last_roles=("assistant",),
     trained_roles=("assistant",),
     reserved=("<|endoftext|>",),
@@ -122,10 +127,10 @@ CHATML = ChatTemplate(
 
 
 def check_conversations(turns: DataFrame, template: ChatTemplate = CHATML, block_turns: int = BLOCK_TURNS) -> DataFrame:
-    """For each ``conv_id``, the first ``error`` in the order of its turns and the ``error_turn``; null if there is none.
+    """For each ``conv_id``, the first ``error`` in the order of its turns and the ``error_turn``, or nulls.
 
     The errors are ``repeated turn``, ``unnumbered turn`` (a null one, which comes last), ``unexpected role`` (a null or
-    unknown role always is) and ``unfinished``. Gaps in the numbers are none. A null ``conv_id`` is an id like any other.
+    unknown role always is) and ``unfinished``. Gaps in the numbers do no harm. A null ``conv_id`` is an id too.
     """
     steps = turns.groupBy("conv_id", F.col("turn").cast("bigint").alias("turn")).agg(
         F.max(F.coalesce("role", F.lit(""))).alias("role"), F.count("*").alias("rows")

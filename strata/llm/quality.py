@@ -19,7 +19,7 @@ from strata.names import quoted
 from strata.operators.columns import compute_once
 from strata.runtime import materialize, materialize_result
 
-COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines", "n_capitals", "n_nonletters")
+COUNTS = "n_words word_chars n_symbols n_dup_lines n_repeat_words n_lines n_capitals n_nonletters".split()
 
 # Each transformed statistic, with the least standard deviation that it is granted even if all usual texts agree on it.
 # The arcsine of the root makes a share's variance independent of its mean.
@@ -42,7 +42,8 @@ _SORTED_WINDOWS = """
     IF(size(array_distinct(windows)) = size(windows), array(),
        sort_array(transform(windows, (words, place) -> struct(words AS words, place AS place))))"""
 _REPEAT_PLACES = """
-    sort_array(filter(sorted, (one, at) -> one.words IN (get(sorted, at - 1).words, get(sorted, at + 1).words)).place)"""
+    sort_array(
+        filter(sorted, (one, at) -> one.words IN (get(sorted, at - 1).words, get(sorted, at + 1).words)).place)"""
 _COVERED_WORDS = f"""
     aggregate(
         transform(places, (place, at) -> least(get(places, at + 1) - place, {_REPEAT_WINDOW})),

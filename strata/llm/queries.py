@@ -45,10 +45,8 @@ def _in_fold(fold: int, folds: int) -> Column:
 
 
 def quality_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's text statistics, and whether it passes the fixed rules and is usual for its language and source."""
-    return judge_quality(DOCUMENTS.read(spark, data_dir)).select(
-        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "distance"
-    )
+    """Each document's statistics, and whether it passes the fixed rules and is usual for its language and source."""
+    return judge_quality(DOCUMENTS.read(spark, data_dir)).drop("n_lines", "n_capitals", "n_nonletters")
 
 
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,7 +65,7 @@ def token_file_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def language_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's language and the languages of its spans, learned from the three quarters that are not held out."""
+    """Each document's language and those of its spans, learned from the three quarters that are not held out."""
     docs = DOCUMENTS.read(spark, data_dir).withColumn("held_out", _in_fold(2, 4))
     model = fit_languages(docs.where("NOT held_out"))
     return identify_languages(docs, model).select("doc_id", "held_out", "lang_pred", "score", "confidence", "spans")

@@ -60,7 +60,7 @@ class UrlModel:
 
 
 def split_urls(pages: DataFrame, *, url: str = "url") -> DataFrame:
-    """Add ``host``, from the first ``://`` up to ``/``, ``?`` or ``#`` with A-Z in lower case, and the ``path`` after it.
+    """Add ``host``, from the first ``://`` up to ``/``, ``?`` or ``#`` with A-Z in lower case, and then ``path``.
 
     Both are empty if the URL is null or has no ``://``. A port or a user name stays part of the host.
     """
