@@ -57,7 +57,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the table ``documents``. Each result is written as Parquet and read again by the next stage."""
+    """Apply all stages to the table ``documents``. Each result is written as Parquet and read again for the next."""
 
     def all_stages() -> DataFrame:
         *filters, (_, last) = STAGES
