@@ -29,7 +29,7 @@ def connected_groups(links: DataFrame, left: str, right: str) -> DataFrame:
 
 def _contract(edges: DataFrame) -> DataFrame:
     """One ``leader`` per connected ``vertex``."""
-    edges, merges = _simple_edges(edges), []
+    edges, merges = materialize(edges.where("a != b"), "edges"), []
     while not merges or not edges.isEmpty():
         merges.append(_choose_leaders(edges, seed=len(merges)))
         edges = _simple_edges(_follow(_follow(edges, "a", merges[-1]), "b", merges[-1]))
