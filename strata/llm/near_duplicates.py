@@ -1,8 +1,8 @@
 """A self-join of documents on the Jaccard similarity of their word n-grams, and removing near duplicates by it.
 
 1. Documents with the same normalised words become one *node*, so copies cost nothing further.
-2. Nodes are shuffled on their MinHash band hashes. The smallest node of a bucket is its *leader*, and all buckets of one
-   leader make up its *neighbourhood*. A text thus travels once per leader, not once per band or per pair.
+2. Nodes are shuffled on their MinHash band hashes. The smallest node of a bucket is its *leader*, and all buckets of
+   one leader make up its *neighbourhood*. A text thus travels once per leader, not once per band or per pair.
 3. A neighbourhood is cut into blocks, and each pair of blocks, a *tile*, is compared on the whole n-gram sets. No task
    holds more than two blocks however large a bucket is, and pairs never become rows: a tile returns one row per node.
 4. The classes are the connected groups of the links.
@@ -10,10 +10,11 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -21,14 +22,13 @@ from strata.llm.frames import attach, row_key, whole_row
 from strata.llm.minhash import SKETCH, Similarity
 from strata.llm.workers import apply_model, readable
 from strata.operators.components import connected_groups
-from strata.operators.joins import lookup
+from strata.operators.joins import lookup, union_all
 from strata.runtime import materialize, materialize_result
 
 # On average, a block has no more texts and no more n-grams than this.
 BLOCK_TEXTS = 256
 BLOCK_NGRAMS = 1 << 19
 
-_LINKS = "node bigint, root bigint, linked_texts bigint, linked_documents bigint"
 _ALL_BANDS = -1
 
 
@@ -43,8 +43,8 @@ def jaccard_join(
     """One row per document, with its class and its links to other documents.
 
     Returns ``key``; ``class_id``, the smallest key that a chain of links reaches; ``n_links``, the other documents at
-    or above the threshold; ``n_copies``, those of them with the very same words; ``n_linked_texts``, the different
-    texts among the rest; and ``class_size``. Words are normalised as in :mod:`strata.llm.words`.
+    or above the threshold; ``n_copies``, those of them with the very same words; and ``n_linked_texts``, the different
+    texts among the rest. Words are normalised as in :mod:`strata.llm.words`.
 
     A text that is null or has no words is linked to nothing. Repeated rows are copies of each other. A null key stays
     null, and names a class only if it has no other. Other columns are ignored, and an empty table gives an empty
@@ -55,18 +55,26 @@ def jaccard_join(
     """
 
     def join() -> DataFrame:
-        candidates = _find_candidates(docs, similarity, key, text, block_texts)
-        links = candidates.verify(candidates.members, F.lit(True))
-        counts = links.groupBy("node").agg(*(F.sum(name).alias(name) for name in ("linked_texts", "linked_documents")))
-        nodes = materialize(_with_group(candidates.nodes, _groups(links)).join(counts, "node", "left"), "linked-nodes")
-        classes = nodes.groupBy("group").agg(F.min("row").alias("first"), F.sum("documents").alias("class_size"))
-        return lookup(candidates.rows, lookup(nodes.drop("row"), classes, "group"), "fingerprint", "left").select(
+        rows, nodes, candidates, texts = _search(docs, similarity, key, text)
+        large = _large_neighbourhoods(_members(candidates), block_texts)
+        links = _compare(_probe_tiles(_members(texts), large), similarity)
+        classes = connected_groups(links, "row", "root").selectExpr("member AS row", "group_id")
+        summaries = (
+            union_all([nodes, links, classes])
+            .groupBy("row")
+            .agg(
+                F.expr("max(fingerprint) AS fingerprint"),
+                F.expr("coalesce(max(group_id), row).key AS class_id"),
+                F.expr("sum(documents) - 1 AS n_copies"),
+                *(F.sum(name).alias(name) for name in ("linked_texts", "linked_documents")),
+            )
+        )
+        return lookup(rows, summaries.drop("row"), "fingerprint", "left").select(
             F.col("row.key").alias(key),
-            F.expr("coalesce(first.key, row.key) AS class_id"),
-            F.expr("coalesce(documents - 1, 0) + coalesce(linked_documents, 0) AS n_links"),
-            F.expr("coalesce(documents - 1, 0) AS n_copies"),
+            F.expr("coalesce(class_id, row.key) AS class_id"),
+            F.expr("coalesce(n_copies, 0) + coalesce(linked_documents, 0) AS n_links"),
+            F.expr("coalesce(n_copies, 0) AS n_copies"),
             F.expr("coalesce(linked_texts, 0) AS n_linked_texts"),
-            F.expr("coalesce(class_size, 1) AS class_size"),
         )
 
     return materialize_result(docs.sparkSession, "jaccard-join", join)
@@ -82,74 +90,48 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Of each class of :func:`jaccard_join`, the document with the smallest key, unchanged; of repeated rows, one.
 
-    Texts are first compared with their leaders alone. Only those that this leaves outside their leader's class are
-    then compared with the rest of the neighbourhood. The classes are the same, but a large group of near copies costs
-    about one comparison per text and leader.
+    Each block is first compared only with itself and its leader. Just the texts that this does not connect to the
+    leader then meet the other blocks. The classes are the same, but a large group of near copies is not squared.
     """
 
     def choose() -> DataFrame:
-        candidates = _find_candidates(docs, similarity, key, text, block_texts)
-        members = candidates.members.withColumn("owned", F.lit(_ALL_BANDS).cast("bigint"))
-        links = candidates.verify(members, F.col("node") == F.col("leader"))
-        groups = _groups(links)
-        members = _with_group(_with_group(members, groups), groups, "leader", "leader_group")
-        links = links.union(candidates.verify(members, F.col("group") != F.col("leader_group")))
-        firsts = _with_group(candidates.nodes, _groups(links)).groupBy("group").agg(F.min("row").alias("row"))
-        return firsts.select("row").union(candidates.rows.where("n_ngrams = 0").select("row").distinct())
+        rows, nodes, candidates, texts = _search(docs, similarity, key, text)
+        large = _large_neighbourhoods(_members(candidates), block_texts)
+        # Links are not counted here, so it does no harm if a pair is found in several neighbourhoods.
+        members = _members(materialize(texts, "candidate-texts")).withColumn("owned", F.lit(_ALL_BANDS))
+        links = _compare(_leader_tiles(members, large), similarity)
+
+        settled = links.where("with_leader").select("leader", "row", "with_leader")
+        members = members.join(large, "leader", "left_semi").join(settled, ["leader", "row"], "left")
+        members = materialize(members.withColumn("probe", F.isnull("with_leader")), "unsettled")
+        further = _compare(_probe_tiles(members, _large_neighbourhoods(members, block_texts)), similarity)
+
+        surplus = connected_groups(links.union(further), "row", "root").where("member != group_id")
+        firsts = nodes.select("row").join(surplus, F.expr("row = member"), "left_anti")
+        return firsts.union(rows.where("n_ngrams = 0").select("row").distinct())
 
     chosen = materialize_result(docs.sparkSession, "distinct-documents", choose)
     rows = docs.select(whole_row(docs), row_key(key, text).alias("row"))
-    # Spark cuts each row's repeats to one before the shuffle, which the join then reuses.
-    once = rows.withColumn("repeat", F.row_number().over(Window.partitionBy("row").orderBy("row"))).where("repeat = 1")
-    return once.join(chosen, "row", "left_semi").select("doc.*")
+    return _without_repeats(rows).join(chosen, "row", "left_semi").select("doc.*")
 
 
-@dataclass(frozen=True)
-class _Candidates:
+class _Search(NamedTuple):
     """What banding found.
 
     Attributes:
         rows: Each document's ``row`` key, ``fingerprint`` and ``n_ngrams``.
-        nodes: Each ``node`` with its ``fingerprint``, its first ``row`` and its number of ``documents``.
-        members: Each ``node`` of each ``leader``, with the bands in which that is its leader as the bits ``owned``.
-        texts: The ``text``, ``bands`` and ``documents`` of each ``node`` that is in a neighbourhood.
+        nodes: Each ``fingerprint`` with its first ``row`` and its number of ``documents``.
+        candidates: Each ``node`` that shares a bucket, with the ``band`` and the ``leader`` of all such ``buckets``.
+        texts: The candidates with their ``text``. Unlike the others, this is not stored.
     """
 
     rows: DataFrame
     nodes: DataFrame
-    members: DataFrame
+    candidates: DataFrame
     texts: DataFrame
-    similarity: Similarity
-    block_texts: int
-
-    def verify(self, members: DataFrame, is_probe: Column) -> DataFrame:
-        """Compare the members that are probes with all members of the same neighbourhood."""
-
-        def blocks(chosen: str) -> Column:
-            texts, ngrams = f"count_if({chosen})", f"sum(IF({chosen}, n_ngrams, 0))"
-            return F.expr(f"least({texts}, ceil(greatest({texts} / {self.block_texts}, {ngrams} / {BLOCK_NGRAMS})))")
-
-        members = members.select("leader", "node", "owned", "n_ngrams", is_probe.alias("probe"))
-        sizes = members.groupBy("leader").agg(blocks("probe").alias("probes"), blocks("NOT probe").alias("others"))
-        # Blocks of probes come first and meet every block; the other blocks meet only them.
-        block = "IF(probe, pmod(xxhash64(node), probes), probes + pmod(xxhash64(node), others)) AS block"
-        tiles = (
-            lookup(members, sizes.where("probes > 0"), "leader")
-            .join(self.texts, "node")
-            .selectExpr("*", block, "explode(sequence(0, probes + IF(probe, others, 0) - 1)) AS partner")
-            .selectExpr(
-                "leader",
-                "least(block, partner) AS low",
-                "greatest(block, partner) AS high",
-                *("block", "node", "owned", "bands", "documents", "text"),
-            )
-        )
-        similarity = self.similarity
-        links = tiles.groupBy("leader", "low", "high").applyInArrow(lambda tile: _link(similarity, tile), _LINKS)
-        return materialize(links, "links")
 
 
-def _find_candidates(docs: DataFrame, similarity: Similarity, key: str, text: str, block_texts: int) -> _Candidates:
+def _search(docs: DataFrame, similarity: Similarity, key: str, text: str) -> _Search:
     docs = docs.select(row_key(key, text).alias("row"), readable(text).alias("text"))
     sketch = apply_model(docs.sparkSession, similarity, Similarity.sketch, F.col("text"), returns=SKETCH)
     rows = materialize(attach(docs, sketch).drop("text"), "sketches")
@@ -161,33 +143,71 @@ def _find_candidates(docs: DataFrame, similarity: Similarity, key: str, text: st
     # The numbers are stored before they are used, and no result depends on which node gets which.
     nodes = materialize(nodes.withColumn("node", F.monotonically_increasing_id()), "nodes")
 
-    entries = nodes.selectExpr("node", "n_ngrams", "posexplode(bands) AS (band, bucket)")
+    entries = nodes.selectExpr("node", "posexplode(bands) AS (band, bucket)")
     buckets = entries.groupBy("bucket").agg(F.min("node").alias("leader"), F.count("*").alias("size"))
-    members = (
-        lookup(entries, buckets.where("size > 1"), "bucket")
-        .groupBy("leader", "node", "n_ngrams")
-        .agg(F.expr("bit_or(shiftleft(1L, band)) AS owned"))
-    )
-    members = materialize(members, "neighbourhoods")
+    shared = lookup(entries, buckets.where("size > 1"), "bucket").groupBy("node")
+    shared = shared.agg(F.collect_list(F.struct("band", "leader")).alias("buckets"))
+    candidates = materialize(nodes.drop("fingerprint").join(shared, "node"), "candidates")
+    texts = _without_repeats(docs).join(candidates, "row")
+    return _Search(rows.drop("bands"), nodes.select("fingerprint", "row", "documents"), candidates, texts)
+
+
+def _without_repeats(rows: DataFrame) -> DataFrame:
+    """Each ``row`` once. Spark cuts the repeats before the shuffle, which a join on ``row`` then reuses."""
+    repeat = F.row_number().over(Window.partitionBy("row").orderBy("row"))
+    return rows.withColumn("repeat", repeat).where("repeat = 1").drop("repeat")
+
+
+def _members(candidates: DataFrame) -> DataFrame:
+    """Each candidate once per ``leader``, as a ``probe``, with the bands of this leader as the bits ``owned``."""
+    owned = "aggregate(buckets, 0L, (bits, one) -> bits + IF(one.leader = leader, shiftleft(1L, one.band), 0))"
+    members = candidates.selectExpr("*", "explode(array_distinct(buckets.leader)) AS leader")
+    return members.selectExpr("* EXCEPT (buckets)", f"{owned} AS owned", "true AS probe")
+
+
+def _large_neighbourhoods(members: DataFrame, block_texts: int) -> DataFrame:
+    """Each ``leader`` that has more than one block or no probe, with its blocks of ``probes`` and ``others``."""
+
+    def blocks(chosen: str) -> Column:
+        texts, ngrams = f"count_if({chosen})", f"sum(IF({chosen}, n_ngrams, 0))"
+        return F.expr(f"least({texts}, ceil(greatest({texts} / {block_texts}, {ngrams} / {BLOCK_NGRAMS})))")
+
+    sizes = members.groupBy("leader").agg(blocks("probe").alias("probes"), blocks("NOT probe").alias("others"))
+    return materialize(sizes.where("probes != 1 OR others != 0"), "block-counts")
+
+
+def _in_blocks(members: DataFrame, large: DataFrame) -> DataFrame:
+    """Add each member's ``block``; those of the probes come first."""
+    block = "IF(probe, pmod(xxhash64(node), probes), probes + pmod(xxhash64(node), others)) AS block"
+    sized = members.join(large, "leader", "left").fillna({"probes": 1, "others": 0})
+    return sized.where("probes > 0").selectExpr("*", block)
+
 
-    wanted = nodes.join(members, "node", "left_semi").select("row", "node", "bands", "documents")
-    texts = materialize(docs.join(wanted, "row").drop("row").dropDuplicates(["node"]), "candidate-texts")
-    return _Candidates(rows.drop("bands"), nodes.drop("bands", "n_ngrams"), members, texts, similarity, block_texts)
+def _probe_tiles(members: DataFrame, large: DataFrame) -> DataFrame:
+    """Tiles in which every probe meets every member of its neighbourhood, and the others meet only probes."""
+    partner = "explode(sequence(0, probes + IF(probe, others, 0) - 1)) AS partner"
+    tiles = _in_blocks(members, large).selectExpr("*", partner)
+    return tiles.selectExpr("*", "least(block, partner) AS low", "greatest(block, partner) AS high")
 
 
-def _groups(links: DataFrame) -> DataFrame:
-    return connected_groups(links, "node", "root")
+def _leader_tiles(members: DataFrame, large: DataFrame) -> DataFrame:
+    """Tiles of one block each, with the leader in all of them."""
+    low = "explode(IF(node = leader, sequence(0, probes - 1), array(block))) AS low"
+    return _in_blocks(members, large).selectExpr("*", low).selectExpr("*", "low AS high")
 
 
-def _with_group(df: DataFrame, groups: DataFrame, node: str = "node", name: str = "group") -> DataFrame:
-    """Add the connected group of a node; one without links is a group of its own."""
-    groups = groups.select(F.col("member").alias(node), F.col("group_id").alias(name))
-    return lookup(df, groups, node, "left").withColumn(name, F.coalesce(name, node))
+def _compare(tiles: DataFrame, similarity: Similarity) -> DataFrame:
+    """The stored result of :func:`_link` for every tile."""
+    tiles = tiles.select("leader", "low", "high", "block", "node", "row", "owned", "bands", "documents", "text")
+    counts = "0L AS linked_texts", "0L AS linked_documents"
+    schema = tiles.selectExpr("leader", "row", "row AS root", "true AS with_leader", *counts).schema
+    links = tiles.groupBy("leader", "low", "high").applyInArrow(lambda tile: _link(similarity, tile), schema)
+    return materialize(links, "links")
 
 
 def _link(similarity: Similarity, tile: pa.Table) -> pa.Table:
-    """For each node with links in a tile: their number, and the smallest node that they connect it to."""
-    tile = tile.sort_by("node")
+    """For each node with links in a tile: how many, the first row that they lead to, and if to the leader."""
+    tile = tile.take(pc.sort_indices(pc.struct_field(tile["row"], "key")))
     node, block, owned, documents = (tile[name].to_numpy() for name in ("node", "block", "owned", "documents"))
     bands = tile["bands"].combine_chunks().flatten().to_numpy().reshape(len(tile), -1)
 
@@ -208,8 +228,10 @@ def _link(similarity: Similarity, tile: pa.Table) -> pa.Table:
         while (root != root[root]).any():
             root = root[root]
     links = {
-        "node": node,
-        "root": node[root],
+        "leader": tile["leader"],
+        "row": tile["row"],
+        "root": tile["row"].take(root),
+        "with_leader": np.isin(root, root[node == tile["leader"].to_numpy()]),
         "linked_texts": np.bincount(ends, minlength=len(tile)),
         "linked_documents": np.bincount(ends, documents[partners], len(tile)).astype(np.int64),
     }
