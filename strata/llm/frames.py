@@ -32,13 +32,15 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
-def row_key(key: str, *content: str) -> Column:
+def row_key(df: DataFrame, key: str, *content: str) -> Column:
     """A join key that tells rows apart even where their ``key`` is null or repeated; repeated rows share it.
 
     It sorts by ``key``, nulls last.
     """
     value, digest = F.col(quoted(key)), F.xxhash64(*(F.xxhash64(quoted(column)) for column in content))
-    return F.struct(value.isNull().alias("is_null"), value.alias("key"), digest.alias("content"))
+    # Without the cast, its type differs from that of a stored copy in what may be null, and a join shuffles again.
+    as_stored = f"struct<is_null: boolean, key: {df.select(value).dtypes[0][1]}, content: bigint>"
+    return F.struct(value.isNull(), value, digest).cast(as_stored)
 
 
 def bounded_sample(rows: DataFrame, limit: int) -> DataFrame:

@@ -111,7 +111,7 @@ def drop_near_duplicates(
         return firsts.union(rows.where("n_ngrams = 0").select("row").distinct())
 
     chosen = materialize_result(docs.sparkSession, "distinct-documents", choose)
-    rows = docs.select(whole_row(docs), row_key(key, text).alias("row"))
+    rows = docs.select(whole_row(docs), row_key(docs, key, text).alias("row"))
     return _without_repeats(rows).join(chosen, "row", "left_semi").select("doc.*")
 
 
@@ -132,7 +132,7 @@ class _Search(NamedTuple):
 
 
 def _search(docs: DataFrame, similarity: Similarity, key: str, text: str) -> _Search:
-    docs = docs.select(row_key(key, text).alias("row"), readable(text).alias("text"))
+    docs = docs.select(row_key(docs, key, text).alias("row"), readable(text).alias("text"))
     sketch = apply_model(docs.sparkSession, similarity, Similarity.sketch, F.col("text"), returns=SKETCH)
     rows = materialize(attach(docs, sketch).drop("text"), "sketches")
     nodes = (

@@ -104,7 +104,7 @@ def keep_sound(
     rejected = materialize_result(
         docs.sparkSession, "rejected", lambda: _verdicts(docs, rules, key, text, by).where("NOT kept").select("row")
     )
-    rows = docs.select(whole_row(docs), row_key(key, text, *by).alias("row"))
+    rows = docs.select(whole_row(docs), row_key(docs, key, text, *by).alias("row"))
     return rows.join(rejected, "row", "left_anti").select("doc.*")
 
 
@@ -138,7 +138,7 @@ def _count_text(rows: DataFrame) -> DataFrame:
 
 def _verdicts(docs: DataFrame, rules: QualityRules, key: str, text: str, by: Sequence[str]) -> DataFrame:
     rows = docs.select(
-        row_key(key, text, *by).alias("row"),
+        row_key(docs, key, text, *by).alias("row"),
         F.array(*(F.col(quoted(column)).cast("string") for column in by)).cast("array<string>").alias("origin"),
         F.coalesce(quoted(text), F.lit("")).alias("text"),
     )
