@@ -67,14 +67,21 @@ def slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[slice]:
 
 
 def apply_model(
-    spark: SparkSession, model: object, method: Callable[..., pa.Array], *columns: Column, returns: str
+    spark: SparkSession,
+    model: object,
+    method: Callable[..., pa.Array],
+    *columns: Column,
+    returns: str,
+    slice_bytes: int = SLICE_BYTES,
 ) -> Column:
     """The column that ``method(model, *arrays)`` makes of ``columns``, the first being strings or byte strings."""
     shared = share(spark, model)
 
-    def apply(*arrays: pa.Array) -> pa.Array:
-        parts = (method(shared.value, *(array[part] for array in arrays)) for part in slices(arrays[0]))
-        return pa.concat_arrays(list(parts))
+    def apply(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
+        for batch in batches:
+            arrays = batch if isinstance(batch, tuple) else (batch,)
+            for part in slices(arrays[0], slice_bytes):
+                yield method(shared.value, *(array[part] for array in arrays))
 
     apply.__name__ = method.__name__
     return F.arrow_udf(apply, returns)(*columns)
