@@ -52,7 +52,8 @@ def _listed_paths(files: DataFrame) -> DataFrame:
     """The listing that Spark holds for a scan, spelled like its ``path`` column, without passing it through Python."""
     spark = files.sparkSession
     jvm = spark.sparkContext._jvm
-    uris, as_text = jvm.java.util.Arrays.asList(files._jdf.inputFiles()), jvm.org.apache.spark.sql.Encoders.STRING()
+    uris = jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(files._jdf.inputFiles())
+    as_text = jvm.org.apache.spark.sql.Encoders.STRING()
     listed = DataFrame(spark._jsparkSession.createDataset(uris, as_text).toDF(), spark)
     decoded = F.url_decode(F.replace("value", F.lit("+"), F.lit("%2B")))
     return listed.select(F.regexp_replace(decoded, "^([a-z0-9]+):///", "$1:/").alias("path"))
