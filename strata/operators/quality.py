@@ -190,7 +190,7 @@ def log_findings(findings: DataFrame, message: str) -> int:
     examples = findings.take(LOGGED_EXAMPLES)
     for row in examples:
         log.warning(message, *row)
-    total = findings.count() if examples else 0
+    total = findings.count() if len(examples) == LOGGED_EXAMPLES else len(examples)
     if total > len(examples):
         log.warning("There are %d findings of this kind in all", total)
     return total
