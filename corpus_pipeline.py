@@ -1,7 +1,8 @@
 """From raw documents to token ids: language, quality, near duplicates, benchmark leaks, tokens.
 
 Every stage takes a session, the documents that the stage before it kept, and the folder of tables. All but the last
-return documents with the columns that they were given.
+return documents with the columns that they were given, whatever further ones they have. Every stage reads whole texts,
+takes nulls in any column, and turns an empty table into an empty one.
 """
 
 from __future__ import annotations
@@ -18,27 +19,43 @@ from strata.runtime import materialize, materialize_result
 
 
 def filter_by_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the languages from the labelled documents, keep the texts that are in them, and set ``lang`` anew."""
-    return keep_identified(docs, fit_languages(docs))
+    """Learn the languages from the labelled documents, keep the texts that are in them, and set ``lang`` anew.
+
+    If none of ``docs`` has a label, the folder's documents teach. Texts without a letter go, and repeated rows stay.
+    """
+    model = fit_languages(docs)
+    return keep_identified(docs, model if model.languages else fit_languages(DOCUMENTS.read(spark, sf_dir)))
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts that are too short, repeat themselves, or are outliers for their language and source."""
+    """Drop texts that are too short, repeat themselves, or are outliers for their language and source.
+
+    A null text is too short, null is a language or source like any other, and repeated rows share their verdict.
+    """
     return keep_sound(docs)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of copies and near copies, keep the document with the smallest id."""
+    """Of each group of copies and near copies, keep the document with the smallest id, a null one counting last.
+
+    Of repeated rows one stays. A text that is null or has no words is in no group.
+    """
     return drop_near_duplicates(docs)
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop every document that shares ten consecutive words, or a whole shorter item, with the benchmark."""
+    """Drop every document that shares ten consecutive words, or a whole shorter item, with the benchmark.
+
+    Null and empty texts stay, and repeated rows share their verdict.
+    """
     return decontaminate(docs, BENCHMARK.read(spark, sf_dir))
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each text by its packed byte-level BPE ids, with digests of them and of the bytes that they decode to."""
+    """Replace each text by its packed byte-level BPE ids, with digests of them and of the bytes that they decode to.
+
+    A null or empty text has no tokens, and each repeated row is encoded. Further columns are left out.
+    """
     vocabulary = bpe.Vocabulary.load(tokenizer_file(BYTE_BPE_FILE))
     return bpe.encode(docs, vocabulary, round_trip=True).selectExpr(
         *("doc_id", "lang", "source", "n_tokens", "token_ids"),
