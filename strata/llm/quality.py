@@ -105,7 +105,8 @@ def keep_sound(
         docs.sparkSession, "rejected", lambda: _verdicts(docs, rules, key, text, by).where("NOT kept").select("row")
     )
     rows = docs.select(whole_row(docs), row_key(docs, key, text, *by).alias("row"))
-    return rows.join(rejected, "row", "left_anti").select("doc.*")
+    # The rejected keys grow with the corpus, so they are never broadcast, and a small run has the plan of a large one.
+    return rows.join(rejected.hint("merge"), "row", "left_anti").select("doc.*")
 
 
 def _count_text(rows: DataFrame) -> DataFrame:

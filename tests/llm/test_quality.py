@@ -10,7 +10,7 @@ from strata.llm import expected_sql, queries
 from strata.llm.mcd import fit_mcd
 from strata.llm.quality import judge_quality, keep_sound
 from tests.llm.support import ODD_TEXTS, documents, prose, with_clashes
-from tests.support import assert_same_rows, frame, records, rows
+from tests.support import assert_same_rows, final_plan, frame, records, rows
 
 SCHEMA = "doc_id bigint, text string, lang string, source string"
 BASE = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"]
@@ -68,7 +68,7 @@ def test_a_text_is_held_against_its_own_source_or_else_its_language(spark):
     junk = [(0, table(1), "en", None), (None, table(2), "en", "rare"), (302, prose(3, 99).upper(), "xx", None)]
     docs = with_clashes(frame(spark, SCHEMA, [*usual, *junk, junk[0], (303, None, "en", None)]), "kept", "doc", "row")
     kept = keep_sound(docs)
-    assert kept.columns == docs.columns
+    assert kept.columns == docs.columns and "Broadcast" not in final_plan(kept)
     assert rows(kept, "doc_id", "text", "lang", "source") == rows(frame(spark, SCHEMA, usual))
 
 
