@@ -15,6 +15,7 @@ from __future__ import annotations
 import functools
 import itertools
 import math
+import os
 import struct
 import uuid
 from collections.abc import Iterator
@@ -31,7 +32,7 @@ from tokenizers import Tokenizer
 from strata.llm import varbyte
 from strata.llm.arrays import Ragged, offsets_of
 from strata.llm.frames import attach
-from strata.llm.word_cache import PACKED_ID, WordCache
+from strata.llm.word_cache import PACKED_ID, WORD_SLICE_BYTES, WordCache
 from strata.llm.workers import apply_model, readable, ship_package, slices
 from strata.names import quoted
 from strata.runtime import scratch_folder, stored
@@ -54,9 +55,9 @@ class TextTokenizer:
     that does not split at words, or that puts something in front of every text.
     """
 
-    # Words go to the library in lines, parted by a rare word, because each call costs as much as several words.
+    # Words go to the library in lines, parted by a control character, because each call costs as much as several words.
     _WORDS_PER_LINE = 200
-    _DIVIDER = " \N{BROKEN BAR}\N{NOT SIGN} "
+    _DIVIDER = " \x01 "
 
     def __init__(self, path: str | Path, *, by_word: bool = True):
         self._definition = Path(path).read_text(encoding="utf-8")
@@ -76,12 +77,15 @@ class TextTokenizer:
         packed = []
         for line in itertools.batched(map(bytes.decode, words), self._WORDS_PER_LINE):
             parts = self._encode_each([self._DIVIDER.join(line)])[0].split(self._divider) if self._divider else ()
-            # The count is off if a word happens to hold the divider's ids.
-            packed += parts if len(parts) == len(line) else self._encode_each(list(line))
+            # The parts do not fit if a word happens to hold the divider's bytes.
+            fit = len(parts) == len(line) and not any(len(part) % 4 for part in parts)
+            packed += parts if fit else self._encode_each(list(line))
         return packed
 
     @functools.cached_property
     def _tokenizer(self) -> Tokenizer:
+        # Spark gives a task one core, and the library's own threads would only spin on it.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         tokenizer = Tokenizer.from_str(self._definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
@@ -99,7 +103,8 @@ def tokenize(docs: DataFrame, tokenizer: TextTokenizer, *, text: str = "text", e
 
     No special token is added, but one that a text spells out is read as the tokenizer's file says.
     """
-    ids = apply_model(docs.sparkSession, tokenizer, TextTokenizer.encode, readable(text), returns="binary")
+    spark, texts = docs.sparkSession, readable(text)
+    ids = apply_model(spark, tokenizer, TextTokenizer.encode, texts, returns="binary", slice_bytes=WORD_SLICE_BYTES)
     end = b"" if end_id is None else struct.pack("<I", end_id)
     return attach(docs, F.struct(F.concat(ids, F.lit(end)).alias("token_ids")))
 

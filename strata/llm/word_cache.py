@@ -22,6 +22,9 @@ PACKED_ID = "<u4"
 # What a dictionary entry and its two byte strings take besides their content.
 _ENTRY_BYTES = 140
 
+# The more text is encoded at once, the smaller the share of distinct words, which alone are looked up one by one.
+WORD_SLICE_BYTES = 4 << 20
+
 
 def _byte_class(members: bytes) -> np.ndarray:
     return np.isin(np.arange(256), list(members))
@@ -44,7 +47,7 @@ def safe_cuts(data: np.ndarray) -> np.ndarray:
 class WordCache:
     """The packed ids of the words that a worker has met. It starts afresh when it has grown to ``max_bytes``."""
 
-    def __init__(self, max_bytes: int = 200 << 20):
+    def __init__(self, max_bytes: int = 256 << 20):
         self._max_bytes, self._bytes, self._known = max_bytes, 0, {}
 
     def encode(self, texts: pa.Array, encode_words: Callable[[list[bytes]], Sequence[bytes]]) -> pa.Array:
@@ -63,12 +66,14 @@ class WordCache:
     def _look_up(self, words: list[bytes], encode_words: Callable[[list[bytes]], Sequence[bytes]]) -> list[bytes]:
         if self._bytes > self._max_bytes:
             self._bytes, self._known = 0, {}
-        known = self._known
-        if new := [word for word in words if word not in known]:
-            packed = encode_words(new)
-            known.update(zip(new, packed, strict=True))
-            self._bytes += _ENTRY_BYTES * len(new) + sum(map(len, new)) + sum(map(len, packed))
-        return [known[word] for word in words]
+        packed = list(map(self._known.get, words))
+        places = [place for place, ids in enumerate(packed) if ids is None]
+        new = [words[place] for place in places]
+        encoded = encode_words(new)
+        for place, word, ids in zip(places, new, encoded, strict=True):
+            packed[place] = self._known[word] = ids
+        self._bytes += _ENTRY_BYTES * len(new) + sum(map(len, new)) + sum(map(len, encoded))
+        return packed
 
 
 def unpack_ids(spark: SparkSession, packed: Column) -> Column:
