@@ -3,6 +3,9 @@
 Besides a weight, each term has a short vector, and every two terms of a text add the product of their vectors to its
 log odds (Rendle, 2010). So an insult and the mention of a group can be harmless apart and toxic together, in ways that
 no sum of weights expresses. The sum over all pairs takes time linear in the number of terms.
+
+Where a language inflects its words, each form of an insult is too rare to be learned. So a text's terms are its words,
+their stems, and once more each stem that several different words of it share.
 """
 
 from __future__ import annotations
@@ -15,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from strata.llm.arrays import HashSet, Ragged, sorted_distinct
+from strata.llm.arrays import HashSet, Ragged, mix, offsets_of, sorted_distinct
 from strata.llm.descent import minimize, sigmoid
 from strata.llm.frames import attach, bounded_sample
 from strata.llm.words import Words
@@ -26,6 +29,9 @@ from strata.runtime import materialize, transient_scratch
 
 THRESHOLD = 0.7
 
+# Cutting a word off after so many bytes stems it well enough in any language.
+STEM_BYTES = 6
+
 _BATCH_TEXTS = 512
 
 
@@ -38,6 +44,7 @@ class Training:
         max_terms: The bound on the model: so many of the sample's terms at most, the most telling first.
         min_evidence: A term is modelled if its G statistic against the label reaches this; 15 is a chance of 0.0001.
         common_share: So is a term in this share of the sample, since it may matter only together with another.
+        common_texts: The fewest texts that make a term common. Its vector would learn only noise from fewer.
         rank: The length of the terms' vectors. With 0, the model is a logistic regression.
         steps: The batches to descend on.
         lasso: The L1 penalty on weights, which grows with a term's share of the texts and falls with their number.
@@ -48,6 +55,7 @@ class Training:
     max_terms: int = 20_000
     min_evidence: float = 15.0
     common_share: float = 0.1
+    common_texts: int = 100
     rank: int = 4
     steps: int = 800
     lasso: float = 0.1
@@ -109,8 +117,9 @@ def score_toxicity(
 ) -> DataFrame:
     """Add each whole text's ``score`` from 0 to 1, and ``predicted``: 1 if it reaches ``threshold``, else 0.
 
-    Terms are words in lower case, each counted once however often it occurs. A null or empty text gets the score of
-    one without any modelled term. Repeated rows get equal results, and nothing is shuffled.
+    Case does not matter, and a term counts once however often it occurs. A null or empty text gets the score of one
+    without any modelled term. Repeated rows get equal results, columns of the two names are replaced, an empty table
+    gives an empty result, and nothing is shuffled.
     """
     score = apply_model(docs.sparkSession, model, FactorizationMachine.score, readable(text), returns="double")
     scored = attach(docs, F.struct(score.alias("score")))
@@ -118,8 +127,20 @@ def score_toxicity(
 
 
 def _hash_terms(texts: pa.Array) -> Ragged:
-    """The hash of each word; beyond ASCII too, case does not matter and punctuation parts words."""
-    return Words(pc.replace_substring_regex(pc.utf8_lower(texts), r"[^\x00-\x7F\pL\pM\pN]+", " ")).hashes
+    """The hashes of each text's terms; beyond ASCII too, case does not matter and punctuation parts words."""
+    words = Words(pc.replace_substring_regex(pc.utf8_lower(texts), r"[^\x00-\x7F\pL\pM\pN]+", " "))
+    hashes, (stemmed, stems) = words.hashes, words.stem_hashes(STEM_BYTES)
+
+    # Sorting brings together the words of one text that have the same stem.
+    families = stems + hashes.owners()[stemmed].view(np.uint64)
+    order = np.argsort(families)
+    shared = order[1:][(np.diff(families[order]) == 0) & (np.diff(hashes.values[stemmed[order]]) != 0)]
+
+    # Each word has room for its three kinds of term, and 0 stands for none.
+    terms = np.zeros((len(hashes.values), 3), np.uint64)
+    terms[:, 0], terms[stemmed, 1], terms[stemmed[shared], 2] = hashes.values, stems, mix(stems[shared])
+    present = terms.ravel() != 0
+    return Ragged(terms.ravel()[present], offsets_of(present)[3 * hashes.offsets])
 
 
 def _distinct_terms(_: None, texts: pa.Array) -> pa.Array:
@@ -144,6 +165,7 @@ def _choose_terms(examples: DataFrame, training: Training) -> np.ndarray:
     def log_likelihood(ones: Column, trials: Column) -> Column:
         return sum(F.coalesce(count * F.ln(F.try_divide(count, trials)), F.lit(0.0)) for count in (ones, trials - ones))
 
+    common = max(training.common_texts, training.common_share * texts)
     with_term, toxic_with_term = F.count("*"), F.count_if("toxic")
     evidence = 2 * (
         log_likelihood(toxic_with_term, with_term)
@@ -154,7 +176,7 @@ def _choose_terms(examples: DataFrame, training: Training) -> np.ndarray:
         examples.select("toxic", F.explode("terms").alias("term"))
         .groupBy("term")
         .agg(evidence.alias("evidence"), with_term.alias("texts"))
-        .where(f"evidence >= {training.min_evidence} OR texts >= {max(2, training.common_share * texts)}")
+        .where(f"evidence >= {training.min_evidence} OR texts >= {common}")
     )
     return chosen.orderBy(F.desc("evidence"), "term").limit(training.max_terms).toArrow()["term"].to_numpy()
 

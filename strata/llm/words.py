@@ -50,13 +50,20 @@ class Words:
         self.ends = np.flatnonzero(inside & ~joined[1:]) + 1
         self.hashes = Ragged(self._hash_words(), np.searchsorted(self.starts, raw.offsets))
 
+    def stem_hashes(self, size: int) -> tuple[np.ndarray, np.ndarray]:
+        """Which words have at least ``size`` bytes (1 to 8), and a hash of the first ``size`` bytes of each."""
+        places = np.flatnonzero(self.ends - self.starts >= size)
+        return places, mix(self._eight_bytes(self.starts[places]) & _LOW_BYTES[size] ^ GOLDEN)
+
+    def _eight_bytes(self, places: np.ndarray) -> np.ndarray:
+        return np.ndarray(len(self._bytes) - 7, "<u8", self._bytes, strides=(1,))[places]
+
     def _hash_words(self) -> np.ndarray:
         """Hash each word eight bytes at a time."""
         counts = (self.ends - self.starts + 7) >> 3
         bounds = offsets_of(counts)
         rank = np.arange(bounds[-1]) - np.repeat(bounds[:-1], counts)
         places = np.repeat(self.starts, counts) + 8 * rank
-        eights = np.ndarray(len(self._bytes) - 7, "<u8", self._bytes, strides=(1,))[places]
-        eights &= _LOW_BYTES[np.minimum(np.repeat(self.ends, counts) - places, 8)]
+        eights = self._eight_bytes(places) & _LOW_BYTES[np.minimum(np.repeat(self.ends, counts) - places, 8)]
         totals = np.cumsum(mix(eights + rank.view(np.uint64) * GOLDEN))
         return np.diff(totals[bounds[1:] - 1], prepend=np.uint64(0))

@@ -39,6 +39,14 @@ def test_pairs_are_learned_that_weights_alone_cannot_tell(spark, examples, model
     assert all(0.3 < score < 0.7 for (score,) in rows(score_toxicity(unseen, additive), "score"))
 
 
+def test_unseen_forms_of_a_word_are_known_by_their_stem(spark):
+    # Made up for the test: no form of the invented insult occurs twice, and one form alone is harmless.
+    texts = [f"{prose(n, 8)} {' '.join(f'grumbl{n}x{form}' for form in range(n % 3))}" for n in range(300)]
+    model = fit_toxicity(documents(spark, texts), frame(spark, LABELS, [(n, int(n % 3 == 2)) for n in range(300)]))
+    unseen = documents(spark, ["Grumbling, grumblers!", "grumbling grumbling", "grumblers", "grumpy grump"])
+    assert rows(score_toxicity(unseen, model), "doc_id", "predicted") == list(enumerate([1, 0, 0, 0]))
+
+
 def test_odd_and_long_texts_are_scored_whole_without_a_shuffle(spark, model):
     texts = [*ODD_TEXTS, f"rusty old {'filler ' * 300_000} robots"]
     scored = score_toxicity(with_clashes(documents(spark, texts), "Score", "predicted"), model)
@@ -57,4 +65,4 @@ def test_held_out_toxic_documents_are_caught_and_clean_ones_left_alone(spark, la
     truth = dict(rows(large_data_set.sql("SELECT doc_id, toxic FROM labels")))
     found = rows(queries.toxicity_scores(spark, large_data_set.folder).where("held_out"), "doc_id", "predicted")
     clean, toxic = (np.mean([flag for key, flag in found if truth.get(key) == label]) for label in (0, 1))
-    assert clean <= 0.01 and toxic >= 0.75
+    assert clean <= 0.01 and toxic >= 0.8
