@@ -44,7 +44,8 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, *, text: str = "text", round
     """Add each text's packed ``token_ids`` and ``n_tokens``; with ``round_trip``, also the bytes ``decoded`` from them.
 
     A null or empty text has no tokens. The names of special tokens are ordinary text. The time is linear in a text's
-    length, even if it is a single piece. Rows do not affect each other, and nothing is shuffled.
+    length, even if it is a single piece. Rows do not affect each other, and nothing is shuffled. Of equal merges the
+    leftmost comes first. Columns of the added names are replaced, and an empty table gives an empty result.
     """
     method, returns = (_encode_and_decode, f"{_TOKENS}, decoded binary") if round_trip else (_encode, _TOKENS)
     return attach(docs, apply_model(docs.sparkSession, vocabulary, method, readable(text), returns=returns))
@@ -66,7 +67,8 @@ def edit(indexed: DataFrame, vocabulary: Vocabulary, start: Column, end: Column,
 
     Takes the result of :func:`index_prefixes` or of an earlier edit, and brings its ``text``, ``prefix_table``,
     ``token_ids`` and ``n_tokens`` up to date. A place that is null or past the text means its end, a negative one its
-    start, and an ``end`` before ``start`` removes nothing. A null replacement is empty.
+    start, and an ``end`` before ``start`` removes nothing. A null text or replacement is empty, and a text whose
+    ``prefix_table`` is null is encoded whole.
     """
     replacement = F.make_valid_utf8(F.coalesce(replacement, F.lit("")))
     return _splice(indexed, vocabulary, replacement, readable("text"), F.col("prefix_table"), start, end)
@@ -100,6 +102,8 @@ def _edit(vocabulary: Vocabulary, *columns: pa.Array) -> pa.Array:
         start = len(text) if start is None else max(start, 0)
         end = len(text) if end is None else max(end, start)
         head, old, tail = text[:start], text[start:end], text[end:]
+        if table is None:
+            table, head, old, new, tail = b"", "", "", head + new + tail, ""
         table = vocabulary.edit_table(np.frombuffer(table, PACKED_ID), *map(str.encode, (head, old, new, tail)))
         texts.append(head + new + tail)
         tables.append(table.tobytes())

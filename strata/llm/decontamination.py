@@ -51,7 +51,7 @@ def find_contamination(
 
     A null or empty text has no words, in either table. An item with a null id hits words but is not listed. A repeated
     item counts once, and each repeated document gets its own result. With an empty benchmark, nothing is hit. Texts of
-    any length are scanned whole.
+    any length are scanned whole. Columns of the added names are replaced, and no documents give an empty result.
 
     The benchmark is measured first, and takes one pass over the documents for each ``max_index_bytes`` of its text.
     """

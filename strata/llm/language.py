@@ -139,6 +139,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel, *, text: str = "te
 
     A text that is null or has no letter is ``und``, with no spans and 0 for both numbers. Words of a script that no
     language is written in take their neighbours' language, with probability 0. Repeated rows get equal results.
+    Columns of the added names are replaced, and an empty table gives an empty result.
     """
     found = apply_model(docs.sparkSession, model, LanguageModel.predict, readable(text), returns=_PREDICTION)
     return attach(docs, found)

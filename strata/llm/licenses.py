@@ -30,7 +30,8 @@ def scan_licenses(docs: DataFrame, rules: Sequence[LicenseRule] = RULES, *, text
     rule. ``licenses`` are the labels of the others, and ``score`` is their greatest confidence.
 
     A null or empty text has no words, no licenses and a score of 0. Repeated rows get equal results. The time is linear
-    in a text's length, even if it is all license statements.
+    in a text's length, even if it is all license statements. Columns of the added names are replaced, and an empty
+    table gives an empty result.
     """
 
     def scan(words: Column) -> Column:

@@ -101,7 +101,8 @@ class TextTokenizer:
 def tokenize(docs: DataFrame, tokenizer: TextTokenizer, *, text: str = "text", end_id: int | None = None) -> DataFrame:
     """Add the packed ``token_ids`` of each whole text, followed by ``end_id`` if given. A null text is empty.
 
-    No special token is added, but one that a text spells out is read as the tokenizer's file says.
+    No special token is added, but one that a text spells out is read as the tokenizer's file says. Repeated rows get
+    equal ids, a column ``token_ids`` is replaced, and an empty table gives an empty result.
     """
     spark, texts = docs.sparkSession, readable(text)
     ids = apply_model(spark, tokenizer, TextTokenizer.encode, texts, returns="binary", slice_bytes=WORD_SLICE_BYTES)

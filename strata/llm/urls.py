@@ -104,7 +104,8 @@ def judge_urls(
 
     The longest rule that fits decides, and of equally long ones a blocking one. Without a rule, a page is blocked if
     its score is above ``threshold``. A null or malformed URL is scored as an empty one. URLs of any length are scored
-    whole, and repeated rows get equal results. Every rule is tried on every page, so keep them to hundreds.
+    whole, and repeated rows get equal results. Columns of the added names are replaced, and an empty table gives an
+    empty result. Every rule is tried on every page, so keep them to hundreds.
     """
     pages = split_urls(pages, url=url)
     host, path = F.col("host"), F.col("path")

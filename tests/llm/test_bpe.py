@@ -105,6 +105,18 @@ def test_edits_and_appends_of_a_table_of_texts(spark, vocabulary, expected):
     assert found == {text: expected(text) for text in ("the dog satable", "unbelievable", "able", "help loable")}
 
 
+def test_a_text_without_a_prefix_table_is_encoded_whole_when_edited(spark, vocabulary):
+    unindexed = documents(spark, ["to be contin", None]).withColumn("prefix_table", F.lit(None).cast("binary"))
+    appended = bpe.append(unindexed, vocabulary, F.lit("ued"))
+    assert rows(appended) == rows(bpe.index_prefixes(documents(spark, ["to be continued", "ued"]), vocabulary))
+
+
+def test_an_empty_table_has_nothing_to_encode_edit_or_decode(spark, vocabulary):
+    nothing = documents(spark, [])
+    assert bpe.decode(bpe.encode(nothing, vocabulary), vocabulary).collect() == []
+    assert bpe.append(bpe.index_prefixes(nothing, vocabulary), vocabulary, F.lit("x")).collect() == []
+
+
 def test_a_full_word_cache_starts_afresh_without_changing_results():
     cache, texts = WordCache(max_bytes=0), pa.array(["one two, one", "", "two"])
     assert [cache.encode(texts, list).to_pylist() for _ in range(2)] == [[b"one two, one", b"", b"two"]] * 2
