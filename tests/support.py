@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime as dt
 import json
 import math
+from collections.abc import Iterator
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -121,6 +123,22 @@ def final_plan(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString().split("\n+- == Initial Plan ==")[0]
 
 
+@contextmanager
+def task_reads(spark: SparkSession) -> Iterator[list[int]]:
+    """A list that, after the ``with`` block, holds the bytes each of its tasks read from files, caches and shuffles."""
+    context = spark.sparkContext._jsc.sc()
+    store, as_java = context.statusStore(), spark.sparkContext._jvm.scala.jdk.javaapi.CollectionConverters.asJava
+    reads, first = [], context.dagScheduler().nextStageId()
+    yield reads
+    context.listenerBus().waitUntilEmpty()
+    for stage in range(first, context.dagScheduler().nextStageId()):
+        for task in as_java(store.taskList(stage, 0, 1 << 30)):
+            if task.taskMetrics().isDefined():
+                metrics = task.taskMetrics().get()
+                shuffled = metrics.shuffleReadMetrics()
+                reads.append(metrics.inputMetrics().bytesRead() + shuffled.localBytesRead())
+
+
 _LISTS = {"bike_status": "bikes", "system_pricing_plan": "plans", "vehicle_types": "vehicle_types"}
 
 
