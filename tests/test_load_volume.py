@@ -4,6 +4,7 @@ import pytest
 
 from strata.plans.bikes import queries as bikes
 from strata.plans.bikes.feeds import BIKE_FILES
+from strata.streaming import queries as streams
 from tests.support import bike_file, rows, task_reads, utc, write_input
 
 FILES = 200
@@ -34,3 +35,11 @@ def test_loads_side_by_side_read_far_less_than_their_text(spark, data_dir):
         outcomes = rows(bikes.bike_feeds_side_by_side(spark, data_dir))
     assert outcomes == [("bike_status", "empty", 1, 0), ("system_pricing_plan", "loaded", FILES, 2 * FILES)]
     assert 0 < max(reads) < TEXT_BYTES / 10
+
+
+def test_a_streamed_load_reads_far_less_than_its_text(spark, data_dir):
+    with task_reads(spark) as reads:
+        ingested = rows(streams.stream_feed_ingest(spark, data_dir))
+    snapshots = [("system_pricing_plan", stamp, False, 1, 2) for stamp in range(FILES)]
+    assert ingested == [("bike_status", None, True, 1, 0), *snapshots]
+    assert 0 < max(reads) < TEXT_BYTES / 10
