@@ -43,3 +43,10 @@ def test_a_streamed_load_reads_far_less_than_its_text(spark, data_dir):
     snapshots = [("system_pricing_plan", stamp, False, 1, 2) for stamp in range(FILES)]
     assert ingested == [("bike_status", None, True, 1, 0), *snapshots]
     assert 0 < max(reads) < TEXT_BYTES / 10
+
+
+def test_fare_tiers_are_found_by_reading_far_less_than_their_text(spark, data_dir):
+    with task_reads(spark) as reads:
+        tiers = rows(bikes.bronze_pricing_tiers(spark, data_dir))
+    assert tiers == [(plan, "USD", 1, 0, 1, 0.25, FILES, 0, FILES - 1) for plan in "ab"]
+    assert 0 < max(reads) < TEXT_BYTES / 10
