@@ -50,3 +50,10 @@ def test_fare_tiers_are_found_by_reading_far_less_than_their_text(spark, data_di
         tiers = rows(bikes.bronze_pricing_tiers(spark, data_dir))
     assert tiers == [(plan, "USD", 1, 0, 1, 0.25, FILES, 0, FILES - 1) for plan in "ab"]
     assert 0 < max(reads) < TEXT_BYTES / 10
+
+
+def test_a_load_of_all_feeds_reads_far_less_than_its_text(spark, data_dir):
+    with task_reads(spark) as reads:
+        envelopes = rows(bikes.bike_feeds_bronze(spark, data_dir), "type", "last_updated", "ttl", "version", "elements")
+    assert envelopes == [("system_pricing_plan", stamp, 60, "2.3", 2) for stamp in range(FILES)]
+    assert 0 < max(reads) < TEXT_BYTES / 10
