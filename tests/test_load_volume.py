@@ -57,3 +57,10 @@ def test_a_load_of_all_feeds_reads_far_less_than_its_text(spark, data_dir):
         envelopes = rows(bikes.bike_feeds_bronze(spark, data_dir), "type", "last_updated", "ttl", "version", "elements")
     assert envelopes == [("system_pricing_plan", stamp, 60, "2.3", 2) for stamp in range(FILES)]
     assert 0 < max(reads) < TEXT_BYTES / 10
+
+
+def test_two_scheduled_runs_read_far_less_than_their_text(spark, data_dir):
+    with task_reads(spark) as reads:
+        summary = rows(bikes.bike_feeds_end_to_end(spark, data_dir).where("bronze_rows > 0"))
+    assert summary == [("system_pricing_plan", FILES, 4, 2, 0, FILES - 1)]
+    assert 0 < max(reads) < TEXT_BYTES / 10
